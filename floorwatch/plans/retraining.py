@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -109,7 +110,10 @@ def drift_check_and_retrain(
     The baseline is the snapshot, so the same drift retrains on every call. With `moving_baseline`
     it is the active model's own training rows, once a model has saved them.
     """
-    baseline = store.training_rows(store.active_model_id()) if moving_baseline else None
+    baseline = None
+    if moving_baseline:
+        with suppress(ModelNotFoundError):
+            baseline = store.training_rows(store.active_model_id())
     if baseline is None:
         baseline = read_snapshot(spark, snapshot, snapshot_format)
     new = readings_after_baseline(scan_readings(spark, table), baseline, exact=moving_baseline)
