@@ -53,7 +53,8 @@ def train(
     promote: bool = False,
 ) -> None:
     """Train and record a model on a snapshot; the contamination is a share or 'auto'."""
-    settings = ForestSettings(trees, None if contamination == "auto" else float(contamination), seed)
+    share = None if contamination == "auto" else float(contamination)
+    settings = ForestSettings(trees, share, seed)
     target = ModelStore(spark, store)
     run = training.train_initial_model(spark, snapshot, target, settings, snapshot_format)
     if promote:

@@ -2,52 +2,78 @@
 
 Plain `from_json` is too forgiving for validation: it reads the number 7 as the string "7" and the
 string "NaN" as a number, ignores text after the closing brace, and cannot tell an absent key from
-a null one. Parsing each wanted key as a variant keeps those differences, still inside the JVM.
+a null one. So it only gets the texts that a pattern shows to be regular, which is nearly all. In
+the others each wanted key is parsed as a variant, which is slower but keeps those differences.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][+-]?\d{1,3}+)?"
 
-def json_object(text: Column, keys: Sequence[str], *, single_quotes: bool) -> Column:
-    """A struct with one variant per key, or null unless the text is exactly one JSON object.
 
-    The result is a one-row generator, so it needs a column of its own. That keeps the optimizer
-    from copying the parser into each later filter: every text is parsed once.
+def json_object(text: Column, types: Mapping[str, str], *, single_quotes: bool) -> Column:
+    """The keys' values as a struct, or null unless the text is exactly one JSON object.
+
+    `types` maps each key to 'string' or 'double'; a value of any other type is null. The field
+    `complete` says whether all keys are present. The result is a one-row generator and needs a
+    column of its own, which keeps the optimizer from copying the parser into each later filter.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
+    options = {"allowSingleQuotes": str(single_quotes).lower()}
+    schema = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
+    regular = text.rlike(_regular_layout(types, "\"'" if single_quotes else '"'))
+    plain = F.from_json(text, f"{schema}, complete boolean", options)
+    parsed = F.when(
+        regular, F.transform(F.array(plain), lambda row: row.withField("complete", F.lit(True)))
+    )
+    return F.explode(parsed.otherwise(_parse_strictly(text, types, options)))
+
+
+def first_fault(document: Column, checks: Mapping[str, Column]) -> Column:
+    """'malformed', 'missing_field', or 'invalid_' and the first key whose check is not true."""
+    fault = F.when(document.isNull(), "malformed").when(~document["complete"], "missing_field")
+    for key, passes in checks.items():
+        fault = fault.when(~passes.eqNullSafe(True), f"invalid_{key}")
+    return fault
+
+
+def _regular_layout(types: Mapping[str, str], quotes: str) -> str:
+    """A pattern for objects with just these keys, in order, and plain values of the right types."""
+
+    def quoted(content: str) -> str:
+        return "(?:" + "|".join(quote + content.format(quote) + quote for quote in quotes) + ")"
+
+    values = {"double": NUMBER, "string": quoted(r"[^{}\\\x00-\x1f]*+")}
+    members = (f"{quoted(re.escape(key))}: ?{values[kind]}" for key, kind in types.items())
+    return r"\A\{" + ", ?".join(members) + r"\}\z"
+
+
+def _parse_strictly(text: Column, types: Mapping[str, str], options: Mapping[str, str]) -> Column:
+    """An array whose one element is the result of `json_object`."""
+    variants = ", ".join(f"`{key}`: variant" for key in types)
     # The envelope only reaches its `closed` key if nothing trails the object.
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<struct<{fields}>>, closed boolean, broken string",
-        {"allowSingleQuotes": str(single_quotes).lower(), "columnNameOfCorruptRecord": "broken"},
+        f"items array<struct<{variants}>>, closed boolean, broken string",
+        {**options, "columnNameOfCorruptRecord": "broken"},
     )
 
     def unwrap(parsed: Column) -> Column:
+        document = F.get(parsed["items"], 0)
         intact = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
-
-    return F.explode(F.transform(F.array(envelope), unwrap))
-
-
-def json_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        values = (_typed(document[key], kind).alias(key) for key, kind in types.items())
+        complete = reduce(operator.and_, (document[key].isNotNull() for key in types))
+        return F.when(intact & document.isNotNull(), F.struct(*values, complete.alias("complete")))
 
+    return F.transform(F.array(envelope), unwrap)
 
-def json_number(value: Column) -> Column:
-    """The variant as a double if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
-
-def first_fault(document: Column, checks: Mapping[str, Column]) -> Column:
-    """'malformed', 'missing_field', or 'invalid_' and the first key whose check is not true."""
-    absent = reduce(operator.or_, (document[key].isNull() for key in checks))
-    fault = F.when(document.isNull(), "malformed").when(absent, "missing_field")
-    for key, passes in checks.items():
-        fault = fault.when(~passes.eqNullSafe(True), f"invalid_{key}")
-    return fault
+def _typed(variant: Column, kind: str) -> Column:
+    found = F.schema_of_variant(variant)
+    fits = found == "STRING" if kind == "string" else ~found.isin("STRING", "BOOLEAN")
+    return F.when(fits, variant.try_cast(kind))

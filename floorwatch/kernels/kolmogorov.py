@@ -6,6 +6,10 @@ import numpy as np
 
 EXACT_LIMIT = 10_000
 SMALLEST_P_VALUE = 1e-9
+LARGEST_EXACT_COUNT = 2**52
+# Path counts are scaled down whenever they come near the top of the floating-point range.
+LARGEST_COUNT = 2.0**1000
+SHRINK_FACTOR = 2.0**200
 
 
 def ks_p_value(statistic: float, n: int, m: int) -> float:
@@ -28,22 +32,38 @@ def _kolmogorov_tail(z: float) -> float:
 
 
 def _share_of_orderings(gap: int, n: int, m: int) -> float:
-    """The share of lattice paths from (0, 0) to (n, m) that reach |i m - j n| >= gap.
+    """The share of lattice paths from (0, 0) to (n, m) that reach |i m - j n| >= gap (Hodges 1958).
 
-    Works along the diagonals i + j, on shares rather than counts so that nothing overflows
-    (Hodges 1958; Viehmann 2021). `reached[i + 1]` is the share among the paths that end in row i.
+    Counts the paths inside that band row by row, then adds up those that leave it at each edge
+    cell. Unlike one minus the share that stays inside, this keeps small p-values precise.
     """
-    if gap == 0:
+    rows = np.arange(n + 1)
+    first = np.maximum((rows * m - gap) // n + 1, 0)
+    stop = np.minimum((rows * m + gap - 1) // n, m) + 1
+    if (first[1:] >= stop[:-1]).any():
         return 1.0
-    rows = np.arange(n + 1.0)
-    reached = np.ones(n + 2)
-    reached[1] = 0.0
-    for steps in range(1, n + m + 1):
-        first = max((steps * n - gap) // (n + m) + 1, steps - m, 0)
-        stop = min((steps * n + gap - 1) // (n + m), steps, n) + 1
-        if first >= stop:
-            return 1.0
-        band = reached[first + 1 : stop + 1]
-        band += (reached[first:stop] - band) * rows[first:stop] / steps
-        reached[first] = 1.0
-    return float(reached[-1])
+
+    paths, row_ends, shrinkings = np.zeros(m + 1), np.zeros(n + 1), np.zeros(n + 1)
+    paths[0] = 1
+    for row, columns in enumerate(map(slice, first.tolist(), stop.tolist())):
+        band = paths[columns]
+        if np.add.accumulate(band, out=band)[-1] > LARGEST_COUNT:
+            band /= SHRINK_FACTOR
+            shrinkings[row:] += 1
+        row_ends[row] = band[-1]
+
+    log_factorial = np.fromiter(map(math.lgamma, range(1, n + m + 2)), float)
+    log_all = log_factorial[n + m] - log_factorial[n] - log_factorial[m]
+    if log_all < math.log(LARGEST_EXACT_COUNT):
+        # Small samples can land right on the significance level, where rounding would matter.
+        return (math.comb(n + m, n) - int(paths[-1])) / math.comb(n + m, n)
+
+    # A column that the band has moved past still holds the count of its last row inside.
+    passed, open_rows = np.arange(first[-1]), rows[stop <= m]
+    next_rows = np.searchsorted(first, passed, side="right")
+    i, j = np.append(next_rows, open_rows), np.append(passed, stop[open_rows])
+    counts = np.append(paths[passed], row_ends[open_rows])
+    log_scale = shrinkings[np.append(next_rows - 1, open_rows)] * math.log(SHRINK_FACTOR)
+    log_onward = log_factorial[n + m - i - j] - log_factorial[n - i] - log_factorial[m - j]
+    log_counts = np.log(counts.clip(min=math.ulp(0))) + log_scale
+    return float(np.exp(log_counts + log_onward - log_all).sum())

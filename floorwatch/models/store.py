@@ -21,6 +21,8 @@ from floorwatch.sources.folders import Folder
 from floorwatch.sources.local import local_table
 
 MAX_PROMOTIONS = 100_000
+# What Spark raises for damaged or unreachable files.
+READ_ERRORS = (PySparkException, Py4JJavaError)
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,7 @@ class ModelStore:
         """Save the parts of any number of runs under their ids, skipping those already saved."""
         parts = {"model_nodes": nodes, "model_scalers": scalers, "model_runs": runs}
         for name, rows in parts.items():
-            self._folder(name).publish_partitions(rows.repartition("model_id"), "model_id")
+            self._folder(name).publish_partitions(rows, "model_id")
 
     def record_run(
         self,
@@ -80,7 +82,7 @@ class ModelStore:
         ]
         self.record_runs(
             local_table(self.spark, [run], MODEL_RUNS),
-            local_table(self.spark, scalers, MODEL_SCALERS),
+            local_table(self.spark, scalers, MODEL_SCALERS).coalesce(1),
             tag_model_version(self.spark.createDataFrame(model.forest.nodes), model.model_id),
         )
 
@@ -119,7 +121,7 @@ class ModelStore:
         """The model promoted last; if no promotion can be read, `default` or the first model."""
         try:
             promotions = self.promotions()
-        except (PySparkException, Py4JJavaError):
+        except READ_ERRORS:
             log.exception("cannot read the promotions in %s; using the default", self.location)
             promotions = []
         return promotions[-1][0] if promotions else default or self.first_model_id()

@@ -20,12 +20,14 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if parts < cores else rows
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow lookup table for broadcast, after counting it.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a narrow lookup table, once counted, has few enough rows to broadcast."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
 
-    Beyond the limit a join with it shuffles, and adaptive execution splits skewed partitions.
-    """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast the table if it fits; else joins shuffle, and adaptive execution splits skew."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 class Shards:

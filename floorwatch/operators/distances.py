@@ -4,18 +4,22 @@ Inputs have one row per `feature` and finite `value`. Outputs have `baseline_cou
 `current_count`, `ks_statistic`, the largest gap between the two distribution functions, and
 `wasserstein_distance`, the area between them. Equal values are folded before any shuffle and the
 functions are summed range by range, so no task sees a whole feature or a whole group.
+
+F is the baseline's distribution function and G the current one's. The area is the sum of gap times
+width, rearranged by parts into a sum of value times change of gap, which needs no neighbouring row.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorwatch.operators.ordering import RANGE, running_totals, with_range
+from floorwatch.operators.balance import fits_broadcast
+from floorwatch.operators.ordering import RANGE, range_totals, running_totals, with_range
 from floorwatch.sources.scratch import materialize
 
 SIDES = ("baseline", "current")
-RANKS_PER_CELL = 8192
+RANKS_PER_CELL = 2048
 
 
 def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -25,52 +29,56 @@ def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def paired_distances(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distances per feature and `by` group, each with its own baseline; null if one-sided."""
+def paired_distances(pooled: DataFrame, by: Sequence[str] = (), area: bool = True) -> DataFrame:
+    """The distances per feature and `by` group, each with its own baseline; null if one-sided.
+
+    A first pass only counts and sums per range, which bounds F - G inside each. A range's values
+    are sorted only if it may hold the largest gap or, when the `area` is wanted, a change of sign.
+    The larger the samples, the smaller the share of such ranges. An existing `RANGE` is reused.
+    """
     group = [*by, "feature"]
-    steps = _fold_equal_values(with_range(pooled, [*group, "value"]), group)
-    return summarize_steps(running_totals(steps, SIDES, ["value"], group), group)
+    ranged = pooled if RANGE in pooled.columns else with_range(pooled, ["value"], by)
+    ranges = materialize(_bound_ranges(ranged, group, area), "value-ranges")
+    unsettled = ranges.where("NOT settled")
+    # Without groups there is at most one row per feature and range, and ranges are capped.
+    if not by or fits_broadcast(unsettled):
+        ranged = ranged.join(F.broadcast(unsettled), [RANGE, *group], "left_semi")
+    steps = running_totals(_fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
+    parts = _measure_steps(steps).unionByName(ranges.where("settled"), allowMissingColumns=True)
+    distances = _add_up(parts, group)
+    return distances if area else distances.drop("wasserstein_distance")
 
 
 def summarize_steps(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     """Reduce distinct values, with each side's count, running count and total, to the distances."""
-    gaps = steps.selectExpr(
-        "*",
-        """abs(try_divide(baseline_so_far, baseline_total)
-             - try_divide(current_so_far, current_total)) AS gap""",
-        """abs(try_divide(baseline_so_far - baseline, baseline_total)
-             - try_divide(current_so_far - current, current_total)) AS gap_below""",
-    )
-    # The sum of gap times width, rearranged by parts so that no row needs the next row's value.
-    area = F.sum(F.col("value") * (F.col("gap_below") - F.col("gap")))
-    return gaps.groupBy(*group).agg(
-        F.max("baseline_total").alias("baseline_count"),
-        F.max("current_total").alias("current_count"),
-        F.max("gap").alias("ks_statistic"),
-        area.alias("wasserstein_distance"),
-    )
+    return _add_up(_measure_steps(steps), group)
 
 
 def distances_from_baseline(baseline: DataFrame, current: DataFrame, by: str) -> DataFrame:
     """The distances of each non-null `by` group of `current` from one shared baseline.
 
     The baseline is never copied per group, so the cost is that of the two samples, however many
-    groups there are. With F the baseline's distribution function and G a group's, the largest gap
-    lies at one of the group's own values, and the area between the two is twice the area where F
-    is above G, less the difference of the means. Features missing on either side give no row.
+    groups there are. The largest gap lies at one of the group's own values, and the area between
+    F and G is twice the area where F is above G, less the difference of the means. Features
+    missing on either side give no row.
     """
-    steps = _fold_equal_values(
-        with_range(pool_sides(baseline, current), ["feature", "value"]), [by, "feature"]
-    ).withColumn("mass", F.col("baseline") * F.col("value"))
-    tied = F.sum("baseline").over(Window.partitionBy(RANGE, "feature", "value"))
+    ranged = with_range(pool_sides(baseline, current), ["value"])
+    mass, amounts = F.col("baseline") * F.col("value"), ["baseline", "mass"]
+    # At most one row per feature and range, and the number of ranges is capped.
+    totals = F.broadcast(range_totals(ranged.withColumn("mass", mass), amounts, ["feature"]))
+    steps = _fold_equal_values(ranged, [by, "feature"])
     # Baseline rows have a null group, so they sort before the current rows of the same value.
+    order = ["value", by]
+    so_far = Window.partitionBy(RANGE, "feature").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_step = F.last(F.expr("if(baseline > 0, struct(value, baseline), NULL)"), ignorenulls=True)
     placed = materialize(
-        running_totals(steps, ["baseline", "mass"], ["value", by], ["feature"])
-        .withColumn("tied", tied)
+        running_totals(steps.withColumn("mass", mass), amounts, order, ["feature"], totals)
+        .withColumn("last_step", last_step.over(so_far))
+        .withColumn("tied", F.expr("if(last_step.value = value, last_step.baseline, 0)"))
         .where("baseline_total > 0")
         .selectExpr(
             *steps.columns,
-            "baseline_so_far",
             "baseline_total",
             "baseline_so_far / baseline_total AS f",
             "(baseline_so_far - tied) / baseline_total AS f_below",
@@ -97,6 +105,47 @@ def _fold_equal_values(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     return ranged.groupBy(RANGE, *group, "value").agg(*(F.sum(side).alias(side) for side in SIDES))
 
 
+def _lead(baseline_count: str, current_count: str) -> Column:
+    """F - G where the two sides have reached these counts; null if a side is empty."""
+    return F.expr(
+        f"try_divide({baseline_count}, baseline_total) - try_divide({current_count}, current_total)"
+    )
+
+
+def _bound_ranges(ranged: DataFrame, group: Sequence[str], area: bool) -> DataFrame:
+    """The range totals, whether they have `settled` a range, and if so its `gap` and `area`."""
+    masses = {f"{side}_mass": F.col(side) * F.col("value") for side in SIDES}
+    at_end = F.abs(_lead("baseline_before + baseline", "current_before + current"))
+    lowest = _lead("baseline_before", "current_before + current")
+    highest = _lead("baseline_before + baseline", "current_before")
+    unsettled = F.greatest(highest, -lowest) > F.max(at_end).over(Window.partitionBy(*group))
+    if area:
+        unsettled |= (lowest < 0) & (highest > 0)
+    return range_totals(ranged.withColumns(masses), [*SIDES, *masses], group).select(
+        RANGE,
+        *group,
+        *(f"{side}_{part}" for side in SIDES for part in ("before", "total")),
+        (~unsettled.eqNullSafe(True)).alias("settled"),
+        at_end.alias("gap"),
+        (-F.signum(lowest + highest) * _lead(*masses)).alias("area"),
+    )
+
+
+def _measure_steps(steps: DataFrame) -> DataFrame:
+    gap = F.abs(_lead("baseline_so_far", "current_so_far"))
+    gap_below = F.abs(_lead("baseline_so_far - baseline", "current_so_far - current"))
+    return steps.withColumns({"gap": gap, "area": F.col("value") * (gap_below - gap)})
+
+
+def _add_up(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*group).agg(
+        F.max("baseline_total").alias("baseline_count"),
+        F.max("current_total").alias("current_count"),
+        F.max("gap").alias("ks_statistic"),
+        F.sum("area").alias("wasserstein_distance"),
+    )
+
+
 def _area_terms(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     """Sum what each group's own values say of the distances, and list the levels where F passes G.
 

@@ -11,6 +11,7 @@ from floorwatch.kernels.kolmogorov import ks_p_value
 from floorwatch.operators.distances import distances_from_baseline, paired_distances, pool_sides
 from floorwatch.operators.readings import feature_values
 from floorwatch.schemas import FEATURES
+from floorwatch.sources.local import local_table
 
 ALPHA = 0.05
 COUNTS = ("baseline_count", "current_count")
@@ -46,11 +47,11 @@ def ks_test(distances: DataFrame, alpha: float = ALPHA) -> DataFrame:
         tests = zip(statistics.to_pylist(), n.to_pylist(), m.to_pylist())
         return pa.array([None if t[0] is None else ks_p_value(*t) for t in tests], pa.float64())
 
-    return distances.select(
-        *distances.drop("wasserstein_distance").columns,
-        p_values.asNondeterministic()("ks_statistic", *COUNTS).alias("ks_p_value"),
-        "wasserstein_distance",
-    ).withColumn("drifted", (F.col("ks_p_value") < alpha).eqNullSafe(True))
+    columns = list(distances.columns)
+    p_value = p_values("ks_statistic", *COUNTS).alias("ks_p_value")
+    columns.insert(columns.index("ks_statistic") + 1, p_value)
+    drifted = (F.col("ks_p_value") < alpha).eqNullSafe(True)
+    return distances.select(columns).withColumn("drifted", drifted)
 
 
 def drift_report(
@@ -100,7 +101,8 @@ def grouped_ks_tests(distances: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
 def with_every_feature(distances: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add a row with zero counts for each feature that has no values at all."""
-    names = distances.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(features))).alias("feature")
-    )
-    return names.join(distances, "feature", "left").fillna(0, list(COUNTS))
+    blanks = [{"feature": feature, **dict.fromkeys(COUNTS, 0)} for feature in features]
+    rows = distances.union(local_table(distances.sparkSession, blanks, distances.schema.toDDL()))
+    measures = (F.max(name).alias(name) for name in distances.drop("feature").columns)
+    # There are two rows per feature at most.
+    return rows.repartition(1).groupBy("feature").agg(*measures)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import instant
-from floorwatch.functions.documents import first_fault, json_number, json_object, json_string
+from floorwatch.functions.documents import first_fault, json_object
 from floorwatch.functions.values import is_finite, is_usable
 from floorwatch.schemas import FEATURES
 
-MESSAGE_FIELDS = ("station_id", *FEATURES)
+MESSAGE_FIELDS = {"station_id": "string", **dict.fromkeys(FEATURES, "double")}
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
@@ -26,12 +26,10 @@ def validate_readings(messages: DataFrame) -> DataFrame:
     text = F.make_valid_utf8(F.col("value").cast("string"))
     document = F.col("_document")
     parsed = messages.withColumn("_document", json_object(text, MESSAGE_FIELDS, single_quotes=True))
-    fields = {"station_id": json_string(document["station_id"])}
-    fields |= {feature: json_number(document[feature]) for feature in FEATURES}
     checks = {"station_id": F.col("station_id") != ""}
     checks |= {feature: is_finite(feature) for feature in FEATURES}
     return (
-        parsed.withColumns(fields)
+        parsed.withColumns({name: document[name] for name in MESSAGE_FIELDS})
         .withColumn("reject_reason", first_fault(document, checks))
         .drop("_document")
     )

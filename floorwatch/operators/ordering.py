@@ -11,11 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 RANGE = "_range"
-RANGES_PER_CORE = 8
-ROWS_PER_RANGE = 1_000_000
+RANGES_PER_CORE = 4
+ROWS_PER_RANGE = 2_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
 
@@ -25,59 +24,72 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 def with_bound_count(
     rows: DataFrame, columns: Sequence[str], bounds: Sequence[Mapping], name: str
 ) -> DataFrame:
-    """Add how many of the ascending `bounds`, JSON values by column, are at or below each row.
+    """Add how many of the ascending `bounds` are at or below each row's non-null `columns`.
 
-    This is a binary search in generated code: one comparison per level of a balanced tree.
+    A bound maps the columns to JSON values. This is a binary search in generated code, with one
+    step per level of a balanced tree.
     """
-    rows = rows.withColumns({"_probe": F.struct(*columns), name: F.lit(0)})
-    level_type = ArrayType(rows.schema["_probe"].dataType)
+    types = {field.name: field.dataType.simpleString() for field in rows.select(*columns).schema}
+    rows = rows.withColumn(name, F.lit(0))
     for level in reversed(range(len(bounds).bit_length())):
-        pivots = json.dumps(bounds[2**level - 1 :: 2 ** (level + 1)])
-        pivot = F.get(F.from_json(F.lit(pivots), level_type, _JSON_OPTIONS), name)
-        turn = F.when(F.col("_probe") >= pivot, 1).otherwise(0)
-        rows = rows.withColumn(name, F.shiftleft(name, 1) + turn)
-    return rows.drop("_probe")
+        pivots = bounds[2**level - 1 :: 2 ** (level + 1)]
+        reaches = None
+        for column in reversed(columns):
+            pivot = f"get({_array_literal([p[column] for p in pivots], types[column])}, {name})"
+            on_tie = f"if({column} = {pivot}, {reaches}, {column} > {pivot})"
+            reaches = on_tie if reaches else f"{column} >= {pivot}"
+        rows = rows.withColumn(name, F.expr(f"shiftleft({name}, 1) | if({reaches}, 1, 0)"))
+    # A one-row generator: without it, the optimizer would trace a later join or filter on the
+    # result back through all levels, into an expression of exponential size.
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def with_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `RANGE`, a number that rises with `columns` and cuts the rows into even parts.
+def with_range(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add `RANGE`, which cuts the rows into even parts and rises with `order` in each `by` group.
 
     The cuts come from a sample of bounded size and are then fixed in the plan, so a task that is
     run again after an executor loss puts every row in the same range.
     """
+    columns = ["_group", *order] if by else order
+    keyed = rows.withColumn("_group", F.hash(*by)) if by else rows
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(RANGES_PER_CORE * cores, math.ceil(count / ROWS_PER_RANGE)), MAX_RANGES)
-    sample = rows.select(*columns).sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1)), 0)
+    sample = keyed.select(*columns).sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1)), 0)
     cuts = F.filter(
         F.sort_array(F.collect_set(F.struct(*columns))),
         lambda _, position: (position + 1) % SAMPLES_PER_RANGE == 0,
     )
     bounds = json.loads(sample.agg(F.to_json(cuts, _JSON_OPTIONS)).first()[0])
-    return with_bound_count(rows, columns, bounds, RANGE)
+    return with_bound_count(keyed, columns, bounds, RANGE).drop("_group")
+
+
+def range_totals(ranged: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per `by` group and range: each amount X summed, as `X_before` it, and as `X_total`."""
+    group = Window.partitionBy(*by).orderBy(RANGE)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
+    sums |= {f"{name}_total": F.sum(name).over(everything) for name in amounts}
+    per_range = ranged.groupBy(RANGE, *by).agg(*(F.sum(name).alias(name) for name in amounts))
+    return per_range.withColumns(sums)
 
 
 def running_totals(
-    ranged: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
+    ranged: DataFrame,
+    amounts: Sequence[str],
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """For each amount X add `X_so_far`, its sum up to and including the row, and `X_total`.
 
-    Sums run per group of the non-null `by` columns. Within a group, `RANGE` must not fall as
-    `order` rises; see `with_range`.
+    Sums run per group of the non-null `by` columns, over rows from `with_range`. If the
+    `range_totals` are passed in, only the rows of the ranges among them are returned.
     """
-    group = Window.partitionBy(*by).orderBy(RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(RANGE, *by)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            RANGE,
-            *by,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in amounts),
-            *(F.sum(name).over(everything).alias(f"{name}_total") for name in amounts),
-        )
-    )
+    totals = range_totals(ranged, amounts, by) if totals is None else totals
+    before = [f"{name}_before" for name in amounts]
+    offsets = totals.select(RANGE, *by, *before, *(f"{name}_total" for name in amounts))
     if not by:
         # One row per range, so at most MAX_RANGES.
         offsets = F.broadcast(offsets)
@@ -86,13 +98,17 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return ranged.join(offsets, [RANGE, *by]).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(inside) for name in amounts}
-    )
+    sums = {f"{x}_so_far": F.col(f"{x}_before") + F.sum(x).over(inside) for x in amounts}
+    return ranged.join(offsets, [RANGE, *by]).withColumns(sums).drop(*before)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Put `position` in front: the rows of each `by` group numbered from 1 by ascending `order`."""
-    ranged = with_range(rows, [*by, *order]).withColumn("_row", F.lit(1))
+    ranged = with_range(rows, order, by).withColumn("_row", F.lit(1))
     numbered = running_totals(ranged, ["_row"], order, by)
     return numbered.select(F.col("_row_so_far").alias("position"), *rows.columns)
+
+
+def _array_literal(values: list, element_type: str) -> str:
+    """SQL for a constant array, as one token that needs no escaping however long it is."""
+    return f"from_json(string(X'{json.dumps(values).encode().hex()}'), 'array<{element_type}>')"

@@ -83,7 +83,7 @@ def outlier_recency(readings: DataFrame) -> DataFrame:
 def anomaly_episodes(readings: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
     """Each station's runs of consecutive outliers; a normal reading or a longer gap ends one."""
     judged = readings.where("is_outlier IS NOT NULL")
-    runs = find_runs(judged, ["station_id"], "record_time", F.col("is_outlier"), max_gap_seconds)
-    return runs.where("state").select(
-        "station_id", "started_at", "ended_at", F.col("length").alias("readings")
+    runs = find_runs(
+        judged, ["station_id"], "record_time", F.col("is_outlier"), max_gap_seconds, keep="state"
     )
+    return runs.selectExpr("station_id", "started_at", "ended_at", "length AS readings")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import requested_range, utc_date
-from floorwatch.functions.documents import first_fault, json_number, json_object
+from floorwatch.functions.documents import first_fault, json_object
 from floorwatch.functions.values import is_finite
 from floorwatch.operators.ordering import running_totals, with_range
 from floorwatch.operators.readings import filter_outliers
@@ -28,12 +28,12 @@ def requested_limit(argument: Column) -> Column:
 def validate_bodies(requests: DataFrame) -> DataFrame:
     """Add the `error` that refuses each prediction body and, where there is none, its features."""
     document = F.col("_document")
-    numbers = {feature: json_number(document[feature]) for feature in FEATURES}
+    parsed = json_object(F.col("body"), dict.fromkeys(FEATURES, "double"), single_quotes=False)
+    checks = {name: is_finite(document[name]) for name in FEATURES}
     return (
-        requests.withColumn("_document", json_object(F.col("body"), FEATURES, single_quotes=False))
-        .withColumns(numbers)
-        .withColumn("error", first_fault(document, {name: is_finite(name) for name in FEATURES}))
-        .withColumns({name: F.when(F.col("error").isNull(), F.col(name)) for name in FEATURES})
+        requests.withColumn("_document", parsed)
+        .withColumn("error", first_fault(document, checks))
+        .withColumns({name: F.when(F.col("error").isNull(), document[name]) for name in FEATURES})
         .drop("_document")
     )
 
@@ -61,7 +61,7 @@ def outliers_count_requests(requests: DataFrame, readings: DataFrame) -> DataFra
     count = F.sum(F.col("sign") * F.col("outliers_so_far"))
     return (
         _count_younger(outliers, asked.select("request_id", "argument", F.inline(ends)))
-        .where("request_id IS NOT NULL")
+        .where("outliers = 0")
         .groupBy("request_id", "argument")
         .agg(F.when(length.isNotNull(), count).alias("outliers_count"))
         .withColumnRenamed("argument", "time_range")
@@ -79,7 +79,7 @@ def latest_anomalies_requests(requests: DataFrame, readings: DataFrame) -> DataF
         *READING_KEY, _age("record_time").alias("age"), F.lit(1).alias("outliers")
     )
     merged = materialize(_count_younger(outliers, asked, "station_id"), "ranked-outliers")
-    ranked = merged.where("request_id IS NULL").selectExpr(*READING_KEY, "outliers_so_far AS rank")
+    ranked = merged.where("outliers > 0").selectExpr(*READING_KEY, "outliers_so_far AS rank")
     lookups = (
         merged.where("wanted > 0")
         .withColumn("position", F.explode(F.sequence(F.lit(1), "wanted")))
@@ -120,7 +120,12 @@ def _age(time: str) -> Column:
 
 
 def _count_younger(outliers: DataFrame, probes: DataFrame, *ties: str) -> DataFrame:
-    """Merge by `age`; at a probe, `outliers_so_far` counts the strictly younger outliers."""
-    merged = outliers.unionByName(probes.withColumn("outliers", F.lit(0)), allowMissingColumns=True)
+    """Merge by `age`. A probe has no `outliers`, and `outliers_so_far` counts the younger ones."""
+    merged = outliers.withColumn("request_id", F.lit(0)).unionByName(
+        probes.withColumns({"outliers": F.lit(0)} | dict.fromkeys(ties, F.lit(""))),
+        allowMissingColumns=True,
+    )
+    # Far smaller than the readings, and read several times from here on.
+    merged = materialize(merged, "outliers-and-requests")
     order = ["age", "outliers", *ties, "request_id"]
     return running_totals(with_range(merged, order), ["outliers"], order)

@@ -9,7 +9,12 @@ from floorwatch.functions.clock import HOUR, floor_time, seconds_between
 
 
 def find_runs(
-    rows: DataFrame, by: Sequence[str], time: str, state: Column, max_gap: float | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    time: str,
+    state: Column,
+    max_gap: float | None = None,
+    keep: str = "true",
 ) -> DataFrame:
     """The runs of rows in one `state`, per group whose times never tie; see `merge_runs`."""
     pieces = rows.select(
@@ -19,23 +24,29 @@ def find_runs(
         F.col(time).alias("ended_at"),
         F.lit(1).alias("length"),
     )
-    return merge_runs(pieces, by, max_gap)
+    return merge_runs(pieces, by, max_gap, keep)
 
 
-def merge_runs(pieces: DataFrame, by: Sequence[str], max_gap: float | None = None) -> DataFrame:
+def merge_runs(
+    pieces: DataFrame, by: Sequence[str], max_gap: float | None = None, keep: str = "true"
+) -> DataFrame:
     """Merge neighbouring pieces of equal state that lie at most `max_gap` seconds apart.
 
     Pieces and runs have `state`, `started_at`, `ended_at` and `length`. Runs also have `next_at`,
-    the start of the group's following run. Each hour of a group is merged separately; only its
-    first and last run then meet those of other hours, so no task gets a busy group whole.
+    the start of the group's following run, and are returned if they meet the condition `keep`.
+    Each hour of a group is merged separately; only its first and last run then meet those of
+    other hours, so no task gets a busy group whole.
     """
     hourly = pieces.withColumns(
         {"_hour": floor_time("started_at", HOUR), "next_at": F.lit(None).cast("timestamp")}
     )
-    merged = _merge_within(hourly, [*by, "_hour"], max_gap)
     interior = (F.col("_run") > 1) & F.col("next_at").isNotNull()
-    regrouped = merged.withColumn("_hour", F.when(interior, F.col("_hour")))
-    return _merge_within(regrouped, [*by, "_hour"], max_gap).drop("_hour", "_run")
+    regrouped = (
+        _merge_within(hourly, ["_hour", *by], max_gap)
+        .where(~interior | F.expr(keep))
+        .withColumn("_hour", F.when(interior, F.col("_hour")))
+    )
+    return _merge_within(regrouped, ["_hour", *by], max_gap).where(keep).drop("_hour", "_run")
 
 
 def _merge_within(pieces: DataFrame, group: Sequence[str], max_gap: float | None) -> DataFrame:
@@ -52,7 +63,7 @@ def _merge_within(pieces: DataFrame, group: Sequence[str], max_gap: float | None
                 "next_at": F.coalesce("next_at", F.lead("started_at").over(ordered)),
             }
         )
-        .withColumn("_run", F.sum("_opens").over(ordered))
+        .withColumn("_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*group, "_run", "state")
         .agg(
             F.min("started_at").alias("started_at"),

@@ -76,10 +76,10 @@ def latest_at_steps(
     return (
         rows.groupBy(ceil_time("ts", MINUTE).alias("step_time"), *by)
         .agg(F.max(F.struct("ts", *values)).alias("last"))
-        .transform(_repeat_for_later_steps, minutes)
-        .groupBy("step_time", *by)
-        .agg(F.max("last").alias("last"))
         .select(*by, "step_time", "last.*")
+        .transform(_repeat_for_later_steps, minutes)
+        .groupBy(*by, "step_time")
+        .agg(F.max("ts").alias("ts"), *(F.max_by(name, "ts").alias(name) for name in values))
     )
 
 
@@ -197,7 +197,7 @@ def label_values(samples: DataFrame) -> DataFrame:
 def target_outages(samples: DataFrame) -> DataFrame:
     """The runs of failed scrapes of each process, and the time of the scrape that followed."""
     scrapes = _points(_finite(samples.where(metric_is("up"))))
-    outages = find_runs(scrapes, ["series"], "ts", F.col("value") == 0).where("state")
+    outages = find_runs(scrapes, ["series"], "ts", F.col("value") == 0, keep="state")
     return _labelled(
         outages.selectExpr(
             "series",

@@ -72,8 +72,8 @@ def sensor_faults(
     )
     # NaN equals NaN in Spark, which makes all missing values one state.
     state = F.coalesce(finite_or_null("value"), F.lit(float("nan")))
-    runs = find_runs(values, ["station_id", "feature"], "record_time", state)
-    return runs.where(F.col("length") >= at_least).select(
+    sensor = ["station_id", "feature"]
+    return find_runs(values, sensor, "record_time", state, keep=f"length >= {at_least:d}").select(
         "station_id",
         "feature",
         F.when(F.isnan("state"), "dead").otherwise("stuck").alias("fault"),

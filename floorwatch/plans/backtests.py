@@ -12,6 +12,7 @@ from floorwatch.models.forest import ForestSettings
 from floorwatch.models.training import train_per_group
 from floorwatch.operators.distances import paired_distances
 from floorwatch.operators.drift import ALPHA, grouped_ks_tests
+from floorwatch.operators.ordering import with_range
 from floorwatch.operators.readings import feature_values, select_features
 from floorwatch.schemas import READING_KEY
 from floorwatch.sources.local import local_table
@@ -21,7 +22,8 @@ BASELINE = date(1600, 1, 1)
 DAILY_CHECKS = (
     "record_date date, baseline_date date, max_ks double, drifted_features int, retrained boolean"
 )
-LONGEST_LOOKAHEAD = 8
+FIRST_LOOKAHEAD = 3
+LONGEST_LOOKAHEAD = 12
 
 Pair = tuple[date, date]
 
@@ -101,7 +103,7 @@ def _daily_checks(periods: DataFrame, alpha: float) -> list[dict]:
     the results known so far, guesses that unknown days drift, and tests together the pairs it met.
     """
     days = sorted({row[0] for row in periods.select("period").distinct().collect()} - {BASELINE})
-    values = feature_values(periods, keep=["period"])
+    values = with_range(feature_values(periods, keep=["period"]), ["value"])
     results: dict[Pair, dict] = {}
     while untested := _untested_pairs(days, results):
         results |= _test_pairs(values, untested, alpha)
@@ -125,7 +127,7 @@ def _untested_pairs(days: Sequence[date], results: Mapping[Pair, dict]) -> set[P
     pairs = set()
     for base, day in _follow_baseline(days, results):
         if (base, day) not in results:
-            ahead = min(2 * (places[day] - places[base]) - 1, LONGEST_LOOKAHEAD)
+            ahead = min(FIRST_LOOKAHEAD * (places[day] - places[base]), LONGEST_LOOKAHEAD)
             pairs.update((base, later) for later in days[places[day] : places[day] + ahead])
     return pairs - results.keys()
 
@@ -140,7 +142,7 @@ def _test_pairs(values: DataFrame, pairs: set[Pair], alpha: float) -> dict[Pair,
     schema = "period date, pair int, baseline int, current int"
     pooled = values.join(local_table(values.sparkSession, roles, schema), "period")
     tests = (
-        grouped_ks_tests(paired_distances(pooled, ["pair"]), alpha)
+        grouped_ks_tests(paired_distances(pooled, ["pair"], area=False), alpha)
         .groupBy("pair")
         .agg(
             F.max("ks_statistic").alias("max_ks"),

@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from floorwatch.models.forest import FALLBACK_SETTINGS
-from floorwatch.models.store import ModelNotFoundError, ModelStore
+from floorwatch.models.forest import FALLBACK_SETTINGS, ForestSettings
+from floorwatch.models.store import READ_ERRORS, ModelNotFoundError, ModelStore
 from floorwatch.models.training import TooFewReadingsError, train_model
 from floorwatch.operators.drift import ALPHA, drift_report
 from floorwatch.operators.readings import readings_after_baseline
@@ -61,13 +60,7 @@ def retrain_on_drift(
 
     The active model's settings carry over. It stays active until the new one is fully saved.
     """
-    previous_id, settings = None, FALLBACK_SETTINGS
-    try:
-        previous_id = store.active_model_id()
-        settings = store.load_model(previous_id).settings
-    except ModelNotFoundError as error:
-        log.warning("%s; any retraining will use %s", error, settings)
-
+    previous_id = _active_model_id(store)
     check = DriftCheck("no_new_data", new.count(), previous_id, previous_id)
     if not check.new_rows:
         return check
@@ -79,6 +72,7 @@ def retrain_on_drift(
     if not drifted:
         return check
 
+    settings = _inherited_settings(store)
     try:
         run = train_model(new, settings, row_id=row_id, model_id=model_id)
     except TooFewReadingsError:
@@ -110,11 +104,24 @@ def drift_check_and_retrain(
     The baseline is the snapshot, so the same drift retrains on every call. With `moving_baseline`
     it is the active model's own training rows, once a model has saved them.
     """
-    baseline = None
-    if moving_baseline:
-        with suppress(ModelNotFoundError):
-            baseline = store.training_rows(store.active_model_id())
+    active = _active_model_id(store) if moving_baseline else None
+    baseline = store.training_rows(active) if active else None
     if baseline is None:
         baseline = read_snapshot(spark, snapshot, snapshot_format)
     new = readings_after_baseline(scan_readings(spark, table), baseline, exact=moving_baseline)
     return retrain_on_drift(baseline, new, store, alpha)
+
+
+def _active_model_id(store: ModelStore) -> str | None:
+    try:
+        return store.active_model_id()
+    except ModelNotFoundError:
+        return None
+
+
+def _inherited_settings(store: ModelStore) -> ForestSettings:
+    try:
+        return store.load_model().settings
+    except (ModelNotFoundError, *READ_ERRORS) as error:
+        log.warning("retraining with %s because no model loads: %s", FALLBACK_SETTINGS, error)
+        return FALLBACK_SETTINGS

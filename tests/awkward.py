@@ -236,7 +236,8 @@ def _samples(rng):
 
 def _models(rng):
     runs, scalers, nodes = [], [], []
-    for model_id, trees, size, share in (("007", 60, 64, 0.02), ("b", 12, 2, None), ("c", 9, 99, 0.05)):
+    models = [("007", 60, 64, 0.02), ("b", 12, 2, None), ("c", 9, 99, 0.05)]
+    for model_id, trees, size, share in models:
         points = naive.matrix(typical_readings(rng, size))
         runs.append(
             {

@@ -6,6 +6,9 @@ import pytest
 from floorwatch.session import build_session
 from tests.awkward import write_awkward_tables
 
+# Many short queries finish before the JVM's optimizing compiler would pay off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.001", help="folder under TEST_DATA_DIR to test on")
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             # A zone far from UTC, and not by whole hours, exposes any reliance on the session's.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "6g",
-            # Many short queries finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -165,7 +165,8 @@ class SavedModels:
         self.runs = {run["model_id"]: run for run in load(data_dir, "model_runs")}
         self.nodes = grouped(load(data_dir, "model_nodes"), lambda node: node["model_id"])
         self.scalers = {(s["model_id"], s["feature"]): s for s in load(data_dir, "model_scalers")}
-        self.promotions = sorted(load(data_dir, "model_promotions"), key=lambda p: p["promotion_id"])
+        self.promotions = load(data_dir, "model_promotions")
+        self.promotions.sort(key=lambda promotion: promotion["promotion_id"])
         self.active = self.promotions[-1]["model_id"]
 
     def in_service(self, time) -> str:

@@ -81,7 +81,8 @@ def test_each_distance_on_its_own(spark):
 
 
 def test_drift_by_station(spark, data_dir):
-    before, after = (naive.grouped(rows, naive.station_of) for rows in naive.snapshot_and_new(data_dir))
+    sides = naive.snapshot_and_new(data_dir)
+    before, after = (naive.grouped(rows, naive.station_of) for rows in sides)
     expected = [
         dict(test, station_id=station)
         for station, rows in after.items()
@@ -120,7 +121,9 @@ def test_estimates_hold_despite_wild_stuck_and_constant_values(spark):
     current = [reading("a", at(), rng.gauss(60.2, 3), 50.0) for _ in range(20_000)]
     current += [reading("a", at(), 10.0**power) for power in range(3, 9)]
 
-    report = histograms.approx_drift_report(*(readings_frame(spark, x) for x in (baseline, current)))
+    report = histograms.approx_drift_report(
+        readings_frame(spark, baseline), readings_frame(spark, current)
+    )
 
     assert_estimates_hold(rows_of(report), baseline, current)
 
@@ -140,7 +143,8 @@ def test_walking_forward_equals_training_one_model_after_another(spark):
         readings_frame(spark, baseline), readings_frame(spark, current), settings, alpha=1e-4
     )
 
-    first, second = (train_model(readings_frame(spark, x), settings).model for x in (baseline, days[1]))
+    first = train_model(readings_frame(spark, baseline), settings).model
+    second = train_model(readings_frame(spark, days[1]), settings).model
     alerts = [
         anomaly_scores(readings_frame(spark, rows), model).where("is_outlier").count()
         for rows, model in zip([*days, days[2]], [first, first, first, second])
@@ -183,7 +187,7 @@ def test_drift_check_retrains_with_the_active_models_settings(spark, data_dir):
     [
         (lambda rows: [], "no_new_data"),
         (lambda rows: rows, "no_drift"),
-        (lambda rows: [dict(row, humidity=0, noise_level=None) for row in rows], "no_training_rows"),
+        (lambda rows: [dict(r, humidity=0, noise_level=None) for r in rows], "no_training_rows"),
     ],
 )
 def test_the_active_model_stays_unless_one_is_trained(spark, awkward_dir, tmp_path, change, status):
@@ -201,7 +205,8 @@ def test_the_active_model_stays_unless_one_is_trained(spark, awkward_dir, tmp_pa
 def test_an_empty_store_gets_a_fallback_model_that_becomes_the_baseline(spark, tmp_path):
     rng, store = random.Random(10), ModelStore(spark, f"{tmp_path}/models")
     old, new = typical_readings(rng, 200), typical_readings(rng, 200, days=1, warmer=5)
-    snapshot, table = export_snapshot(readings_frame(spark, old), f"{tmp_path}/csv"), f"{tmp_path}/t"
+    snapshot, table = f"{tmp_path}/snapshot", f"{tmp_path}/table"
+    export_snapshot(readings_frame(spark, old), snapshot)
     readings_frame(spark, old + new).write.parquet(table)
 
     first, second = (

@@ -72,7 +72,14 @@ def test_samples_overlap_as_draws_from_the_whole_population_would():
 
 @pytest.mark.parametrize(
     ("statistic", "n", "m", "p_value"),
-    [(0, 4, 4, 1), (0.5, 4, 4, 54 / 70), (1, 4, 4, 2 / 70), (5 / 12, 3, 4, 31 / 35), (1, 40, 40, 0)],
+    [
+        (0, 4, 4, 1),
+        (0.5, 4, 4, 54 / 70),
+        (1, 4, 4, 2 / 70),
+        (5 / 12, 3, 4, 31 / 35),
+        (1, 1, 39, 0.05),
+        (1, 40, 40, 0),
+    ],
 )
 def test_enumerated_p_values(statistic, n, m, p_value):
     assert ks_p_value(statistic, n, m) == pytest.approx(p_value, abs=1e-15)
@@ -87,7 +94,13 @@ def test_p_values_match_exact_path_counts(n, m, share):
 
 @pytest.mark.parametrize(
     ("statistic", "n", "m"),
-    [(0.05, 10_000, 700), (0.12, 10_000, 700), (0.05, 10_001, 700), (1e-4, 50_000, 20_000)],
+    [
+        (0.05, 10_000, 700),
+        (0.12, 10_000, 700),
+        (0.046, 10_000, 10_000),
+        (0.05, 10_001, 700),
+        (1e-4, 50_000, 20_000),
+    ],
 )
 def test_p_values_on_both_sides_of_the_exact_limit(statistic, n, m):
     assert ks_p_value(statistic, n, m) == pytest.approx(naive.ks_p_value(statistic, n, m), rel=1e-9)

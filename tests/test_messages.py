@@ -53,12 +53,14 @@ def test_kafka_offsets_stay_unique_and_ordered_across_partitions(spark):
         for partition in range(2)
     ]
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    offsets = [m["msg_offset"] for m in rows_of(kafka_messages(local_table(spark, records, schema)))]
+    converted = kafka_messages(local_table(spark, records, schema))
+    offsets = [message["msg_offset"] for message in converted.collect()]
     assert offsets == sorted(set(offsets))
 
 
 def test_record_time_can_come_from_a_given_clock(spark):
-    stamped = stamp_record_time(readings_frame(spark, [reading("a", None)]), at(5).replace(tzinfo=None))
+    clock = at(5).replace(tzinfo=None)
+    stamped = stamp_record_time(readings_frame(spark, [reading("a", None)]), clock)
     assert rows_of(stamped) == [reading("a", at(5))]
 
 
@@ -70,9 +72,8 @@ def checked_requests(data_dir):
 def test_predictions_use_the_model_in_service_at_the_time(spark, data_dir):
     asked = [row for row in checked_requests(data_dir) if row["route"] == "predict"]
     models = naive.SavedModels(data_dir)
-    judged = models.judge(
-        [row for row in asked if not row["fault"]], lambda row: models.in_service(row["received_at"])
-    )
+    valid = [row for row in asked if not row["fault"]]
+    judged = models.judge(valid, lambda row: models.in_service(row["received_at"]))
 
     result = scoring.predict_requests(spark, data_dir)
 

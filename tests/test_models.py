@@ -22,7 +22,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def parts(spark, awkward_dir):
-    return [read_table(spark, awkward_dir, f"model_{part}") for part in ("runs", "scalers", "nodes")]
+    names = ("model_runs", "model_scalers", "model_nodes")
+    return [read_table(spark, awkward_dir, name) for name in names]
 
 
 def test_an_empty_store_fails_clearly(store):

@@ -97,14 +97,17 @@ def test_sketched_station_counts_are_close(spark, data_dir):
     def about(rows):
         return pytest.approx(len({row["station_id"] for row in rows}), rel=0.05)
 
-    result = {row["record_date"]: row for row in rows_of(queries.approx_active_stations(spark, data_dir))}
-    assert result == {
+    def week_to(day):
+        return [row for age in range(7) for row in days.get(day - timedelta(age), [])]
+
+    result = rows_of(queries.approx_active_stations(spark, data_dir))
+    assert {row["record_date"]: row for row in result} == {
         day: {
             "record_date": day,
             "readings": len(rows),
             "active_stations": about(rows),
             "alarmed_stations": about(row for row in rows if row["is_outlier"]),
-            "week_stations": about(r for age in range(7) for r in days.get(day - timedelta(age), [])),
+            "week_stations": about(week_to(day)),
         }
         for day, rows in days.items()
     }

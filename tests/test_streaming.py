@@ -1,4 +1,4 @@
-"""Streaming jobs give the right result in one go, and also across batches, a crash and a restart."""
+"""Streaming jobs give the right result in one go, and across batches, a crash and a restart."""
 
 import os
 import random
@@ -78,9 +78,10 @@ def send(spark, tmp_path):
     offsets = iter(range(10**6))
 
     def add(readings):
+        bodies = (repr(body).encode() for body in pick(readings, "station_id", *FEATURES))
         messages = [
-            {"msg_offset": next(offsets), "sent_at": row["record_time"], "value": repr(body).encode()}
-            for row, body in zip(readings, pick(readings, "station_id", *FEATURES))
+            {"msg_offset": next(offsets), "sent_at": row["record_time"], "value": body}
+            for row, body in zip(readings, bodies)
         ]
         local_table(spark, messages, MESSAGES).write.mode("append").parquet(f"{tmp_path}/topic")
         return read_message_stream(spark, "parquet", {"path": f"{tmp_path}/topic"})
@@ -165,11 +166,11 @@ def test_outlier_windows(spark, sample_dir, awkward_dir, rough_run, store):
 def test_ingest_quality(spark, sample_dir, awkward_dir, rough_run):
     def expected(data_dir):
         checked = naive.check_messages(load(data_dir, "sensor_messages"))
-        groups = naive.grouped(checked, lambda m: (naive.day_of(m, "sent_at"), m["fault"] or "valid"))
+        groups = naive.grouped(checked, lambda m: (naive.day_of(m, "sent_at"), m["fault"]))
         return [
-            dict(sent_date=day, outcome=outcome, messages=len(rows))
+            dict(sent_date=day, outcome=fault or "valid", messages=len(rows))
             | {"first_offset": min(row["msg_offset"] for row in rows)}
-            for (day, outcome), rows in groups.items()
+            for (day, fault), rows in groups.items()
         ]
 
     assert_matches(streams.stream_ingest_quality(spark, sample_dir), expected(sample_dir))
@@ -224,7 +225,8 @@ def test_trailing_residuals(spark, sample_dir, awkward_dir, rough_run):
         for row in valid(data_dir):
             for feature, prior in PRIORS.items():
                 history = histories[row["station_id"], feature]
-                row[f"{feature}_residual"] = row[feature] - naive.trailing_mean(history, prior, keep)
+                mean = naive.trailing_mean(history, prior, keep)
+                row[f"{feature}_residual"] = row[feature] - mean
                 history.append(row[feature])
             yield row
 

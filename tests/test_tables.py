@@ -55,7 +55,8 @@ def test_a_time_range_reads_only_its_days(spark, table, tmp_path):
 
 def test_writes_rewrite_only_their_days_and_can_be_repeated(spark, table, tmp_path):
     newer = reading("a", at(1), None, outlier=None)
-    writes = [dict(newer, write_id=2), dict(ROWS[0], write_id=1), dict(reading("", at()), write_id=3)]
+    keyless = reading("", at())
+    writes = [dict(newer, write_id=2), dict(ROWS[0], write_id=1), dict(keyless, write_id=3)]
     untouched = set(table.read([date(2025, 4, 5)]).inputFiles())
 
     for _ in range(2):
