@@ -58,9 +58,9 @@ def fit_isolation_forest(
 ) -> DataFrame:
     """The nodes of a forest on the standardised usable rows; pass `moments` if already fitted."""
     moments = moments or fit_pca(readings)
-    usable = readings.where(is_usable(moments.scaler.features))
-    population = F.lit(moments.training_rows)
-    return grow_forests(usable, moments.scaler.columns(), population, settings, row_id)
+    scaler, population = moments.scaler, F.lit(moments.training_rows)
+    usable = readings.where(is_usable(scaler.features))
+    return grow_forests(usable, scaler.columns(), population, settings, [*row_id, *scaler.features])
 
 
 def grow_forests(

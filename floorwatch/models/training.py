@@ -92,9 +92,8 @@ def train_per_group(
     )
     shards = Shards(usable, key)
     point = standardized(features, F.col("means"), F.col("scales"))
-    nodes = grow_forests(
-        shards.join(usable, scalers), point, F.col("training_rows"), settings, row_id, by=[key]
-    )
+    rows, population = shards.join(usable, scalers), F.col("training_rows")
+    nodes = grow_forests(rows, point, population, settings, [*row_id, *features], by=[key])
     facts = scalers.withColumn("threshold", F.lit(AUTO_THRESHOLD))
     models = ModelSet(key, facts, materialize(nodes, "group-nodes"), features)
     scored = materialize(models.score(usable).select(*identity, "anomaly_score"), "group-scores")

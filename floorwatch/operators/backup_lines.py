@@ -9,7 +9,7 @@ from floorwatch.schemas import FEATURES, READING_COLUMNS, READING_KEY
 # Spark's CSV reader and casts accept more than a backup may hold (padding, "yes", "1.5f", stray
 # quotes), so each field must match its pattern before it is cast.
 FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 VERDICT = r"(?i)\A(true|false)\z"
 

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.operators.balance import fits_broadcast
-from floorwatch.operators.ordering import RANGE, range_totals, running_totals, with_range
+from floorwatch.operators.ordering import (
+    MAX_RANGES,
+    RANGE,
+    range_totals,
+    running_totals,
+    with_range,
+)
 from floorwatch.sources.scratch import materialize
 
 SIDES = ("baseline", "current")
@@ -187,14 +193,14 @@ def _area_terms(placed: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _add_crossing_areas(terms: DataFrame, baseline_steps: DataFrame) -> DataFrame:
     """Look up L at each term's level, from the first baseline step that reaches that level."""
+    cells = f"least(baseline_total / {RANKS_PER_CELL}, {MAX_RANGES})"
     steps = baseline_steps.selectExpr(
         "feature",
         "f AS level",
         "struct(value, f, partial_mean) AS step",
-        f"""explode(sequence(floor(f_below * baseline_total / {RANKS_PER_CELL}),
-                             floor(f * baseline_total / {RANKS_PER_CELL}))) AS cell""",
+        f"explode(sequence(floor(f_below * {cells}), floor(f * {cells}))) AS cell",
     )
-    wanted = terms.selectExpr("*", f"floor(level * baseline_total / {RANKS_PER_CELL}) AS cell")
+    wanted = terms.selectExpr("*", f"floor(level * {cells}) AS cell")
     downwards = Window.partitionBy("feature", "cell").orderBy(F.desc("level"))
     partial_mean = F.expr("step.partial_mean - (step.f - level) * step.value")
     return (

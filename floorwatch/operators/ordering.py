@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE = "_range"
-RANGES_PER_CORE = 4
+RANGES_PER_CORE = 8
 ROWS_PER_RANGE = 2_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16

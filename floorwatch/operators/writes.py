@@ -33,9 +33,9 @@ def upsert_readings(
     """
     if order in existing.columns:
         return last_per_key(existing.unionByName(incoming), order, key)
-    winners = last_per_key(incoming, order, key).select(existing.columns)
+    winners = last_per_key(incoming, order, key)
     untouched = existing.join(winners, list(key), "left_anti")
-    return winners.unionByName(untouched)
+    return untouched.unionByName(winners, allowMissingColumns=True).select(existing.columns)
 
 
 def overwritten_writes(readings: DataFrame, writes: DataFrame) -> DataFrame:

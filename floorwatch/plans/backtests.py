@@ -10,6 +10,7 @@ from floorwatch.functions.clock import utc_date
 from floorwatch.functions.values import is_usable
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.training import train_per_group
+from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.operators.distances import paired_distances
 from floorwatch.operators.drift import ALPHA, grouped_ks_tests
 from floorwatch.operators.ordering import with_range
@@ -68,7 +69,7 @@ def walk_forward_retraining(
     rows = (
         periods.where(is_usable())
         .withColumnRenamed("period", "record_date")
-        .join(days.select("record_date", "model_date"), "record_date")
+        .join(broadcast_if_small(days.select("record_date", "model_date")), "record_date")
         .withColumn("period", both_models)
     )
     by_active, by_static = F.col("period") == F.col("model_date"), F.col("period") == BASELINE
@@ -140,7 +141,8 @@ def _test_pairs(values: DataFrame, pairs: set[Pair], alpha: float) -> dict[Pair,
         for side, period in enumerate(pair)
     ]
     schema = "period date, pair int, baseline int, current int"
-    pooled = values.join(local_table(values.sparkSession, roles, schema), "period")
+    sides = broadcast_if_small(local_table(values.sparkSession, roles, schema))
+    pooled = values.join(sides, "period")
     tests = (
         grouped_ks_tests(paired_distances(pooled, ["pair"], area=False), alpha)
         .groupBy("pair")

@@ -21,6 +21,7 @@ DRIFT_CHECK = (
     "status string, new_rows bigint, drifted_features string, training_rows bigint, "
     "n_estimators int, outlier_rows bigint, previous_model_id string, model_id string"
 )
+MEASURES = ("ks_statistic", "ks_p_value", "wasserstein_distance")
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,8 @@ def retrain_on_drift(
         run = train_model(new, settings, row_id=row_id, model_id=model_id)
     except TooFewReadingsError:
         return replace(check, status="no_training_rows")
-    outliers = record_training(store, run, f"drift in {drifted}")
+    evidence = {f"{test['feature']}_{name}": test[name] for test in report for name in MEASURES}
+    outliers = record_training(store, run, f"drift in {drifted}", evidence)
     if run.model.model_id != previous_id:
         store.promote_model(run.model.model_id)
     return replace(

@@ -1,5 +1,6 @@
 """Jobs that train models and save them."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ PCA_COMPONENTS = 3
 STATION_SETTINGS = ForestSettings(n_estimators=100)
 
 
-def record_training(store: ModelStore, run: TrainingRun, name: str) -> int:
+def record_training(
+    store: ModelStore, run: TrainingRun, name: str, metrics: Mapping[str, float] | None = None
+) -> int:
     """Save a run with its settings, counts and projected training rows; return its outlier count.
 
     This does not promote the model.
@@ -27,13 +30,14 @@ def record_training(store: ModelStore, run: TrainingRun, name: str) -> int:
     model, features = run.model, run.model.scaler.features
     summary = outlier_summary(run.scored).first()
     params = asdict(model.settings) | {"pca_components": min(PCA_COMPONENTS, len(features))}
+    counts = {key: float(summary[key]) for key in ("normal_count", "outlier_count")}
     details = {
         "run_name": name,
         "started_at": run.started_at,
         "signature": f"{run.scored.select(*features).schema.simpleString()} -> is_outlier:boolean",
         "input_example": model.scaler.means,
         "params": {key: "auto" if value is None else str(value) for key, value in params.items()},
-        "metrics": {key: float(summary[key]) for key in ("normal_count", "outlier_count")},
+        "metrics": counts | dict(metrics or {}),
         "summary": summary["summary"],
     }
     projected = project_pca(label_predictions(run.scored), run.pca, PCA_COMPONENTS)

@@ -10,7 +10,7 @@ from floorwatch.operators.balance import spread
 from floorwatch.operators.readings import label_predictions
 from floorwatch.plans import backups, maintenance
 from floorwatch.queries.inputs import RECORD_DATE, USABLE, snapshot, stored_readings
-from floorwatch.schemas import FEATURES, READING_KEY
+from floorwatch.schemas import FEATURES, READING_COLUMNS, READING_KEY
 from floorwatch.sources.dataset import read_table, table_path
 from floorwatch.sources.scratch import scratch_folder
 from floorwatch.sources.snapshots import read_snapshot
@@ -114,7 +114,7 @@ def rescore_stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "table")
     table = maintenance.build_scored_table(stored_readings(spark, data_dir), location)
     maintenance.rescore_stale_readings(table, ModelStore(spark, data_dir).load_model())
-    return table.rows()
+    return table.rows().select(*READING_COLUMNS)
 
 
 RESCORE_STALE_READINGS_SQL = f"""

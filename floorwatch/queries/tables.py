@@ -9,6 +9,7 @@ from floorwatch.operators import writes
 from floorwatch.operators.balance import spread
 from floorwatch.plans import backups, maintenance
 from floorwatch.queries.inputs import RECORD_DATE, snapshot, stored_readings
+from floorwatch.schemas import READING_COLUMNS
 from floorwatch.sources.dataset import read_table, table_path
 from floorwatch.sources.scratch import scratch_folder
 from floorwatch.sources.snapshots import export_snapshot, read_snapshot
@@ -53,7 +54,7 @@ def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:
         _scratch_name(),
         backup_format="parquet",
     )
-    return table.rows()
+    return table.rows().select(*READING_COLUMNS)
 
 
 def bootstrap_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def bootstrap_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
         ModelStore(spark, f"{folder}/models"),
         f"{folder}/table",
     )
-    return table.rows()
+    return table.rows().select(*READING_COLUMNS)
 
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = maintenance.build_scored_table(stored_readings(spark, data_dir), f"{folder}/table")
     pending = read_table(spark, data_dir, "reading_writes")
     maintenance.apply_writes(table, pending, f"{folder}/quarantine")
-    return table.rows()
+    return table.rows().select(*READING_COLUMNS)
 
 
 UPSERT_READINGS_SQL = """

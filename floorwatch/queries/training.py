@@ -15,6 +15,8 @@ from floorwatch.sources.dataset import read_table, table_path
 from floorwatch.sources.local import local_table
 from floorwatch.sources.scratch import scratch_folder
 
+_SCORED = "station_id string, record_time timestamp, anomaly_score double"
+
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale that standardise each feature of the training snapshot."""
@@ -37,30 +39,26 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_initial_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's rows, scored and labelled by a model trained on them and then recorded."""
-    run = training.train_initial_model(
-        spark,
-        table_path(data_dir, "training_snapshot"),
-        ModelStore(spark, scratch_folder(spark, "models")),
-        snapshot_format="parquet",
-    )
+    schema = f"{_SCORED}, threshold double, label string"
+    location = table_path(data_dir, "training_snapshot")
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    try:
+        run = training.train_initial_model(spark, location, store, snapshot_format="parquet")
+    except TooFewReadingsError:
+        return local_table(spark, [], schema)
     return label_predictions(run.scored).select(*READING_KEY, "anomaly_score", "threshold", "label")
 
 
 def train_fallback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newer readings, judged by a model trained on them with the default settings."""
-    no_rows = local_table(
-        spark,
-        [],
-        "station_id string, record_time timestamp, anomaly_score double, is_outlier boolean",
-    )
     _, new = snapshot_and_new(spark, data_dir)
     try:
-        run = train_model(spread(new), forest.FALLBACK_SETTINGS, min_rows=2)
+        run = train_model(new, forest.FALLBACK_SETTINGS, min_rows=2)
     except TooFewReadingsError:
-        return no_rows
+        return local_table(spark, [], f"{_SCORED}, is_outlier boolean")
     store = ModelStore(spark, scratch_folder(spark, "models"))
     training.record_training(store, run, "fallback training")
-    return run.scored.select(no_rows.columns)
+    return run.scored.select(*READING_KEY, "anomaly_score", "is_outlier")
 
 
 def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:

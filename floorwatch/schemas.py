@@ -11,7 +11,8 @@ READINGS = (
     f"station_id string, record_time timestamp, {FEATURE_FIELDS}, "
     "is_outlier boolean, model_id string"
 )
-STREAMED_READINGS = f"msg_offset bigint, {READINGS}"
+# The offset is null for readings that did not come from the message stream.
+STORED_READINGS = f"msg_offset bigint, {READINGS}"
 WRITES = f"{READINGS}, write_id bigint"
 MESSAGES = "msg_offset bigint, sent_at timestamp, value binary"
 REJECTED_MESSAGES = f"{MESSAGES}, reject_reason string"

@@ -5,8 +5,6 @@ nothing, and existing data is never overwritten or removed. Like stream checkpoi
 a file system whose renames are atomic.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -57,7 +55,8 @@ class Folder:
 
         Returns false, and changes nothing, if the folder exists.
         """
-        with _staging(Folder(self.spark, self.qualified().rpartition("/")[0])) as staged:
+        parent = Folder(self.spark, self.qualified().rpartition("/")[0])
+        with TemporaryFolder(parent, "_staging") as staged:
             writer.save(f"{staged.location}/{inside}")
             return staged._move_to(self)
 
@@ -68,7 +67,7 @@ class Folder:
 
     def publish_partitions(self, rows: DataFrame, column: str) -> None:
         """Add one Parquet subfolder per value of the column, except those already present."""
-        with _staging(self) as staged:
+        with TemporaryFolder(self, "_staging") as staged:
             rows.write.partitionBy(column).parquet(staged.location)
             for name in staged.glob(f"{column}=*"):
                 (staged / name)._move_to(self / name)
@@ -84,13 +83,6 @@ class Folder:
         versions = self.numbers("version")
         return self / f"version={versions[-1]}" if versions else self
 
-    def temporary_child(self, prefix: str) -> "Folder":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
-        child.create()
-        child._files.deleteOnExit(child._path)
-        return child
-
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set the modification time of a file in this folder."""
         self._files.setTimes((self / name)._path, epoch_millis, -1)
@@ -104,19 +96,26 @@ class Folder:
         return not (target / self._path.getName()).exists()
 
 
+class TemporaryFolder(Folder):
+    """A subfolder under a name of its own making, and the only kind that is ever removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.location}/{prefix}-{uuid4().hex}")
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
 def read_parquet(spark: SparkSession, schema: str, paths: list[str], **options: str) -> DataFrame:
     """Exactly the schema's columns, in its order, from any number of paths."""
     if not paths:
         return local_table(spark, [], schema)
     struct = StructType.fromDDL(schema)
     return spark.read.schema(struct).options(**options).parquet(*paths).selectExpr(*struct.names)
-
-
-@contextmanager
-def _staging(parent: Folder) -> Iterator[Folder]:
-    """A new hidden subfolder, of which nothing is left behind."""
-    staged = parent / f"_staging-{uuid4().hex}"
-    try:
-        yield staged
-    finally:
-        staged._files.delete(staged._path, True)

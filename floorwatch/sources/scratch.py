@@ -1,15 +1,34 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwatch.sources.folders import Folder
+from floorwatch.sources.folders import Folder, TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir`, kept until the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"floorwatch-{purpose}").location
+    """A new folder under `spark.checkpoint.dir`, kept until its scope or the application ends."""
+    folder = TemporaryFolder(Folder(spark, _shared_root(spark)), f"floorwatch-{purpose}")
+    folder.create()
+    if scope := _scope.get():
+        scope.enter_context(folder)
+    else:
+        folder.remove_at_exit()
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends, for long-running jobs."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

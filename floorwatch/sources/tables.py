@@ -3,12 +3,12 @@
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from floorwatch.functions.clock import utc_date
-from floorwatch.schemas import READINGS
+from floorwatch.schemas import READINGS, STORED_READINGS
 from floorwatch.sources.folders import Folder, read_parquet
 
 REPLACE = "replace"
@@ -26,7 +26,7 @@ class DailyTable:
         self,
         spark: SparkSession,
         location: str,
-        schema: str = READINGS,
+        schema: str = STORED_READINGS,
         time_column: str = "record_time",
         cluster_by: str = "station_id",
     ):
@@ -35,7 +35,6 @@ class DailyTable:
         self.schema = schema
         self.time_column = time_column
         self.cluster_by = cluster_by
-        self.columns = StructType.fromDDL(schema).names
         self.name = None
 
     def create(self, name: str | None = None) -> "DailyTable":
@@ -89,10 +88,14 @@ class DailyTable:
         return max(self.folder.numbers("version"), default=0) + 1
 
     def _commit(self, rows: DataFrame, version: int, write: str) -> None:
+        columns = (
+            field.name if field.name in rows.columns else _null(field)
+            for field in StructType.fromDDL(self.schema)
+        )
         # Ranges over the whole key spread a busy day or station over as many files as it needs.
         order = ["record_date", self.cluster_by, F.desc(self.time_column)]
         laid_out = (
-            rows.select(*self.columns, utc_date(self.time_column).alias("record_date"))
+            rows.select(*columns, utc_date(self.time_column).alias("record_date"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
         )
@@ -142,6 +145,10 @@ class DailyTable:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
 
+def _null(field: StructField) -> Column:
+    return F.lit(None).cast(field.dataType).alias(field.name)
+
+
 def _partition_spec(path: str) -> str:
     values = ("{}='{}'".format(*part.split("=")) for part in path.split("/"))
     return f"PARTITION ({', '.join(values)})"

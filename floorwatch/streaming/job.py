@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from floorwatch.operators.writes import last_per_key
 from floorwatch.sources.folders import Folder, read_parquet
+from floorwatch.sources.scratch import scratch_scope
 
 Sink = Callable[[DataFrame, int], None]
 DEBUG_ROWS = 20
@@ -50,7 +51,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_release)
             .trigger(**trigger)
             .start()
         )
@@ -68,6 +69,10 @@ class StreamJob(ABC):
         """Inside `process`, a name for the micro-batch that no other checkpoint's batch shares."""
         return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
+    def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
+
 
 class BatchLog:
     """A Parquet table partitioned by `batch_id`, which takes each micro-batch exactly once."""

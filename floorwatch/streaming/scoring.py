@@ -16,7 +16,7 @@ from floorwatch.operators.messages import (
     validate_readings,
 )
 from floorwatch.plans.retraining import DRIFT_CHECK, retrain_on_drift
-from floorwatch.schemas import READING_KEY, REJECTED_MESSAGES, STREAMED_READINGS
+from floorwatch.schemas import READING_COLUMNS, READING_KEY, REJECTED_MESSAGES, STORED_READINGS
 from floorwatch.sources.tables import DailyTable
 from floorwatch.streaming.job import Sink, StreamJob, debug_sink, fan_out
 
@@ -38,7 +38,7 @@ class ScoreAndStore(StreamJob):
     ):
         super().__init__(spark, output)
         self.model = store.load_model()
-        self.table = DailyTable(spark, table or f"{output}/readings", STREAMED_READINGS).create()
+        self.table = DailyTable(spark, table or f"{output}/readings").create()
         self.quarantine = self.batch_log("quarantine", REJECTED_MESSAGES)
         self.debug = debug
 
@@ -55,7 +55,7 @@ class ScoreAndStore(StreamJob):
         self.quarantine.write(rejected(batch), batch_id)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        scored = accepted(batch).select(self.table.columns)
+        scored = accepted(batch).select("msg_offset", *READING_COLUMNS)
         self.table.append(scored, self.batch_token(batch_id))
         if self.debug:
             self.debug(scored, batch_id)
@@ -152,7 +152,7 @@ class RetrainLoop(StreamJob):
         self.baseline = baseline
         self.check_every = check_every
         self.alpha = alpha
-        self.scored = self.batch_log("scored", f"{STREAMED_READINGS}, anomaly_score double")
+        self.scored = self.batch_log("scored", f"{STORED_READINGS}, anomaly_score double")
         self.checks = self.batch_log("checks", DRIFT_CHECK)
 
     def transform(self, stream: DataFrame) -> DataFrame:

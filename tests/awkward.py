@@ -63,6 +63,9 @@ LINES = [
     '"b, ""7""","2025-03-02 23:59:59.999999","1.","","3",false,""',
     "東,2025-03-03 00:00:00,1,2,3,,m",
     "東,2025-03-03 00:00:00,9,9,9,maybe,m",
+    "c,0000-01-01 00:00:00,1,2,3,,m",
+    "c,1499-01-01 00:00:00,1,2,3,,m",
+    "c,1969-12-31 23:59:59.5,1,2,3,,m",
     "c,2025-02-30 00:00:00,1,2,3,,m",
     "c,2025-03-02 24:00:00,1,2,3,,m",
     "c,2025-03-02 08:15:60,1,2,3,,m",

@@ -217,4 +217,5 @@ def test_an_empty_store_gets_a_fallback_model_that_becomes_the_baseline(spark, t
     assert (first.status, first.previous_model_id, first.n_estimators) == ("retrained", None, 100)
     assert [test["feature"] for test in first.report] == list(FEATURES)
     assert store.load_model().threshold == 0.5
+    assert store.run(first.model_id)["metrics"]["temperature_ks_p_value"] == 0
     assert (second.status, second.model_id) == ("no_new_data", first.model_id)

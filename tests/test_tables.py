@@ -14,7 +14,7 @@ from floorwatch.queries import tables
 from floorwatch.schemas import READING_COLUMNS, WRITES
 from floorwatch.sources.folders import Folder
 from floorwatch.sources.local import local_table
-from floorwatch.sources.scratch import scratch_folder
+from floorwatch.sources.scratch import scratch_folder, scratch_scope
 from floorwatch.sources.snapshots import export_snapshot, read_snapshot
 from floorwatch.sources.tables import DailyTable, scan_readings
 from tests import naive
@@ -23,6 +23,10 @@ from tests.support import assert_same_rows, at, load, reading, readings_frame, r
 ROWS = [reading(name, at(second, day)) for name in "ab" for day in (0, 1) for second in (1, 7200)]
 
 
+def stored_in(table) -> list[dict]:
+    return rows_of(table.rows().select(*READING_COLUMNS))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return maintenance.build_scored_table(readings_frame(spark, ROWS), f"{tmp_path}/my table")
@@ -33,7 +37,7 @@ def test_loading_twice_gives_the_same_table_in_files_and_in_sql(spark, tmp_path)
         table = maintenance.build_scored_table(
             readings_frame(spark, ROWS), f"{tmp_path}/plant's table", "plant.readings"
         )
-    assert_same_rows(table.rows(), ROWS)
+    assert_same_rows(stored_in(table), ROWS)
     assert_same_rows(spark.table("plant.readings").select(*READING_COLUMNS), ROWS)
     with pytest.raises(ValueError, match="another table"):
         DailyTable(spark, f"{tmp_path}/elsewhere").create("plant.readings")
@@ -62,7 +66,7 @@ def test_writes_rewrite_only_their_days_and_can_be_repeated(spark, table, tmp_pa
     for _ in range(2):
         maintenance.apply_writes(table, local_table(spark, writes, WRITES), f"{tmp_path}/refused")
 
-    assert_same_rows(table.rows(), [newer, *ROWS[1:]])
+    assert_same_rows(stored_in(table), [newer, *ROWS[1:]])
     assert untouched < set(table.read().inputFiles())
     assert_same_rows(Folder(spark, f"{tmp_path}/refused").newest_version().read(WRITES), writes[2:])
 
@@ -73,7 +77,7 @@ def test_a_failed_write_leaves_the_earlier_table(table, tmp_path):
 
     with pytest.raises(Exception, match="stopped midway"):
         table.rewrite_days([date(2025, 4, 4)], fail)
-    assert_same_rows(table.rows(), ROWS)
+    assert_same_rows(stored_in(table), ROWS)
     assert not list(tmp_path.rglob("_staging*"))
 
 
@@ -86,7 +90,7 @@ def test_a_rewrite_does_not_lose_rows_appended_meanwhile(spark, table):
 
     with pytest.raises(FileExistsError):
         table.rewrite_days([date(2025, 4, 4)], append_meanwhile)
-    assert_same_rows(table.rows(), [*ROWS, extra])
+    assert_same_rows(stored_in(table), [*ROWS, extra])
 
 
 def test_an_append_counts_once_even_after_compaction(spark, table):
@@ -94,7 +98,7 @@ def test_an_append_counts_once_even_after_compaction(spark, table):
     table.append(extra, "batch-1")
     table.compact([date(2025, 4, 4)])
     table.append(extra, "batch-1")
-    assert_same_rows(table.rows(), ROWS + rows_of(extra))
+    assert_same_rows(stored_in(table), ROWS + rows_of(extra))
 
 
 def test_a_rollup_replaces_its_hours_and_keeps_the_others(spark, tmp_path):
@@ -151,7 +155,7 @@ def test_restore_reads_files_in_order_and_sets_bad_lines_aside(spark, tmp_path):
             spark, f"{tmp_path}/backup", f"{tmp_path}/table", f"{tmp_path}/refused"
         )
 
-    assert rows_of(table.rows()) == [reading("a", at(1), 3.0)]
+    assert stored_in(table) == [reading("a", at(1), 3.0)]
     refused = spark.read.parquet(Folder(spark, f"{tmp_path}/refused").newest_version().location)
     assert refused.collect() == [(2, "a,2025-", "malformed")]
 
@@ -159,7 +163,14 @@ def test_restore_reads_files_in_order_and_sets_bad_lines_aside(spark, tmp_path):
 def test_an_export_can_be_restored(spark, tmp_path):
     export_snapshot(readings_frame(spark, ROWS), f"{tmp_path}/backup")
     table = backups.restore_backup(spark, f"{tmp_path}/backup", f"{tmp_path}/t", f"{tmp_path}/q")
-    assert_same_rows(table.rows(), ROWS)
+    assert_same_rows(stored_in(table), ROWS)
+
+
+def test_a_scope_releases_only_its_own_scratch_folders(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    assert [Folder(spark, folder).exists() for folder in (before, inside)] == [True, False]
 
 
 def test_a_cluster_must_name_its_shared_folder():
