@@ -160,6 +160,12 @@ def compact(spark: SparkSession, table: str, day: date, name: str = "") -> None:
     DailyTable(spark, table).create(name).compact([day])
 
 
+def superseded(spark: SparkSession, table: str) -> None:
+    """List the folders of a table that later writes have replaced, for a retention job."""
+    for folder in DailyTable(spark, table).superseded():
+        print(folder)
+
+
 def rollup(spark: SparkSession, table: str, output: str) -> None:
     """Refresh the hourly table of station counts and means."""
     maintenance.refresh_hourly_rollup(scan_readings(spark, table), output)

@@ -1,6 +1,6 @@
 """Training: scale, grow the forest, score the training rows and set the threshold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -75,11 +75,13 @@ def train_per_group(
     settings: ForestSettings,
     features: Sequence[str] = FEATURES,
     row_id: Sequence[str] = READING_KEY,
+    save: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> tuple[ModelSet, DataFrame]:
     """Train one model per non-null `key` with two usable readings or more, all at once.
 
     Returns the models and the judged training rows. Models stay in tables, so there can be any
-    number of them, and a large group is scored in shards rather than by one task.
+    number of them, and a large group is scored in shards rather than by one task. `save` stores
+    the tables 'nodes' and then 'facts', and returns each as stored.
     """
     identity = list(dict.fromkeys([key, *row_id]))
     usable = select_features(readings, features, identity).where(is_usable(features))
@@ -95,13 +97,13 @@ def train_per_group(
     rows, population = shards.join(usable, scalers), F.col("training_rows")
     nodes = grow_forests(rows, point, population, settings, [*row_id, *features], by=[key])
     facts = scalers.withColumn("threshold", F.lit(AUTO_THRESHOLD))
-    models = ModelSet(key, facts, materialize(nodes, "group-nodes"), features)
+    models = ModelSet(key, facts, save(nodes, "nodes"), features)
     scored = materialize(models.score(usable).select(*identity, "anomaly_score"), "group-scores")
 
     if settings.contamination is not None:
         cuts = score_quantiles(scored, [1 - settings.contamination], by=[key])
         facts = scalers.join(cuts.select(key, F.col("quantile").alias("threshold")), key)
-        models = replace(models, facts=materialize(facts, "group-thresholds"))
+    models = replace(models, facts=save(facts, "facts"))
     return models, _judge(shards.join(scored, models.facts.select(key, "threshold")).drop(SHARD))
 
 

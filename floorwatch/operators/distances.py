@@ -15,17 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.operators.balance import fits_broadcast
-from floorwatch.operators.ordering import (
-    MAX_RANGES,
-    RANGE,
-    range_totals,
-    running_totals,
-    with_range,
-)
+from floorwatch.operators.ordering import RANGE, range_totals, running_totals, with_range
 from floorwatch.sources.scratch import materialize
 
 SIDES = ("baseline", "current")
-RANKS_PER_CELL = 2048
 
 
 def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -49,7 +42,7 @@ def paired_distances(pooled: DataFrame, by: Sequence[str] = (), area: bool = Tru
     # Without groups there is at most one row per feature and range, and ranges are capped.
     if not by or fits_broadcast(unsettled):
         ranged = ranged.join(F.broadcast(unsettled), [RANGE, *group], "left_semi")
-    steps = running_totals(_fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
+    steps = running_totals(fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
     parts = _measure_steps(steps).unionByName(ranges.where("settled"), allowMissingColumns=True)
     distances = _add_up(parts, group)
     return distances if area else distances.drop("wasserstein_distance")
@@ -60,54 +53,8 @@ def summarize_steps(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     return _add_up(_measure_steps(steps), group)
 
 
-def distances_from_baseline(baseline: DataFrame, current: DataFrame, by: str) -> DataFrame:
-    """The distances of each non-null `by` group of `current` from one shared baseline.
-
-    The baseline is never copied per group, so the cost is that of the two samples, however many
-    groups there are. The largest gap lies at one of the group's own values, and the area between
-    F and G is twice the area where F is above G, less the difference of the means. Features
-    missing on either side give no row.
-    """
-    ranged = with_range(pool_sides(baseline, current), ["value"])
-    mass, amounts = F.col("baseline") * F.col("value"), ["baseline", "mass"]
-    # At most one row per feature and range, and the number of ranges is capped.
-    totals = F.broadcast(range_totals(ranged.withColumn("mass", mass), amounts, ["feature"]))
-    steps = _fold_equal_values(ranged, [by, "feature"])
-    # Baseline rows have a null group, so they sort before the current rows of the same value.
-    order = ["value", by]
-    so_far = Window.partitionBy(RANGE, "feature").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_step = F.last(F.expr("if(baseline > 0, struct(value, baseline), NULL)"), ignorenulls=True)
-    placed = materialize(
-        running_totals(steps.withColumn("mass", mass), amounts, order, ["feature"], totals)
-        .withColumn("last_step", last_step.over(so_far))
-        .withColumn("tied", F.expr("if(last_step.value = value, last_step.baseline, 0)"))
-        .where("baseline_total > 0")
-        .selectExpr(
-            *steps.columns,
-            "baseline_total",
-            "baseline_so_far / baseline_total AS f",
-            "(baseline_so_far - tied) / baseline_total AS f_below",
-            "mass_so_far / baseline_total AS partial_mean",
-            "mass_total / baseline_total AS baseline_mean",
-        ),
-        "placed-values",
-    )
-    terms = _area_terms(placed.where("current > 0"), [by, "feature"])
-    area = F.sum("area") + F.zeroifnull(F.sum("crossing_area")) + F.max("baseline_mean")
-    return (
-        _add_crossing_areas(terms, placed.where("baseline > 0"))
-        .groupBy(by, "feature")
-        .agg(
-            F.max("baseline_total").alias("baseline_count"),
-            F.max("current_total").alias("current_count"),
-            F.max("gap").alias("ks_statistic"),
-            F.when(F.max("gap") > 0, area).otherwise(0.0).alias("wasserstein_distance"),
-        )
-    )
-
-
-def _fold_equal_values(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+def fold_equal_values(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per group and distinct value, with its count on each side."""
     return ranged.groupBy(RANGE, *group, "value").agg(*(F.sum(side).alias(side) for side in SIDES))
 
 
@@ -150,62 +97,3 @@ def _add_up(parts: DataFrame, group: Sequence[str]) -> DataFrame:
         F.max("gap").alias("ks_statistic"),
         F.sum("area").alias("wasserstein_distance"),
     )
-
-
-def _area_terms(placed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Sum what each group's own values say of the distances, and list the levels where F passes G.
-
-    Left of x, the area between F and a level c below F(x) is x (F(x) - c) - S(x) + L(c). S is the
-    baseline's partial mean up to x, and L that up to its quantile c. Each value adds this area at
-    G's level below it and takes it off at G's level above. The L terms of neighbours cancel unless
-    F passes G between them, so few levels remain to be looked up, each with a `sign`.
-    """
-    ascending = Window.partitionBy(RANGE, *group).orderBy("value")
-    x, f, g, g_below = (F.col(name) for name in ("value", "f", "g", "g_below"))
-    steps = running_totals(placed, ["current"], ["value"], group).withColumns(
-        {
-            "g": F.expr("current_so_far / current_total"),
-            "g_below": F.expr("(current_so_far - current) / current_total"),
-            "f_before": F.lag("f", 1, 0).over(ascending),
-            "ends_range": F.lead("f").over(ascending).isNull(),
-        }
-    )
-    added, removed = (
-        F.when(f > level, x * (f - level) - F.col("partial_mean")).otherwise(0)
-        for level in (g_below, g)
-    )
-    opens = (f > g_below) & (F.col("f_before") <= g_below)
-    closes = (f > g) & F.col("ends_range")
-    sign = F.col("sign")
-    area = F.when(sign == 0, 2 * (added - removed) - x * (g - g_below))
-    return (
-        steps.withColumn("sign", F.explode(F.array(F.lit(0), F.when(opens, 1), F.when(closes, -1))))
-        .where(sign.isNotNull())
-        .groupBy(*group, F.when(sign == 1, g_below).when(sign == -1, g).alias("level"))
-        .agg(
-            F.sum(sign).alias("sign"),
-            F.sum(area).alias("area"),
-            F.max(F.greatest(F.abs(f - g), F.abs(F.col("f_below") - g_below))).alias("gap"),
-            *(F.max(c).alias(c) for c in ("baseline_total", "current_total", "baseline_mean")),
-        )
-    )
-
-
-def _add_crossing_areas(terms: DataFrame, baseline_steps: DataFrame) -> DataFrame:
-    """Look up L at each term's level, from the first baseline step that reaches that level."""
-    cells = f"least(baseline_total / {RANKS_PER_CELL}, {MAX_RANGES})"
-    steps = baseline_steps.selectExpr(
-        "feature",
-        "f AS level",
-        "struct(value, f, partial_mean) AS step",
-        f"explode(sequence(floor(f_below * {cells}), floor(f * {cells}))) AS cell",
-    )
-    wanted = terms.selectExpr("*", f"floor(level * {cells}) AS cell")
-    downwards = Window.partitionBy("feature", "cell").orderBy(F.desc("level"))
-    partial_mean = F.expr("step.partial_mean - (step.f - level) * step.value")
-    return (
-        wanted.unionByName(steps, allowMissingColumns=True)
-        .withColumn("step", F.last("step", ignorenulls=True).over(downwards))
-        .where("sign IS NOT NULL")
-        .withColumn("crossing_area", 2 * F.col("sign") * partial_mean)
-    )

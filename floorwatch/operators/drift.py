@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import utc_date
 from floorwatch.kernels.kolmogorov import ks_p_value
-from floorwatch.operators.distances import distances_from_baseline, paired_distances, pool_sides
+from floorwatch.operators.distances import paired_distances, pool_sides
 from floorwatch.operators.readings import feature_values
+from floorwatch.operators.shared_baseline import distances_from_baseline
 from floorwatch.schemas import FEATURES
 from floorwatch.sources.local import local_table
 

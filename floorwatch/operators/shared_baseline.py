@@ -1,0 +1,137 @@
+"""Exact distances of many groups from one baseline, without a copy of the baseline per group.
+
+The cost is that of the two samples, however many groups there are. Inputs and outputs are as in
+`distances`. Let F be the baseline's distribution function and G a group's.
+
+- The largest gap lies at or just below one of the group's own values, so F is needed only there.
+- The area between the two is twice the area where F is above G, less the difference of the means.
+- Left of x, the area between F and a level c below F(x) is x (F(x) - c) - S(x) + L(c), where S is
+  the baseline's partial mean up to the value x, and L that up to its quantile c. Each of the
+  group's values adds this area at G's level below it and takes it off at G's level above it.
+- The L terms of neighbouring values cancel unless F passes G between them, so L has to be looked
+  up at only a few levels.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from floorwatch.operators.balance import broadcast_if_small
+from floorwatch.operators.distances import SIDES, fold_equal_values, pool_sides
+from floorwatch.operators.ordering import (
+    MAX_RANGES,
+    RANGE,
+    range_totals,
+    running_totals,
+    with_range,
+)
+from floorwatch.sources.scratch import materialize
+
+RANKS_PER_CELL = 2048
+_MASS = "baseline * value"
+
+
+def distances_from_baseline(baseline: DataFrame, current: DataFrame, by: str) -> DataFrame:
+    """One row per non-null `by` group of `current` and feature with values on both sides."""
+    group = [by, "feature"]
+    ranged = with_range(pool_sides(baseline, current), ["value"])
+    sums = [F.sum(side).alias(side) for side in SIDES] + [F.sum(F.expr(_MASS)).alias("mass")]
+    cells = materialize(ranged.groupBy(RANGE, *group).agg(*sums), "value-ranges")
+    # At most one row per feature and range, and the number of ranges is capped.
+    baseline_totals = F.broadcast(range_totals(cells, ["baseline", "mass"], ["feature"]))
+    group_totals = broadcast_if_small(range_totals(cells.where("current > 0"), ["current"], group))
+
+    placed = _place_in_baseline(ranged, by, baseline_totals).where("current > 0")
+    terms = _area_terms(running_totals(placed, ["current"], ["value"], group, group_totals), group)
+    baseline_steps = _place_in_baseline(ranged.where("baseline > 0"), by, baseline_totals)
+    area = F.sum("area") + F.zeroifnull(F.sum("crossing_area")) + F.max("baseline_mean")
+    return (
+        _add_crossing_areas(terms, baseline_steps)
+        .groupBy(*group)
+        .agg(
+            F.max("baseline_total").alias("baseline_count"),
+            F.max("current_total").alias("current_count"),
+            F.max("gap").alias("ks_statistic"),
+            F.when(F.max("gap") > 0, area).otherwise(0.0).alias("wasserstein_distance"),
+        )
+    )
+
+
+def _place_in_baseline(ranged: DataFrame, by: str, baseline_totals: DataFrame) -> DataFrame:
+    """Each group's distinct values with F there (`f`), F just below, and S (`partial_mean`)."""
+    # Baseline rows have a null group, so they sort before the current rows of the same value.
+    order = ["value", by]
+    so_far = Window.partitionBy(RANGE, "feature").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = (
+        fold_equal_values(ranged, [by, "feature"])
+        .repartition(RANGE, "feature")
+        .selectExpr("*", f"{_MASS} AS mass", "if(baseline > 0, (value, baseline), NULL) AS step")
+    )
+    return (
+        running_totals(steps, ["baseline", "mass"], order, ["feature"], baseline_totals)
+        .withColumn("step", F.last("step", ignorenulls=True).over(so_far))
+        .where("baseline_total > 0")
+        .selectExpr(
+            "*",
+            "baseline_so_far / baseline_total AS f",
+            "(baseline_so_far - if(step.value = value, step.baseline, 0)) / baseline_total"
+            " AS f_below",
+            "mass_so_far / baseline_total AS partial_mean",
+            "mass_total / baseline_total AS baseline_mean",
+        )
+    )
+
+
+def _area_terms(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: its largest `gap`, its `area` but for L, and each `level` and `sign` of an L."""
+    ascending = Window.partitionBy(RANGE, *group).orderBy("value")
+    x, f, g, g_below = (F.col(name) for name in ("value", "f", "g", "g_below"))
+    steps = placed.withColumns(
+        {
+            "g": F.expr("current_so_far / current_total"),
+            "g_below": F.expr("(current_so_far - current) / current_total"),
+            "f_before": F.lag("f", 1, 0).over(ascending),
+            "ends_range": F.lead("f").over(ascending).isNull(),
+        }
+    )
+    added, removed = (
+        F.when(f > level, x * (f - level) - F.col("partial_mean")).otherwise(0)
+        for level in (g_below, g)
+    )
+    opens = (f > g_below) & (F.col("f_before") <= g_below)
+    closes = (f > g) & F.col("ends_range")
+    sign = F.col("sign")
+    area = F.when(sign == 0, 2 * (added - removed) - x * (g - g_below))
+    return (
+        steps.withColumn("sign", F.explode(F.array(F.lit(0), F.when(opens, 1), F.when(closes, -1))))
+        .where(sign.isNotNull())
+        .groupBy(*group, F.when(sign == 1, g_below).when(sign == -1, g).alias("level"))
+        .agg(
+            F.sum(sign).alias("sign"),
+            F.sum(area).alias("area"),
+            F.max(F.greatest(F.abs(f - g), F.abs(F.col("f_below") - g_below))).alias("gap"),
+            *(F.max(c).alias(c) for c in ("baseline_total", "current_total", "baseline_mean")),
+        )
+    )
+
+
+def _add_crossing_areas(terms: DataFrame, baseline_steps: DataFrame) -> DataFrame:
+    """Look up L at each term's level, from the first baseline step that reaches that level."""
+    cells = f"least(baseline_total / {RANKS_PER_CELL}, {MAX_RANGES})"
+    steps = baseline_steps.selectExpr(
+        "feature",
+        "f AS level",
+        "struct(value, f, partial_mean) AS step",
+        f"explode(sequence(floor(f_below * {cells}), floor(f * {cells}))) AS cell",
+    )
+    wanted = terms.selectExpr("*", f"floor(level * {cells}) AS cell")
+    downwards = Window.partitionBy("feature", "cell").orderBy(F.desc("level"))
+    partial_mean = F.expr("step.partial_mean - (step.f - level) * step.value")
+    return (
+        wanted.unionByName(steps, allowMissingColumns=True)
+        .withColumn("step", F.last("step", ignorenulls=True).over(downwards))
+        .where("sign IS NOT NULL")
+        .withColumn("crossing_area", 2 * F.col("sign") * partial_mean)
+    )

@@ -62,20 +62,20 @@ def train_station_models(
     readings: DataFrame, location: str, settings: ForestSettings = STATION_SETTINGS
 ) -> DataFrame:
     """Train a model per station, save them all as a new version, and return the judged rows."""
-    models, judged = train_per_group(readings, "station_id", settings)
-    folder = Folder(readings.sparkSession, location)
-    saved_nodes = (folder / "nodes").publish_version(models.nodes.write.format("parquet"))
-    # A version counts once its facts exist, so they are written last.
-    version = saved_nodes.location.rpartition("/")[2]
-    (folder / "facts" / version).publish_new(models.facts.write.format("parquet"))
-    return judged
+    version = Folder(readings.sparkSession, location).next_version()
+
+    def save(rows: DataFrame, part: str) -> DataFrame:
+        (version / part).publish_new(rows.write.format("parquet"))
+        return (version / part).read(rows.schema.toDDL())
+
+    return train_per_group(readings, "station_id", settings, save=save)[1]
 
 
 def load_station_models(spark: SparkSession, location: str) -> ModelSet:
-    """The newest complete set that `train_station_models` saved there."""
-    versions = Folder(spark, f"{location}/facts").numbers("version")
-    if not versions:
-        raise ModelNotFoundError(f"there are no station models at {location}")
-    facts = spark.read.parquet(f"{location}/facts/version={versions[-1]}")
-    nodes = spark.read.parquet(f"{location}/nodes/version={versions[-1]}")
-    return ModelSet("station_id", facts, nodes)
+    """The newest set that `train_station_models` saved in full, which ends with its facts."""
+    folder = Folder(spark, location)
+    for number in reversed(folder.numbers("version")):
+        facts, nodes = (folder / f"version={number}/{part}" for part in ("facts", "nodes"))
+        if facts.exists():
+            return ModelSet("station_id", *(spark.read.parquet(t.location) for t in (facts, nodes)))
+    raise ModelNotFoundError(f"there are no station models at {location}")

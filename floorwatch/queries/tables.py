@@ -30,7 +30,7 @@ SELECT * REPLACE (nullif(model_id, '') AS model_id) FROM scored_readings
 def build_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings loaded into a new day-partitioned table, described day by day."""
     table = maintenance.build_scored_table(
-        stored_readings(spark, data_dir), scratch_folder(spark, "table"), _scratch_name()
+        stored_readings(spark, data_dir), scratch_folder(spark, "table"), _scratch_name(spark)
     )
     return maintenance.describe_days(table)
 
@@ -51,7 +51,7 @@ def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "backup_lines"),
         f"{folder}/table",
         f"{folder}/quarantine",
-        _scratch_name(),
+        _scratch_name(spark),
         backup_format="parquet",
     )
     return table.rows().select(*READING_COLUMNS)
@@ -151,5 +151,8 @@ FROM compared WHERE changed_columns IS DISTINCT FROM ''
 """
 
 
-def _scratch_name() -> str:
+def _scratch_name(spark: SparkSession) -> str:
+    """An unused table name, in a namespace that lies in scratch space instead of the warehouse."""
+    statement = "CREATE NAMESPACE IF NOT EXISTS floorwatch_scratch LOCATION {folder}"
+    spark.sql(statement, folder=scratch_folder(spark, "namespace"))
     return f"floorwatch_scratch.scored_readings_{uuid4().hex}"

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwatch.models import forest, pca, scaler
 from floorwatch.models.store import ModelStore
 from floorwatch.models.training import TooFewReadingsError, train_model
-from floorwatch.operators.balance import spread
 from floorwatch.operators.outliers import outlier_recency
 from floorwatch.operators.readings import label_predictions
 from floorwatch.plans import training

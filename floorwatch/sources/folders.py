@@ -74,10 +74,14 @@ class Folder:
 
     def publish_version(self, writer: DataFrameWriter) -> "Folder":
         """Add the writer's output as the subfolder that `newest_version` resolves to."""
-        folder = self / f"version={max(self.numbers('version'), default=0) + 1}"
+        folder = self.next_version()
         folder.publish_new(writer)
         return folder
 
+    def next_version(self) -> "Folder":
+        """The subfolder for the version after the newest."""
+        return self / f"version={max(self.numbers('version'), default=0) + 1}"
+
     def newest_version(self) -> "Folder":
         """The last subfolder added by `publish_version`, or this folder if there is none."""
         versions = self.numbers("version")

@@ -11,6 +11,7 @@ from floorwatch.functions.clock import utc_date
 from floorwatch.schemas import READINGS, STORED_READINGS
 from floorwatch.sources.folders import Folder, read_parquet
 
+PARTITIONS = "version=*/write=*/record_date=*"
 REPLACE = "replace"
 
 
@@ -64,30 +65,32 @@ class DailyTable:
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add the rows, unless an append with the same token has already succeeded."""
-        version = self._next_version()
+        version = self.folder.next_version()
         if not self.folder.glob(f"version=*/write=append-{token}"):
             self._commit(rows, version, f"append-{token}")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on."""
-        self._commit(rows, self._next_version(), REPLACE)
+        self._commit(rows, self.folder.next_version(), REPLACE)
 
     def rewrite_days(
         self, days: Collection[date], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the days by `change` of their rows; fails if the table changes meanwhile."""
         if days:
-            version = self._next_version()
+            version = self.folder.next_version()
             self._commit(change(self.rows(days)), version, REPLACE)
 
     def compact(self, days: Collection[date]) -> None:
         """Merge the many small appends of the days into few sorted files."""
         self.rewrite_days(days, lambda rows: rows)
 
-    def _next_version(self) -> int:
-        return max(self.folder.numbers("version"), default=0) + 1
+    def superseded(self) -> list[str]:
+        """The folders of replaced days, which may be expired once no running job reads them."""
+        unused = set(self.folder.glob(PARTITIONS)) - set(self._live_partitions())
+        return [f"{self.folder.location}/{path}" for path in sorted(unused)]
 
-    def _commit(self, rows: DataFrame, version: int, write: str) -> None:
+    def _commit(self, rows: DataFrame, version: Folder, write: str) -> None:
         columns = (
             field.name if field.name in rows.columns else _null(field)
             for field in StructType.fromDDL(self.schema)
@@ -100,13 +103,13 @@ class DailyTable:
             .sortWithinPartitions(*order)
         )
         writer = laid_out.write.format("parquet").partitionBy("record_date")
-        (self.folder / f"version={version}").publish_new(writer, inside=f"write={write}")
+        version.publish_new(writer, inside=f"write={write}")
         if self.name:
             self._update_catalog()
 
     def _live_partitions(self) -> list[str]:
         found = []
-        for path in self.folder.glob("version=*/write=*/record_date=*"):
+        for path in self.folder.glob(PARTITIONS):
             version, write, day = (part.partition("=")[2] for part in path.split("/"))
             found.append((int(version), write, day, path))
         replaced_in = {day: version for version, write, day, _ in sorted(found) if write == REPLACE}
@@ -117,10 +120,7 @@ class DailyTable:
         if not (namespace.isidentifier() and table.isidentifier()):
             raise ValueError(f"a table name is namespace.table, not {name!r}")
         location = self.folder.qualified()
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{folder}}",
-            folder=f"{location}/_namespace",
-        )
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet "
             "PARTITIONED BY (version int, write string, record_date date) "

@@ -5,7 +5,7 @@ from uuid import NAMESPACE_OID, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.models.scoring import anomaly_scores
+from floorwatch.models.scoring import AnomalyModel, anomaly_scores
 from floorwatch.models.store import ModelStore
 from floorwatch.operators.drift import ALPHA
 from floorwatch.operators.messages import (
@@ -21,6 +21,11 @@ from floorwatch.sources.tables import DailyTable
 from floorwatch.streaming.job import Sink, StreamJob, debug_sink, fan_out
 
 
+def score_stream(messages: DataFrame, model: AnomalyModel) -> DataFrame:
+    """Parse, validate and score messages without state; invalid ones have a `reject_reason`."""
+    return anomaly_scores(validate_readings(messages), model)
+
+
 class ScoreAndStore(StreamJob):
     """Stores every valid message with the verdict of the model that was active at the start.
 
@@ -43,7 +48,7 @@ class ScoreAndStore(StreamJob):
         self.debug = debug
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stamp_record_time(anomaly_scores(validate_readings(stream), self.model))
+        return stamp_record_time(score_stream(stream, self.model))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fan_out(batch, batch_id, [self._set_aside, self._store])
@@ -118,7 +123,7 @@ class OutlierWindows(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            anomaly_scores(valid_readings(stream), self.model)
+            accepted(score_stream(stream, self.model))
             .groupBy(self.window["start"].alias("window_start"))
             .agg(F.count("*").alias("readings"), F.count_if("is_outlier").alias("outliers"))
         )

@@ -10,7 +10,7 @@ from floorwatch.models.forest import ForestSettings
 from floorwatch.models.scoring import anomaly_scores
 from floorwatch.models.store import ModelStore
 from floorwatch.models.training import train_model
-from floorwatch.operators import distances, drift, histograms
+from floorwatch.operators import drift, histograms, shared_baseline
 from floorwatch.plans import backtests, retraining
 from floorwatch.queries import drift as queries
 from floorwatch.schemas import FEATURES
@@ -97,7 +97,7 @@ def test_drift_by_day(spark, data_dir):
 
 
 def test_daily_distances_with_ties_crossings_and_disjoint_ranges(spark, monkeypatch):
-    monkeypatch.setattr(distances, "RANKS_PER_CELL", 7)
+    monkeypatch.setattr(shared_baseline, "RANKS_PER_CELL", 7)
     rng = random.Random(6)
     values = [60.0 if i % 3 == 0 else round(rng.gauss(60, 3), 1) for i in range(600)]
     days = [values, values[::2], [60.0], [-5.0, -4.0], [500.0] * 3, [x + 0.1 for x in values]]

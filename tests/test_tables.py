@@ -99,6 +99,10 @@ def test_an_append_counts_once_even_after_compaction(spark, table):
     table.compact([date(2025, 4, 4)])
     table.append(extra, "batch-1")
     assert_same_rows(stored_in(table), ROWS + rows_of(extra))
+    assert [path.split("/")[-3:] for path in table.superseded()] == [
+        ["version=1", "write=replace", "record_date=2025-04-04"],
+        ["version=2", "write=append-batch-1", "record_date=2025-04-04"],
+    ]
 
 
 def test_a_rollup_replaces_its_hours_and_keeps_the_others(spark, tmp_path):
