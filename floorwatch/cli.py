@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
+
 from floorwatch import commands
 from floorwatch.models.store import ModelNotFoundError
 from floorwatch.queries import (
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("floorwatch").setLevel(logging.INFO)
     try:
         result = function(build_session(), **arguments)
-    except (ModelNotFoundError, ValueError) as error:
+    except (AnalysisException, ModelNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None and save_to:
         result.write.parquet(save_to)

@@ -22,7 +22,7 @@ from floorwatch.streaming.stations import LatestAnomaliesBoard, StationStatus, T
 
 # Each streaming job's class, the inputs it needs, and its schema unless it reads messages.
 STREAM_JOBS = {
-    "score-and-store": (ScoreAndStore, ("store", "table"), None),
+    "score-and-store": (ScoreAndStore, ("store", "table", "name"), None),
     "model-hot-swap": (ModelHotSwap, ("store",), None),
     "outlier-windows": (OutlierWindows, ("store",), None),
     "retrain-loop": (RetrainLoop, ("store", "baseline"), None),
@@ -31,7 +31,7 @@ STREAM_JOBS = {
     "station-status": (StationStatus, (), None),
     "trailing-residuals": (TrailingResiduals, (), None),
     "drift-monitor": (DriftMonitor, ("baseline",), None),
-    "upsert-readings": (UpsertReadings, ("table",), WRITES),
+    "upsert-readings": (UpsertReadings, ("table", "name"), WRITES),
     "latest-anomalies": (LatestAnomaliesBoard, (), READINGS),
     "counter-rates": (CounterRates, (), METRIC_SAMPLES),
 }
@@ -189,6 +189,7 @@ def stream(
     options: Sequence[str] = (),
     store: str = "",
     table: str = "",
+    name: str = "",
     baseline: str = "",
     every: str = "",
     partitions: int = 0,
@@ -204,6 +205,7 @@ def stream(
         "store": ModelStore(spark, store) if store else None,
         "baseline": read_snapshot(spark, baseline) if baseline else None,
         "table": table or None,
+        "name": name,
     }
     for need in needs:
         if inputs[need] is None:

@@ -15,7 +15,7 @@ from floorwatch.operators.summaries import aggregate_to_rows
 from floorwatch.sources.local import local_table
 from floorwatch.sources.scratch import materialize
 
-HISTOGRAM_CELLS = 2**16
+HISTOGRAM_CELLS = 2**17
 
 
 def calibrate_threshold(
@@ -44,29 +44,26 @@ def approx_score_threshold(
 ) -> DataFrame:
     """One row with a threshold that flags the share `contamination`, to within `tolerance` of it.
 
-    One pass counts the scores on a fine grid without storing them, and the threshold is the top
-    score of the cell where the share is reached. Should that cell be too crowded for the
-    tolerance, the exact quantile is computed instead.
+    One pass counts the scores on a fine grid without storing them, and the threshold is the upper
+    edge of the cell where the share is reached. Should that cell be too crowded for the tolerance,
+    the exact quantile is computed instead.
     """
-    score = F.col("anomaly_score")
-    downwards = Window.orderBy(F.desc("top"))
+    upper_edge = F.ceil(F.col("anomaly_score") * HISTOGRAM_CELLS) / HISTOGRAM_CELLS
+    # The windows see one row per occupied cell.
+    downwards = Window.orderBy(F.desc("threshold"))
     cell = (
         _scores(readings, model)
-        .groupBy(F.floor(score * HISTOGRAM_CELLS))
-        .agg(F.count("*").alias("held"), F.min(score).alias("bottom"), F.max(score).alias("top"))
-        .withColumn("flagged", F.sum("held").over(downwards) - F.col("held"))
-        .withColumn("readings", F.sum("held").over(Window.partitionBy()))
+        .groupBy(upper_edge.alias("threshold"))
+        .count()
+        .withColumn("flagged", F.sum("count").over(downwards) - F.col("count"))
+        .withColumn("readings", F.sum("count").over(Window.partitionBy()))
         .where(F.col("flagged") <= contamination * F.col("readings"))
-        .orderBy("top")
+        .orderBy("threshold")
         .first()
     )
-    if cell is None:
-        found = {"readings": 0, "flagged": 0}
-    else:
-        found = cell.asDict() | {"threshold": cell["top"]}
-        enough = cell["flagged"] + 1 >= (1 - tolerance) * contamination * cell["readings"] - 1
-        if not enough and cell["bottom"] < cell["top"]:
-            found |= calibrate_threshold(readings, model, [contamination]).first().asDict()
+    found = cell.asDict() if cell else {"readings": 0, "flagged": 0}
+    if found["flagged"] < (1 - tolerance) * contamination * found["readings"] - 1:
+        found |= calibrate_threshold(readings, model, [contamination]).first().asDict()
     return local_table(
         readings.sparkSession,
         [found | {"model_id": model.model_id}],

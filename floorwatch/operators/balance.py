@@ -7,6 +7,7 @@ from floorwatch.sources.scratch import materialize
 
 SHARD = "_shard"
 ROWS_PER_SHARD = 200_000
+SMALLEST_SHARD = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -31,17 +32,21 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 class Shards:
-    """Salts the keys of a table so that no (key, `SHARD`) has many more than `ROWS_PER_SHARD` rows.
+    """Salts a table's keys so that no (key, `SHARD`) has many more than `ROWS_PER_SHARD` rows.
 
-    Each key gets as many shards as it needs; ordinary keys have one and cost no copies.
+    Each key gets as many shards as it needs; ordinary keys have one and cost no copies. Shards are
+    smaller where that is needed to give every core a share.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.columns = [key, SHARD]
-        needed = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
-        busy = materialize(rows.groupBy(key).agg(needed).where("_shards > 1"), "shards")
-        self._busy = broadcast_if_small(busy)
+        counts = rows.groupBy(key).count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        fair_share = counts.agg(F.sum("count") / (2 * cores)).scalar()
+        size = F.least(F.greatest(fair_share, F.lit(SMALLEST_SHARD)), F.lit(ROWS_PER_SHARD))
+        needed = counts.select(key, F.ceil(F.col("count") / size).alias("_shards"))
+        self._busy = broadcast_if_small(materialize(needed.where("_shards > 1"), "shards"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's shards, by a hash of its content."""

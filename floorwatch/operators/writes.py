@@ -29,10 +29,13 @@ def upsert_readings(
 ) -> DataFrame:
     """One row per key: the incoming row with the highest `order`, else the existing row.
 
-    If the existing rows keep their `order` too, an older write cannot replace a newer one.
+    An existing row that has kept its own `order` competes too, so that a late or replayed write
+    cannot replace a newer one.
     """
     if order in existing.columns:
-        return last_per_key(existing.unionByName(incoming), order, key)
+        written = F.col(order).isNotNull()
+        incoming = incoming.unionByName(existing.where(written), allowMissingColumns=True)
+        existing = existing.where(~written)
     winners = last_per_key(incoming, order, key)
     untouched = existing.join(winners, list(key), "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True).select(existing.columns)

@@ -11,9 +11,10 @@ READINGS = (
     f"station_id string, record_time timestamp, {FEATURE_FIELDS}, "
     "is_outlier boolean, model_id string"
 )
-# The offset is null for readings that did not come from the message stream.
-STORED_READINGS = f"msg_offset bigint, {READINGS}"
+STREAMED_READINGS = f"msg_offset bigint, {READINGS}"
 WRITES = f"{READINGS}, write_id bigint"
+# A stored reading keeps the offset of the message, or the id of the write, that it came from.
+STORED_READINGS = f"{STREAMED_READINGS}, write_id bigint"
 MESSAGES = "msg_offset bigint, sent_at timestamp, value binary"
 REJECTED_MESSAGES = f"{MESSAGES}, reject_reason string"
 ACCEPTED_MESSAGES = f"msg_offset bigint, sent_at timestamp, station_id string, {FEATURE_FIELDS}"

@@ -5,6 +5,7 @@ nothing, and existing data is never overwritten or removed. Like stream checkpoi
 a file system whose renames are atomic.
 """
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -50,19 +51,16 @@ class Folder:
         paths = [self.location] if self.exists() else []
         return read_parquet(self.spark, schema, paths)
 
-    def publish(self, writer: DataFrameWriter, inside: str = "") -> bool:
-        """Create this folder with the writer's output in it, or in its subfolder `inside`.
-
-        Returns false, and changes nothing, if the folder exists.
-        """
+    def publish(self, writer: DataFrameWriter) -> bool:
+        """Create this folder from the writer's output; false, with no change, if it exists."""
         parent = Folder(self.spark, self.qualified().rpartition("/")[0])
         with TemporaryFolder(parent, "_staging") as staged:
-            writer.save(f"{staged.location}/{inside}")
+            writer.save(staged.location)
             return staged._move_to(self)
 
-    def publish_new(self, writer: DataFrameWriter, inside: str = "") -> None:
+    def publish_new(self, writer: DataFrameWriter) -> None:
         """Like `publish`, for a folder that nobody else should have written."""
-        if not self.publish(writer, inside):
+        if not self.publish(writer):
             raise FileExistsError(f"{self.location} was written by another job")
 
     def publish_partitions(self, rows: DataFrame, column: str) -> None:
@@ -72,11 +70,20 @@ class Folder:
             for name in staged.glob(f"{column}=*"):
                 (staged / name)._move_to(self / name)
 
-    def publish_version(self, writer: DataFrameWriter) -> "Folder":
-        """Add the writer's output as the subfolder that `newest_version` resolves to."""
-        folder = self.next_version()
-        folder.publish_new(writer)
-        return folder
+    def publish_version(
+        self, writer: DataFrameWriter, inside: str = "", check: Callable[[], None] = lambda: None
+    ) -> "Folder":
+        """Add the writer's output as the next version, or as the subfolder `inside` of it.
+
+        `check` may veto the write by raising. It sees every version before the one being added.
+        """
+        with TemporaryFolder(self, "_staging") as staged:
+            writer.save(f"{staged.location}/{inside}")
+            while True:
+                version = self.next_version()
+                check()
+                if staged._move_to(version):
+                    return version
 
     def next_version(self) -> "Folder":
         """The subfolder for the version after the newest."""
@@ -97,7 +104,9 @@ class Folder:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.location} to {target.location}")
         # If another writer got there first, Hadoop nests this folder inside the winner's.
-        return not (target / self._path.getName()).exists()
+        if (target / self._path.getName()).exists():
+            raise FileExistsError(f"{target.location} was written by another job")
+        return True
 
 
 class TemporaryFolder(Folder):

@@ -20,7 +20,8 @@ class DailyTable:
 
     Every write is one new version holding only the days it touches. A day reads as its last
     replacement plus the appends since, so the earlier table stays readable until a write is
-    complete. Of two jobs that write at once, the slower fails and can simply be run again.
+    complete. Jobs may write at once; a rewrite fails, and can be run again, if another job wrote
+    to one of its days meanwhile. Columns that a write leaves out are null.
     """
 
     def __init__(
@@ -47,11 +48,7 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all or some days, plus `record_date`, on which filters skip whole folders."""
-        partitions = self._live_partitions()
-        if days is not None:
-            wanted = {day.isoformat() for day in days}
-            partitions = [path for path in partitions if path.rpartition("=")[2] in wanted]
-        paths = [f"{self.folder.location}/{path}" for path in partitions]
+        paths = [f"{self.folder.location}/{path}" for path in self._live_partitions(days)]
         schema = f"{self.schema}, record_date date"
         return read_parquet(self.spark, schema, paths, basePath=self.folder.location)
 
@@ -65,21 +62,25 @@ class DailyTable:
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add the rows, unless an append with the same token has already succeeded."""
-        version = self.folder.next_version()
         if not self.folder.glob(f"version=*/write=append-{token}"):
-            self._commit(rows, version, f"append-{token}")
+            self._commit(rows, f"append-{token}")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on."""
-        self._commit(rows, self.folder.next_version(), REPLACE)
+        self._commit(rows, REPLACE)
 
     def rewrite_days(
         self, days: Collection[date], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the days by `change` of their rows; fails if the table changes meanwhile."""
+        """Replace the days by `change` of their rows, which must leave rows on each of them."""
+        before = self._live_partitions(days)
+
+        def still_unchanged() -> None:
+            if self._live_partitions(days) != before:
+                raise FileExistsError(f"another job wrote the same days of {self.folder.location}")
+
         if days:
-            version = self.folder.next_version()
-            self._commit(change(self.rows(days)), version, REPLACE)
+            self._commit(change(self.rows(days)), REPLACE, still_unchanged)
 
     def compact(self, days: Collection[date]) -> None:
         """Merge the many small appends of the days into few sorted files."""
@@ -90,7 +91,7 @@ class DailyTable:
         unused = set(self.folder.glob(PARTITIONS)) - set(self._live_partitions())
         return [f"{self.folder.location}/{path}" for path in sorted(unused)]
 
-    def _commit(self, rows: DataFrame, version: Folder, write: str) -> None:
+    def _commit(self, rows: DataFrame, write: str, check: Callable = lambda: None) -> None:
         columns = (
             field.name if field.name in rows.columns else _null(field)
             for field in StructType.fromDDL(self.schema)
@@ -103,15 +104,16 @@ class DailyTable:
             .sortWithinPartitions(*order)
         )
         writer = laid_out.write.format("parquet").partitionBy("record_date")
-        version.publish_new(writer, inside=f"write={write}")
+        self.folder.publish_version(writer, f"write={write}", check)
         if self.name:
             self._update_catalog()
 
-    def _live_partitions(self) -> list[str]:
-        found = []
+    def _live_partitions(self, days: Collection[date] | None = None) -> list[str]:
+        wanted, found = {day.isoformat() for day in days or ()}, []
         for path in self.folder.glob(PARTITIONS):
             version, write, day = (part.partition("=")[2] for part in path.split("/"))
-            found.append((int(version), write, day, path))
+            if days is None or day in wanted:
+                found.append((int(version), write, day, path))
         replaced_in = {day: version for version, write, day, _ in sorted(found) if write == REPLACE}
         return [path for version, _, day, path in found if version >= replaced_in.get(day, 0)]
 

@@ -95,9 +95,11 @@ class UpsertReadings(StreamJob):
     The table keeps each row's `write_id`, so a late, repeated or replayed write changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, table: str | None = None):
+    def __init__(
+        self, spark: SparkSession, output: str, table: str | None = None, name: str | None = None
+    ):
         super().__init__(spark, output)
-        self.table = DailyTable(spark, table or f"{output}/readings", WRITES).create()
+        self.table = DailyTable(spark, table or f"{output}/readings").create(name)
         self.quarantine = self.batch_log("quarantine", WRITES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,4 +108,4 @@ class UpsertReadings(StreamJob):
             merge_into(self.table, batch.where(has_key()), "write_id")
 
     def result(self) -> DataFrame:
-        return self.table.rows()
+        return self.table.rows().drop("msg_offset")

@@ -16,7 +16,7 @@ from floorwatch.operators.messages import (
     validate_readings,
 )
 from floorwatch.plans.retraining import DRIFT_CHECK, retrain_on_drift
-from floorwatch.schemas import READING_COLUMNS, READING_KEY, REJECTED_MESSAGES, STORED_READINGS
+from floorwatch.schemas import READING_COLUMNS, READING_KEY, REJECTED_MESSAGES, STREAMED_READINGS
 from floorwatch.sources.tables import DailyTable
 from floorwatch.streaming.job import Sink, StreamJob, debug_sink, fan_out
 
@@ -39,11 +39,12 @@ class ScoreAndStore(StreamJob):
         output: str,
         store: ModelStore,
         table: str | None = None,
+        name: str | None = None,
         debug: Sink | None = debug_sink,
     ):
         super().__init__(spark, output)
         self.model = store.load_model()
-        self.table = DailyTable(spark, table or f"{output}/readings").create()
+        self.table = DailyTable(spark, table or f"{output}/readings").create(name)
         self.quarantine = self.batch_log("quarantine", REJECTED_MESSAGES)
         self.debug = debug
 
@@ -54,7 +55,7 @@ class ScoreAndStore(StreamJob):
         fan_out(batch, batch_id, [self._set_aside, self._store])
 
     def result(self) -> DataFrame:
-        return self.table.rows()
+        return self.table.rows().drop("write_id")
 
     def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(rejected(batch), batch_id)
@@ -157,7 +158,7 @@ class RetrainLoop(StreamJob):
         self.baseline = baseline
         self.check_every = check_every
         self.alpha = alpha
-        self.scored = self.batch_log("scored", f"{STORED_READINGS}, anomaly_score double")
+        self.scored = self.batch_log("scored", f"{STREAMED_READINGS}, anomaly_score double")
         self.checks = self.batch_log("checks", DRIFT_CHECK)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -93,6 +93,25 @@ def test_a_rewrite_does_not_lose_rows_appended_meanwhile(spark, table):
     assert_same_rows(stored_in(table), [*ROWS, extra])
 
 
+def test_a_finished_day_can_be_rewritten_while_a_stream_appends_to_the_next(spark, table):
+    extra = reading("c", at(5, days=1))
+
+    def append_meanwhile(rows):
+        table.append(readings_frame(spark, [extra]), "other-job")
+        return rows
+
+    table.rewrite_days([date(2025, 4, 4)], append_meanwhile)
+    assert_same_rows(stored_in(table), [*ROWS, extra])
+
+
+def test_an_older_write_cannot_undo_a_newer_one_even_after_compaction(spark, table):
+    newer, older = reading("a", at(1), 2.0), reading("a", at(1), 1.0)
+    for write in (dict(newer, write_id=2), dict(older, write_id=1)):
+        maintenance.merge_into(table, local_table(spark, [write], WRITES), "write_id")
+        table.compact([date(2025, 4, 4)])
+    assert_same_rows(stored_in(table), [newer, *ROWS[1:]])
+
+
 def test_an_append_counts_once_even_after_compaction(spark, table):
     extra = readings_frame(spark, [reading("c", at(5))])
     table.append(extra, "batch-1")
