@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorwatch.functions.clock import HOUR, floor_time, seconds_between
+from floorwatch.functions.clock import DAY, MINUTE, floor_time, seconds_between
 
 
 def find_runs(
@@ -24,29 +24,34 @@ def find_runs(
         F.col(time).alias("ended_at"),
         F.lit(1).alias("length"),
     )
-    return merge_runs(pieces, by, max_gap, keep)
+    return merge_runs(pieces, by, max_gap, keep, periods=(MINUTE, DAY))
 
 
 def merge_runs(
-    pieces: DataFrame, by: Sequence[str], max_gap: float | None = None, keep: str = "true"
+    pieces: DataFrame,
+    by: Sequence[str],
+    max_gap: float | None = None,
+    keep: str = "true",
+    periods: Sequence[int] = (DAY,),
 ) -> DataFrame:
     """Merge neighbouring pieces of equal state that lie at most `max_gap` seconds apart.
 
     Pieces and runs have `state`, `started_at`, `ended_at` and `length`. Runs also have `next_at`,
     the start of the group's following run, and are returned if they meet the condition `keep`.
-    Each hour of a group is merged separately; only its first and last run then meet those of
-    other hours, so no task gets a busy group whole.
+    Pieces are merged within ever longer `periods`. Only a period's first and last run can still
+    grow and meet those of other periods, so no task gets a busy group whole.
     """
-    hourly = pieces.withColumns(
-        {"_hour": floor_time("started_at", HOUR), "next_at": F.lit(None).cast("timestamp")}
-    )
-    interior = (F.col("_run") > 1) & F.col("next_at").isNotNull()
-    regrouped = (
-        _merge_within(hourly, ["_hour", *by], max_gap)
-        .where(~interior | F.expr(keep))
-        .withColumn("_hour", F.when(interior, F.col("_hour")))
-    )
-    return _merge_within(regrouped, ["_hour", *by], max_gap).where(keep).drop("_hour", "_run")
+    group = ["_period", "_finished", *by]
+    finished, nothing = F.col("_finished"), F.lit(None).cast("timestamp")
+    runs = pieces.withColumns({"_finished": F.lit(False), "next_at": nothing})
+    for period in (*(floor_time("started_at", length) for length in periods), nothing):
+        runs = (
+            runs.withColumn("_period", F.when(finished, F.col("started_at")).otherwise(period))
+            .transform(_merge_within, group, max_gap)
+            .withColumn("_finished", finished | F.expr("_run > 1 AND next_at IS NOT NULL"))
+            .where(~finished | F.expr(keep))
+        )
+    return runs.where(keep).drop("_period", "_finished", "_run")
 
 
 def _merge_within(pieces: DataFrame, group: Sequence[str], max_gap: float | None) -> DataFrame:

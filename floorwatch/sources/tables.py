@@ -96,13 +96,12 @@ class DailyTable:
             field.name if field.name in rows.columns else _null(field)
             for field in StructType.fromDDL(self.schema)
         )
-        # Ranges over the whole key spread a busy day or station over as many files as it needs.
+        dated = rows.select(*columns, utc_date(self.time_column).alias("record_date"))
+        # Ranges spread a busy day or station over as many files as it needs, and the hash does the
+        # same for the rows of a micro-batch, which share their time.
         order = ["record_date", self.cluster_by, F.desc(self.time_column)]
-        laid_out = (
-            rows.select(*columns, utc_date(self.time_column).alias("record_date"))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
+        content = F.hash(*(name for name, kind in dated.dtypes if not kind.startswith("map")))
+        laid_out = dated.repartitionByRange(*order, content).sortWithinPartitions(*order)
         writer = laid_out.write.format("parquet").partitionBy("record_date")
         self.folder.publish_version(writer, f"write={write}", check)
         if self.name:

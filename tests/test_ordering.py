@@ -41,10 +41,10 @@ def test_positions_restart_in_each_group_and_cross_ranges(spark):
     assert_same_rows(with_position(rows, ["id"], by=["kind"]), expected)
 
 
-def test_runs_continue_across_hours(spark):
+def test_runs_continue_across_minutes_and_days(spark):
     rng, rows, seconds, state = random.Random(1), [], 0, 0
     for _ in range(600):
-        seconds += rng.choice([1, 200, 900, 8000])
+        seconds += rng.choice([1, 1, 1, 5, 20, 200, 900, 8000])
         state = rng.randrange(2) if rng.random() < 0.5 else state
         rows.append({"key": "k", "time": at(seconds), "value": state})
     runs = [list(run) for _, run in groupby(rows, lambda row: row["value"])]
