@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import utc_date
+from floorwatch.functions.values import is_usable
 from floorwatch.models.scaler import standardized
 from floorwatch.models.store import ModelStore
 from floorwatch.operators.balance import broadcast_if_small
@@ -49,6 +50,27 @@ def stale_model_audit(readings: DataFrame, store: ModelStore) -> DataFrame:
     )
 
 
+def verdict_reproducibility(readings: DataFrame, store: ModelStore) -> DataFrame:
+    """Per saved model: how many of the verdicts stored under its id it gives again when reloaded.
+
+    Any others mean that the saved model is not the one that ran, or that rows changed since.
+    """
+    claimed = readings.where(is_usable() & F.col("is_outlier").isNotNull())
+    claimed = claimed.selectExpr(*READING_KEY, "model_id", *FEATURES, "is_outlier AS stored")
+    stored, again = F.col("stored"), F.col("is_outlier")
+    return (
+        store.load_models()
+        .score(claimed)
+        .groupBy("model_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(stored == again).alias("reproduced"),
+            F.count_if(stored & ~again).alias("only_stored"),
+            F.count_if(~stored & again).alias("only_reloaded"),
+        )
+    )
+
+
 def explain_anomalies(readings: DataFrame, store: ModelStore) -> DataFrame:
     """For each outlier, the feature furthest out by the scaler of the model that flagged it."""
     deviations = standardized(FEATURES, F.col("means"), F.col("scales"))

@@ -168,8 +168,8 @@ class ModelStore:
             model_id, scaler, forest, run["sample_size"], run["threshold"], settings
         )
 
-    def load_models(self, model_ids: Collection[str]) -> ModelSet:
-        """Several models on the standard features, to score each row by its own `model_id`."""
+    def load_models(self, model_ids: Collection[str] | None = None) -> ModelSet:
+        """Some or all models on the standard features, to score each row by its `model_id`."""
         facts = self._rows_of("model_runs", model_ids).join(self.scaler_arrays(), "model_id")
         return ModelSet("model_id", facts, self._rows_of("model_nodes", model_ids))
 
@@ -217,8 +217,9 @@ class ModelStore:
             )
         )
 
-    def _rows_of(self, name: str, model_ids: Collection[str]) -> DataFrame:
-        return self.table(name).where(F.col("model_id").isin(*model_ids))
+    def _rows_of(self, name: str, model_ids: Collection[str] | None) -> DataFrame:
+        rows = self.table(name)
+        return rows if model_ids is None else rows.where(F.col("model_id").isin(*model_ids))
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, table_path(self.location, name))

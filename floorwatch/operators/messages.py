@@ -1,13 +1,16 @@
 """Decoding, validating and encoding the messages that stations send."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwatch.functions.clock import instant
+from floorwatch.functions.clock import instant, parse_time_range
 from floorwatch.functions.documents import first_fault, json_object
 from floorwatch.functions.values import is_finite, is_usable
+from floorwatch.operators.ordering import with_running_max
+from floorwatch.operators.summaries import aggregate_to_rows
 from floorwatch.schemas import FEATURES
 
 MESSAGE_FIELDS = {"station_id": "string", **dict.fromkeys(FEATURES, "double")}
@@ -58,3 +61,18 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 def stamp_record_time(readings: DataFrame, now: datetime | None = None) -> DataFrame:
     """Set `record_time` to `now` or to the processing time, which a micro-batch's rows share."""
     return readings.withColumn("record_time", instant(now) if now else F.current_timestamp())
+
+
+def message_lateness(messages: DataFrame, horizons: Sequence[str]) -> DataFrame:
+    """Per horizon such as '5m': the messages sent more than that before one ahead in the topic.
+
+    These are the most that a watermark of that length could drop.
+    """
+    ordered = with_running_max(messages.select("msg_offset", "sent_at"), "sent_at", ["msg_offset"])
+    delay = F.unix_micros("sent_at_max") - F.unix_micros("sent_at")
+    summaries = []
+    for horizon in horizons:
+        late = F.count_if(delay > parse_time_range(horizon))
+        share = F.try_divide(late, F.count("*"))
+        summaries.append({"horizon": F.lit(horizon), "late_messages": late, "late_share": share})
+    return aggregate_to_rows(ordered, summaries)

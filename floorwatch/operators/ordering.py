@@ -102,6 +102,17 @@ def running_totals(
     return ranged.join(offsets, [RANGE, *by]).withColumns(sums).drop(*before)
 
 
+def with_running_max(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    """Add `X_max`, the largest value of the column X in the table up to and including the row."""
+    ranged = with_range(rows, order)
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so at most MAX_RANGES.
+    carried = ranged.groupBy(RANGE).agg(F.max(F.max(value)).over(earlier).alias("_carried"))
+    inside = F.max(value).over(Window.partitionBy(RANGE).orderBy(*order))
+    largest = F.greatest("_carried", inside).alias(f"{value}_max")
+    return ranged.join(F.broadcast(carried), RANGE).select(*rows.columns, largest)
+
+
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Put `position` in front: the rows of each `by` group numbered from 1 by ascending `order`."""
     ranged = with_range(rows, order, by).withColumn("_row", F.lit(1))

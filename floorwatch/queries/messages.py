@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorwatch.operators import messages
 from floorwatch.operators.balance import spread
-from floorwatch.operators.messages import MESSAGE_FIELDS, parse_readings
 from floorwatch.plans import maintenance
 from floorwatch.queries.inputs import stored_readings
 from floorwatch.sources.dataset import read_table
@@ -12,18 +12,37 @@ from floorwatch.sources.scratch import scratch_folder
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message decoded into a typed reading."""
-    messages = spread(read_table(spark, data_dir, "sensor_messages"))
-    return parse_readings(messages).select("msg_offset", *MESSAGE_FIELDS)
+    topic = spread(read_table(spark, data_dir, "sensor_messages"))
+    return messages.parse_readings(topic).select("msg_offset", *messages.MESSAGE_FIELDS)
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reason, if any, why each raw message cannot be scored; such messages are set aside."""
-    messages = spread(read_table(spark, data_dir, "sensor_messages"))
-    return maintenance.screen_messages(messages, scratch_folder(spark, "rejected-messages"))
+    topic = spread(read_table(spark, data_dir, "sensor_messages"))
+    return maintenance.screen_messages(topic, scratch_folder(spark, "rejected-messages"))
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings replayed as messages, as a consumer reads them back."""
     topic = scratch_folder(spark, "topic")
     maintenance.publish_readings(spread(stored_readings(spark, data_dir)), "text", {"path": topic})
-    return parse_readings(spark.read.text(topic))
+    return messages.parse_readings(spark.read.text(topic))
+
+
+def message_lateness(
+    spark: SparkSession, data_dir: str, horizons: str = "0m,1m,1h,1d,7d"
+) -> DataFrame:
+    """How many messages come later than each horizon, to choose how long streams must remember."""
+    topic = read_table(spark, data_dir, "sensor_messages")
+    return messages.message_lateness(topic, horizons.split(","))
+
+
+MESSAGE_LATENESS_SQL = """
+SELECT horizon, count(*) FILTER (delay > minutes * 6e7) AS late_messages,
+       late_messages / nullif(count(delay), 0) AS late_share
+FROM (VALUES ('0m', 0), ('1m', 1), ('1h', 60), ('1d', 1440), ('7d', 10080))
+    AS horizons(horizon, minutes)
+LEFT JOIN (SELECT epoch_us(max(sent_at) OVER (ORDER BY msg_offset)) - epoch_us(sent_at) AS delay
+           FROM sensor_messages) ON true
+GROUP BY horizon
+"""

@@ -229,6 +229,23 @@ FROM judged LEFT JOIN model_runs USING (model_id) GROUP BY ALL
 """
 
 
+def verdict_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored verdicts each saved model gives again when it is reloaded."""
+    rows = spread(stored_readings(spark, data_dir))
+    return serving.verdict_reproducibility(rows, ModelStore(spark, data_dir))
+
+
+VERDICT_REPRODUCIBILITY_SQL = f"""
+WITH RECURSIVE points AS (
+    SELECT *, model_id AS judge FROM scored_readings WHERE is_outlier IS NOT NULL
+), {_SCORES}
+SELECT model_id, count(*) AS readings, count(*) FILTER (is_outlier = flagged) AS reproduced,
+       count(*) FILTER (is_outlier > flagged) AS only_stored,
+       count(*) FILTER (is_outlier < flagged) AS only_reloaded
+FROM points JOIN scores USING (judge, {_POINT}) GROUP BY model_id
+"""
+
+
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensor deviates most in each stored outlier."""
     return serving.explain_anomalies(stored_readings(spark, data_dir), ModelStore(spark, data_dir))
