@@ -18,6 +18,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One micro-batch can generate more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a small input be read by several cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
