@@ -17,14 +17,17 @@ CUTOFF = "(SELECT date_trunc('second', max(record_time)) FROM training_snapshot)
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of readings with their verdicts."""
     return read_table(spark, data_dir, "scored_readings")
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An earlier export of that table: training data and drift baseline."""
     return read_table(spark, data_dir, "training_snapshot")
 
 
 def metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring samples of all processes."""
     return read_table(spark, data_dir, "metric_samples")
 
 

@@ -12,6 +12,7 @@ from floorwatch.operators.readings import feature_values
 from floorwatch.operators.series import counter_rate, metric_is, thin_samples
 from floorwatch.schemas import METRIC_SAMPLES
 from floorwatch.sources.folders import Folder
+from floorwatch.sources.scratch import materialize
 from floorwatch.sources.tables import DailyTable
 from floorwatch.streaming.job import StreamJob, computed_once
 
@@ -56,18 +57,19 @@ class DriftMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         group = ["sent_date", "feature"]
-        with computed_once(batch):
-            last_change = batch.agg(F.max("changed_at")).scalar()
-            day_changed_at = F.max("changed_at").over(Window.partitionBy(*group))
-            changed = batch.withColumn("changed_at", day_changed_at)
-            changed = changed.where(F.col("changed_at") == last_change)
-            baselines = changed.select(*group).distinct().join(self.baseline, "feature")
-            bins = (
-                changed.unionByName(baselines, allowMissingColumns=True)
-                .groupBy(*group, F.col("bin").alias("value"))
-                .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in SIDES))
-            )
-            self.reports.write(histogram_distances(bins, group), batch_id)
+        state = materialize(batch.repartition("sent_date"), "histograms")
+        day_changed_at = F.max("changed_at").over(Window.partitionBy(*group))
+        changed = state.withColumn("changed_at", day_changed_at).where(
+            F.col("changed_at") == state.agg(F.max("changed_at")).scalar()
+        )
+        # Each changed day gets a copy of the baseline's few hundred bins.
+        baselines = changed.select(*group).distinct().join(self.baseline, "feature")
+        bins = (
+            changed.unionByName(baselines, allowMissingColumns=True)
+            .groupBy(*group, F.col("bin").alias("value"))
+            .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in SIDES))
+        )
+        self.reports.write(histogram_distances(bins, group), batch_id)
 
     def result(self) -> DataFrame:
         return self.reports.latest_by("sent_date", "feature")
