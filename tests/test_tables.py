@@ -146,7 +146,7 @@ def test_rescoring_its_own_result_writes_nothing(spark, table, awkward_dir):
 
 
 def test_a_snapshot_keeps_every_value_and_replaces_the_one_before(spark, tmp_path):
-    names = ["station_id", " a ", "#b", '"', "x\\", "two\nlines", "c\r\nd\r", "﻿e", "null", "\t"]
+    names = ["station_id", " a ", "#b", '"\0', "x\\", "y\nz", "c\r\nd\r", "\ufeffe", "null", "\t"]
     numbers = [None, nan, inf, -inf, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, -0.0, 1e22, 1e-7]
     rows = [
         reading(name, at(0.000001 * i, -9999 * i), number, outlier=None, model=name)
