@@ -38,9 +38,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match the pattern, relative to this folder."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus((self / pattern)._path) or ()
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._files.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined inside the JVM, to fetch any number of paths in one call.
+        jvm, depth = self.spark._jvm, pattern.count("/") + 1
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def numbers(self, column: str) -> list[int]:
         """The ascending numbers of the subfolders named `column=number`."""

@@ -11,7 +11,6 @@ from floorwatch.functions.clock import utc_date
 from floorwatch.schemas import READINGS, STORED_READINGS
 from floorwatch.sources.folders import Folder, read_parquet
 
-PARTITIONS = "version=*/write=*/record_date=*"
 REPLACE = "replace"
 
 
@@ -38,6 +37,7 @@ class DailyTable:
         self.time_column = time_column
         self.cluster_by = cluster_by
         self.name = None
+        self._versions, self._writes, self._partitions = set(), set(), set()
 
     def create(self, name: str | None = None) -> "DailyTable":
         """Create the table if absent; with a `namespace.table` name, also offer it to SQL."""
@@ -62,7 +62,8 @@ class DailyTable:
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add the rows, unless an append with the same token has already succeeded."""
-        if not self.folder.glob(f"version=*/write=append-{token}"):
+        self._list_new_versions()
+        if f"write=append-{token}" not in self._writes:
             self._commit(rows, f"append-{token}")
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -88,8 +89,8 @@ class DailyTable:
 
     def superseded(self) -> list[str]:
         """The folders of replaced days, which may be expired once no running job reads them."""
-        unused = set(self.folder.glob(PARTITIONS)) - set(self._live_partitions())
-        return [f"{self.folder.location}/{path}" for path in sorted(unused)]
+        live = set(self._live_partitions())
+        return [f"{self.folder.location}/{path}" for path in sorted(self._partitions - live)]
 
     def _commit(self, rows: DataFrame, write: str, check: Callable = lambda: None) -> None:
         columns = (
@@ -107,9 +108,18 @@ class DailyTable:
         if self.name:
             self._update_catalog()
 
+    def _list_new_versions(self) -> None:
+        """Versions never change, so a long-running job looks into each only once."""
+        if new := set(self.folder.glob("version=*")) - self._versions:
+            versions = "{" + ",".join(new) + "}" if self._versions else "version=*"
+            self._writes.update(w.split("/")[1] for w in self.folder.glob(f"{versions}/write=*"))
+            self._partitions.update(self.folder.glob(f"{versions}/write=*/record_date=*"))
+            self._versions |= new
+
     def _live_partitions(self, days: Collection[date] | None = None) -> list[str]:
+        self._list_new_versions()
         wanted, found = {day.isoformat() for day in days or ()}, []
-        for path in self.folder.glob(PARTITIONS):
+        for path in sorted(self._partitions):
             version, write, day = (part.partition("=")[2] for part in path.split("/"))
             if days is None or day in wanted:
                 found.append((int(version), write, day, path))
