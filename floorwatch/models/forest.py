@@ -95,9 +95,11 @@ def grow_forests(
     # Eight standard deviations of slack. A pool that still fell short would only share more rows.
     needed = min(trees, TREES_PER_GROVE) * sample_size
     pool_size = needed + 8 * math.sqrt(needed) + 64
-    draw = F.shiftrightunsigned(F.xxhash64(*row_id, F.lit(seed), "_grove"), 11) / 2.0**53
+    groves = list(range(math.ceil(trees / TREES_PER_GROVE)))
+    draw = F.shiftrightunsigned(F.xxhash64("_row", "_grove"), 11) / 2.0**53
     pools = (
-        rows.withColumn("_grove", F.explode(F.lit(list(range(math.ceil(trees / TREES_PER_GROVE))))))
+        rows.withColumn("_row", F.xxhash64(*row_id, F.lit(seed)))
+        .withColumn("_grove", F.explode(F.lit(groves)))
         .withColumns({"_draw": draw, "_population": population} | dict(zip(coordinates, point)))
         .where(F.col("_draw") * F.col("_population") < pool_size)
         .select(*by, "_grove", "_draw", "_population", *coordinates)

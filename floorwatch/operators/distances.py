@@ -28,16 +28,23 @@ def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def paired_distances(pooled: DataFrame, by: Sequence[str] = (), area: bool = True) -> DataFrame:
-    """The distances per feature and `by` group, each with its own baseline; null if one-sided.
+def paired_distances(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The distances per feature and `by` group, each with its own baseline; null if one-sided."""
+    ranged = with_range(pooled, ["value"], by)
+    return ranged_distances(ranged, ranged, by)
 
-    A first pass only counts and sums per range, which bounds F - G inside each. A range's values
-    are sorted only if it may hold the largest gap or, when the `area` is wanted, a change of sign.
-    The larger the samples, the smaller the share of such ranges. An existing `RANGE` is reused.
+
+def ranged_distances(
+    ranged: DataFrame, summary: DataFrame, by: Sequence[str], area: bool = True
+) -> DataFrame:
+    """`paired_distances` of rows with a `RANGE`; `summary` is any rows with the same range totals.
+
+    The totals bound F - G inside each range. A range's values are sorted only if it may hold the
+    largest gap or, when the `area` is wanted, a change of sign. The larger the samples, the
+    smaller the share of such ranges.
     """
     group = [*by, "feature"]
-    ranged = pooled if RANGE in pooled.columns else with_range(pooled, ["value"], by)
-    ranges = materialize(_bound_ranges(ranged, group, area), "value-ranges")
+    ranges = materialize(_bound_ranges(summary, group, area), "value-ranges")
     unsettled = ranges.where("NOT settled")
     # Without groups there is at most one row per feature and range, and ranges are capped.
     if not by or fits_broadcast(unsettled):

@@ -11,12 +11,13 @@ from floorwatch.functions.values import is_usable
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.training import train_per_group
 from floorwatch.operators.balance import broadcast_if_small
-from floorwatch.operators.distances import paired_distances
+from floorwatch.operators.distances import SIDES, ranged_distances
 from floorwatch.operators.drift import ALPHA, grouped_ks_tests
-from floorwatch.operators.ordering import with_range
+from floorwatch.operators.ordering import RANGE, with_range
 from floorwatch.operators.readings import feature_values, select_features
 from floorwatch.schemas import READING_KEY
 from floorwatch.sources.local import local_table
+from floorwatch.sources.scratch import materialize
 
 # A day long before any reading, which stands for the baseline among the days.
 BASELINE = date(1600, 1, 1)
@@ -105,9 +106,13 @@ def _daily_checks(periods: DataFrame, alpha: float) -> list[dict]:
     """
     days = sorted({row[0] for row in periods.select("period").distinct().collect()} - {BASELINE})
     values = with_range(feature_values(periods, keep=["period"]), ["value"])
+    cells = values.groupBy(RANGE, "period", "feature").agg(
+        F.count("*").alias("held"), F.avg("value").alias("value")
+    )
+    cells = materialize(cells, "daily-ranges")
     results: dict[Pair, dict] = {}
     while untested := _untested_pairs(days, results):
-        results |= _test_pairs(values, untested, alpha)
+        results |= _test_pairs(values, cells, untested, alpha)
     return [
         dict(results[base, day], record_date=day, baseline_date=None if base == BASELINE else base)
         for base, day in _follow_baseline(days, results)
@@ -133,7 +138,9 @@ def _untested_pairs(days: Sequence[date], results: Mapping[Pair, dict]) -> set[P
     return pairs - results.keys()
 
 
-def _test_pairs(values: DataFrame, pairs: set[Pair], alpha: float) -> dict[Pair, dict]:
+def _test_pairs(
+    values: DataFrame, cells: DataFrame, pairs: set[Pair], alpha: float
+) -> dict[Pair, dict]:
     numbered = sorted(pairs)
     roles = [
         {"period": period, "pair": number, "baseline": 1 - side, "current": side}
@@ -142,9 +149,11 @@ def _test_pairs(values: DataFrame, pairs: set[Pair], alpha: float) -> dict[Pair,
     ]
     schema = "period date, pair int, baseline int, current int"
     sides = broadcast_if_small(local_table(values.sparkSession, roles, schema))
-    pooled = values.join(sides, "period")
+    counts = {side: F.col(side) * F.col("held") for side in SIDES}
+    summary = cells.join(sides, "period").withColumns(counts)
+    distances = ranged_distances(values.join(sides, "period"), summary, ["pair"], area=False)
     tests = (
-        grouped_ks_tests(paired_distances(pooled, ["pair"], area=False), alpha)
+        grouped_ks_tests(distances, alpha)
         .groupBy("pair")
         .agg(
             F.max("ks_statistic").alias("max_ks"),
