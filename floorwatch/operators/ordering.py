@@ -6,7 +6,6 @@ totals of the ranges before it are added on.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -44,7 +43,9 @@ def with_bound_count(
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def with_range(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_range(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), at_least: int = 1
+) -> DataFrame:
     """Add `RANGE`, which cuts the rows into even parts and rises with `order` in each `by` group.
 
     The cuts come from a sample of bounded size and are then fixed in the plan, so a task that is
@@ -54,7 +55,7 @@ def with_range(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) ->
     keyed = rows.withColumn("_group", F.hash(*by)) if by else rows
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(RANGES_PER_CORE * cores, math.ceil(count / ROWS_PER_RANGE)), MAX_RANGES)
+    ranges = min(max(at_least, RANGES_PER_CORE * cores, count // ROWS_PER_RANGE), MAX_RANGES)
     sample = keyed.select(*columns).sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1)), 0)
     cuts = F.filter(
         F.sort_array(F.collect_set(F.struct(*columns))),

@@ -24,6 +24,8 @@ BASELINE = date(1600, 1, 1)
 DAILY_CHECKS = (
     "record_date date, baseline_date date, max_ks double, drifted_features int, retrained boolean"
 )
+# Ranges must be fine, since each that stays unsettled is sorted once per pair of days.
+FEWEST_RANGES = 1000
 FIRST_LOOKAHEAD = 3
 LONGEST_LOOKAHEAD = 12
 
@@ -105,7 +107,7 @@ def _daily_checks(periods: DataFrame, alpha: float) -> list[dict]:
     the results known so far, guesses that unknown days drift, and tests together the pairs it met.
     """
     days = sorted({row[0] for row in periods.select("period").distinct().collect()} - {BASELINE})
-    values = with_range(feature_values(periods, keep=["period"]), ["value"])
+    values = with_range(feature_values(periods, keep=["period"]), ["value"], at_least=FEWEST_RANGES)
     cells = values.groupBy(RANGE, "period", "feature").agg(
         F.count("*").alias("held"), F.avg("value").alias("value")
     )
