@@ -32,6 +32,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The absolute location, with its file system's scheme."""
         return self._files.makeQualified(self._path).toString()
