@@ -69,10 +69,14 @@ class WindowRule(ABC):
 
 
 def minimiser_runs(rule: WindowRule, docs: Batches) -> Iterator[pa.RecordBatch]:
-    """All windows of the texts, as runs of at most `rule.window` with their `minimiser`."""
+    """All windows of the texts, as runs of at most `rule.window` with their `minimiser`.
+
+    A run is `periodic` if its minimiser occurs in it twice, so that it may repeat its own windows.
+    """
     for piece in pieces(docs):
         units = rule.units(piece["text"])
-        smallest = _sliding_minimum(rule.hashes(units, rule.gram), rule.window - rule.gram + 1)
+        grams = rule.hashes(units, rule.gram)
+        smallest = _sliding_minimum(grams, rule.window - rule.gram + 1)
         cuts = np.union1d(runs_of(smallest)[0], units.offsets)
         owners = np.searchsorted(units.offsets, cuts[:-1], "right") - 1
         ends = np.minimum(cuts[1:], units.offsets[owners + 1] - rule.window + 1)
@@ -80,8 +84,13 @@ def minimiser_runs(rule: WindowRule, docs: Batches) -> Iterator[pa.RecordBatch]:
         whole = owners_of(parts)
         starts, owners = cuts[whole] + rule.window * ranges(0, parts), owners[whole]
         counts = np.minimum(ends[whole] - starts, rule.window)
-        runs = _runs(piece, owners, starts - units.offsets[owners], counts)
-        yield runs.append_column("minimiser", pa.array(smallest[starts].view(np.int64)))
+        leaving = np.flatnonzero(grams[: len(smallest)] == smallest)
+        periodic = np.searchsorted(leaving, starts) < np.searchsorted(leaving, starts + counts - 1)
+        yield (
+            _runs(piece, owners, starts - units.offsets[owners], counts)
+            .append_column("minimiser", pa.array(smallest[starts].view(np.int64)))
+            .append_column("periodic", pa.array(periodic))
+        )
 
 
 def pack_segments(rule: WindowRule, docs: Batches) -> Iterator[pa.RecordBatch]:

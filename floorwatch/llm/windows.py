@@ -23,6 +23,7 @@ from floorwatch.sources.scratch import materialize
 # The variant tells apart different texts that have one id.
 IDENTITY = ["doc_key", "variant"]
 RUNS = "doc_key long, variant int, first int, count int"
+MINIMISER_RUNS = f"{RUNS}, minimiser long, periodic boolean"
 SEGMENTS = f"{RUNS}, bucket long, packed binary"
 CUT_TEXTS = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
 RUNS_PER_BUCKET = 8192
@@ -38,8 +39,12 @@ def remove_repeated_windows(
         F.hash(text_bytes()).alias("variant"),
         text_bytes().alias("text"),
     )
-    runs = texts.mapInArrow(partial(minimisers.minimiser_runs, rule), f"{RUNS}, minimiser long")
-    counted = runs.groupBy("minimiser").agg(F.count("*").alias("runs")).where(F.col("runs") > 1)
+    runs = texts.mapInArrow(partial(minimisers.minimiser_runs, rule), MINIMISER_RUNS)
+    counted = (
+        runs.groupBy("minimiser")
+        .agg(F.sum(1 + F.col("periodic").cast("int")).alias("runs"))
+        .where(F.col("runs") > 1)
+    )
     crowded = (F.col("runs") > runs_per_bucket).alias("crowded")
     # Written out, so that the join has two plain sides and Spark can split a frequent minimiser.
     recurring = materialize(counted.select("minimiser", crowded), "minimisers")

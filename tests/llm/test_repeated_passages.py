@@ -27,7 +27,8 @@ def corpus_with_repeats() -> list[dict]:
     texts = [f"{prose(10 + i, i)}\n{passage}\t{prose(50 + i, 60)}" for i in range(30)]
     texts += [edited(original, i % 5, rng) for i in range(20)]
     texts += [" ".join(original.split()[:count]) for count in (49, 50, 51)]
-    texts += [f"{mark}{'q' + prose(size, 80, 'abcd')[: size - 1]}{mark}" for size in (199, 200) for mark in "<>"]
+    texts += [mark + prose(size, 80)[:size] + mark for size in (199, 200) for mark in "<>"]
+    texts += ["k" * 200, "m" * 201, f"{prose(3, 50)} {'la ' * 75}{prose(4, 50)}"]
     rng.shuffle(texts)
     return numbered(texts)
 
@@ -68,8 +69,8 @@ def test_the_reports_on_the_sample_corpus(spark, sample_dir, query, direct):
 
 @pytest.mark.parametrize("rule, spared", [(SeenEarlier(2, 1), {0}), (SeenTwice(3, 1), set())])
 def test_a_bucket_is_judged_alike_when_it_arrives_row_by_row(rule, spared):
-    numbers = [(name, pa.int32()) for name in ("variant", "first", "count")]
-    schema = pa.schema([("doc_key", pa.int64()), *numbers, ("bucket", pa.int64()), ("packed", pa.binary())])
+    numbers = dict.fromkeys(("variant", "first", "count"), "int32")
+    schema = pa.schema({"doc_key": "int64", **numbers, "bucket": "int64", "packed": "binary"})
     segment = {"variant": 0, "first": 0, "count": 1, "bucket": 7}
     batches = [
         pa.RecordBatch.from_pylist([segment | {"doc_key": key, "packed": packed}], schema)
