@@ -7,6 +7,7 @@ from floorwatch.sources.dataset import table_path
 from floorwatch.sources.folders import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+IDENTITY = ["doc_key", "variant"]
 LAST_ID = 2**63 - 1
 SMALL_TABLE_BYTES_PER_CORE = 4 << 20
 
@@ -29,6 +30,22 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def comparable_id(name: str = "doc_id") -> Column:
-    """An id column in which null counts as the largest id."""
-    return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))
+def identity() -> list[Column]:
+    """The columns that lead results back to their row, even if ids are null or repeat.
+
+    `doc_key` is the id, with null as the largest, and `variant` is a hash of the text.
+    """
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    return [doc_key.alias("doc_key"), F.hash(text_bytes()).alias("variant")]
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, identity and `text` as bytes, and none of its other columns."""
+    return docs.select(F.col("doc_id").cast("long"), *identity(), text_bytes().alias("text"))
+
+
+def rows_among(docs: DataFrame, listed: DataFrame, present: bool = True) -> DataFrame:
+    """The unchanged rows whose identity is among the listed ones, or else those whose is not."""
+    listed = listed.select(*IDENTITY)
+    same = [own == listed[name] for own, name in zip(identity(), IDENTITY)]
+    return docs.join(listed, same, "left_semi" if present else "left_anti")

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.llm import bpe, language, pii, secret_scan, token_counts
-from floorwatch.llm.corpus import read_documents
+from floorwatch.llm.corpus import read_corpus_table, read_documents
+from floorwatch.llm.decontamination import find_contamination
+from floorwatch.llm.embeddings import embedding_classes
+from floorwatch.llm.jaccard import near_duplicate_classes
 from floorwatch.llm.pii_labelers import BASE_KINDS
 from floorwatch.llm.spans import listing, of_kinds
 from floorwatch.llm.substrings import remove_seen_passages
@@ -35,6 +38,11 @@ def seen_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _digest("kept").alias("kept_sha256"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.93."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book every document with an estimate, revise that to its token count, and give the totals."""
     docs = read_documents(spark, data_dir)
@@ -46,6 +54,11 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.totals()
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 200-byte strings that occur anywhere else."""
     cut = remove_repeated_bytes(read_documents(spark, data_dir))
@@ -71,6 +84,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", language.is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, verbatim or edited."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark)
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
 

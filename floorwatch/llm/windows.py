@@ -12,16 +12,14 @@ before they travel, so no passage overloads a bucket however many texts share it
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwatch.llm.corpus import comparable_id, text_bytes
+from floorwatch.llm.corpus import IDENTITY, identified_texts
 from floorwatch.llm.kernels import minimisers
 from floorwatch.llm.kernels.minimisers import WindowRule
 from floorwatch.sources.scratch import materialize
 
-# The variant tells apart different texts that have one id.
-IDENTITY = ["doc_key", "variant"]
 RUNS = "doc_key long, variant int, first int, count int"
 MINIMISER_RUNS = f"{RUNS}, minimiser long, periodic boolean"
 SEGMENTS = f"{RUNS}, bucket long, packed binary"
@@ -33,12 +31,7 @@ def remove_repeated_windows(
     docs: DataFrame, rule: WindowRule, runs_per_bucket: int = RUNS_PER_BUCKET
 ) -> DataFrame:
     """Per row, the units of `text` that no repeated window covers, and counts of the others."""
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        comparable_id().alias("doc_key"),
-        F.hash(text_bytes()).alias("variant"),
-        text_bytes().alias("text"),
-    )
+    texts = identified_texts(docs)
     runs = texts.mapInArrow(partial(minimisers.minimiser_runs, rule), MINIMISER_RUNS)
     counted = (
         runs.groupBy("minimiser")
@@ -60,7 +53,7 @@ def remove_repeated_windows(
     return marked.mapInArrow(partial(minimisers.remove_runs, rule), CUT_TEXTS)
 
 
-def _by_text(runs: DataFrame, *more: str | Column) -> DataFrame:
+def _by_text(runs: DataFrame, *more: str) -> DataFrame:
     """Each text's distinct runs, whose number its length bounds."""
     listed = F.collect_set(F.struct("first", "count", *more))
     return runs.groupBy(*IDENTITY).agg(listed.alias("runs"))
