@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwatch.sources.folders import Folder, TemporaryFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,10 +36,22 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and read from there, which cuts their lineage."""
     location = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(location)
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at the next garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
