@@ -5,13 +5,15 @@ is cut into keys for several tables (Norouzi, Punjani and Fleet 2012), so two co
 fewer bits than there are tables always share a bucket. There the original vectors are compared.
 
 Pairs never leave a task: it reports each vector's number of links and one vector it is connected
-to. Equal vectors are merged beforehand, and a large bucket is compared in tiles of bounded size.
+to. Equal vectors are merged beforehand. Vectors within half the threshold's angle of one vector all
+link with one another, so such a clique in a crowded bucket is counted instead of compared. What is
+left of a large bucket is compared in tiles of bounded size.
 """
 
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from floorwatch.llm.components import (
@@ -30,6 +32,7 @@ BUCKET = ["label", "length", "table", "key"]
 LINKS = "node long, root long, links long"
 VECTORS_PER_BUCKET, VECTORS_PER_PART = 64, 512
 SHORTEST_KEY, LONGEST_KEY = 8, 30
+ROUNDING_MARGIN = 1e-9
 
 
 def embedding_classes(
@@ -93,20 +96,75 @@ def _fit_coder(
 
 
 def _find_links(points: DataFrame, coder: Coder, threshold: float) -> DataFrame:
+    """Rows whose `links` add up to each node's links to other nodes, and whose `root` it reaches."""
+
     @F.arrow_udf("array<int>")
     def keys(embeddings: pa.Array) -> pa.Array:
         return quantisation.table_keys(coder, embeddings)
 
     coded = points.drop("component_id").withColumn("keys", keys("embedding"))
-    entries = coded.select("*", F.posexplode_outer("keys").alias("table", "key"))
-    shared = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
-    parts = F.ceil(F.col("count") / VECTORS_PER_PART).alias("parts")
-    tiles = (
-        entries.join(materialize(shared.select(*BUCKET, parts), "buckets"), BUCKET)
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    members = materialize(_clique_members(coded, threshold), "cliques")
+    sizes = materialize(members.groupBy("clique").agg(F.sum("copies").alias("size")), "sizes")
+    within = members.join(sizes, "clique").selectExpr("node", "clique", "size - copies")
+
+    coded = coded.join(members.drop("copies"), "node", "left")
+    tiles = _tiles(_entries(coded.withColumn("clique", F.coalesce("clique", "node"))))
+    across = tiles.applyInArrow(lambda tile: quantisation.link_tile(threshold, tile), LINKS)
+    return materialize(across.union(within), "links")
+
+
+def _entries(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode_outer("keys").alias("table", "key"))
+
+
+def _clique_members(coded: DataFrame, threshold: float) -> DataFrame:
+    """The nodes within half the threshold's angle of a crowded bucket's first node, its `clique`."""
+
+    @F.arrow_udf("double")
+    def cosine(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return quantisation.cosines(lefts, rights)
+
+    crowded = (
+        _entries(coded)
+        .groupBy(*BUCKET)
+        .agg(F.count("*").alias("size"), F.min("node").alias("clique"))
+        .where(F.col("size") > VECTORS_PER_PART)
+    )
+    leaders = materialize(crowded, "crowded").join(
+        coded.selectExpr("node AS clique", "embedding AS leader"), "clique"
+    )
+    near = math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+    return (
+        _entries(coded)
+        .join(materialize(leaders, "leaders"), BUCKET)
+        .where(cosine("embedding", "leader") >= near)
+        .groupBy("node", "copies")
+        .agg(F.min("clique").alias("clique"))
+    )
+
+
+def _tiles(entries: DataFrame) -> GroupedData:
+    """Each bucket's pairs of parts, except those that both belong to its largest clique."""
+    others = F.ceil((F.sum("count") - F.max("count")) / VECTORS_PER_PART)
+    buckets = (
+        entries.groupBy(*BUCKET, "clique")
+        .count()
+        .groupBy(*BUCKET)
+        .agg(
+            F.max_by("clique", "count").alias("main"),
+            F.ceil(F.max("count") / VECTORS_PER_PART).alias("main_parts"),
+            others.alias("other_parts"),
+        )
+        .where(F.col("other_parts") > 0)
+    )
+    # The largest clique's parts have negative numbers.
+    in_main, draw = F.col("clique") == F.col("main"), F.xxhash64("node")
+    part = F.when(in_main, -1 - F.pmod(draw, "main_parts")).otherwise(F.pmod(draw, "other_parts"))
+    first_partner = F.when(in_main, 0).otherwise(-F.col("main_parts"))
+    return (
+        entries.join(materialize(buckets, "buckets"), BUCKET)
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.sequence(first_partner, F.col("other_parts") - 1)))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
         .groupBy(*BUCKET, "low", "high")
     )
-    found = tiles.applyInArrow(lambda tile: quantisation.link_tile(threshold, tile), LINKS)
-    return materialize(found, "links")

@@ -76,10 +76,19 @@ def table_keys(coder: Coder, vectors: pa.ListArray) -> pa.ListArray:
     return pa.FixedSizeListArray.from_arrays(keys.ravel(), coder.tables).cast(pa.list_(pa.int32()))
 
 
+def cosines(lefts: pa.ListArray, rights: pa.ListArray) -> pa.Array:
+    """The cosine of each pair of equally long vectors."""
+    lengths, result = lefts.value_lengths().to_numpy(), np.zeros(len(lefts))
+    for length in np.unique(lengths):
+        pair = (directions_of(side.filter(lengths == length)) for side in (lefts, rights))
+        result[lengths == length] = np.vecdot(*pair)
+    return pa.array(result)
+
+
 def link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Compare two parts of a bucket, and give each linked node its count and a local root.
 
-    A pair counts only in the first table in which it collides.
+    A pair counts only in the first table in which it collides, and not if it lies in one clique.
     """
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
@@ -89,8 +98,8 @@ def link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
     a, b = left[rows], right[columns]
     keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in keys.T[:table]:
-        unmet = earlier[a] != earlier[b]
+    for counted in (tile["clique"].to_numpy(), *keys.T[:table]):
+        unmet = counted[a] != counted[b]
         a, b = a[unmet], b[unmet]
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
     roots = nodes[_local_roots(a, b, len(tile))]

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from floorwatch.llm import embeddings, queries
 from floorwatch.llm.kernels.quantisation import learn_rotation
@@ -53,8 +54,11 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(found) >= 0.95 * len(true)
 
 
-def test_a_crowded_bucket_is_tiled_and_each_link_counts_once(spark, monkeypatch):
+@pytest.mark.parametrize("margin", [embeddings.ROUNDING_MARGIN, 0.01735])
+def test_each_link_of_a_crowd_counts_once_in_or_outside_its_clique(spark, monkeypatch, margin):
     monkeypatch.setattr(embeddings, "VECTORS_PER_PART", 30)
+    # The wide margin admits only part of the crowd to the clique.
+    monkeypatch.setattr(embeddings, "ROUNDING_MARGIN", margin)
     rng = np.random.default_rng(3)
     crowd = rng.normal(size=32) + 0.02 * rng.normal(size=(100, 32))
     values = [*crowd, *crowd[:20], *crowd[:5], *rng.normal(size=(200, 32))]
