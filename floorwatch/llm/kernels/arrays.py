@@ -20,6 +20,19 @@ def pieces(
             yield batch.slice(first, size)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined until they hold `limit` bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid end to end, followed by the total."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

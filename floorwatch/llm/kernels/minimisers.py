@@ -4,7 +4,8 @@ A window's minimiser is the smallest hash among the shorter grams inside it (Rob
 Equal windows have equal minimisers, and neighbouring windows mostly do too.
 
 A run is a row with a text's `doc_key` and `variant`, the `first` of its windows and their `count`.
-A segment is a run with the `bucket` it goes to and the `packed` units that its windows cover.
+A segment is a run with the `bucket` it goes to and the `packed` units that its windows cover. Its
+`echoes` are the distances at which the same text has it again.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +18,8 @@ import pyarrow as pa
 
 from floorwatch.llm.kernels.arrays import (
     covered,
+    gathered,
+    lists,
     offsets_of,
     owners_of,
     pieces,
@@ -96,18 +99,18 @@ def minimiser_runs(rule: WindowRule, docs: Batches) -> Iterator[pa.RecordBatch]:
 def pack_segments(rule: WindowRule, docs: Batches) -> Iterator[pa.RecordBatch]:
     """The segments for the `runs` listed beside each text.
 
-    A `crowded` minimiser's windows go singly, each to the bucket of its own hash. A segment that
-    this task already knows to repeat another is settled, and goes on without its units.
+    What this task already knows to repeat is settled, and goes on as runs without their units. Of
+    the rest, a `crowded` minimiser's windows go singly, each to the bucket of its own hash.
     """
-    waiting, size = [], 0
-    for piece in pieces(docs):
-        waiting.append(_segments(rule, piece))
-        size += waiting[-1].nbytes
-        if size >= COMBINED_BYTES:
-            yield _settle_copies(rule, pa.concat_batches(waiting))
-            waiting, size = [], 0
-    if waiting:
-        yield _settle_copies(rule, pa.concat_batches(waiting))
+    for segments in gathered((_segments(rule, piece) for piece in pieces(docs)), COMBINED_BYTES):
+        settled, unsettled = _settle_copies(rule, segments)
+        yield _without_units(settled)
+        crowded, unsettled = np.asarray(unsettled["crowded"]), unsettled.drop_columns("crowded")
+        yield _fold_echoes(unsettled.filter(~crowded))
+        parts = pieces([unsettled.filter(crowded)], "packed", JUDGED_BYTES // rule.window)
+        for windows in gathered((_single_windows(rule, part) for part in parts), COMBINED_BYTES):
+            settled, unsettled = _settle_copies(rule, windows)
+            yield from (_without_units(settled), _fold_echoes(unsettled))
 
 
 def repeated_runs(rule: WindowRule, segments: Batches) -> Iterator[pa.RecordBatch]:
@@ -119,11 +122,11 @@ def repeated_runs(rule: WindowRule, segments: Batches) -> Iterator[pa.RecordBatc
     carried = []
     for batch in segments:
         yield batch.filter(batch["packed"].is_null()).select(RUN_COLUMNS)
-        for piece in pieces([batch.drop_null()], "packed", JUDGED_BYTES):
+        for piece in pieces([batch.filter(batch["packed"].is_valid())], "packed", JUDGED_BYTES):
             rows = pa.concat_batches([*carried, piece])
-            settled = _settle_copies(rule, rows)
-            yield settled.filter(settled["packed"].is_null()).select(RUN_COLUMNS)
-            yield _repeated_windows(rule, settled.drop_null())
+            settled, unsettled = _settle_copies(rule, rows)
+            yield from _with_echoes(settled.select(RUN_COLUMNS), settled["echoes"])
+            yield from _repeated_windows(rule, unsettled)
             last = rows.slice(runs_of(rows["bucket"].to_numpy())[0][-1])
             carried = [last.take(np.unique(_contents(last), return_index=True)[1])]
 
@@ -175,40 +178,80 @@ def _listed_runs(docs: pa.RecordBatch, units: Units) -> tuple[np.ndarray, np.nda
 def _segments(rule: WindowRule, docs: pa.RecordBatch) -> pa.RecordBatch:
     units, listed = rule.units(docs["text"]), docs["runs"].flatten()
     owners, starts, counts = _listed_runs(docs, units)
-    crowded = np.asarray(listed.field("crowded"))
-    parts = np.where(crowded, counts, 1)
-    whole = owners_of(parts)
-    owners, starts, crowded = owners[whole], ranges(starts, parts), crowded[whole]
-    counts = np.where(crowded, 1, counts[whole])
-    buckets = listed.field("minimiser").to_numpy()[whole]
-    if crowded.any():
-        buckets[crowded] = rule.hashes(units, rule.window)[starts[crowded]].view(np.int64)
-    sizes = counts + rule.window - 1
     return (
         _runs(docs, owners, starts - units.offsets[owners], counts)
-        .append_column("bucket", pa.array(buckets))
-        .append_column("packed", units.joined(ranges(starts, sizes), offsets_of(sizes)))
+        .append_column("bucket", listed.field("minimiser"))
+        .append_column("packed", _packed(rule, units, starts, counts))
+        .append_column("crowded", listed.field("crowded"))
+    )
+
+
+def _single_windows(rule: WindowRule, segments: pa.RecordBatch) -> pa.RecordBatch:
+    """The segments cut wherever a window differs from the one before."""
+    units, counts = rule.units(segments["packed"]), segments["count"].to_numpy()
+    owners, starts = owners_of(counts), ranges(units.offsets[:-1], counts)
+    hashes = rule.hashes(units, rule.window)[starts].view(np.int64)
+    cuts, counts = runs_of(owners, hashes)
+    owners, starts = owners[cuts], starts[cuts]
+    firsts = segments["first"].to_numpy()[owners] + starts - units.offsets[owners]
+    return (
+        _runs(segments, owners, firsts, counts)
+        .append_column("bucket", pa.array(hashes[cuts]))
+        .append_column("packed", _packed(rule, units, starts, counts))
+    )
+
+
+def _packed(rule: WindowRule, units: Units, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    sizes = counts + rule.window - 1
+    return units.joined(ranges(starts, sizes), offsets_of(sizes))
+
+
+def _without_units(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Segments that need no judging and may pass through any bucket; adjacent ones are joined."""
+    doc_keys, variants, firsts, counts = (segments[name].to_numpy() for name in RUN_COLUMNS)
+    offsets = offsets_of(counts)
+    heads, sizes = runs_of(doc_keys, variants, firsts - offsets[:-1])
+    return (
+        _runs(segments, heads, firsts[heads], offsets[heads + sizes] - offsets[heads])
+        .append_column("bucket", pa.array(doc_keys[heads] ^ variants[heads]))
+        .append_column("packed", pa.nulls(len(heads), pa.binary()))
+        .append_column("echoes", pa.nulls(len(heads), pa.list_(pa.int32())))
     )
 
 
+def _fold_echoes(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for all the copies that a single text has of a segment."""
+    doc_keys, variants, firsts = (segments[name].to_numpy() for name in RUN_COLUMNS[:3])
+    keys = np.stack((variants, doc_keys, _contents(segments)))
+    order = np.lexsort(keys)
+    heads, sizes = runs_of(*keys[:, order])
+    distances = np.delete(firsts[order] - np.repeat(firsts[order[heads]], sizes), heads)
+    echoes = lists(distances, offsets_of(sizes - 1))
+    return segments.take(order[heads]).append_column("echoes", echoes)
+
+
+def _with_echoes(runs: pa.RecordBatch, echoes: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    owners = owners_of(echoes.value_lengths().to_numpy())
+    firsts, counts = (runs[name].to_numpy()[owners] for name in ("first", "count"))
+    yield from (runs, _runs(runs, owners, firsts + echoes.flatten().to_numpy(), counts))
+
+
 def _contents(segments: pa.RecordBatch) -> np.ndarray:
     return segments["packed"].dictionary_encode().indices.to_numpy()
 
 
-def _settle_copies(rule: WindowRule, segments: pa.RecordBatch) -> pa.RecordBatch:
-    """Strip the segments that repeat as a whole, and leave at least one of each as evidence."""
+def _settle_copies(
+    rule: WindowRule, segments: pa.RecordBatch
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The segments that repeat as a whole; and the others, plus one of any that they lack."""
     contents = _contents(segments)
     repeats = rule.repeats(contents, segments["doc_key"].to_numpy())
     needed = ~repeats
-    firsts = np.unique(contents, return_index=True)[1]
-    needed[np.delete(firsts, contents[needed])] = True
-    settled = segments.select(RUN_COLUMNS).filter(repeats)
-    stripped = [*settled.columns, settled["doc_key"], pa.nulls(len(settled), pa.binary())]
-    evidence = segments.filter(needed)
-    return pa.concat_batches([pa.record_batch(stripped, schema=evidence.schema), evidence])
+    needed[np.delete(np.unique(contents, return_index=True)[1], contents[needed])] = True
+    return segments.filter(repeats), segments.filter(needed)
 
 
-def _repeated_windows(rule: WindowRule, segments: pa.RecordBatch) -> pa.RecordBatch:
+def _repeated_windows(rule: WindowRule, segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     units, counts = rule.units(segments["packed"]), segments["count"].to_numpy()
     owners, offsets = owners_of(counts), offsets_of(counts)
     buckets = segments["bucket"].to_numpy()[owners]
@@ -216,4 +259,5 @@ def _repeated_windows(rule: WindowRule, segments: pa.RecordBatch) -> pa.RecordBa
     starts, ends = true_runs(rule.repeats(classes, segments["doc_key"].to_numpy()[owners]), offsets)
     owners = owners[starts]
     firsts = segments["first"].to_numpy()[owners] + starts - offsets[owners]
-    return _runs(segments, owners, firsts, ends - starts)
+    runs = _runs(segments, owners, firsts, ends - starts)
+    return _with_echoes(runs, segments["echoes"].take(owners))

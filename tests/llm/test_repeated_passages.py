@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from floorwatch.llm import queries
+from floorwatch.llm import queries, windows
 from floorwatch.llm.kernels import minimisers, suffixes
 from floorwatch.llm.substrings import SeenEarlier, remove_seen_passages
 from floorwatch.llm.suffix_array import SeenTwice, remove_repeated_bytes
@@ -29,6 +31,7 @@ def corpus_with_repeats() -> list[dict]:
     texts += [" ".join(original.split()[:count]) for count in (49, 50, 51)]
     texts += [mark + prose(size, 80)[:size] + mark for size in (199, 200) for mark in "<>"]
     texts += ["k" * 200, "m" * 201, f"{prose(3, 50)} {'la ' * 75}{prose(4, 50)}"]
+    texts += ["tick tock " * count for count in (400, 30, 900)]
     rng.shuffle(texts)
     return numbered(texts)
 
@@ -68,10 +71,9 @@ def test_the_reports_on_the_sample_corpus(spark, sample_dir, query, direct):
 
 
 @pytest.mark.parametrize("rule, spared", [(SeenEarlier(2, 1), {0}), (SeenTwice(3, 1), set())])
-def test_a_bucket_is_judged_alike_when_it_arrives_row_by_row(rule, spared):
-    numbers = dict.fromkeys(("variant", "first", "count"), "int32")
-    schema = pa.schema({"doc_key": "int64", **numbers, "bucket": "int64", "packed": "binary"})
-    segment = {"variant": 0, "first": 0, "count": 1, "bucket": 7}
+def test_a_bucket_is_judged_alike_when_it_arrives_row_by_row(spark, rule, spared):
+    schema = to_arrow_schema(StructType.fromDDL(windows.SEGMENTS))
+    segment = {"variant": 0, "first": 0, "count": 1, "bucket": 7, "echoes": []}
     batches = [
         pa.RecordBatch.from_pylist([segment | {"doc_key": key, "packed": packed}], schema)
         for key, packed in enumerate([b"a b", b"a c", b"a b", b"a d", b"a b"])
