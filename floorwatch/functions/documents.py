@@ -3,7 +3,7 @@
 Plain `from_json` is too forgiving for validation: it reads the number 7 as the string "7" and the
 string "NaN" as a number, ignores text after the closing brace, and cannot tell an absent key from
 a null one. So it only gets the texts that a pattern shows to be regular, which is nearly all. In
-the others each wanted key is parsed as a variant, which is slower but keeps those differences.
+the others every token is first checked and tagged with its type, which keeps those differences.
 """
 
 import operator
@@ -15,6 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][+-]?\d{1,3}+)?"
+ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-?Infinity|NaN"
+SPACE = r"[ \t\r\n]*+"
+TAGS = {"string": "s", "double": "d"}
+# Spark refuses very long keys, and no wanted key comes near this even when fully escaped.
+LONGEST_KEY = 10_000
 
 
 def json_object(text: Column, types: Mapping[str, str], *, single_quotes: bool) -> Column:
@@ -26,12 +31,13 @@ def json_object(text: Column, types: Mapping[str, str], *, single_quotes: bool)
     """
     options = {"allowSingleQuotes": str(single_quotes).lower()}
     schema = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
-    regular = text.rlike(_regular_layout(types, "\"'" if single_quotes else '"'))
+    quotes = "\"'" if single_quotes else '"'
+    regular = text.rlike(_regular_layout(types, quotes))
     plain = F.from_json(text, f"{schema}, complete boolean", options)
     parsed = F.when(
         regular, F.transform(F.array(plain), lambda row: row.withField("complete", F.lit(True)))
     )
-    return F.explode(parsed.otherwise(_parse_strictly(text, types, options)))
+    return F.explode(parsed.otherwise(_parse_strictly(text, types, quotes)))
 
 
 def first_fault(document: Column, checks: Mapping[str, Column]) -> Column:
@@ -53,27 +59,53 @@ def _regular_layout(types: Mapping[str, str], quotes: str) -> str:
     return r"\A\{" + ", ?".join(members) + r"\}\z"
 
 
-def _parse_strictly(text: Column, types: Mapping[str, str], options: Mapping[str, str]) -> Column:
-    """An array whose one element is the result of `json_object`."""
-    variants = ", ".join(f"`{key}`: variant" for key in types)
-    # The envelope only reaches its `closed` key if nothing trails the object.
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<struct<{variants}>>, closed boolean, broken string",
-        {**options, "columnNameOfCorruptRecord": "broken"},
+def _token_pattern(quotes: str) -> str:
+    """A pattern for one JSON token, as group 1, and the space after it. A number is never a key."""
+    strings = (
+        rf"""{quote}(?:[^{quote}\\\x00-\x1f]++|\\[{quote}"\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+{quote}"""
+        for quote in quotes
     )
+    others = rf"[\[\]{{}}:,]|true|false|null|(?:{ANY_NUMBER})(?!{SPACE}:)"
+    return f"({'|'.join(strings)}|{others}){SPACE}"
+
+
+def _tagged(tokens: Column) -> Column:
+    """The tokens as JSON in which strings and numbers are tagged strings, and nothing is null."""
+
+    def tag(token: Column, place: Column) -> Column:
+        first = F.left(token, F.lit(1))
+        long_key = (F.octet_length(token) > LONGEST_KEY) & (F.get(tokens, place + 1) == ":")
+        return (
+            F.when(first.isin(*"[]{}:,"), token)
+            .when(first.isin(*"tfn"), "false")
+            .when(long_key, '""')
+            .when(first.isin('"', "'"), F.overlay(token, F.lit(TAGS["string"]), 2, 0))
+            .otherwise(F.concat(F.lit('"' + TAGS["double"]), token, F.lit('"')))
+        )
+
+    return F.array_join(F.transform(tokens, tag), " ")
+
+
+def _parse_strictly(text: Column, types: Mapping[str, str], quotes: str) -> Column:
+    """An array whose one element is the result of `json_object`."""
+    token = _token_pattern(quotes)
+    fields = ", ".join(f"`{TAGS['string']}{key}`: string" for key in types)
+
+    def parse(tokens: Column) -> Column:
+        # The text cannot forge this untagged key, which comes second only after a single object.
+        listed = F.concat(F.lit("["), _tagged(tokens), F.lit(', {"end": true}]'))
+        return F.from_json(listed, f"array<struct<{fields}, end: boolean>>")
 
-    def unwrap(parsed: Column) -> Column:
-        document = F.get(parsed["items"], 0)
-        intact = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["items"]) == 1)
-        values = (_typed(document[key], kind).alias(key) for key, kind in types.items())
-        complete = reduce(operator.and_, (document[key].isNotNull() for key in types))
-        return F.when(intact & document.isNotNull(), F.struct(*values, complete.alias("complete")))
+    def unwrap(items: Column) -> Column:
+        tagged = {key: items[0][TAGS["string"] + key] for key in types}
+        values = (_typed(tagged[key], kind).alias(key) for key, kind in types.items())
+        complete = reduce(operator.and_, (value.isNotNull() for value in tagged.values()))
+        return F.when(F.get(items, 1)["end"], F.struct(*values, complete.alias("complete")))
 
-    return F.transform(F.array(envelope), unwrap)
+    only_tokens = text.rlike(rf"\A{SPACE}(?=\{{)(?:{token})++\z")
+    tokens = F.when(only_tokens, F.regexp_extract_all(text, F.lit(token), 1))
+    return F.transform(F.transform(F.array(tokens), parse), unwrap)
 
 
-def _typed(variant: Column, kind: str) -> Column:
-    found = F.schema_of_variant(variant)
-    fits = found == "STRING" if kind == "string" else ~found.isin("STRING", "BOOLEAN")
-    return F.when(fits, variant.try_cast(kind))
+def _typed(tagged: Column, kind: str) -> Column:
+    return F.when(tagged.startswith(TAGS[kind]), F.substr(tagged, F.lit(2)).try_cast(kind))
