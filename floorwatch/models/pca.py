@@ -42,14 +42,19 @@ def fit_pca(readings: DataFrame, features: Sequence[str] = FEATURES) -> Principa
     usable = readings.where(is_usable(features))
     rows, means, scales, moments = usable.agg(*scaler_aggregates(features), covariances).first()
 
+    scaler = Scaler(tuple(features), tuple(means), tuple(scales))
     covariance = np.zeros((width, width))
     if rows:
-        covariance[lower] = moments
-    variances, vectors = np.linalg.eigh(covariance / np.outer(scales, scales), UPLO="L")
+        covariance[lower] = [moment / scales[i] / scales[j] for moment, i, j in zip(moments, *lower)]
+    if not np.isfinite(covariance).all():
+        # Products of wild values overflowed, which those of standardised values cannot.
+        point = scaler.columns()
+        covariances = (F.covar_pop(point[i], point[j]) for i, j in zip(*lower))
+        covariance[lower] = usable.agg(*covariances).first()[:]
+    variances, vectors = np.linalg.eigh(covariance, UPLO="L")
     variances, axes = variances[::-1].clip(min=0), vectors.T[::-1]
     axes = axes * np.sign(axes[np.arange(width), np.abs(axes).argmax(axis=1)])[:, None]
     ratios = variances / variances.sum() if variances.any() else np.full(width, 1 / width)
-    scaler = Scaler(tuple(features), tuple(means), tuple(scales))
     return PrincipalAxes(scaler, rows, axes.tolist(), ratios.tolist())
 
 

@@ -1,14 +1,17 @@
 """Standardising features by their mean and population standard deviation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwatch.functions.values import finite_or_null, is_usable
+from floorwatch.functions.values import finite_or_null, is_finite, is_usable
 from floorwatch.schemas import FEATURES
 
+# Divided by this, which loses no digits, any finite values can be squared and summed.
+OVERFLOW_GUARD = 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -40,13 +43,14 @@ def scaler_aggregates(features: Sequence[str]) -> list[Column]:
     """Aggregates over usable rows: `training_rows` and the arrays `means` and `scales`.
 
     A constant feature gets scale 1. It is recognised by its extremes, because rounding can leave
-    its computed deviation just above zero.
+    its computed deviation just above zero. Means and scales are finite however wild the values.
     """
     means, scales = [], []
     for feature in features:
         varies = F.min(feature) < F.max(feature)
-        means.append(F.when(varies, F.avg(feature)).otherwise(F.zeroifnull(F.min(feature))))
-        scales.append(F.when(varies, F.stddev_pop(feature)).otherwise(1.0))
+        mean, scale = (_without_overflow(moment, feature) for moment in (F.avg, F.stddev_pop))
+        means.append(F.when(varies, mean).otherwise(F.zeroifnull(F.min(feature))))
+        scales.append(F.when(varies & (scale > 0), scale).otherwise(1.0))
     return [
         F.count("*").alias("training_rows"),
         F.array(*means).alias("means"),
@@ -63,3 +67,8 @@ def fit_scaler(readings: DataFrame, features: Sequence[str] = FEATURES) -> DataF
         .select("training_rows", per_feature.alias("feature", "mean", "scale"))
         .select("feature", "training_rows", "mean", "scale")
     )
+
+
+def _without_overflow(moment: Callable[[Column], Column], feature: str) -> Column:
+    plain, shrunk = moment(F.col(feature)), moment(F.col(feature) / OVERFLOW_GUARD)
+    return F.when(is_finite(plain), plain).otherwise(shrunk * OVERFLOW_GUARD)
