@@ -21,8 +21,8 @@ def draw_samples(
     `pool` is the start of a random ordering of the population. Any rows of such an ordering are
     as good as any others, so the distinct positions drawn can be mapped to its first rows.
     """
-    if len(pool) < trees * size:
-        population = len(pool)
+    if len(pool) < min(trees * size, population):
+        raise ValueError("too few rows were drawn; the row identity must tell repeated rows apart")
     positions = np.stack([rng.choice(population, size, replace=False) for _ in range(trees)])
     return pool[np.unique(positions, return_inverse=True)[1].reshape(trees, size)]
 

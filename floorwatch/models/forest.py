@@ -20,10 +20,13 @@ from floorwatch.functions.values import is_usable
 from floorwatch.kernels.trees import draw_samples, grow_trees
 from floorwatch.models.pca import PrincipalAxes, fit_pca
 from floorwatch.schemas import NODES, READING_KEY
+from floorwatch.sources.scratch import materialize
 
 TREES_PER_GROVE = 100
 # A forest must fit in every task that scores with it.
 MAX_FOREST_NODES = 10_000_000
+# The sketch errs by about 0.4%, and the pools' slack absorbs 5% of repeated rows.
+SKETCH_BITS, LEAST_DISTINCT_SHARE = 16, 0.98
 AUTO_THRESHOLD = 0.5
 DEFAULT_SEED = 42
 
@@ -56,11 +59,19 @@ def fit_isolation_forest(
     moments: PrincipalAxes | None = None,
     row_id: Sequence[str] = READING_KEY,
 ) -> DataFrame:
-    """The nodes of a forest on the standardised usable rows; pass `moments` if already fitted."""
+    """The nodes of a forest on the standardised usable rows; pass `moments` if already fitted.
+
+    If `row_id` and the features fail to tell many rows apart, as in a flood of resends, the rows
+    are numbered first. They are then drawn evenly too, but the trees depend on their order.
+    """
     moments = moments or fit_pca(readings)
     scaler, population = moments.scaler, F.lit(moments.training_rows)
-    usable = readings.where(is_usable(scaler.features))
-    return grow_forests(usable, scaler.columns(), population, settings, [*row_id, *scaler.features])
+    identity = list(dict.fromkeys([*row_id, *scaler.features]))
+    usable = readings.where(is_usable(scaler.features)).select(*identity)
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*identity), SKETCH_BITS))
+    if usable.agg(distinct).first()[0] < LEAST_DISTINCT_SHARE * moments.training_rows:
+        usable = materialize(usable.withColumn("_copy", F.monotonically_increasing_id()), "copies")
+    return grow_forests(usable, scaler.columns(), population, settings, usable.columns)
 
 
 def grow_forests(
@@ -92,7 +103,7 @@ def grow_forests(
             nodes = nodes.append_column(name, pa.repeat(value, len(nodes)))
         return nodes
 
-    # Eight standard deviations of slack. A pool that still fell short would only share more rows.
+    # With eight standard deviations of slack, a pool falls short only if many rows hash alike.
     needed = min(trees, TREES_PER_GROVE) * sample_size
     pool_size = needed + 8 * math.sqrt(needed) + 64
     groves = list(range(math.ceil(trees / TREES_PER_GROVE)))

@@ -16,7 +16,7 @@ from floorwatch.functions.clock import (
 )
 from floorwatch.functions.values import is_finite, verdict_label
 from floorwatch.operators.ordering import with_position
-from floorwatch.schemas import FEATURES
+from floorwatch.schemas import FEATURES, READING_KEY
 
 
 def select_features(
@@ -128,3 +128,8 @@ def check_limit(limit: int) -> int:
     if limit < 0:
         raise ValueError(f"a limit must not be negative, got {limit}")
     return limit
+
+
+def row_identity(readings: DataFrame) -> list[str]:
+    """The columns that tell readings apart. Streamed ones share their time but not their offset."""
+    return [name for name in (*READING_KEY, "msg_offset") if name in readings.columns]
