@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.scoring import rescore_history
 from floorwatch.models.store import ModelStore
+from floorwatch.models.training import TooFewReadingsError
 from floorwatch.operators.backup_lines import parse_backup_lines
 from floorwatch.operators.balance import spread
 from floorwatch.operators.ordering import with_position
@@ -82,10 +83,17 @@ def bootstrap_scored_table(
     """First training from end to end: export, train, promote, rescore, back up and load.
 
     The snapshot and the backup are kept under `exports`. Every step is all-or-nothing and the load
-    replaces whole days, so the job can be run again after a stop.
+    replaces whole days, so the job can be run again after a stop. Without a usable reading nothing
+    is trained or promoted, and the rows are loaded without verdicts.
     """
     snapshot = export_snapshot(spread(scan_readings(spark, source)), f"{exports}/snapshot")
-    model_id = train_initial_model(spark, snapshot, store, settings).model.model_id
-    store.promote_model(model_id)
-    backup = rescore_history_to_backup(spark, snapshot, store, model_id, f"{exports}/backup")
+    try:
+        model_id = train_initial_model(spark, snapshot, store, settings).model.model_id
+    except TooFewReadingsError:
+        no_verdict = {"is_outlier": F.expr("boolean(NULL)"), "model_id": F.expr("string(NULL)")}
+        unjudged = read_snapshot(spark, snapshot).withColumns(no_verdict)
+        backup = export_snapshot(unjudged, f"{exports}/backup")
+    else:
+        store.promote_model(model_id)
+        backup = rescore_history_to_backup(spark, snapshot, store, model_id, f"{exports}/backup")
     return build_scored_table(read_snapshot(spark, backup), table, name)

@@ -1,6 +1,7 @@
 """CSV copies of the readings table, used as training snapshots and as backups."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorwatch.schemas import READING_COLUMNS, READINGS
 from floorwatch.sources.folders import Folder
@@ -33,12 +34,16 @@ def read_snapshot(spark: SparkSession, location: str, file_format: str = "csv")
     """Read the newest export at `location`, other CSV files with headers, or a Parquet table.
 
     A record that does not fit the schema fails the read; `restore_backup` loads damaged files.
+    Large files are split among tasks, unless a quoted field holds a line break.
     """
     if file_format == "parquet":
         return scan_readings(spark, location).select(*READING_COLUMNS)
     if file_format != "csv":
         raise ValueError(f"a snapshot is csv or parquet, not {file_format!r}")
+    files = Folder(spark, location).newest_version().location
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    line_breaks = not spark.read.text(files).where(open_quote).isEmpty()
     reader = spark.read.schema(READINGS).options(
-        **CSV_OPTIONS, multiLine="true", mode="FAILFAST", enforceSchema="false"
+        **CSV_OPTIONS, multiLine=line_breaks, mode="FAILFAST", enforceSchema="false"
     )
-    return reader.csv(Folder(spark, location).newest_version().location)
+    return reader.csv(files)
