@@ -1,8 +1,8 @@
 """Scoring readings with one model, or each reading with its own model out of many."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,15 +100,35 @@ class ModelSet:
     """Any number of models, as two stored tables that share the column `key`.
 
     `facts` has one row per model with `means`, `scales`, `sample_size` and `threshold`.
+
+    A set that is too large to broadcast has its rows shuffled to their models. If some models'
+    rows can be picked out cheaply, give that filter as `rows_of`; the set is then broadcast in
+    groups, and no row is shuffled.
     """
 
     key: str
     facts: DataFrame
     nodes: DataFrame
     features: Sequence[str] = FEATURES
+    rows_of: Callable[[list], Column] | None = None
+
+    @cached_property
+    def groups(self) -> list[tuple[list, "ModelSet"]]:
+        """The keys in order, and their models, in groups whose nodes fit one broadcast."""
+        members, room = [], 0
+        for key, size in sorted(self.nodes.groupBy(self.key).count().collect()):
+            if size > room:
+                members.append([])
+                room = MAX_BROADCAST_NODES
+            members[-1].append(key)
+            room -= size
+        return [(keys, self.only(keys)) for keys in members]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Set `anomaly_score` and `is_outlier` on the rows that have a model, each by its own."""
+        if self.rows_of and self.groups:
+            parts = (group.score(rows.where(self.rows_of(keys))) for keys, group in self.groups)
+            return reduce(DataFrame.unionByName, parts)
         kept = rows.drop("anomaly_score", "is_outlier")
         facts = self.facts.select(self.key, "means", "scales", "sample_size", "threshold")
         point = standardized(self.features, F.col("means"), F.col("scales"))
@@ -122,6 +142,16 @@ class ModelSet:
             *kept.columns, "anomaly_score", F.expr("anomaly_score > threshold").alias("is_outlier")
         )
 
+    def only(self, keys: list) -> "ModelSet":
+        """The models with these keys."""
+        facts, nodes = (rows.where(F.col(self.key).isin(keys)) for rows in (self.facts, self.nodes))
+        return replace(self, facts=facts, nodes=nodes, rows_of=None)
+
+    def keyed_by(self, name: str) -> "ModelSet":
+        """The same models, for rows that name theirs in another column."""
+        facts, nodes = (rows.withColumnRenamed(self.key, name) for rows in (self.facts, self.nodes))
+        return replace(self, key=name, facts=facts, nodes=nodes, rows_of=None)
+
     @cached_property
     def _broadcast_measure(self) -> Callable[..., Column] | None:
         if self.nodes.count() > MAX_BROADCAST_NODES:

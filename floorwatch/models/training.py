@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.functions.values import is_usable
@@ -49,7 +49,8 @@ def train_model(
 ) -> TrainingRun:
     """Train on the usable readings, which `row_id` tells apart; stored verdicts are ignored."""
     started_at = datetime.now(UTC)
-    usable = select_features(readings, features, row_id).where(is_usable(features))
+    kept = [name for name in readings.columns if name in (*row_id, *READING_KEY)]
+    usable = select_features(readings, features, kept).where(is_usable(features))
     pca = fit_pca(usable, features)
     if pca.training_rows < min_rows:
         raise TooFewReadingsError(f"cannot train on {pca.training_rows} usable readings")
@@ -76,12 +77,13 @@ def train_per_group(
     features: Sequence[str] = FEATURES,
     row_id: Sequence[str] = READING_KEY,
     save: Callable[[DataFrame, str], DataFrame] = materialize,
+    rows_of: Callable[[list], Column] | None = None,
 ) -> tuple[ModelSet, DataFrame]:
     """Train one model per non-null `key` with two usable readings or more, all at once.
 
     Returns the models and the judged training rows. Models stay in tables, so there can be any
     number of them, and a large group is scored in shards rather than by one task. `save` stores
-    the tables 'nodes' and then 'facts', and returns each as stored.
+    the tables 'nodes' and then 'facts', and returns each as stored. `rows_of` is as in `ModelSet`.
     """
     identity = list(dict.fromkeys([key, *row_id]))
     usable = select_features(readings, features, identity).where(is_usable(features))
@@ -97,7 +99,7 @@ def train_per_group(
     rows, population = shards.join(usable, scalers), F.col("training_rows")
     nodes = grow_forests(rows, point, population, settings, [*row_id, *features], by=[key])
     facts = scalers.withColumn("threshold", F.lit(AUTO_THRESHOLD))
-    models = ModelSet(key, facts, save(nodes, "nodes"), features)
+    models = ModelSet(key, facts, save(nodes, "nodes"), features, rows_of)
     scored = materialize(models.score(usable).select(*identity, "anomaly_score"), "group-scores")
 
     if settings.contamination is not None:
