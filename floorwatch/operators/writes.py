@@ -32,12 +32,12 @@ def upsert_readings(
     An existing row that has kept its own `order` competes too, so that a late or replayed write
     cannot replace a newer one.
     """
+    keys = incoming.select(*key).distinct()
     if order in existing.columns:
-        written = F.col(order).isNotNull()
-        incoming = incoming.unionByName(existing.where(written), allowMissingColumns=True)
-        existing = existing.where(~written)
+        rivals = existing.where(F.col(order).isNotNull()).join(keys, list(key), "left_semi")
+        incoming = incoming.unionByName(rivals, allowMissingColumns=True)
     winners = last_per_key(incoming, order, key)
-    untouched = existing.join(winners, list(key), "left_anti")
+    untouched = existing.join(keys, list(key), "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True).select(existing.columns)
 
 

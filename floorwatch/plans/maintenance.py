@@ -9,7 +9,7 @@ from floorwatch.functions.values import is_usable
 from floorwatch.models.scoring import AnomalyModel, rescore_history
 from floorwatch.operators.messages import encode_readings, rejected, validate_readings
 from floorwatch.operators.stations import hourly_station_rollup
-from floorwatch.operators.writes import has_key, upsert_readings
+from floorwatch.operators.writes import has_key, last_per_key, upsert_readings
 from floorwatch.schemas import FEATURES
 from floorwatch.sources.folders import Folder
 from floorwatch.sources.scratch import materialize
@@ -49,7 +49,7 @@ def merge_into(table: DailyTable, rows: DataFrame, order: str) -> None:
 def apply_writes(table: DailyTable, writes: DataFrame, quarantine: str) -> None:
     """Merge the writes into the table; those without a key become a new version of `quarantine`."""
     set_aside(writes.where(~has_key()), quarantine)
-    merge_into(table, writes.where(has_key()), "write_id")
+    table.upsert(last_per_key(writes.where(has_key()), "write_id"))
 
 
 def rescore_stale_readings(table: DailyTable, model: AnomalyModel) -> None:

@@ -35,12 +35,12 @@ def stream_outlier_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_loop(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The topic replayed in a few micro-batches, with a drift check and retraining after each."""
+    """The topic replayed in intervals of offsets, with a drift check and retraining after each."""
     folder = scratch_folder(spark, "retrain-loop")
     store = ModelStore(spark, f"{folder}/models", base=data_dir)
     job = RetrainLoop(spark, folder, store, snapshot(spark, data_dir), check_every=1)
     topic = read_table(spark, data_dir, "sensor_messages")
-    return job.run(replay_in_order(topic, "msg_offset", batches))
+    return job.replay(replay_in_order(spread(topic), at_least=batches))
 
 
 def stream_ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trailing_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming reading against the weighted mean of its station's previous 300."""
     job = TrailingResiduals(spark, scratch_folder(spark, "residuals"))
-    return job.run(_messages(spark, data_dir))
+    return job.replay(replay_in_order(spread(read_table(spark, data_dir, "sensor_messages"))))
 
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ ACCEPTED_MESSAGES = f"msg_offset bigint, sent_at timestamp, station_id string, {
 BACKUP_LINES = "line_no bigint, line string"
 REQUESTS = "request_id bigint, received_at timestamp, route string, argument string, body string"
 METRIC_SAMPLES = "metric string, labels map<string,string>, ts timestamp, value double"
+DASHBOARD_PANELS = (
+    "panel string, measure string, metric string, "
+    "matchers array<struct<label: string, equal: boolean, value: string>>, "
+    "kind string, window_seconds int, at_most double, legend_labels array<string>, combine string, "
+    "divisor_metric string, factor double, shift double, "
+    "band_names array<string>, band_limits array<double>, selectors array<string>"
+)
 
 NODES = "tree_no bigint, node_no bigint, feature_index int, split double, size int"
 MODEL_NODES = f"model_id string, {NODES}"

@@ -12,11 +12,14 @@ TABLE_SCHEMAS = {
     "backup_lines": schemas.BACKUP_LINES,
     "api_requests": schemas.REQUESTS,
     "metric_samples": schemas.METRIC_SAMPLES,
+    "broker_samples": schemas.METRIC_SAMPLES,
+    "dashboard_panels": schemas.DASHBOARD_PANELS,
     "model_runs": schemas.MODEL_RUNS,
     "model_scalers": schemas.MODEL_SCALERS,
     "model_nodes": schemas.MODEL_NODES,
     "model_promotions": schemas.MODEL_PROMOTIONS,
 }
+BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table as a stream, followed by any files added to it."""
+def batch_limit(spark: SparkSession, batch_bytes: int = 0) -> dict[str, int]:
+    """The option that bounds a file stream's micro-batches, by default in step with the cores."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": batch_bytes or default}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 0) -> DataFrame:
+    """The whole table and any files added to it, in micro-batches of one file or `batch_bytes`."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark, batch_bytes))
     # A file stream takes a folder or a pattern, never a plain file; the braces make a pattern.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

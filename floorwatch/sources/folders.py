@@ -5,14 +5,25 @@ nothing, and existing data is never overwritten or removed. Like stream checkpoi
 a file system whose renames are atomic.
 """
 
-from collections.abc import Callable
+import logging
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from floorwatch.sources.local import local_table
 
+# What Spark raises for damaged or unreachable files, and what Parquet says only of damaged ones.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+DAMAGE = re.compile("is not a Parquet file|ParquetDecodingException|TProtocolException")
+
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -60,6 +71,22 @@ class Folder:
         paths = [self.location] if self.exists() else []
         return read_parquet(self.spark, schema, paths)
 
+    def read_intact(self, schema: str) -> DataFrame:
+        """Like `read`, without the files that prove to be damaged. Any other error is raised."""
+        rows = self.read(schema)
+        while True:
+            try:
+                rows.write.format("noop").mode("append").save()
+                return rows
+            except READ_ERRORS as error:
+                files, message = rows.inputFiles(), str(error)
+                damaged = {file for file in files if file in message}
+                if not (damaged and DAMAGE.search(message)):
+                    raise
+                log.warning("skipping damaged files: %s", sorted(damaged))
+                intact = [unquote(file) for file in files if file not in damaged]
+                rows = read_parquet(self.spark, schema, intact, basePath=self.location)
+
     def publish(self, writer: DataFrameWriter) -> bool:
         """Create this folder from the writer's output; false, with no change, if it exists."""
         parent = Folder(self.spark, self.qualified().rpartition("/")[0])
@@ -79,18 +106,26 @@ class Folder:
             for name in staged.glob(f"{column}=*"):
                 (staged / name)._move_to(self / name)
 
+    def publish_in_turn(self, rows: DataFrame, column: str) -> Iterator[int]:
+        """Add one Parquet subfolder per number in the column, in order, pausing after each."""
+        with TemporaryFolder(self, "_staging") as staged:
+            rows.write.partitionBy(column).parquet(staged.location)
+            for number in staged.numbers(column):
+                (staged / f"{column}={number}")._move_to(self / f"{column}={number}")
+                yield number
+
     def publish_version(
-        self, writer: DataFrameWriter, inside: str = "", check: Callable[[], None] = lambda: None
+        self, writer: DataFrameWriter, inside: str = "", claim: Callable[[], "Folder"] | None = None
     ) -> "Folder":
         """Add the writer's output as the next version, or as the subfolder `inside` of it.
 
-        `check` may veto the write by raising. It sees every version before the one being added.
+        `claim` names that version in place of `next_version`, and may veto the write by raising.
+        It is asked again if another writer takes the version first.
         """
         with TemporaryFolder(self, "_staging") as staged:
             writer.save(f"{staged.location}/{inside}")
             while True:
-                version = self.next_version()
-                check()
+                version = (claim or self.next_version)()
                 if staged._move_to(version):
                     return version
 
@@ -103,10 +138,6 @@ class Folder:
         versions = self.numbers("version")
         return self / f"version={versions[-1]}" if versions else self
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set the modification time of a file in this folder."""
-        self._files.setTimes((self / name)._path, epoch_millis, -1)
-
     def _move_to(self, target: "Folder") -> bool:
         if target.exists():
             return False

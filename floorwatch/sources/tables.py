@@ -8,10 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from floorwatch.functions.clock import utc_date
-from floorwatch.schemas import READINGS, STORED_READINGS
+from floorwatch.schemas import READING_COLUMNS, READING_KEY, READINGS, STORED_READINGS
 from floorwatch.sources.folders import Folder, read_parquet
 
-REPLACE = "replace"
+REPLACE, UPSERT = "replace", "upsert"
+PARTITIONING = "version int, write string, record_date date"
+_KEY = (*READING_KEY, "record_date")
+_SAME_KEY = " AND ".join(f"settled.{name} = pending.{name}" for name in _KEY)
+_WINNER = ", ".join(
+    name if name in _KEY else f"winner.{name}"
+    for name in ("msg_offset", *READING_COLUMNS, "write_id", "record_date")
+)
+# The stored readings with the pending upserts applied. Only the keys that have one are aggregated.
+MERGED_READINGS_SQL = f"""
+WITH pending AS (SELECT * EXCEPT (version, write) FROM {{files}} WHERE write = '{UPSERT}'),
+     settled AS (SELECT * EXCEPT (version, write) FROM {{files}} WHERE write != '{UPSERT}'),
+     contenders AS (
+         SELECT * FROM pending UNION ALL
+         SELECT settled.* FROM settled SEMI JOIN pending ON {_SAME_KEY})
+SELECT settled.* FROM settled ANTI JOIN pending ON {_SAME_KEY}
+UNION ALL
+SELECT {_WINNER} FROM (
+    SELECT {", ".join(_KEY)}, max_by(struct(*), write_id) AS winner FROM contenders GROUP BY ALL)
+"""
 
 
 class DailyTable:
@@ -21,6 +40,9 @@ class DailyTable:
     replacement plus the appends since, so the earlier table stays readable until a write is
     complete. Jobs may write at once; a rewrite fails, and can be run again, if another job wrote
     to one of its days meanwhile. Columns that a write leaves out are null.
+
+    Versions are numbered without gaps and never change, so a long-running job looks only at those
+    that are new to it, and a write costs the same however many came before.
     """
 
     def __init__(
@@ -37,7 +59,9 @@ class DailyTable:
         self.time_column = time_column
         self.cluster_by = cluster_by
         self.name = None
-        self._versions, self._writes, self._partitions = set(), set(), set()
+        self._newest: int | None = None
+        self._live: dict[str, list[str]] = {}
+        self._last_appends: dict[str, str] = {}
 
     def create(self, name: str | None = None) -> "DailyTable":
         """Create the table if absent; with a `namespace.table` name, also offer it to SQL."""
@@ -48,9 +72,12 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all or some days, plus `record_date`, on which filters skip whole folders."""
-        paths = [f"{self.folder.location}/{path}" for path in self._live_partitions(days)]
-        schema = f"{self.schema}, record_date date"
-        return read_parquet(self.spark, schema, paths, basePath=self.folder.location)
+        live, root = self._live_partitions(days), self.folder.location
+        paths = [f"{root}/{path}" for path in live]
+        files = read_parquet(self.spark, f"{self.schema}, {PARTITIONING}", paths, basePath=root)
+        if any(f"/write={UPSERT}/" in path for path in live):
+            return self.spark.sql(MERGED_READINGS_SQL, files=files)
+        return files.drop("version", "write")
 
     def rows(self, days: Collection[date] | None = None) -> DataFrame:
         """Like `read`, with only the schema's columns."""
@@ -61,11 +88,18 @@ class DailyTable:
         return [row[0] for row in rows.select(utc_date(self.time_column)).distinct().collect()]
 
     def append(self, rows: DataFrame, token: str) -> None:
-        """Add the rows, unless an append with the same token has already succeeded."""
-        self._list_new_versions()
-        if f"write=append-{token}" not in self._writes:
+        """Add the rows, unless the token, of the form WRITER-BATCH, is that writer's latest."""
+        self._catch_up()
+        if f"append-{token}" not in self._last_appends.values():
             self._commit(rows, f"append-{token}")
 
+    def upsert(self, writes: DataFrame) -> None:
+        """Add writes to a readings table. Per key, the highest `write_id` ever written wins.
+
+        Only the writes are stored. They are merged on reading, and for good by `compact`.
+        """
+        self._commit(writes, UPSERT)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on."""
         self._commit(rows, REPLACE)
@@ -84,13 +118,14 @@ class DailyTable:
             self._commit(change(self.rows(days)), REPLACE, still_unchanged)
 
     def compact(self, days: Collection[date]) -> None:
-        """Merge the many small appends of the days into few sorted files."""
+        """Merge the many small appends and upserts of the days into few sorted files."""
         self.rewrite_days(days, lambda rows: rows)
 
     def superseded(self) -> list[str]:
         """The folders of replaced days, which may be expired once no running job reads them."""
+        stored = self.folder.glob("version=*/write=*/record_date=*")
         live = set(self._live_partitions())
-        return [f"{self.folder.location}/{path}" for path in sorted(self._partitions - live)]
+        return [f"{self.folder.location}/{path}" for path in stored if path not in live]
 
     def _commit(self, rows: DataFrame, write: str, check: Callable = lambda: None) -> None:
         columns = (
@@ -104,56 +139,83 @@ class DailyTable:
         content = F.hash(*(name for name, kind in dated.dtypes if not kind.startswith("map")))
         laid_out = dated.repartitionByRange(*order, content).sortWithinPartitions(*order)
         writer = laid_out.write.format("parquet").partitionBy("record_date")
-        self.folder.publish_version(writer, f"write={write}", check)
-        if self.name:
-            self._update_catalog()
 
-    def _list_new_versions(self) -> None:
-        """Versions never change, so a long-running job looks into each only once."""
-        if new := set(self.folder.glob("version=*")) - self._versions:
-            versions = "{" + ",".join(new) + "}" if self._versions else "version=*"
-            self._writes.update(w.split("/")[1] for w in self.folder.glob(f"{versions}/write=*"))
-            self._partitions.update(self.folder.glob(f"{versions}/write=*/record_date=*"))
-            self._versions |= new
+        def claim() -> Folder:
+            version = self.folder / f"version={self._catch_up() + 1}"
+            check()
+            return version
+
+        self.folder.publish_version(writer, f"write={write}", claim)
+        self._catch_up()
+
+    def _catch_up(self) -> int:
+        """Take in the versions written since the last look, and return the newest number."""
+        if self._newest is None:
+            self._newest = max(self.folder.numbers("version"), default=0)
+            self._take_in("version=*")
+        while (self.folder / f"version={self._newest + 1}").exists():
+            self._newest += 1
+            self._take_in(f"version={self._newest}")
+        return self._newest
+
+    def _take_in(self, versions: str) -> None:
+        def listed(pattern: str) -> list[tuple]:
+            found = ((*_partition_values(path), path) for path in self.folder.glob(pattern))
+            return sorted(entry for entry in found if entry[0] <= self._newest)
+
+        for _, write, _ in listed(f"{versions}/write=append-*"):
+            self._last_appends[write.rpartition("-")[0]] = write
+        added, dropped = set(), set()
+        for _, write, day, path in listed(f"{versions}/write=*/record_date=*"):
+            if write == REPLACE:
+                dropped.update(self._live.pop(day, ()))
+            self._live.setdefault(day, []).append(path)
+            added.add(path)
+        if self.name:
+            self._update_catalog(added, dropped)
 
     def _live_partitions(self, days: Collection[date] | None = None) -> list[str]:
-        self._list_new_versions()
-        wanted, found = {day.isoformat() for day in days or ()}, []
-        for path in sorted(self._partitions):
-            version, write, day = (part.partition("=")[2] for part in path.split("/"))
-            if days is None or day in wanted:
-                found.append((int(version), write, day, path))
-        replaced_in = {day: version for version, write, day, _ in sorted(found) if write == REPLACE}
-        return [path for version, _, day, path in found if version >= replaced_in.get(day, 0)]
+        self._catch_up()
+        wanted = self._live if days is None else {day.isoformat() for day in days}
+        return [path for day in sorted(wanted) for path in self._live.get(day, ())]
 
     def _register(self, name: str) -> None:
+        """Make the name a view that merges upserts, over a table `NAME_files` of the live folders."""
         namespace, _, table = name.partition(".")
         if not (namespace.isidentifier() and table.isidentifier()):
             raise ValueError(f"a table name is namespace.table, not {name!r}")
-        location = self.folder.qualified()
+        location, files = self.folder.qualified(), f"{name}_files"
+        for taken in filter(self.spark.catalog.tableExists, (name, files)):
+            owner = self.spark.sql(f"SHOW TBLPROPERTIES {taken} ('floorwatch.folder')").first()
+            if owner["value"] != location:
+                raise ValueError(f"{taken} already names another table")
+        owned = "TBLPROPERTIES ('floorwatch.folder' = {folder})"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet "
-            "PARTITIONED BY (version int, write string, record_date date) "
-            "LOCATION {folder} TBLPROPERTIES ('floorwatch.folder' = {folder})",
+            f"CREATE TABLE IF NOT EXISTS {files} ({self.schema}) USING parquet "
+            f"PARTITIONED BY ({PARTITIONING}) LOCATION {{folder}} {owned}",
             folder=location,
         )
-        owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('floorwatch.folder')").first()
-        if owner["value"] != location:
-            raise ValueError(f"{name} already names another table")
+        merged = MERGED_READINGS_SQL.format(files=files)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} {owned} AS {merged}", folder=location)
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
+        live = set(self._live_partitions())
         self.name = name
-        self._update_catalog()
+        self._update_catalog(live - listed, listed - live)
 
-    def _update_catalog(self) -> None:
-        """List just the live partitions. The table is external, so unlisting keeps the files."""
-        live = set(self._live_partitions())
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        if live - listed:
-            specs = " ".join(map(_partition_spec, live - listed))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        if listed - live:
-            specs = ", ".join(map(_partition_spec, listed - live))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+    def _update_catalog(self, added: set[str], dropped: set[str]) -> None:
+        """The table is external, so unlisting a partition keeps its files."""
+        if added:
+            specs = " ".join(map(_partition_spec, added))
+            self.spark.sql(f"ALTER TABLE {self.name}_files ADD IF NOT EXISTS {specs}")
+        if dropped:
+            specs = ", ".join(map(_partition_spec, dropped))
+            self.spark.sql(f"ALTER TABLE {self.name}_files DROP IF EXISTS {specs}")
+
+
+def _partition_values(path: str) -> tuple:
+    version, *others = (part.partition("=")[2] for part in path.split("/"))
+    return int(version), *others
 
 
 def _null(field: StructField) -> Column:

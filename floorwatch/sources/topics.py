@@ -1,23 +1,37 @@
 """Reading and writing the message topic, on Kafka or as files."""
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from floorwatch.schemas import MESSAGES
+from floorwatch.sources.dataset import batch_limit
 from floorwatch.sources.folders import Folder
 from floorwatch.sources.scratch import scratch_folder
 
 MAX_TOPIC_PARTITIONS = 2**16
+BATCH_ROWS = 50_000_000
+
+
+def bounded_reader(
+    spark: SparkSession, source_format: str, options: Mapping[str, str]
+) -> DataStreamReader:
+    """A reader that works off a backlog in micro-batches of the options' or a default size."""
+    limit = {"maxOffsetsPerTrigger": BATCH_ROWS} if source_format == "kafka" else batch_limit(spark)
+    reader = spark.readStream.format(source_format).options(**options)
+    limited = any(re.fullmatch("(?i)max.+PerTrigger", name) for name in options)
+    return reader if limited else reader.options(**limit)
 
 
 def read_message_stream(
     spark: SparkSession, source_format: str, options: Mapping[str, str]
 ) -> DataFrame:
     """Stream `msg_offset`, `sent_at` and `value` from Kafka, or from files with those columns."""
-    reader = spark.readStream.format(source_format).options(**options)
+    reader = bounded_reader(spark, source_format, options)
     if source_format == "kafka":
         return kafka_messages(reader.load())
     return reader.schema(MESSAGES).load()
@@ -34,17 +48,21 @@ def write_messages(messages: DataFrame, sink_format: str, options: Mapping[str,
     messages.write.format(sink_format).options(**options).mode("append").save()
 
 
-def replay_in_order(rows: DataFrame, order: str, batches: int) -> DataFrame:
-    """Stream stored rows in about `batches` micro-batches of ascending `order`, for a backfill."""
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay")) / "rows"
-    files = batches * spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(files, order).write.parquet(folder.location)
-    # File names follow the ranges, but a file stream goes by modification time.
-    names = folder.glob("part-*")
-    for second, name in enumerate(names, start=1):
-        folder.set_modified(name, 1000 * second)
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(names) / batches)).parquet(
-        folder.location
-    )
+def replay_in_order(
+    messages: DataFrame, batch_rows: int = BATCH_ROWS, at_least: int = 1
+) -> Iterator[DataFrame]:
+    """Feed stored messages to a stream by ascending offset, for `StreamJob.replay`.
+
+    The offsets are cut into equal intervals of about `batch_rows` messages, or into `at_least`
+    that many. The same messages always give the same micro-batches.
+    """
+    spark, offset = messages.sparkSession, F.col("msg_offset")
+    count, low, high = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
+    if not count:
+        return
+    width = (high - low) // max(at_least, math.ceil(count / batch_rows)) + 1
+    interval = F.expr(f"(CAST(msg_offset AS DECIMAL(20)) - {low}) DIV {width}")
+    topic = Folder(spark, scratch_folder(spark, "replay"))
+    stream = spark.readStream.schema(messages.schema).parquet(f"{topic.location}/interval=*")
+    for _ in topic.publish_in_turn(messages.withColumn("interval", interval), "interval"):
+        yield stream

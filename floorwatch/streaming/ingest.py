@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import utc_date
 from floorwatch.operators.messages import accepted, rejected, valid_readings, validate_readings
-from floorwatch.operators.writes import has_key
-from floorwatch.plans.maintenance import merge_into
+from floorwatch.operators.writes import has_key, last_per_key
 from floorwatch.schemas import (
     ACCEPTED_MESSAGES,
     FEATURE_FIELDS,
@@ -59,23 +58,19 @@ class IngestQuality(StreamJob):
 class DropResends(StreamJob):
     """Passes on each reading once, however late it or its resends come.
 
-    Every reading seen stays in the state, so run this with the RocksDB state store. With a
-    `horizon` such as '7 days', older readings are forgotten and later messages ignored.
+    Every reading seen stays in the state, so run this with the RocksDB state store.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.horizon = horizon
         self.readings = self.batch_log(
             "readings", f"station_id string, sent_at timestamp, {FEATURE_FIELDS}, msg_offset bigint"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = valid_readings(stream).withColumn("batch_time", F.current_timestamp())
-        if self.horizon:
-            readings = readings.withWatermark("sent_at", self.horizon)
         # Unlike dropDuplicates, an aggregation folds a flood of copies before the shuffle.
         return readings.groupBy("station_id", "sent_at", *FEATURES).agg(
             F.min("msg_offset").alias("msg_offset"),
@@ -93,6 +88,7 @@ class UpsertReadings(StreamJob):
     """Merges a stream of writes into a keyed table; writes without a key go to `quarantine`.
 
     The table keeps each row's `write_id`, so a late, repeated or replayed write changes nothing.
+    A micro-batch stores only its own winners, however large the days they fall on.
     """
 
     def __init__(
@@ -105,7 +101,7 @@ class UpsertReadings(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
             self.quarantine.write(batch.where(~has_key()), batch_id)
-            merge_into(self.table, batch.where(has_key()), "write_id")
+            self.table.upsert(last_per_key(batch.where(has_key()), "write_id"))
 
     def result(self) -> DataFrame:
         return self.table.rows().drop("msg_offset")

@@ -1,8 +1,7 @@
 """What streaming jobs share: a checkpoint, and sinks that a replayed micro-batch cannot harm."""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,7 @@ from floorwatch.sources.folders import Folder, read_parquet
 from floorwatch.sources.scratch import scratch_scope
 
 Sink = Callable[[DataFrame, int], None]
-DEBUG_ROWS = 20
-
-log = logging.getLogger(__name__)
+BATCHES_PER_SNAPSHOT = 30
 
 
 class StreamJob(ABC):
@@ -61,10 +58,20 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def replay(self, instalments: Iterable[DataFrame]) -> DataFrame:
+        """Like `run`, for a stream that is given more rows each time it has been drained."""
+        for stream in instalments:
+            self.start(stream).awaitTermination()
+        return self.result()
+
     def batch_log(self, name: str, schema: str) -> "BatchLog":
         """A sink in a subfolder of the output."""
         return BatchLog(Folder(self.spark, f"{self.output}/{name}"), schema)
 
+    def state_log(self, name: str, schema: str, *key: str) -> "StateLog":
+        """A keyed table in a subfolder of the output."""
+        return StateLog(self.batch_log(name, schema), self.batch_log(f"{name}-merged", schema), key)
+
     def batch_token(self, batch_id: int) -> str:
         """Inside `process`, a name for the micro-batch that no other checkpoint's batch shares."""
         return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
@@ -86,25 +93,55 @@ class BatchLog:
         writer = rows.selectExpr(*StructType.fromDDL(self.schema).names).write.format("parquet")
         (self.folder / f"batch_id={batch_id}").publish(writer)
 
-    def history(self) -> DataFrame:
-        """All rows with their `batch_id`."""
-        return self.folder.read(f"batch_id bigint, {self.schema}")
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of those among `batch_ids` that were written."""
+    def history(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows, with their `batch_id`, of all batches or those written among `batch_ids`."""
+        root, schema = self.folder, f"batch_id bigint, {self.schema}"
         if batch_ids is None:
-            return self.folder.read(self.schema)
-        folders = (self.folder / f"batch_id={batch_id}" for batch_id in batch_ids)
+            return root.read(schema)
+        folders = (root / f"batch_id={batch_id}" for batch_id in batch_ids)
         paths = [folder.location for folder in folders if folder.exists()]
-        return read_parquet(self.folder.spark, self.schema, paths)
+        return read_parquet(root.spark, schema, paths, basePath=root.location)
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """Like `history`, with only the schema's columns."""
+        return self.history(batch_ids).drop("batch_id")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch was written."""
+        return (self.folder / f"batch_id={batch_id}").exists()
 
     def newest(self) -> DataFrame:
         """The last batch, for a log in which each batch replaces the one before."""
         return self.read(self.folder.numbers("batch_id")[-1:])
 
-    def latest_by(self, *key: str) -> DataFrame:
-        """The last row per key, for a log in which each batch holds the rows that changed."""
-        return last_per_key(self.history(), "batch_id", key).drop("batch_id")
+
+class StateLog:
+    """One row per key, of which each micro-batch writes only those that it changed.
+
+    Every `BATCHES_PER_SNAPSHOT` batches the changes are merged into a snapshot, so reading the
+    state opens a bounded number of folders however long the job has run.
+    """
+
+    def __init__(self, changes: BatchLog, snapshots: BatchLog, key: Sequence[str]):
+        self.changes, self.snapshots, self.key = changes, snapshots, list(key)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the rows of these keys, unless the batch is already there."""
+        self.changes.write(rows, batch_id)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self.snapshots.write(self.read(batch_id).sortWithinPartitions(*self.key), batch_id)
+
+    def read(self, batch_id: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The state after that batch or the last, for all keys or for those among `keys`."""
+        if batch_id is None:
+            batch_id = max(self.changes.folder.numbers("batch_id"), default=-1)
+        due = range(BATCHES_PER_SNAPSHOT - 1, batch_id + 1, BATCHES_PER_SNAPSHOT)
+        merged = next(filter(self.snapshots.has, reversed(due)), -1)
+        since = self.changes.history(range(merged + 1, batch_id + 1))
+        rows = self.snapshots.history([merged]).unionByName(since)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return last_per_key(rows, "batch_id", self.key).drop("batch_id")
 
 
 @contextmanager
@@ -123,7 +160,13 @@ def fan_out(batch: DataFrame, batch_id: int, sinks: Sequence[Sink]) -> None:
             sink(batch, batch_id)
 
 
-def debug_sink(rows: DataFrame, batch_id: int) -> None:
-    """Log the first rows of each micro-batch, as a console sink would print them."""
-    for row in rows.take(DEBUG_ROWS):
-        log.info("batch %d: %s", batch_id, row.asDict())
+def format_sink(sink_format: str, options: Mapping[str, str]) -> Sink:
+    """A sink that appends to any Spark data source.
+
+    The micro-batch during which a job stopped may be sent again, so the target should be keyed.
+    """
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        rows.write.format(sink_format).options(**options).mode("append").save()
+
+    return append

@@ -13,8 +13,7 @@ from floorwatch.operators.series import counter_rate, metric_is, thin_samples
 from floorwatch.schemas import METRIC_SAMPLES
 from floorwatch.sources.folders import Folder
 from floorwatch.sources.scratch import materialize
-from floorwatch.sources.tables import DailyTable
-from floorwatch.streaming.job import StreamJob, computed_once
+from floorwatch.streaming.job import StreamJob
 
 TRAFFIC_COUNTERS = ("messages_in_total", "bytes_in_total", "bytes_out_total")
 
@@ -41,10 +40,12 @@ class DriftMonitor(StreamJob):
             binned = with_bin(values, self.edges).groupBy("feature", "bin")
             counts.publish(binned.agg(F.count("*").alias("baseline")).write.format("parquet"))
         self.baseline = counts.read("feature string, bin int, baseline bigint")
-        self.reports = self.batch_log(
+        self.reports = self.state_log(
             "reports",
             "sent_date date, feature string, baseline_count bigint, current_count bigint, "
             "ks_statistic double",
+            "sent_date",
+            "feature",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -72,14 +73,15 @@ class DriftMonitor(StreamJob):
         self.reports.write(histogram_distances(bins, group), batch_id)
 
     def result(self) -> DataFrame:
-        return self.reports.latest_by("sent_date", "feature")
+        return self.reports.read()
 
 
 class CounterRates(StreamJob):
     """Keeps each cluster's message and byte rates by minute, from late and repeated samples.
 
-    A late sample can reveal a reset anywhere in its minute, so samples are kept in a table, sorted
-    by minute, and each micro-batch recomputes just the cluster minutes it touches.
+    A late sample can reveal a reset anywhere in its minute, so each micro-batch's samples are kept,
+    sorted by minute, with an index of the batches that hold each minute. A micro-batch opens only
+    those, and recomputes just the cluster minutes it touches.
     """
 
     KEY = ("metric", "job", "step_time")
@@ -87,11 +89,13 @@ class CounterRates(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{METRIC_SAMPLES}, job string, step_time timestamp"
-        self.samples = DailyTable(spark, f"{output}/samples", schema, "step_time", "metric")
-        self.rates = self.batch_log(
+        self.samples = self.batch_log("samples", schema)
+        self.index = self.state_log("index", "step_time timestamp, batches array<long>", "step_time")
+        self.rates = self.state_log(
             "rates",
             "metric string, job string, step_time timestamp, "
             "series_count bigint, per_second double",
+            *self.KEY,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -99,21 +103,36 @@ class CounterRates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys = {"job": label("job"), "step_time": ceil_time("ts", MINUTE)}
-        with computed_once(thin_samples(batch).withColumns(keys)) as arrived:
-            self.samples.append(arrived, self.batch_token(batch_id))
-            earliest = arrived.agg(F.min("step_time")).scalar()
-            touched = (
-                self.samples.read(self.samples.days_of(arrived))
-                .where(F.col("step_time") >= earliest)
-                .join(arrived.select(*self.KEY).distinct(), list(self.KEY), "left_semi")
-            )
-            rates = (
-                counter_rate(touched)
-                .withColumn("job", label("job"))
-                .groupBy(*self.KEY)
-                .agg(F.count("*").alias("series_count"), F.sum("value").alias("per_second"))
-            )
-            self.rates.write(rates, batch_id)
+        thinned = thin_samples(batch).withColumns(keys)
+        self.samples.write(thinned.sortWithinPartitions("step_time"), batch_id)
+        arrived = self.samples.read([batch_id])
+        touched = self._samples_of_minutes(arrived, batch_id).join(
+            arrived.select(*self.KEY).distinct(), list(self.KEY), "left_semi"
+        )
+        rates = (
+            counter_rate(touched)
+            .withColumn("job", label("job"))
+            .groupBy(*self.KEY)
+            .agg(F.count("*").alias("series_count"), F.sum("value").alias("per_second"))
+        )
+        self.rates.write(rates, batch_id)
 
     def result(self) -> DataFrame:
-        return self.rates.latest_by(*self.KEY)
+        return self.rates.read()
+
+    def _samples_of_minutes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Enter the batch in the index, and read the batches that share a minute with it."""
+        earlier = self.index.read(batch_id - 1, keys=arrived)
+        holders = earlier.selectExpr("step_time", "explode(batches) AS batch").union(
+            arrived.select("step_time", F.lit(batch_id))
+        )
+        entries = holders.groupBy("step_time").agg(F.collect_set("batch").alias("batches"))
+        self.index.write(entries, batch_id)
+        batches, first, last = (
+            self.index.changes.read([batch_id])
+            .selectExpr("explode(batches) AS batch", "unix_micros(step_time) AS micros")
+            .agg(F.collect_set("batch"), F.min("micros"), F.max("micros"))
+            .first()
+        )
+        period = (F.timestamp_micros(F.lit(micros or 0)) for micros in (first, last))
+        return self.samples.read(batches).where(F.col("step_time").between(*period))

@@ -1,5 +1,6 @@
 """Streaming jobs that score messages."""
 
+from dataclasses import replace
 from uuid import NAMESPACE_OID, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from floorwatch.operators.messages import (
     validate_readings,
 )
 from floorwatch.plans.retraining import DRIFT_CHECK, retrain_on_drift
-from floorwatch.schemas import READING_COLUMNS, READING_KEY, REJECTED_MESSAGES, STREAMED_READINGS
+from floorwatch.schemas import READING_COLUMNS, REJECTED_MESSAGES, STREAMED_READINGS
 from floorwatch.sources.tables import DailyTable
-from floorwatch.streaming.job import Sink, StreamJob, debug_sink, fan_out
+from floorwatch.streaming.job import Sink, StreamJob, computed_once, fan_out
 
 
 def score_stream(messages: DataFrame, model: AnomalyModel) -> DataFrame:
@@ -30,7 +31,8 @@ class ScoreAndStore(StreamJob):
     """Stores every valid message with the verdict of the model that was active at the start.
 
     `record_time` is the processing time, which a micro-batch's rows share, so rows are told apart
-    by `msg_offset`. Invalid messages go to `quarantine` with their reason.
+    by `msg_offset`. Invalid messages go to `quarantine` with their reason. The stored rows also go
+    to `debug`, which shows them by micro-batch, and to any further `sink`.
     """
 
     def __init__(
@@ -40,13 +42,14 @@ class ScoreAndStore(StreamJob):
         store: ModelStore,
         table: str | None = None,
         name: str | None = None,
-        debug: Sink | None = debug_sink,
+        sink: Sink | None = None,
     ):
         super().__init__(spark, output)
         self.model = store.load_model()
         self.table = DailyTable(spark, table or f"{output}/readings").create(name)
         self.quarantine = self.batch_log("quarantine", REJECTED_MESSAGES)
-        self.debug = debug
+        self.debug = self.batch_log("debug", STREAMED_READINGS)
+        self.sink = sink
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stamp_record_time(score_stream(stream, self.model))
@@ -63,22 +66,22 @@ class ScoreAndStore(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         scored = accepted(batch).select("msg_offset", *READING_COLUMNS)
         self.table.append(scored, self.batch_token(batch_id))
-        if self.debug:
-            self.debug(scored, batch_id)
+        self.debug.write(scored, batch_id)
+        if self.sink:
+            self.sink(scored, batch_id)
 
 
 class ModelHotSwap(StreamJob):
     """Scores each valid message with the model in service when it was sent.
 
-    Promotions and rollbacks are read again before every micro-batch, and models are reloaded only
-    when they have changed.
+    Promotions and rollbacks are read again before every micro-batch. Only the models that a batch
+    needs are loaded, and they are broadcast, so messages are never shuffled.
     """
 
     def __init__(self, spark: SparkSession, output: str, store: ModelStore):
         super().__init__(spark, output)
         self.store = store
-        self.schedule = store.schedule()
-        self.models = store.load_models(self.schedule.model_ids)
+        self._load({store.active_model_id()})
         self.scored = self.batch_log(
             "scored",
             "msg_offset bigint, station_id string, model_id string, "
@@ -89,14 +92,19 @@ class ModelHotSwap(StreamJob):
         return valid_readings(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        schedule = self.store.schedule()
-        if schedule != self.schedule:
-            self.schedule, self.models = schedule, self.store.load_models(schedule.model_ids)
-        self.scored.write(self.models.score(schedule.assign(batch, "sent_at")), batch_id)
+        with computed_once(self.store.schedule().assign(batch, "sent_at")) as assigned:
+            needed = {row[0] for row in assigned.select("model_id").distinct().collect()}
+            if not needed <= self.model_ids:
+                self._load(needed)
+            self.scored.write(self.models.score(assigned), batch_id)
 
     def result(self) -> DataFrame:
         return self.scored.read()
 
+    def _load(self, model_ids: set[str]) -> None:
+        self.model_ids = model_ids
+        self.models = replace(self.store.load_models(model_ids), rows_of=F.col("model_id").isin)
+
 
 class OutlierWindows(StreamJob):
     """Counts readings and the active model's outliers in sliding windows of the time sent.
@@ -118,8 +126,8 @@ class OutlierWindows(StreamJob):
         super().__init__(spark, output)
         self.model = store.load_model()
         self.window = F.window("sent_at", length, slide)
-        self.counts = self.batch_log(
-            "windows", "window_start timestamp, readings bigint, outliers bigint"
+        self.counts = self.state_log(
+            "windows", "window_start timestamp, readings bigint, outliers bigint", "window_start"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -133,7 +141,7 @@ class OutlierWindows(StreamJob):
         self.counts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.latest_by("window_start")
+        return self.counts.read()
 
 
 class RetrainLoop(StreamJob):
@@ -195,7 +203,8 @@ class RetrainLoop(StreamJob):
             recent,
             self.store,
             self.alpha,
-            row_id=("msg_offset", *READING_KEY),
+            row_id=["msg_offset"],
+            settings=self.model.settings,
             model_id=uuid5(NAMESPACE_OID, self.batch_token(batch_id)).hex,
         )
         self.checks.write(check.to_frame(self.spark), batch_id)

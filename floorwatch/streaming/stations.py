@@ -8,6 +8,7 @@ from floorwatch.operators.outliers import latest_anomalies
 from floorwatch.operators.readings import check_limit, filter_outliers
 from floorwatch.operators.trailing import HISTORY, weighted_trailing_mean
 from floorwatch.schemas import FEATURE_FIELDS, FEATURES, READING_COLUMNS, READINGS
+from floorwatch.sources.scratch import materialize
 from floorwatch.streaming.job import StreamJob, computed_once
 
 
@@ -37,10 +38,12 @@ class StationStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.changes = self.batch_log(
+        self.status = self.state_log(
             "status",
             "station_id string, feature string, readings bigint, last_seen timestamp, "
             "latest_value double, mean double, deviation double",
+            "station_id",
+            "feature",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ class StationStatus(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.write(batch.select("*", F.inline("profiles")), batch_id)
+        self.status.write(batch.select("*", F.inline("profiles")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.changes.latest_by("station_id", "feature")
+        return self.status.read()
 
 
 class TrailingResiduals(StreamJob):
@@ -77,7 +80,8 @@ class TrailingResiduals(StreamJob):
 
     A per-key state function would hand a busy station's whole micro-batch to one task. So the last
     `keep` readings of each station are carried in a table, and the batch operator, which splits
-    busy stations, runs on those followed by the new messages.
+    busy stations, runs on those followed by the new messages. A micro-batch recomputes and
+    rewrites only the histories of its own stations.
     """
 
     def __init__(self, spark: SparkSession, output: str, keep: int = HISTORY):
@@ -86,21 +90,29 @@ class TrailingResiduals(StreamJob):
         key = "msg_offset bigint, station_id string"
         residuals = ", ".join(f"{feature}_residual double" for feature in FEATURES)
         self.residuals = self.batch_log("residuals", f"{key}, {residuals}")
-        self.histories = self.batch_log("histories", f"{key}, {FEATURE_FIELDS}")
+        history = f"station_id string, recent array<struct<msg_offset bigint, {FEATURE_FIELDS}>>"
+        self.histories = self.state_log("histories", history, "station_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_readings(stream).select("msg_offset", "station_id", *FEATURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            history = self.histories.read([batch_id - 1]).withColumn("is_new", F.lit(False))
-            readings = batch.withColumn("is_new", F.lit(True)).unionByName(history)
-            compared = weighted_trailing_mean(readings, "msg_offset", keep=self.keep)
-            self.residuals.write(compared.where("is_new"), batch_id)
-
-            newest_first = Window.partitionBy("station_id").orderBy(F.desc("msg_offset"))
-            aged = readings.withColumn("age", F.row_number().over(newest_first))
-            self.histories.write(aged.where(F.col("age") <= self.keep), batch_id)
+            histories = self.histories.read(batch_id - 1, keys=batch)
+            earlier = histories.selectExpr("station_id", "inline(recent)", "false AS is_new")
+            readings = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+            readings = materialize(readings, "histories")
+        compared = weighted_trailing_mean(readings, "msg_offset", keep=self.keep)
+        self.residuals.write(compared.where("is_new"), batch_id)
+
+        newest_first = Window.partitionBy("station_id").orderBy(F.desc("msg_offset"))
+        histories = (
+            readings.withColumn("age", F.row_number().over(newest_first))
+            .where(F.col("age") <= self.keep)
+            .groupBy("station_id")
+            .agg(F.collect_list(F.struct("msg_offset", *FEATURES)).alias("recent"))
+        )
+        self.histories.write(histories, batch_id)
 
     def result(self) -> DataFrame:
         return self.residuals.read()

@@ -14,11 +14,13 @@ from pyspark.errors import StreamingQueryException
 from floorwatch.models.store import ModelNotFoundError, ModelStore
 from floorwatch.operators.trailing import PRIORS
 from floorwatch.queries import streams
-from floorwatch.schemas import FEATURES, MESSAGES
-from floorwatch.sources.dataset import TABLE_SCHEMAS, read_table, table_path
+from floorwatch.schemas import FEATURES, MESSAGES, METRIC_SAMPLES
+from floorwatch.sources.dataset import TABLE_SCHEMAS, read_table, stream_table, table_path
+from floorwatch.sources.folders import Folder
 from floorwatch.sources.local import local_table
-from floorwatch.sources.topics import read_message_stream
+from floorwatch.sources.topics import read_message_stream, replay_in_order
 from floorwatch.streaming.ingest import DropResends, IngestQuality, UpsertReadings
+from floorwatch.streaming.job import BatchLog, StateLog, format_sink
 from floorwatch.streaming.monitors import CounterRates, DriftMonitor
 from floorwatch.streaming.scoring import ModelHotSwap, OutlierWindows, RetrainLoop, ScoreAndStore
 from floorwatch.streaming.stations import LatestAnomaliesBoard, StationStatus, TrailingResiduals
@@ -49,8 +51,9 @@ def crash_after(job, crashing_batch: int):
 
 
 @pytest.fixture
-def rough_run(spark, awkward_dir, tmp_path):
+def rough_run(spark, awkward_dir, tmp_path, monkeypatch):
     """Run a job over a table in three micro-batches, of which the second is replayed."""
+    monkeypatch.setattr("floorwatch.streaming.job.BATCHES_PER_SNAPSHOT", 2)
 
     def run(job_class, *arguments, source="sensor_messages", **settings):
         table = pq.read_table(table_path(awkward_dir, source))
@@ -107,17 +110,17 @@ def assert_matches(result, expected) -> None:
     assert_same_rows(result, pick(expected, *result.columns))
 
 
-def test_score_and_store(spark, sample_dir, awkward_dir, rough_run, store):
+def test_score_and_store(spark, sample_dir, awkward_dir, rough_run, store, tmp_path):
     def check(result, data_dir):
         judged = naive.SavedModels(data_dir).judge(valid(data_dir))
         assert_matches(result.where("record_time IS NOT NULL").drop("record_time"), judged)
 
     check(streams.stream_score_and_store(spark, sample_dir), sample_dir)
-    shown = {}
-    job = rough_run(ScoreAndStore, store, debug=lambda rows, n: shown.update({n: offsets(rows)}))
+    job = rough_run(ScoreAndStore, store, sink=format_sink("json", {"path": f"{tmp_path}/copy"}))
     check(job.result(), awkward_dir)
     assert job.result().select("record_time").distinct().count() == 3
-    assert sum(shown.values(), []) == offsets(job.result())
+    assert_same_rows(job.debug.read(), rows_of(job.result()))
+    assert offsets(spark.read.json(f"{tmp_path}/copy").distinct()) == offsets(job.result())
     sent = offsets(read_table(spark, awkward_dir, "sensor_messages"))
     assert sorted(offsets(job.result()) + offsets(job.quarantine.read())) == sent
 
@@ -193,10 +196,10 @@ def test_drop_resends(spark, sample_dir, awkward_dir, rough_run):
     check(rough_run(DropResends).result(), awkward_dir)
 
 
-def test_a_horizon_ignores_messages_older_than_it(spark, send, tmp_path):
-    job = DropResends(spark, f"{tmp_path}/out", horizon="1 day")
+def test_a_first_copy_is_passed_on_however_late(spark, send, tmp_path):
+    job = DropResends(spark, f"{tmp_path}/out")
     job.run(send([reading("a", at())]))
-    passed = job.run(send([reading("a", at()), reading("b", at(-60)), reading("c", at(days=-2))]))
+    passed = job.run(send([reading("a", at()), reading("b", at(days=-9000))]))
     assert sorted(row["station_id"] for row in passed.collect()) == ["a", "b"]
 
 
@@ -234,6 +237,57 @@ def test_trailing_residuals(spark, sample_dir, awkward_dir, rough_run):
     assert_matches(rough_run(TrailingResiduals, keep=40).result(), expected(awkward_dir, 40))
 
 
+def test_one_message_rewrites_one_stations_history(spark, send, tmp_path):
+    job = TrailingResiduals(spark, f"{tmp_path}/out")
+    job.run(send([reading(station, at(), 10.0) for station in "abc"]))
+    job.run(send([reading("b", at(1), 11.0)]))
+    assert [row["station_id"] for row in job.histories.changes.read([1]).collect()] == ["b"]
+    assert job.residuals.read([1]).first()["humidity_residual"] == 1
+
+
+def test_a_late_sample_reopens_only_the_batches_of_its_minute(spark, tmp_path):
+    def samples(*seconds):
+        rows = [dict(metric="bytes_in_total", labels={}, ts=at(s), value=s**2) for s in seconds]
+        return local_table(spark, rows, METRIC_SAMPLES)
+
+    job = CounterRates(spark, str(tmp_path))
+    job.process(samples(10, 20), 0)
+    job.process(samples(70, 80), 1)
+    # Made-up damage: reading the other minute's samples would now fail.
+    for file in tmp_path.glob("samples/batch_id=1/*.parquet"):
+        file.write_bytes(b"not parquet")
+    job.process(samples(30), 2)
+    assert sorted(row["per_second"] for row in job.result().collect()) == [40, 150]
+
+
+def test_state_is_read_from_its_last_snapshot_and_the_batches_since(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floorwatch.streaming.job.BATCHES_PER_SNAPSHOT", 2)
+    logs = (BatchLog(Folder(spark, tmp_path / name), "key string, n int") for name in "cs")
+    state = StateLog(*logs, ["key"])
+    for batch_id, key in enumerate("abcba"):
+        state.write(spark.sql(f"SELECT '{key}' AS key, {batch_id} AS n"), batch_id)
+
+    assert dict(state.read().collect()) == {"a": 4, "b": 3, "c": 2}
+    assert dict(state.read(2).collect()) == {"a": 0, "b": 1, "c": 2}
+    opened = {tuple(file.split("/")[-3:-1]) for file in state.read().inputFiles()}
+    assert opened == {("s", "batch_id=3"), ("c", "batch_id=4")}
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
+    topic = read_table(spark, awkward_dir, "sensor_messages")
+    topic.repartition(3).write.parquet(table_path(str(tmp_path), "sensor_messages"))
+    by_size, in_order = (IngestQuality(spark, f"{tmp_path}/{name}") for name in "ab")
+
+    by_size.run(stream_table(spark, str(tmp_path), "sensor_messages", batch_bytes=1))
+    in_order.replay(replay_in_order(topic, batch_rows=topic.count() // 3 + 1))
+
+    expected = [row["msg_offset"] for row in valid(awkward_dir)]
+    for job in (by_size, in_order):
+        assert job.accepted.folder.numbers("batch_id") == [0, 1, 2]
+    assert offsets(by_size.accepted.read()) == expected
+    assert sum((offsets(in_order.accepted.read([n])) for n in range(3)), []) == expected
+
+
 def test_drift_monitor(spark, sample_dir, awkward_dir, rough_run):
     def check(result, data_dir):
         baseline = load(data_dir, "training_snapshot")
@@ -280,3 +334,14 @@ def test_the_loop_retrains_once_per_drift_even_if_it_crashes_after(spark, store,
     assert first["next_model_id"] == second["model_id"] == store.active_model_id()
     assert store.previous_model_id() == "c"
     assert second["outliers"] < first["outliers"] / 3
+
+
+def test_the_replayed_loop_scores_every_message_and_repeats_itself(spark, awkward_dir):
+    first, second = (sorted(streams.stream_retrain_loop(spark, awkward_dir, 2).collect()) for _ in "12")
+    judged = naive.SavedModels(awkward_dir).judge(valid(awkward_dir))
+
+    outcome = itemgetter("batch_id", "readings", "outliers", "status", "drifted_features")
+    assert list(map(outcome, first)) == list(map(outcome, second))
+    assert sum(batch["readings"] for batch in first) == len(judged)
+    assert first[0]["outliers"] == sum(row["is_outlier"] for row in judged[: first[0]["readings"]])
+    assert first[0]["next_model_id"] == first[1]["model_id"] != first[0]["model_id"]

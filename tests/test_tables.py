@@ -1,6 +1,7 @@
 """Storing, updating, exporting and restoring the readings table."""
 
 from datetime import date
+from functools import partial
 from math import inf, nan
 from types import SimpleNamespace
 
@@ -57,11 +58,11 @@ def test_a_time_range_reads_only_its_days(spark, table, tmp_path):
     assert recent.count() == 2
 
 
-def test_writes_rewrite_only_their_days_and_can_be_repeated(spark, table, tmp_path):
+def test_writes_leave_the_stored_files_alone_and_can_be_repeated(spark, table, tmp_path):
     newer = reading("a", at(1), None, outlier=None)
     keyless = reading("", at())
     writes = [dict(newer, write_id=2), dict(ROWS[0], write_id=1), dict(keyless, write_id=3)]
-    untouched = set(table.read([date(2025, 4, 5)]).inputFiles())
+    untouched = set(table.read().inputFiles())
 
     for _ in range(2):
         maintenance.apply_writes(table, local_table(spark, writes, WRITES), f"{tmp_path}/refused")
@@ -71,6 +72,26 @@ def test_writes_rewrite_only_their_days_and_can_be_repeated(spark, table, tmp_pa
     assert_same_rows(Folder(spark, f"{tmp_path}/refused").newest_version().read(WRITES), writes[2:])
 
 
+def test_an_upsert_stores_only_its_rows_and_shows_in_sql(spark, table, tmp_path):
+    newer, extra = reading("a", at(1), 1.0), reading("c", at(days=9))
+    writes = [dict(row, write_id=1) for row in (newer, extra)]
+
+    table.create("plant.upserted").upsert(local_table(spark, writes, WRITES))
+
+    assert spark.read.parquet(table.folder.newest_version().location).count() == len(writes)
+    for _ in range(2):
+        in_sql = spark.table("plant.upserted").select(*READING_COLUMNS)
+        assert_same_rows(in_sql, [newer, extra, *ROWS[1:]])
+        table.compact([date(2025, 4, 4)])
+
+
+def test_a_commit_does_not_list_the_versions_before_it(spark, table, monkeypatch):
+    patterns, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda self, p: patterns.append(p) or glob(self, p))
+    table.append(readings_frame(spark, [reading("c", at(5))]), "batch-1")
+    assert {pattern.partition("/")[0] for pattern in patterns} == {"version=2"}
+
+
 def test_a_failed_write_leaves_the_earlier_table(table, tmp_path):
     def fail(rows):
         return rows.withColumn("humidity", F.raise_error(F.lit("stopped midway")).cast("double"))
@@ -104,10 +125,13 @@ def test_a_finished_day_can_be_rewritten_while_a_stream_appends_to_the_next(spar
     assert_same_rows(stored_in(table), [*ROWS, extra])
 
 
-def test_an_older_write_cannot_undo_a_newer_one_even_after_compaction(spark, table):
+@pytest.mark.parametrize(
+    "merge", [DailyTable.upsert, partial(maintenance.merge_into, order="write_id")]
+)
+def test_an_older_write_cannot_undo_a_newer_one_even_after_compaction(spark, table, merge):
     newer, older = reading("a", at(1), 2.0), reading("a", at(1), 1.0)
     for write in (dict(newer, write_id=2), dict(older, write_id=1)):
-        maintenance.merge_into(table, local_table(spark, [write], WRITES), "write_id")
+        merge(table, local_table(spark, [write], WRITES))
         table.compact([date(2025, 4, 4)])
     assert_same_rows(stored_in(table), [newer, *ROWS[1:]])
 
@@ -145,8 +169,9 @@ def test_rescoring_its_own_result_writes_nothing(spark, table, awkward_dir):
     assert [row["model_id"] for row in table.rows().collect()] == [model.model_id] * len(ROWS)
 
 
-def test_a_snapshot_keeps_every_value_and_replaces_the_one_before(spark, tmp_path):
-    names = ["station_id", " a ", "#b", '"\0', "x\\", "y\nz", "c\r\nd\r", "\ufeffe", "null", "\t"]
+@pytest.mark.parametrize("more_names", [["y\nz", "c\r\nd\r"], ["\0", 'e,"f"']])
+def test_a_snapshot_keeps_every_value_and_replaces_the_one_before(spark, tmp_path, more_names):
+    names = ["station_id", " a ", "#b", '"\0', "x\\", *more_names, "\ufeffe", "null", "\t"]
     numbers = [None, nan, inf, -inf, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, -0.0, 1e22, 1e-7]
     rows = [
         reading(name, at(0.000001 * i, -9999 * i), number, outlier=None, model=name)
@@ -159,6 +184,14 @@ def test_a_snapshot_keeps_every_value_and_replaces_the_one_before(spark, tmp_pat
     assert_same_rows(read_snapshot(spark, first), ROWS)
 
 
+def test_a_large_snapshot_file_is_read_by_several_tasks(spark, tmp_path):
+    line = '"a, ""7""",2025-04-04 00:00:01,60,50,25,False,m\n'
+    (tmp_path / "one.csv").write_text(",".join(READING_COLUMNS) + "\n" + line * 60_000)
+    tasks = read_snapshot(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1
+    assert sum(task["count"] for task in tasks) == 60_000
+
+
 def test_restore_loads_the_last_good_line_of_each_key(spark, data_dir):
     lines = sorted(load(data_dir, "backup_lines"), key=lambda row: row["line_no"])
     parsed = filter(None, (naive.parse_backup_line(row["line"]) for row in lines))
