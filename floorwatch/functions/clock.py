@@ -1,7 +1,7 @@
 """Time arithmetic in UTC, whatever time zone the session or the machine is in."""
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,18 @@ LONGEST_RANGE = 10_000_000 * DAY
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal; a datetime without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return F.lit(_aware(moment))
+
+
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds since 1970; a datetime without a zone is taken as UTC."""
+    return (_aware(moment) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def on_days(time: str, first: date, last: date) -> Column:
+    """Whether the time is on one of these UTC days or between them, in a form that scans can use."""
+    start, end = (instant(datetime(day.year, day.month, day.day)) for day in (first, last))
+    return (F.col(time) >= start) & (F.col(time) < shift_time(end, DAY))
 
 
 def shift_time(time: Column | str, micros: Column | int) -> Column:
@@ -33,7 +44,7 @@ def floor_time(time: Column | str, unit: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit)))
 
 
-def ceil_time(time: Column | str, unit: int) -> Column:
+def ceil_time(time: Column | str, unit: Column | int) -> Column:
     """The earliest whole `unit` at or after the time."""
     micros = F.unix_micros(time)
     return F.timestamp_micros(micros + F.pmod(-micros, F.lit(unit)))
@@ -61,3 +72,7 @@ def requested_range(text: Column) -> Column:
     units = F.create_map(*(F.lit(part) for entry in RANGE_UNITS.items() for part in entry))
     amount = F.regexp_extract(text, r"\A([0-9]{1,5})[mhd]\z", 1).try_cast("bigint")
     return amount * F.try_element_at(units, F.right(text, F.lit(1)))
+
+
+def _aware(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

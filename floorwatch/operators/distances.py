@@ -7,6 +7,10 @@ functions are summed range by range, so no task sees a whole feature or a whole
 
 F is the baseline's distribution function and G the current one's. The area is the sum of gap times
 width, rearranged by parts into a sum of value times change of gap, which needs no neighbouring row.
+
+The totals of a range bound F - G inside it. Its values are sorted only if it may hold the largest
+gap or, when the area is wanted, a change of sign. The larger the samples, the smaller the share of
+such ranges.
 """
 
 from collections.abc import Sequence
@@ -14,11 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorwatch.operators.balance import fits_broadcast
+from floorwatch.operators.balance import broadcast_if_small, fits_broadcast
 from floorwatch.operators.ordering import RANGE, range_totals, running_totals, with_range
 from floorwatch.sources.scratch import materialize
 
 SIDES = ("baseline", "current")
+CELL = [RANGE, "period", "feature"]
+# Shared ranges must be fine, since each that stays unsettled is sorted once per comparison.
+FEWEST_SHARED_RANGES = 1000
 
 
 def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -30,29 +37,52 @@ def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 def paired_distances(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distances per feature and `by` group, each with its own baseline; null if one-sided."""
-    ranged = with_range(pooled, ["value"], by)
-    return ranged_distances(ranged, ranged, by)
-
-
-def ranged_distances(
-    ranged: DataFrame, summary: DataFrame, by: Sequence[str], area: bool = True
-) -> DataFrame:
-    """`paired_distances` of rows with a `RANGE`; `summary` is any rows with the same range totals.
-
-    The totals bound F - G inside each range. A range's values are sorted only if it may hold the
-    largest gap or, when the `area` is wanted, a change of sign. The larger the samples, the
-    smaller the share of such ranges.
-    """
     group = [*by, "feature"]
-    ranges = materialize(_bound_ranges(summary, group, area), "value-ranges")
+    ranged = with_range(pooled, ["value"], by)
+    ranges = materialize(_bound_ranges(ranged, group, area=True), "value-ranges")
     unsettled = ranges.where("NOT settled")
     # Without groups there is at most one row per feature and range, and ranges are capped.
     if not by or fits_broadcast(unsettled):
         ranged = ranged.join(F.broadcast(unsettled), [RANGE, *group], "left_semi")
-    steps = running_totals(fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
-    parts = _measure_steps(steps).unionByName(ranges.where("settled"), allowMissingColumns=True)
-    distances = _add_up(parts, group)
-    return distances if area else distances.drop("wasserstein_distance")
+    return _settle(ranged, ranges, group)
+
+
+class PeriodSamples:
+    """Values with a `period`, summarised once for any number of comparisons among the periods.
+
+    A period may take part in many comparisons, as a baseline does. Only its range totals and its
+    distinct values in unsettled ranges are copied for each.
+    """
+
+    def __init__(self, values: DataFrame):
+        self._values = with_range(values, ["value"], at_least=FEWEST_SHARED_RANGES)
+        cells = self._values.groupBy(*CELL).agg(F.count("*"), F.avg("value"))
+        self._cells = materialize(cells.toDF(*CELL, "held", "value"), "period-ranges")
+
+    def periods(self) -> list:
+        """The periods that have values, in order; the calendar bounds their number."""
+        return sorted(row[0] for row in self._cells.select("period").distinct().collect())
+
+    def distances(
+        self, roles: DataFrame, by: str, area: bool = True, within: Column | None = None
+    ) -> DataFrame:
+        """The distances per feature and comparison, with null where it is one-sided.
+
+        `roles` has one row per comparison `by` and `period` in it, with 1 and 0 for `baseline` and
+        `current`. `within` may narrow the scan to the rows of those periods.
+        """
+        group, counts = [by, "feature"], {side: F.col(side) * F.col("held") for side in SIDES}
+        roles = broadcast_if_small(roles)
+        summary = self._cells.join(roles, "period").withColumns(counts)
+        ranges = materialize(_bound_ranges(summary, group, area), "value-ranges")
+        wanted = ranges.where("NOT settled").select(RANGE, *group).join(roles, by)
+        values = self._values if within is None else self._values.where(within)
+        if fits_broadcast(wanted):
+            wanted = F.broadcast(wanted)
+            values = values.join(wanted, CELL, "left_semi")
+        folded = values.groupBy(*CELL, "value").agg(F.count("*").alias("held"))
+        distances = _settle(folded.join(wanted, CELL).withColumns(counts), ranges, group)
+        return distances if area else distances.drop("wasserstein_distance")
 
 
 def summarize_steps(steps: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -65,6 +95,14 @@ def fold_equal_values(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     return ranged.groupBy(RANGE, *group, "value").agg(*(F.sum(side).alias(side) for side in SIDES))
 
 
+def _settle(ranged: DataFrame, ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The distances, from the totals of the settled ranges and the sorted values of the others."""
+    unsettled = ranges.where("NOT settled")
+    steps = running_totals(fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
+    parts = _measure_steps(steps).unionByName(ranges.where("settled"), allowMissingColumns=True)
+    return _add_up(parts, group)
+
+
 def _lead(baseline_count: str, current_count: str) -> Column:
     """F - G where the two sides have reached these counts; null if a side is empty."""
     return F.expr(

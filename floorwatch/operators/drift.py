@@ -1,21 +1,24 @@
 """Tests of whether current readings still follow the distribution of a baseline."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorwatch.functions.clock import utc_date
+from floorwatch.functions.clock import epoch_micros, utc_date
 from floorwatch.kernels.kolmogorov import ks_p_value
-from floorwatch.operators.distances import paired_distances, pool_sides
+from floorwatch.operators.distances import PeriodSamples, paired_distances, pool_sides
+from floorwatch.operators.ordering import with_bound_count
 from floorwatch.operators.readings import feature_values
-from floorwatch.operators.shared_baseline import distances_from_baseline
 from floorwatch.schemas import FEATURES
 from floorwatch.sources.local import local_table
 
 ALPHA = 0.05
 COUNTS = ("baseline_count", "current_count")
+# A day long before any reading, which stands for the baseline among the days.
+BASELINE = date(1600, 1, 1)
 
 
 def feature_distances(
@@ -84,13 +87,61 @@ def drift_by_day(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """Test each UTC day of the current readings against the whole baseline."""
-    dated = current.withColumn("record_date", utc_date("record_time"))
-    distances = distances_from_baseline(
-        feature_values(baseline, features),
-        feature_values(dated, features, ["record_date"]),
-        "record_date",
+    before = baseline.withColumn("period", F.lit(BASELINE))
+    samples = _samples(before, current.withColumn("period", utc_date("record_time")), features)
+    comparisons = {day: ([BASELINE], [day]) for day in samples.periods() if day != BASELINE}
+    roles = comparison_roles(current.sparkSession, comparisons, "record_date date, period date")
+    return grouped_ks_tests(samples.distances(roles, "record_date"), alpha)
+
+
+def drift_as_of(
+    baseline: DataFrame,
+    current: DataFrame,
+    times: Sequence[datetime],
+    features: Sequence[str] = FEATURES,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Per time and feature, the test of all current readings strictly before that time.
+
+    A time's `status` is 'no_new_data' without such readings, else 'drift' or 'no_drift'. All the
+    tests share their scans, and no reading is copied per time.
+    """
+    spark, ends = current.sparkSession, sorted(set(map(epoch_micros, times)))
+    timed = current.withColumn("micros", F.unix_micros("record_time"))
+    timed = timed.where(F.col("record_time") < F.timestamp_micros(F.lit(max(ends, default=0))))
+    after = with_bound_count(timed, ["micros"], [{"micros": end} for end in ends], "period")
+    samples = _samples(baseline.withColumn("period", F.lit(-1)), after, features)
+    comparisons = {end: ([-1], range(last + 1)) for last, end in enumerate(ends)}
+    roles = comparison_roles(spark, comparisons, "micros bigint, period int")
+    every_test = roles.select("micros", F.explode(F.lit(list(features))).alias("feature")).distinct()
+    distances = every_test.join(samples.distances(roles, "micros"), every_test.columns, "left")
+
+    earliest = F.lit(timed.agg(F.min("micros")).first()[0])
+    any_drift = F.bool_or("drifted").over(Window.partitionBy("micros"))
+    status = F.when(any_drift, "drift").when(earliest < F.col("micros"), "no_drift")
+    tests = ks_test(distances.fillna(0, COUNTS).repartition("micros"), alpha)
+    return tests.select(
+        F.timestamp_micros("micros").alias("checked_at"),
+        "feature",
+        status.otherwise("no_new_data").alias("status"),
+        *tests.drop(*every_test.columns).columns,
     )
-    return grouped_ks_tests(distances, alpha)
+
+
+def comparison_roles(
+    spark: SparkSession, comparisons: Mapping[object, tuple[Sequence, Sequence]], schema: str
+) -> DataFrame:
+    """The roles for `PeriodSamples.distances`, from each comparison's periods on either side.
+
+    `schema` declares the comparison's column and then `period`.
+    """
+    roles = [
+        {schema.split()[0]: name, "period": period, "baseline": 1 - side, "current": side}
+        for name, sides in comparisons.items()
+        for side, periods in enumerate(sides)
+        for period in periods
+    ]
+    return local_table(spark, roles, f"{schema}, baseline int, current int")
 
 
 def grouped_ks_tests(distances: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -107,3 +158,8 @@ def with_every_feature(distances: DataFrame, features: Sequence[str]) -> DataFra
     measures = (F.max(name).alias(name) for name in distances.drop("feature").columns)
     # There are two rows per feature at most.
     return rows.repartition(1).groupBy("feature").agg(*measures)
+
+
+def _samples(before: DataFrame, after: DataFrame, features: Sequence[str]) -> PeriodSamples:
+    baseline, current = (feature_values(rows, features, ["period"]) for rows in (before, after))
+    return PeriodSamples(baseline.unionByName(current))

@@ -1,31 +1,29 @@
 """Replaying history to see how the retraining rule would have behaved."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import operator
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.functions.clock import utc_date
+from floorwatch.functions.clock import on_days, utc_date
 from floorwatch.functions.values import is_usable
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.training import train_per_group
 from floorwatch.operators.balance import broadcast_if_small
-from floorwatch.operators.distances import SIDES, ranged_distances
-from floorwatch.operators.drift import ALPHA, grouped_ks_tests
-from floorwatch.operators.ordering import RANGE, with_range
+from floorwatch.operators.distances import PeriodSamples
+from floorwatch.operators.drift import ALPHA, BASELINE, comparison_roles, grouped_ks_tests
 from floorwatch.operators.readings import feature_values, select_features
 from floorwatch.schemas import READING_KEY
 from floorwatch.sources.local import local_table
-from floorwatch.sources.scratch import materialize
 
-# A day long before any reading, which stands for the baseline among the days.
-BASELINE = date(1600, 1, 1)
 DAILY_CHECKS = (
     "record_date date, baseline_date date, max_ks double, drifted_features int, retrained boolean"
 )
-# Ranges must be fine, since each that stays unsettled is sorted once per pair of days.
-FEWEST_RANGES = 1000
 FIRST_LOOKAHEAD = 3
 LONGEST_LOOKAHEAD = 12
 
@@ -56,9 +54,8 @@ def walk_forward_retraining(
     periods = _by_period(baseline, current)
     checks = _daily_checks(periods, alpha)
     drifted = [check["record_date"] for check in checks if check["retrained"]]
-    models, _ = train_per_group(
-        periods.where(F.col("period").isin(BASELINE, *drifted)), "period", settings
-    )
+    training_rows = periods.where(F.col("period").isin(BASELINE, *drifted))
+    models, _ = train_per_group(training_rows, "period", settings, rows_of=_in_periods)
 
     trained = {row["period"] for row in models.facts.select("period").collect()}
     active = BASELINE
@@ -68,21 +65,24 @@ def walk_forward_retraining(
             active = check["record_date"]
     days = local_table(spark, checks, f"{DAILY_CHECKS}, model_date date")
 
-    both_models = F.explode(F.array_distinct(F.array("model_date", F.lit(BASELINE))))
-    rows = (
-        periods.where(is_usable())
-        .withColumnRenamed("period", "record_date")
-        .join(broadcast_if_small(days.select("record_date", "model_date")), "record_date")
-        .withColumn("period", both_models)
+    def served_by(model_dates: list[date]) -> Column:
+        return _in_periods([c["record_date"] for c in checks if c["model_date"] in model_dates])
+
+    # Each group of daily models reads only the days it served; the static model reads them all.
+    served = days.selectExpr("record_date AS period", "record_date", "model_date")
+    rows = periods.where(is_usable()).join(broadcast_if_small(served), "period")
+    daily = replace(models.keyed_by("model_date"), rows_of=served_by)
+    static = daily.only([BASELINE]).score(rows.withColumn("model_date", F.lit(BASELINE)))
+    verdicts = daily.score(rows).select("record_date", "is_outlier")
+    verdicts = verdicts.unionByName(
+        static.selectExpr("record_date", "is_outlier AS static"), allowMissingColumns=True
     )
-    by_active, by_static = F.col("period") == F.col("model_date"), F.col("period") == BASELINE
     counts = {
-        "readings": F.count_if(by_active),
-        "alerts": F.count_if(by_active & F.col("is_outlier")),
-        "static_alerts": F.count_if(by_static & F.col("is_outlier")),
+        "readings": F.count("is_outlier"),
+        "alerts": F.count_if("is_outlier"),
+        "static_alerts": F.count_if("static"),
     }
-    totals = (count.alias(name) for name, count in counts.items())
-    alerts = models.score(rows).groupBy("record_date").agg(*totals)
+    alerts = verdicts.groupBy("record_date").agg(*(c.alias(name) for name, c in counts.items()))
     return days.join(alerts, "record_date", "left").select(
         "record_date",
         F.nullif("model_date", F.lit(BASELINE)).alias("model_date"),
@@ -99,6 +99,14 @@ def _by_period(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return before.unionByName(after)
 
 
+def _in_periods(periods: Collection[date]) -> Column:
+    """Whether a row of `_by_period` is in one of the periods; scans skip the other days."""
+    days = enumerate(sorted(set(periods) - {BASELINE}))
+    streaks = (list(run) for _, run in groupby(days, lambda each: each[1].toordinal() - each[0]))
+    spans = (on_days("record_time", run[0][1], run[-1][1]) for run in streaks)
+    return F.col("period").isin(*periods) & reduce(operator.or_, spans, F.col("period") == BASELINE)
+
+
 def _daily_checks(periods: DataFrame, alpha: float) -> list[dict]:
     """One check per day; the calendar bounds their number.
 
@@ -107,14 +115,10 @@ def _daily_checks(periods: DataFrame, alpha: float) -> list[dict]:
     the results known so far, guesses that unknown days drift, and tests together the pairs it met.
     """
     days = sorted({row[0] for row in periods.select("period").distinct().collect()} - {BASELINE})
-    values = with_range(feature_values(periods, keep=["period"]), ["value"], at_least=FEWEST_RANGES)
-    cells = values.groupBy(RANGE, "period", "feature").agg(
-        F.count("*").alias("held"), F.avg("value").alias("value")
-    )
-    cells = materialize(cells, "daily-ranges")
+    samples = PeriodSamples(feature_values(periods, keep=["period", "record_time"]))
     results: dict[Pair, dict] = {}
     while untested := _untested_pairs(days, results):
-        results |= _test_pairs(values, cells, untested, alpha)
+        results |= _test_pairs(periods.sparkSession, samples, untested, alpha)
     return [
         dict(results[base, day], record_date=day, baseline_date=None if base == BASELINE else base)
         for base, day in _follow_baseline(days, results)
@@ -141,19 +145,13 @@ def _untested_pairs(days: Sequence[date], results: Mapping[Pair, dict]) -> set[P
 
 
 def _test_pairs(
-    values: DataFrame, cells: DataFrame, pairs: set[Pair], alpha: float
+    spark: SparkSession, samples: PeriodSamples, pairs: set[Pair], alpha: float
 ) -> dict[Pair, dict]:
     numbered = sorted(pairs)
-    roles = [
-        {"period": period, "pair": number, "baseline": 1 - side, "current": side}
-        for number, pair in enumerate(numbered)
-        for side, period in enumerate(pair)
-    ]
-    schema = "period date, pair int, baseline int, current int"
-    sides = broadcast_if_small(local_table(values.sparkSession, roles, schema))
-    counts = {side: F.col(side) * F.col("held") for side in SIDES}
-    summary = cells.join(sides, "period").withColumns(counts)
-    distances = ranged_distances(values.join(sides, "period"), summary, ["pair"], area=False)
+    comparisons = {number: ([base], [day]) for number, (base, day) in enumerate(numbered)}
+    roles = comparison_roles(spark, comparisons, "pair int, period date")
+    under_test = _in_periods({period for pair in pairs for period in pair})
+    distances = samples.distances(roles, "pair", area=False, within=under_test)
     tests = (
         grouped_ks_tests(distances, alpha)
         .groupBy("pair")

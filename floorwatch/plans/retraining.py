@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from floorwatch.models.forest import FALLBACK_SETTINGS, ForestSettings
-from floorwatch.models.store import READ_ERRORS, ModelNotFoundError, ModelStore
+from floorwatch.models.store import ModelNotFoundError, ModelStore
 from floorwatch.models.training import TooFewReadingsError, train_model
 from floorwatch.operators.drift import ALPHA, drift_report
-from floorwatch.operators.readings import readings_after_baseline
+from floorwatch.operators.readings import readings_after_baseline, row_identity
+from floorwatch.plans.drift_history import DriftReports
 from floorwatch.plans.training import record_training
-from floorwatch.schemas import READING_KEY
+from floorwatch.sources.folders import READ_ERRORS
 from floorwatch.sources.local import local_table
 from floorwatch.sources.snapshots import read_snapshot
 from floorwatch.sources.tables import scan_readings
@@ -54,28 +56,32 @@ def retrain_on_drift(
     new: DataFrame,
     store: ModelStore,
     alpha: float = ALPHA,
-    row_id: Sequence[str] = READING_KEY,
+    row_id: Sequence[str] | None = None,
     model_id: str | None = None,
+    settings: ForestSettings | None = None,
+    reports: DriftReports | None = None,
 ) -> DriftCheck:
     """If any feature drifted, train on the new readings alone and promote the result.
 
-    The active model's settings carry over. It stays active until the new one is fully saved.
+    The active model's settings carry over unless others are given. It stays active until the new
+    one is fully saved. The tests are saved in `reports` first, whatever their outcome.
     """
     previous_id = _active_model_id(store)
-    check = DriftCheck("no_new_data", new.count(), previous_id, previous_id)
-    if not check.new_rows:
-        return check
+    new_rows = new.count()
     report = sorted(drift_report(baseline, new, alpha=alpha).collect())
     for test in report:
         log.info("drift test: %s", test.asDict())
     drifted = ",".join(test["feature"] for test in report if test["drifted"])
-    check = replace(check, status="no_drift", report=report, drifted_features=drifted)
+    status = "drift" if drifted else "no_drift" if new_rows else "no_new_data"
+    if reports:
+        reports.save_check(datetime.now(UTC), status, report)
+    check = DriftCheck(status, new_rows, previous_id, previous_id, report, drifted)
     if not drifted:
         return check
 
-    settings = _inherited_settings(store)
+    settings = settings or _inherited_settings(store)
     try:
-        run = train_model(new, settings, row_id=row_id, model_id=model_id)
+        run = train_model(new, settings, row_id=row_id or row_identity(new), model_id=model_id)
     except TooFewReadingsError:
         return replace(check, status="no_training_rows")
     evidence = {f"{test['feature']}_{name}": test[name] for test in report for name in MEASURES}
@@ -104,14 +110,16 @@ def drift_check_and_retrain(
     """Run `retrain_on_drift` on the table's readings that are newer than the baseline.
 
     The baseline is the snapshot, so the same drift retrains on every call. With `moving_baseline`
-    it is the active model's own training rows, once a model has saved them.
+    it is the active model's own training rows, once a model has saved them. Every check's report
+    is saved in the store's folder `drift_reports`.
     """
     active = _active_model_id(store) if moving_baseline else None
     baseline = store.training_rows(active) if active else None
     if baseline is None:
         baseline = read_snapshot(spark, snapshot, snapshot_format)
     new = readings_after_baseline(scan_readings(spark, table), baseline, exact=moving_baseline)
-    return retrain_on_drift(baseline, new, store, alpha)
+    reports = DriftReports(spark, f"{store.location}/drift_reports")
+    return retrain_on_drift(baseline, new, store, alpha, reports=reports)
 
 
 def _active_model_id(store: ModelStore) -> str | None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwatch.models.store import ModelStore
 from floorwatch.operators import drift, histograms
-from floorwatch.plans import backtests, retraining
-from floorwatch.queries.inputs import snapshot_and_new
+from floorwatch.plans import backtests, drift_history, retraining
+from floorwatch.queries.inputs import snapshot_and_new, stored_readings
 from floorwatch.sources.dataset import table_path
 from floorwatch.sources.scratch import scratch_folder
 
@@ -42,6 +42,19 @@ def drift_check_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return check.to_frame(spark)
 
 
+def drift_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved reports of a drift check at the end of every week that has readings."""
+    reports = drift_history.run_drift_checks(
+        spark,
+        table_path(data_dir, "scored_readings"),
+        table_path(data_dir, "training_snapshot"),
+        drift_history.week_ends(stored_readings(spark, data_dir)),
+        scratch_folder(spark, "drift-reports"),
+        snapshot_format="parquet",
+    )
+    return reports.read()
+
+
 def rolling_drift_backtest(
     spark: SparkSession, data_dir: str, alpha: float = drift.ALPHA
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -10,13 +11,21 @@ from floorwatch.models.forest import ForestSettings
 from floorwatch.models.scoring import anomaly_scores
 from floorwatch.models.store import ModelStore
 from floorwatch.models.training import train_model
-from floorwatch.operators import drift, histograms, shared_baseline
-from floorwatch.plans import backtests, retraining
+from floorwatch.operators import drift, histograms
+from floorwatch.plans import backtests, drift_history, retraining
 from floorwatch.queries import drift as queries
 from floorwatch.schemas import FEATURES
 from floorwatch.sources.snapshots import export_snapshot
 from tests import naive
-from tests.support import assert_same_rows, at, reading, readings_frame, rows_of, typical_readings
+from tests.support import (
+    assert_same_rows,
+    at,
+    load,
+    reading,
+    readings_frame,
+    rows_of,
+    typical_readings,
+)
 
 
 def daily_tests(baseline, current) -> list[dict]:
@@ -96,8 +105,7 @@ def test_drift_by_day(spark, data_dir):
     assert_same_rows(queries.drift_by_day(spark, data_dir), expected)
 
 
-def test_daily_distances_with_ties_crossings_and_disjoint_ranges(spark, monkeypatch):
-    monkeypatch.setattr(shared_baseline, "RANKS_PER_CELL", 7)
+def test_daily_distances_with_ties_crossings_and_disjoint_ranges(spark):
     rng = random.Random(6)
     values = [60.0 if i % 3 == 0 else round(rng.gauss(60, 3), 1) for i in range(600)]
     days = [values, values[::2], [60.0], [-5.0, -4.0], [500.0] * 3, [x + 0.1 for x in values]]
@@ -110,6 +118,44 @@ def test_daily_distances_with_ties_crossings_and_disjoint_ranges(spark, monkeypa
     assert_same_rows(result, daily_tests(baseline, current))
 
 
+def test_a_wild_value_on_both_sides_leaves_the_daily_area_exact(spark):
+    rng, wild = random.Random(12), [reading("wild", at(), 1e20, -1e20)]
+    baseline, current = (typical_readings(rng, 900, warmer=shift) + wild for shift in (0, 2))
+    result = drift.drift_by_day(readings_frame(spark, baseline), readings_frame(spark, current))
+    assert_same_rows(result, daily_tests(baseline, current))
+
+
+def test_weekly_checks_cover_all_new_rows_before_them(spark, data_dir):
+    baseline, new = naive.snapshot_and_new(data_dir)
+    monday, week, expected = at(days=3), timedelta(weeks=1), []
+    for weeks in {(row["record_time"] - monday) // week for row in load(data_dir, "scored_readings")}:
+        checked_at = monday + (weeks + 1) * week
+        rows = [row for row in new if row["record_time"] < checked_at]
+        tests = {test["feature"]: test for test in naive.drift_tests(baseline, rows)}
+        status = "drift" if any(test["drifted"] for test in tests.values()) else "no_drift"
+        for feature in FEATURES:
+            untested = dict.fromkeys(retraining.MEASURES) | {"current_count": 0, "drifted": False}
+            untested |= {"feature": feature, "baseline_count": len(naive.values(baseline, feature))}
+            check = {"checked_at": checked_at, "status": status if rows else "no_new_data"}
+            expected.append(tests.get(feature, untested) | check)
+    assert_same_rows(queries.drift_check_history(spark, data_dir), expected)
+
+
+def test_a_repeated_check_is_saved_once_and_keeps_the_others(spark, tmp_path):
+    snapshot, table, reports = (f"{tmp_path}/{name}" for name in ("snapshot", "table", "reports"))
+    old = [reading("a", at(-i), x) for i, x in enumerate((1, 1, 2))]
+    new = [reading("a", at(i), x) for i, x in enumerate((1, 2, 2, 3, 9), start=1)]
+    export_snapshot(readings_frame(spark, old), snapshot)
+    readings_frame(spark, old + new).write.parquet(table)
+
+    drift_history.run_drift_checks(spark, table, snapshot, [at(5)], reports)
+    saved = drift_history.run_drift_checks(spark, table, snapshot, [at(1), at(5)], reports)
+
+    empty, full = sorted(saved.read().where("feature = 'humidity'").collect())
+    assert empty[2:] == ("no_new_data", 3, 0, None, None, None, False)
+    assert full[2:] == pytest.approx(("no_drift", 3, 4, 5 / 12, 31 / 35, 2 / 3, False))
+
+
 def test_estimated_distances_are_within_their_bounds(spark, data_dir):
     report = rows_of(queries.approx_drift_report(spark, data_dir))
     assert_estimates_hold(report, *naive.snapshot_and_new(data_dir))
@@ -219,3 +265,5 @@ def test_an_empty_store_gets_a_fallback_model_that_becomes_the_baseline(spark, t
     assert store.load_model().threshold == 0.5
     assert store.run(first.model_id)["metrics"]["temperature_ks_p_value"] == 0
     assert (second.status, second.model_id) == ("no_new_data", first.model_id)
+    saved = drift_history.DriftReports(spark, f"{store.location}/drift_reports").read()
+    assert [row["status"] for row in sorted(saved.collect())] == 3 * ["drift"] + 3 * ["no_new_data"]
