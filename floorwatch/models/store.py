@@ -1,13 +1,10 @@
 """Saved models and the history of their promotions, as four Parquet tables in one folder."""
 
-import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +14,11 @@ from floorwatch.models.schedule import ServiceSchedule
 from floorwatch.models.scoring import AnomalyModel, Forest, ModelSet, tag_model_version
 from floorwatch.schemas import FEATURES, MODEL_PROMOTIONS, MODEL_RUNS, MODEL_SCALERS
 from floorwatch.sources.dataset import TABLE_SCHEMAS, table_path
-from floorwatch.sources.folders import Folder
+from floorwatch.sources.folders import READ_ERRORS, Folder
 from floorwatch.sources.local import local_table
 
-MAX_PROMOTIONS = 100_000
-# What Spark raises for damaged or unreachable files.
-READ_ERRORS = (PySparkException, Py4JJavaError)
-
-log = logging.getLogger(__name__)
+# A schedule holds the whole history in the plan. Nothing else depends on the history's length.
+MAX_SCHEDULED_PROMOTIONS = 100_000
 
 
 class ModelNotFoundError(LookupError):
@@ -46,8 +40,7 @@ class ModelStore:
 
     def table(self, name: str) -> DataFrame:
         """'model_runs', 'model_scalers', 'model_nodes' or 'model_promotions'; empty if absent."""
-        folders = (Folder(self.spark, table_path(layer, name)) for layer in self._layers)
-        return reduce(DataFrame.unionByName, (each.read(TABLE_SCHEMAS[name]) for each in folders))
+        return self._layered(name, Folder.read)
 
     def record_runs(self, runs: DataFrame, scalers: DataFrame, nodes: DataFrame) -> None:
         """Save the parts of any number of runs under their ids, skipping those already saved."""
@@ -89,11 +82,12 @@ class ModelStore:
     def promote_model(self, model_id: str, at: datetime | None = None) -> None:
         """Make a saved model the active one; promoting an earlier model rolls back to it."""
         self.run(model_id)
-        number = (self.table("model_promotions").agg(F.max("promotion_id")).first()[0] or 0) + 1
+        history = self._folder("model_promotions")
+        newest = [row["promotion_id"] for row in self._newest_promotions(1)]
+        number = max(newest + history.numbers("promotion_id"), default=0) + 1
         promotion = {"model_id": model_id, "promoted_at": at or datetime.now(UTC)}
         rows = local_table(self.spark, [promotion], MODEL_PROMOTIONS).drop("promotion_id")
-        folder = self._folder("model_promotions") / f"promotion_id={number}"
-        folder.publish_new(rows.write.format("parquet"))
+        (history / f"promotion_id={number}").publish_new(rows.write.format("parquet"))
 
     def record_promotions(self, promotions: DataFrame) -> None:
         """Add a history of promotions under their own ids, skipping those already present."""
@@ -102,14 +96,6 @@ class ModelStore:
             raise self._missing(f"model {unsaved['model_id']!r}")
         self._folder("model_promotions").publish_partitions(promotions, "promotion_id")
 
-    def promotions(self) -> list[tuple[str, int]]:
-        """(model id, epoch microseconds) of every promotion, oldest first."""
-        ordered = self.table("model_promotions").orderBy("promotion_id").limit(MAX_PROMOTIONS + 1)
-        rows = ordered.select("model_id", F.unix_micros("promoted_at")).collect()
-        if len(rows) > MAX_PROMOTIONS:
-            raise ValueError(f"a store may hold at most {MAX_PROMOTIONS} promotions")
-        return [tuple(row) for row in rows]
-
     def first_model_id(self) -> str:
         """The model whose training started first."""
         first = self.table("model_runs").orderBy("started_at", "model_id").first()
@@ -118,22 +104,25 @@ class ModelStore:
         return first["model_id"]
 
     def active_model_id(self, default: str | None = None) -> str:
-        """The model promoted last; if no promotion can be read, `default` or the first model."""
-        try:
-            promotions = self.promotions()
-        except READ_ERRORS:
-            log.exception("cannot read the promotions in %s; using the default", self.location)
-            promotions = []
-        return promotions[-1][0] if promotions else default or self.first_model_id()
+        """The model promoted last; if no promotion can be read, `default` or the first model.
+
+        Damaged promotions are skipped with a warning. Any other failure to read them is raised.
+        """
+        newest = self._newest_promotions(1)
+        return newest[0]["model_id"] if newest else default or self.first_model_id()
 
     def previous_model_id(self) -> str:
         """The model promoted before the active one, or the active one if there was none."""
-        promotions = self.promotions()
-        return promotions[-2][0] if len(promotions) > 1 else self.active_model_id()
+        newest = self._newest_promotions(2)
+        return newest[-1]["model_id"] if newest else self.first_model_id()
 
     def schedule(self) -> ServiceSchedule:
         """The model in service at any time, which before the first promotion is the first model."""
-        return ServiceSchedule.from_promotions(self.first_model_id(), self.promotions())
+        newest = self._newest_promotions(MAX_SCHEDULED_PROMOTIONS + 1)
+        if len(newest) > MAX_SCHEDULED_PROMOTIONS:
+            raise ValueError(f"a schedule may hold at most {MAX_SCHEDULED_PROMOTIONS} promotions")
+        promotions = [(row["model_id"], row["micros"]) for row in reversed(newest)]
+        return ServiceSchedule.from_promotions(self.first_model_id(), promotions)
 
     def run(self, model_id: str) -> Row:
         """The model's run record."""
@@ -193,6 +182,7 @@ class ModelStore:
 
     def inventory(self) -> DataFrame:
         """Per saved model: its size, threshold, scaler and promotions, and whether it is active."""
+        promotions = self._layered("model_promotions", Folder.read_intact)
         sizes = (
             self.table("model_nodes")
             .groupBy("model_id")
@@ -206,7 +196,7 @@ class ModelStore:
             self.table("model_runs")
             .join(sizes, "model_id")
             .join(self.scaler_arrays(), "model_id")
-            .join(self.table("model_promotions").groupBy("model_id").count(), "model_id", "left")
+            .join(promotions.groupBy("model_id").count(), "model_id", "left")
             .select(
                 *sizes.columns,
                 "threshold",
@@ -217,6 +207,37 @@ class ModelStore:
             )
         )
 
+    def run_history(self) -> DataFrame:
+        """Every saved run with its parameters and metrics, which are null where it recorded none."""
+        normal, outliers = (
+            F.col("metrics")[name].cast("bigint") for name in ("normal_count", "outlier_count")
+        )
+        return self.table("model_runs").select(
+            *("model_id", "run_name", "started_at", "ended_at"),
+            *("n_estimators", "contamination", "random_state"),
+            normal.alias("normal_datapoints"),
+            outliers.alias("outlier_datapoints"),
+            F.try_divide(100 * outliers, normal + outliers).alias("outlier_percent"),
+            *("params", "metrics"),
+        )
+
+    def _newest_promotions(self, count: int) -> list[Row]:
+        """The last promotions that can be read, newest first, with their times in `micros`."""
+
+        def newest(read: Callable[[Folder, str], DataFrame]) -> list[Row]:
+            promotions = self._layered("model_promotions", read)
+            timed = promotions.withColumn("micros", F.unix_micros("promoted_at")).drop("promoted_at")
+            return timed.orderBy(F.desc("promotion_id")).take(count)
+
+        try:
+            return newest(Folder.read)
+        except READ_ERRORS:
+            return newest(Folder.read_intact)
+
+    def _layered(self, name: str, read: Callable[[Folder, str], DataFrame]) -> DataFrame:
+        folders = (Folder(self.spark, table_path(layer, name)) for layer in self._layers)
+        return reduce(DataFrame.unionByName, (read(each, TABLE_SCHEMAS[name]) for each in folders))
+
     def _rows_of(self, name: str, model_ids: Collection[str] | None) -> DataFrame:
         rows = self.table(name)
         return rows if model_ids is None else rows.where(F.col("model_id").isin(*model_ids))

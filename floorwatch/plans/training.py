@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from floorwatch.functions.values import is_usable
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.pca import project_pca
 from floorwatch.models.scoring import ModelSet
@@ -12,8 +14,11 @@ from floorwatch.models.store import ModelNotFoundError, ModelStore
 from floorwatch.models.training import TrainingRun, train_model, train_per_group
 from floorwatch.operators.balance import spread
 from floorwatch.operators.outliers import outlier_summary
-from floorwatch.operators.readings import label_predictions
+from floorwatch.operators.readings import label_predictions, row_identity
+from floorwatch.schemas import FEATURES
 from floorwatch.sources.folders import Folder
+from floorwatch.sources.local import local_table
+from floorwatch.sources.scratch import materialize
 from floorwatch.sources.snapshots import read_snapshot
 
 PCA_COMPONENTS = 3
@@ -53,11 +58,34 @@ def train_initial_model(
     snapshot_format: str = "csv",
 ) -> TrainingRun:
     """Train on the snapshot at that location and record the run under a new model id."""
-    run = train_model(spread(read_snapshot(spark, snapshot, snapshot_format)), settings)
+    readings = spread(read_snapshot(spark, snapshot, snapshot_format))
+    if snapshot_format == "csv":
+        # Training makes several passes, and parsing is the costliest part of one.
+        readings = materialize(readings.drop("is_outlier", "model_id"), "snapshot")
+    run = train_model(readings, settings)
     record_training(store, run, "initial training")
     return run
 
 
+def record_evaluations(saved: ModelStore, readings: DataFrame, target: ModelStore) -> None:
+    """Record every saved run in `target`, with how many of the usable readings its model flags.
+
+    A run that is already there stays as it is. The readings are scanned once per group of models.
+    """
+    points, counts = spread(readings.select(*FEATURES)).where(is_usable()), []
+    for model_ids, models in saved.load_models().groups:
+        judged = models.score(points.withColumn("model_id", F.explode(F.lit(model_ids))))
+        verdicts = F.count_if(~F.col("is_outlier")), F.count_if("is_outlier")
+        totals = judged.groupBy("model_id").agg(*verdicts).toDF("model_id", "normal", "outliers")
+        counts += totals.toArrow().to_pylist()
+    counted = local_table(saved.spark, counts, "model_id string, normal double, outliers double")
+    fresh = F.expr("map('normal_count', zeroifnull(normal), 'outlier_count', zeroifnull(outliers))")
+    metrics = F.map_zip_with(fresh, F.coalesce("metrics", fresh), lambda _, a, b: F.coalesce(a, b))
+    runs = saved.table("model_runs").join(counted, "model_id", "left").withColumn("metrics", metrics)
+    parts = (saved.table(name) for name in ("model_scalers", "model_nodes"))
+    target.record_runs(runs.drop("normal", "outliers"), *parts)
+
+
 def train_station_models(
     readings: DataFrame, location: str, settings: ForestSettings = STATION_SETTINGS
 ) -> DataFrame:
@@ -68,7 +96,8 @@ def train_station_models(
         (version / part).publish_new(rows.write.format("parquet"))
         return (version / part).read(rows.schema.toDDL())
 
-    return train_per_group(readings, "station_id", settings, save=save)[1]
+    row_id = row_identity(readings)
+    return train_per_group(readings, "station_id", settings, row_id=row_id, save=save)[1]
 
 
 def load_station_models(spark: SparkSession, location: str) -> ModelSet:

@@ -66,6 +66,13 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_station_models(stored_readings(spark, data_dir), location)
 
 
+def model_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's parameters, and its model's verdicts on the snapshot, as a store lists them."""
+    target = ModelStore(spark, scratch_folder(spark, "models"))
+    training.record_evaluations(ModelStore(spark, data_dir), snapshot(spark, data_dir), target)
+    return target.run_history().drop("params", "metrics")
+
+
 def record_and_promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of a new model store, once the saved runs and their promotions are in it."""
     runs, scalers, nodes, promotions = (

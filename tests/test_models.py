@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorwatch.models import evaluation
-from floorwatch.models.store import ModelNotFoundError, ModelStore
-from floorwatch.queries import scoring
+from floorwatch.models.store import MAX_SCHEDULED_PROMOTIONS, ModelNotFoundError, ModelStore
+from floorwatch.plans.training import record_evaluations
+from floorwatch.queries import scoring, training
 from floorwatch.schemas import FEATURES
-from floorwatch.sources.dataset import read_table
+from floorwatch.sources.dataset import read_table, table_path
+from floorwatch.sources.folders import READ_ERRORS
 from tests import naive
-from tests.support import assert_same_rows, at, load, rows_of
+from tests.support import assert_same_rows, at, load, pick, readings_frame, rows_of
 
 
 @pytest.fixture
@@ -64,8 +66,45 @@ def test_promotions_rollbacks_and_the_default_model(store, parts, tmp_path):
     assert store.schedule().model_ids == ("007", "b", "c", "b")
 
     # Made-up damage to the history of promotions.
-    next(tmp_path.rglob("promotion_id=3/*.parquet")).write_bytes(b"not parquet")
-    assert store.active_model_id() == "007"
+    for damaged, active in [(1, "b"), (3, "c"), (2, "007")]:
+        next(tmp_path.rglob(f"promotion_id={damaged}/*.parquet")).write_bytes(b"not parquet")
+        assert store.active_model_id() == active
+    store.promote_model("c")
+    assert store.active_model_id() == "c"
+
+
+def test_only_damage_lets_a_promotion_be_skipped(spark, store, parts):
+    store.record_runs(*parts)
+    other_table = spark.sql("SELECT 1L AS promotion_id, array(1) AS model_id")
+    other_table.write.parquet(table_path(store.location, "model_promotions"))
+    with pytest.raises(READ_ERRORS):
+        store.active_model_id()
+
+
+def test_the_active_model_loads_however_long_the_history(spark, store, parts):
+    store.record_runs(*parts)
+    history = spark.range(2 * MAX_SCHEDULED_PROMOTIONS).selectExpr(
+        "id AS promotion_id", "if(id % 2 = 0, 'c', 'b') AS model_id", "now() AS promoted_at"
+    )
+    history.write.parquet(table_path(store.location, "model_promotions"))
+    assert (store.load_model().model_id, store.previous_model_id()) == ("b", "c")
+
+
+def test_the_run_history_counts_each_models_verdicts(spark, data_dir):
+    models, usable = naive.SavedModels(data_dir), naive.usable(load(data_dir, "training_snapshot"))
+    expected = []
+    for model_id, run in models.runs.items():
+        flagged = int((models.scores(model_id, naive.matrix(usable)) > run["threshold"]).sum())
+        counts = {"normal_datapoints": len(usable) - flagged, "outlier_datapoints": flagged}
+        expected.append(run | counts | {"outlier_percent": 100 * flagged / len(usable)})
+    history = training.model_run_history(spark, data_dir)
+    assert_same_rows(history, pick(expected, *history.columns))
+
+
+def test_runs_evaluated_on_nothing_are_recorded_once_with_zero_counts(spark, store, awkward_dir):
+    for _ in range(2):
+        record_evaluations(ModelStore(spark, awkward_dir), readings_frame(spark, []), store)
+    assert [run[7:10] for run in store.run_history().collect()] == [(0, 0, None)] * 3
 
 
 def test_a_trial_store_leaves_its_base_alone(spark, awkward_dir, tmp_path):

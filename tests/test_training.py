@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -61,6 +62,14 @@ def test_the_scaler_divides_by_n_and_leaves_a_constant_feature_alone(spark):
     assert fitted["noise_level"][1:] == (3, 0.1, 1)
 
 
+def test_a_wild_reading_neither_overflows_the_scaler_nor_passes_as_normal(spark):
+    rows = [reading("wild", at(), 1e200), *typical_readings(random.Random(3), 99)]
+    run = train_model(readings_frame(spark, rows), SMALL)
+    assert run.model.scaler.scales[0] == pytest.approx(1e198 * math.sqrt(99))
+    assert np.isfinite(run.pca.axes).all()
+    assert [row["station_id"] for row in run.scored.where("is_outlier").collect()] == ["wild"]
+
+
 def test_the_forest_has_whole_trees(spark, sample_dir):
     size = min(256, len(naive.usable(load(sample_dir, "training_snapshot"))))
     grown = rows_of(training.fit_isolation_forest(spark, sample_dir))
@@ -90,6 +99,19 @@ def test_trees_draw_evenly_from_a_large_table_whatever_its_order(spark):
     assert_same_rows(fit_isolation_forest(rows.repartition(7), SMALL), nodes)
 
 
+def test_a_flood_of_identical_rows_is_sampled_evenly(spark):
+    rows = spark.range(90_000).selectExpr(
+        "'busy' AS station_id",
+        "timestamp_seconds(least(id, 60000)) AS record_time",
+        "double(id >= 60000) AS humidity",
+        "0D AS noise_level",
+        "0D AS temperature",
+    )
+    drawn = [node["size"] for node in fit_isolation_forest(rows, SMALL).where("node_no = 3").collect()]
+    assert len(drawn) == SMALL.n_estimators
+    assert np.mean(drawn) == pytest.approx(256 / 3, rel=0.04)
+
+
 def test_initial_training_flags_the_contamination_share(spark, data_dir):
     source = naive.usable(load(data_dir, "training_snapshot"))
     rows = with_features(training.train_initial_model(spark, data_dir), source)
@@ -112,6 +134,7 @@ def test_a_recorded_run_reloads_and_finds_held_out_faults(spark, tmp_path):
     assert record["params"]["pca_components"] == "3"
     assert record["metrics"] == {"normal_count": 1980, "outlier_count": 20}
     assert record["summary"] == "Normal Datapoints (99.0%): 1980 - Outliers (1.0%): 20"
+    assert store.run_history().first()[4:10] == (120, 0.01, 42, 1980, 20, 1.0)
     saved = store.training_rows(model.model_id)
     assert {"pca1", "pca2", "pca3", "label"} < set(saved.columns)
     assert saved.where(model.score() == F.col("anomaly_score")).count() == 2000
@@ -161,6 +184,13 @@ def test_bootstrap_keeps_every_reading_and_judges_the_usable_ones(spark, awkward
     assert flagged.min() >= np.quantile(scores, 0.99875) - 0.05
 
 
+def test_bootstrap_loads_a_table_without_a_usable_reading(spark, tmp_path):
+    rows = [reading("a", at(), None), reading("b", at(), math.nan, outlier=True)]
+    readings_frame(spark, rows).write.parquet(f"{tmp_path}/scored_readings.parquet")
+    unjudged = [dict(row, is_outlier=None, model_id=None) for row in rows]
+    assert_same_rows(tables.bootstrap_scored_table(spark, str(tmp_path)), unjudged)
+
+
 def test_each_station_is_judged_against_itself(spark, data_dir):
     stations = naive.grouped(naive.usable(load(data_dir, "scored_readings")), naive.station_of)
     source = [row for rows in stations.values() if len(rows) > 1 for row in rows]
@@ -186,6 +216,19 @@ def test_sharded_and_broadcast_station_models_agree(spark, tmp_path, monkeypatch
     assert_same_rows(alone.drop("threshold"), [r for r in sharded if r["station_id"] == "s2"])
 
 
+def test_a_large_model_set_is_scored_in_groups_without_a_shuffle(spark, awkward_dir, monkeypatch):
+    models = ModelStore(spark, awkward_dir).load_models()
+    rows = readings_frame(spark, [reading("a", at(), model=name) for name in ("007", "b", "c", "?")])
+    expected = rows_of(models.score(rows))
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", models.only(["007"]).nodes.count())
+    monkeypatch.delattr(scoring, "Shards")
+
+    grouped = replace(models, rows_of=F.col("model_id").isin)
+
+    assert [keys for keys, _ in grouped.groups] == [["007"], ["b", "c"]]
+    assert_same_rows(grouped.score(rows), expected, tolerance=0)
+
+
 def test_the_estimator_takes_any_numeric_columns(spark):
     rows = spark.range(400).selectExpr("id", "id % 7 AS x", "if(id = 9, 500, id % 11) AS y")
     estimator = IsolationForest(inputCols=["x", "y"], idCols=["id"], contamination=0.002)
