@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def label(name: str) -> Column:
+def label(name: Column | str) -> Column:
     """The label's value, or '' if the sample has none."""
     return F.coalesce(F.try_element_at("labels", F.lit(name)), F.lit(""))
 

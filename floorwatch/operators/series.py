@@ -11,10 +11,19 @@ so no task ever holds a whole series.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorwatch.functions.clock import DAY, MINUTE, ceil_time, instant, seconds_between, shift_time
+from floorwatch.functions.clock import (
+    DAY,
+    MINUTE,
+    SECOND,
+    ceil_time,
+    floor_time,
+    instant,
+    seconds_between,
+    shift_time,
+)
 from floorwatch.functions.labels import label_columns, label_set, label_text
 from floorwatch.functions.values import finite_or_null, is_finite
 from floorwatch.operators.runs import find_runs
@@ -116,6 +125,40 @@ def counter_increase(samples: DataFrame) -> DataFrame:
     return _labelled(whole.select(*SERIES, "samples", "resets", "increase"))
 
 
+def window_results(samples: DataFrame, first_step: Column, last_step: Column) -> DataFrame:
+    """At each step in a range, a series' `latest` value, `increase`, `rate` and `instant_rate`.
+
+    Each sample says in `window_seconds` how far to look back. All but `latest` need two samples.
+    Time is cut into blocks as long as the window, so a window is the tail of one block and the
+    head of the next, and a step costs the same however long the window is.
+    """
+    by, length = [*SERIES, "window_seconds"], F.col("window_seconds").cast("bigint") * SECOND
+    placement = {
+        "block_end": ceil_time("first_ts", length),
+        "first_step": ceil_time("first_ts", MINUTE),
+        "last_step": floor_time(shift_time("first_ts", length - 1), MINUTE),
+    }
+    points = _point_spans(samples, "window_seconds").withColumns(placement)
+    parts = _heads_and_tails(_join_spans(points, [*by, *placement]), [*by, "block_end"])
+    first, last = F.greatest("first_step", first_step), F.least("last_step", last_step)
+    steps = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(MINUTE))
+    at_steps = parts.where(first <= last).withColumn("step_time", F.explode(steps))
+    windows = _join_spans(at_steps, [*by, "step_time"])
+    changes = {
+        "increase": F.col("increase"),
+        "rate": F.col("increase") / seconds_between("first_ts", "last_ts"),
+        "instant_rate": F.col("instant_rate"),
+    }
+    return _labelled(
+        windows.select(
+            *by,
+            F.timestamp_micros("step_time").alias("step_time"),
+            F.col("last_value").alias("latest"),
+            *(F.when(F.col("samples") > 1, each).alias(name) for name, each in changes.items()),
+        )
+    )
+
+
 def aggregate_series(steps: DataFrame, without: Sequence[str]) -> DataFrame:
     """Count, sum and average the series of each metric that differ only in the given labels."""
     grouped = steps.groupBy("metric", label_set(without).alias("series"), "step_time")
@@ -234,10 +277,13 @@ def _repeat_for_later_steps(rows: DataFrame, minutes: int) -> DataFrame:
     return rows.withColumn("_delay", delay).withColumn("step_time", later).drop("_delay")
 
 
-def _minute_spans(samples: DataFrame) -> DataFrame:
-    """Summarise each counter's growth inside each minute."""
-    spans = _points(_finite(samples)).selectExpr(
+def _point_spans(samples: DataFrame, *keep: str) -> DataFrame:
+    """Each point of a series, per value of the `keep` columns, as a span of its own."""
+    finite = samples.where(is_finite("value")).withColumn("series", label_set())
+    points = finite.groupBy(*SERIES, *keep, "ts").agg(F.max("value").alias("value"))
+    return points.selectExpr(
         *SERIES,
+        *keep,
         "ts AS first_ts",
         "ts AS last_ts",
         "value AS first_value",
@@ -247,10 +293,56 @@ def _minute_spans(samples: DataFrame) -> DataFrame:
         "0D AS increase",
         "double(NULL) AS instant_rate",
     )
-    minutes = spans.withColumn("step_time", ceil_time("first_ts", MINUTE))
+
+
+def _minute_spans(samples: DataFrame) -> DataFrame:
+    """Summarise each counter's growth inside each minute."""
+    minutes = _point_spans(samples).withColumn("step_time", ceil_time("first_ts", MINUTE))
     return _join_spans(minutes, ["step_time", *SERIES])
 
 
+def _growth(before: Column, value: Column) -> Column:
+    return F.when(value < before, value).otherwise(value - before)
+
+
+def _heads_and_tails(spans: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each span joined with all before it in its block, and with all after it.
+
+    Either comes with the steps, `first_step` to `last_step`, whose window holds just that part.
+    """
+    forwards = Window.partitionBy(*block).orderBy("first_ts")
+    backwards = Window.partitionBy(*block).orderBy(F.desc("first_ts"))
+    growth = _growth(F.lag("last_value").over(forwards), F.col("first_value"))
+    pause = seconds_between(F.lag("last_ts").over(forwards), "first_ts")
+    linked = spans.withColumns(
+        {
+            "growth_in": F.zeroifnull(growth),
+            "growth_out": F.zeroifnull(
+                _growth(F.col("last_value"), F.lead("first_value").over(forwards))
+            ),
+            "instant_rate": F.coalesce("instant_rate", growth / pause),
+        }
+    )
+
+    def totals(order: WindowSpec, link: str, *ends: str) -> dict[str, Column]:
+        sums = {name: F.sum(name).over(order) for name in ("samples", "resets")}
+        sums["increase"] = F.sum(F.col("increase") + F.col(link)).over(order)
+        return sums | {name: F.first(name).over(order) for name in ends}
+
+    head = totals(forwards, "growth_in", "first_ts", "first_value")
+    overtaken = shift_time(F.lead("first_step").over(forwards), -MINUTE)
+    head["last_step"] = F.least(overtaken, floor_time("block_end", MINUTE))
+    tail = totals(backwards, "growth_out", "last_ts", "last_value", "instant_rate")
+    uncovered = F.greatest(F.lag("last_step").over(forwards), floor_time("block_end", MINUTE))
+    tail["first_step"] = shift_time(uncovered, MINUTE)
+    fields = spans.drop(*block).columns
+    parts = (
+        F.struct(*(part.get(name, F.col(name)).alias(name) for name in fields))
+        for part in (head, tail)
+    )
+    return linked.select(*block, F.array(*parts).alias("parts")).select(*block, F.inline("parts"))
+
+
 def _join_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join each group's consecutive spans of a counter into one, adding the growth between them."""
     in_order = Window.partitionBy(*by).orderBy("first_ts")
@@ -261,7 +353,7 @@ def _join_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
         }
     )
     value, before = F.col("first_value"), F.col("value_before")
-    growth = F.when(value < before, value).otherwise(value - before)
+    growth = _growth(before, value)
     instant_rate = F.coalesce("instant_rate", growth / seconds_between("ts_before", "first_ts"))
     return linked.groupBy(*by).agg(
         F.min("first_ts").alias("first_ts"),

@@ -1,11 +1,14 @@
 """Queries behind the monitoring dashboard."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwatch.operators import panels
+from floorwatch.operators import panels, views
 from floorwatch.plans import dashboard
-from floorwatch.queries.inputs import metric_samples
+from floorwatch.queries.inputs import AS_OF, AS_OF_LITERAL, metric_samples
 from floorwatch.queries.series import SERIES_VIEWS
+from floorwatch.sources.dataset import read_table
 from floorwatch.sources.scratch import scratch_folder
 
 
@@ -16,6 +19,66 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.read_dashboard(spark, location)
 
 
+def dashboard_view(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = "broker-.*",
+    instance: str = "broker-[13].*",
+    topic: str = "sensor-.*",
+    start: datetime = AS_OF - timedelta(hours=1),
+    end: datetime = AS_OF,
+) -> DataFrame:
+    """The last, lowest and highest value of each curve for chosen clusters, brokers and topics."""
+    samples = metric_samples(spark, data_dir).union(read_table(spark, data_dir, "broker_samples"))
+    definitions = read_table(spark, data_dir, "dashboard_panels")
+    choices = {"job": job, "instance": instance, "topic": topic}
+    return views.summarize_curves(views.dashboard_curves(samples, definitions, choices, start, end))
+
+
+DASHBOARD_VIEW_SQL = f"""
+WITH points AS (
+    SELECT regexp_replace(metric, '^driver_[0-9]+_', 'driver_') AS name, ts, max(value) AS value,
+           map_from_entries(list_sort([e FOR e IN map_entries(labels) IF e.value <> ''])) AS tags
+    FROM (FROM metric_samples UNION ALL BY NAME FROM broker_samples)
+    WHERE isfinite(value) GROUP BY ALL
+), selected AS (
+    SELECT panel, measure, name, tags, ts, value, step_time,
+           if(value < lag(value) OVER w, value, value - lag(value) OVER w) AS growth,
+           (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS pause
+    FROM dashboard_panels JOIN points ON name IN (metric, divisor_metric)
+    JOIN (SELECT {AS_OF_LITERAL} - to_minutes(range) AS step_time FROM range(61))
+        ON ts <= step_time AND ts > step_time - to_seconds(window_seconds)
+    WHERE len([m FOR m IN matchers IF (coalesce(tags[m.label], '') = m.value) <> m.equal]) = 0
+      AND len([s FOR s IN selectors IF NOT regexp_full_match(coalesce(tags[s], ''), CASE s
+          WHEN 'job' THEN 'broker-.*' WHEN 'topic' THEN 'sensor-.*' ELSE 'broker-[13].*' END)]) = 0
+    WINDOW w AS (PARTITION BY panel, measure, name, tags, step_time ORDER BY ts)
+), results AS (
+    SELECT panel, measure, name, tags, step_time, CASE any_value(kind)
+        WHEN 'latest' THEN arg_max(value, ts) WHEN 'increase' THEN sum(growth)
+        WHEN 'rate' THEN sum(growth) / sum(pause) ELSE arg_max(growth / pause, ts) END AS result
+    FROM selected JOIN dashboard_panels USING (panel, measure) GROUP BY ALL
+), combined AS (
+    SELECT panel, measure, name, step_time, coalesce(tags['job'], '') AS job,
+           coalesce(array_to_string([coalesce(tags[l], '') FOR l IN legend_labels], ','), '')
+               AS legend,
+           CASE any_value(combine) WHEN 'sum' THEN sum(result) WHEN 'mean' THEN avg(result)
+                ELSE count(*) END AS x
+    FROM results JOIN dashboard_panels USING (panel, measure)
+    WHERE result <= coalesce(at_most, 'infinity') GROUP BY ALL
+), curves AS (
+    SELECT panel, job, legend, measure, step_time, band_names, band_limits,
+           any_value(shift) + any_value(factor) * (max(x) FILTER (name = metric) / if(
+               any_value(divisor_metric) IS NULL, 1,
+               nullif(max(x) FILTER (name = divisor_metric), 0))) AS value
+    FROM combined JOIN dashboard_panels USING (panel, measure) GROUP BY ALL
+)
+SELECT panel, job, legend, measure, count(*) AS points, max(step_time) AS last_step,
+       arg_max(value, step_time) AS last_value, min(value) AS min_value, max(value) AS max_value,
+       arg_max(band_names[1 + len([l FOR l IN band_limits IF l <= value])], step_time) AS band
+FROM curves WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+
 def cluster_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's brokers, controllers, topics and partition health by minute, with bands."""
     return panels.cluster_health(metric_samples(spark, data_dir))

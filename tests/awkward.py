@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from floorwatch.schemas import FEATURES
 from tests import naive
-from tests.support import at, reading, typical_readings
+from tests.support import at, panel, reading, typical_readings
 
 STATIONS = ["busy"] * 4 + ["a", "A", "a ", ' #bay, "7"', "küh\\l\n東", "𝒳", "ｚ", "it's"]
 GAPS = [0.001, 0.5, 1, 1, 1, 1, 2, 59.999, 60, 60, 60.001, 300, 3600]
@@ -46,6 +46,24 @@ DOCUMENTS = [
     "{BODY}{BODY}",
     "{BODY},{BODY}",
     "{BODY}]}",
+    '{BODY}],"x":[',
+    '{BODY}],"closed":true} junk',
+    '{BODY}, {"end": true}]',
+    '{BODY, "x": +INF}',
+    '{BODY, "x": +Infinity}',
+    '{BODY, "x": "+INF"}',
+    '{BODY, "humidity": +INF}',
+    '{BODY, "humidity": -INF}',
+    '{BODY, "humidity": "d5"}',
+    '{BODY, "humidity": 01}',
+    '{BODY, "hum\\u0069dity": 7}',
+    '{BODY, "humidity": {"v": 1, "v": 2}}',
+    '{BODY, "humidity": {"v": 1, "v": 2}, "humidity": 5}',
+    '{BODY, "x": ' + "9" * 1200 + "}",
+    '{BODY, "humidity": 0.' + "3" * 1200 + "}",
+    '{BODY, "' + "k" * 60_000 + '" : 1}',
+    '{BODY, "x": [' + "1, " * 20_000 + "1]}",
+    "{BODY, 1: 2}",
     "{BODY,}",
     "{BODY",
     "[{BODY}]",
@@ -122,7 +140,7 @@ LABEL_SETS = [
 COLUMN_TYPES = {
     "labels": pa.map_(pa.string(), pa.string()),
     **dict.fromkeys(("n_estimators", "random_state", "sample_size"), pa.int32()),
-    **dict.fromkeys(("feature_index", "size"), pa.int32()),
+    **dict.fromkeys(("feature_index", "size", "window_seconds"), pa.int32()),
 }
 
 
@@ -138,6 +156,8 @@ def write_awkward_tables(folder: Path) -> None:
         "backup_lines": [{"line_no": 3 * i, "line": line} for i, line in enumerate(LINES)],
         "metric_samples": _samples(rng),
         **_models(rng),
+        "broker_samples": [dict(row, metric=f"more_{row['metric']}") for row in _samples(rng)],
+        "dashboard_panels": _panels(),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -237,6 +257,27 @@ def _samples(rng):
     return rows + rng.sample(rows, 100)
 
 
+def _panels():
+    whole_broker = [{"label": "topic", "equal": True, "value": ""}]
+    not_second = [{"label": "instance", "equal": False, "value": "broker-2"}]
+    bands = {"band_names": ["green", "amber", "red"], "band_limits": [500.0, 600.0]}
+    counters = [
+        panel("more_bytes_in_total", kind, seconds, legend_labels=["instance", "topic"])
+        for kind in ("latest", "increase", "rate", "instant_rate")
+        for seconds in (20, 60, 90, 300, 3600)
+    ]
+    return counters + [
+        panel("messages_in_total", "rate", matchers=whole_broker, selectors=["instance"]),
+        panel("log_size_bytes", selectors=["topic"]),
+        panel("jvm_threads", selectors=["job"]),
+        panel("request_time_ms", combine="mean", matchers=not_second, **bands),
+        panel("partition_replicas", combine="count", at_most=1.0),
+        panel("broker_leader_count", divisor_metric="broker_partition_count", factor=100.0),
+        panel("up", divisor_metric="up"),
+        panel("driver_heap_used_bytes", factor=-2.0, shift=100.0),
+    ]
+
+
 def _models(rng):
     runs, scalers, nodes = [], [], []
     models = [("007", 60, 64, 0.02), ("b", 12, 2, None), ("c", 9, 99, 0.05)]

@@ -28,6 +28,24 @@ def reading(station, time, humidity=60.0, noise=50.0, temperature=25.0, outlier=
     }
 
 
+def panel(metric, kind="latest", window_seconds=300, **settings) -> dict:
+    """A dashboard definition that sums all series of the metric, unless the settings differ."""
+    lists = ("matchers", "legend_labels", "band_names", "band_limits", "selectors")
+    return {
+        "panel": metric,
+        "measure": f"{kind} {window_seconds}",
+        "metric": metric,
+        "kind": kind,
+        "window_seconds": window_seconds,
+        "combine": "sum",
+        "factor": 1.0,
+        "shift": 0.0,
+        **dict.fromkeys(("at_most", "divisor_metric")),
+        **{name: [] for name in lists},
+        **settings,
+    }
+
+
 def typical_readings(rng, count: int, days: int = 0, warmer: float = 0.0) -> list[dict]:
     """Normally distributed readings of one day, half of them from one station."""
     return [

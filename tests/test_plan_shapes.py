@@ -31,6 +31,11 @@ def test_a_panel_reads_only_its_metrics(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters:.*In\(metric", plan)
 
 
+def test_a_dashboard_view_reads_only_its_time_range(spark, sample_dir, plan_of):
+    plan = plan_of(dashboard.dashboard_view(spark, sample_dir), "formatted")
+    assert len(re.findall(r"PushedFilters:.*GreaterThan\(ts.*LessThanOrEqual\(ts", plan)) == 2
+
+
 def test_newest_outliers_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(outliers.latest_anomalies(spark, sample_dir))
     per_station = plan_of(outliers.latest_anomalies_per_station(spark, sample_dir))
@@ -41,7 +46,8 @@ def test_messages_are_parsed_and_scored_once_without_a_shuffle(spark, sample_dir
     model = ModelStore(spark, sample_dir).load_model()
     valid = valid_readings(read_table(spark, sample_dir, "sensor_messages"))
     plan = plan_of(valid.withColumn("score", model.score()))
-    assert (plan.count("RLIKE"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    steps = ("regexp_extract_all", "ArrowEvalPython", "Exchange")
+    assert list(map(plan.count, steps)) == [1, 1, 0]
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,15 @@
 """Metric series and the dashboard."""
 
-from floorwatch.operators import panels, series
-from floorwatch.plans.dashboard import PANELS
+import pytest
+
+from floorwatch.operators import panels, series, views
+from floorwatch.plans.dashboard import PANELS, dashboard_refresh, read_dashboard
 from floorwatch.queries import dashboard
-from floorwatch.schemas import METRIC_SAMPLES
+from floorwatch.schemas import DASHBOARD_PANELS, METRIC_SAMPLES
 from floorwatch.sources.dataset import read_table
 from floorwatch.sources.local import local_table
 from tests import naive
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, panel, rows_of
 
 
 def counter(spark, points, labels=({},)):
@@ -49,3 +51,46 @@ def test_the_dashboard_holds_every_panel_as_computed_from_the_raw_samples(spark,
         (row["job"], row["step_time"]): (row["brokers_online"], row["broker_band"])
         for row in rows_of(panels.cluster_health(samples))
     }
+
+
+def test_dashboard_points_worked_out_by_hand(spark, tmp_path):
+    def sample(metric, instance, second, value):
+        labels = {"job": "east", "instance": instance}
+        return {"metric": metric, "labels": labels, "ts": at(second), "value": value}
+
+    rows = [sample("broker_leader_count", "one", 0, 3), sample("broker_leader_count", "two", -9, 1)]
+    rows += [sample("broker_partition_count", "one", -20, 12)]
+    rows += [sample("broker_under_replicated", "two", -30, 5)]
+    dashboard_refresh(local_table(spark, rows, METRIC_SAMPLES), str(tmp_path))
+
+    points = {
+        (point["measure"], point["legend"]): (point["value"], point["band"])
+        for point in rows_of(read_dashboard(spark, str(tmp_path)))
+        if point["step_time"] == at()
+    }
+    assert points["brokers_online", ""] == (2, "amber")
+    assert points["under_replicated", ""] == (5, "red")
+    assert points["leader_percent", "instance=one"] == (25, None)
+
+
+@pytest.mark.parametrize(
+    ("choices", "start", "end", "expected"),
+    [
+        ({}, None, None, {60: 20, 120: 60, 180: 66}),
+        ({"job": "e.*", "topic": "none"}, None, None, {60: 10, 120: 30, 180: 33}),
+        ({"job": "e"}, None, None, {}),
+        ({"job": "east"}, at(90), at(200), {120: 30, 180: 3}),
+    ],
+)
+def test_a_view_follows_the_choices_and_its_increase_spans_the_range(
+    spark, choices, start, end, expected
+):
+    points = [(at(30), 0), (at(60), 10), (at(120), 30), (at(180), 3)]
+    samples = counter(spark, points, labels=[{"job": "east"}, {"job": "west"}])
+    definitions = [panel("x_total", "increase", 5, selectors=["job"])]
+    curves = views.dashboard_curves(
+        samples, local_table(spark, definitions, DASHBOARD_PANELS), choices, start, end
+    )
+    totals = rows_of(curves.groupBy("step_time").sum("value"))
+    values = {point["step_time"]: point["sum(value)"] for point in totals}
+    assert values == {at(second): value for second, value in expected.items()}
