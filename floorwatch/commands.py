@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwatch.models.forest import ForestSettings
 from floorwatch.models.serving import predict_requests
 from floorwatch.models.store import ModelStore
-from floorwatch.operators import outliers
+from floorwatch.operators import outliers, views
 from floorwatch.operators.drift import ALPHA
-from floorwatch.plans import backups, dashboard, maintenance, retraining, training
-from floorwatch.schemas import METRIC_SAMPLES, READINGS, REQUESTS, WRITES
+from floorwatch.plans import backups, dashboard, drift_history, maintenance, retraining, training
+from floorwatch.schemas import DASHBOARD_PANELS, METRIC_SAMPLES, READINGS, REQUESTS, WRITES
 from floorwatch.sources.snapshots import export_snapshot, read_snapshot
 from floorwatch.sources.tables import DailyTable, scan_readings
-from floorwatch.sources.topics import read_message_stream
+from floorwatch.sources.topics import bounded_reader, read_message_stream
 from floorwatch.streaming.ingest import DropResends, IngestQuality, UpsertReadings
+from floorwatch.streaming.job import format_sink
 from floorwatch.streaming.monitors import CounterRates, DriftMonitor
 from floorwatch.streaming.scoring import ModelHotSwap, OutlierWindows, RetrainLoop, ScoreAndStore
 from floorwatch.streaming.stations import LatestAnomaliesBoard, StationStatus, TrailingResiduals
@@ -92,6 +93,26 @@ def check_drift(
     return check.to_frame(spark)
 
 
+def weekly_drift(
+    spark: SparkSession, table: str, snapshot: str, reports: str, snapshot_format: str = "csv"
+) -> DataFrame:
+    """Save a drift report for the end of each finished week that lacks one, and list them all."""
+    ends = drift_history.week_ends(scan_readings(spark, table))
+    past = [end for end in ends if end <= datetime.now(UTC)]
+    saved = drift_history.run_drift_checks(spark, table, snapshot, past, reports, snapshot_format)
+    return saved.read()
+
+
+def drift_reports(spark: SparkSession, reports: str) -> DataFrame:
+    """List saved drift reports; those of check-drift are in the store's folder drift_reports."""
+    return drift_history.DriftReports(spark, reports).read()
+
+
+def runs(spark: SparkSession, store: str) -> DataFrame:
+    """List a store's training and retraining runs with their parameters and metrics."""
+    return ModelStore(spark, store).run_history()
+
+
 def models(spark: SparkSession, store: str) -> DataFrame:
     """List the models in a store."""
     return ModelStore(spark, store).inventory()
@@ -156,7 +177,7 @@ def rescore(spark: SparkSession, table: str, store: str, name: str = "") -> None
 
 
 def compact(spark: SparkSession, table: str, day: date, name: str = "") -> None:
-    """Merge the small files that streaming appended to one day of the readings table."""
+    """Merge the appends and upserts of one day of the readings table."""
     DailyTable(spark, table).create(name).compact([day])
 
 
@@ -176,6 +197,28 @@ def refresh_dashboard(spark: SparkSession, samples: str, output: str) -> None:
     dashboard.dashboard_refresh(spark.read.schema(METRIC_SAMPLES).parquet(samples), output)
 
 
+def view_dashboard(
+    spark: SparkSession,
+    samples: str,
+    panels: str,
+    choose: Sequence[str] = (),
+    start: str = "",
+    end: str = "",
+    curves: bool = False,
+) -> DataFrame:
+    """Summarise a table of panel definitions over metric samples, or give their whole curves.
+
+    Choose series by patterns, as in job=broker-.* topic=alerts. The range is given in ISO times.
+    """
+    points = views.dashboard_curves(
+        spark.read.schema(METRIC_SAMPLES).parquet(samples),
+        spark.read.schema(DASHBOARD_PANELS).parquet(panels),
+        _as_dict(choose),
+        *(datetime.fromisoformat(time) if time else None for time in (start, end)),
+    )
+    return points if curves else views.summarize_curves(points)
+
+
 def publish(spark: SparkSession, table: str, sink: str, options: Sequence[str] = ()) -> None:
     """Replay stored readings as messages to a sink such as kafka or text."""
     maintenance.publish_readings(scan_readings(spark, table), sink, _as_dict(options))
@@ -193,10 +236,13 @@ def stream(
     baseline: str = "",
     every: str = "",
     partitions: int = 0,
+    sink: str = "",
+    sink_options: Sequence[str] = (),
 ) -> None:
     """Run a streaming job on a source such as kafka or parquet, at an interval or until drained.
 
-    The baseline is a CSV snapshot. Give a number of partitions if the source has too few.
+    The baseline is a CSV snapshot. Give a number of partitions if the source has too few. With a
+    sink format, score-and-store also sends its scored rows there.
     """
     if job not in STREAM_JOBS:
         raise ValueError(f"the streaming jobs are {', '.join(STREAM_JOBS)}")
@@ -210,12 +256,17 @@ def stream(
     for need in needs:
         if inputs[need] is None:
             raise ValueError(f"{job} needs --{need}")
+    arguments = {need: inputs[need] for need in needs}
+    if sink:
+        if job_class is not ScoreAndStore:
+            raise ValueError(f"{job} takes no --sink")
+        arguments["sink"] = format_sink(sink, _as_dict(sink_options))
 
     if schema:
-        rows = spark.readStream.load(format=source, schema=schema, **_as_dict(options))
+        rows = bounded_reader(spark, source, _as_dict(options)).schema(schema).load()
     else:
         rows = read_message_stream(spark, source, _as_dict(options))
-    running = job_class(spark, output, **{need: inputs[need] for need in needs})
+    running = job_class(spark, output, **arguments)
     running.start(rows.repartition(partitions) if partitions else rows, every).awaitTermination()
 
 
