@@ -44,6 +44,8 @@ def remove_repeated_windows(
     suspects = _by_text(runs.join(recurring, "minimiser"), "minimiser", "crowded")
     repeats = (
         texts.join(suspects, IDENTITY)
+        # What a task settles depends on the order of its rows, and a retry must settle the same.
+        .sortWithinPartitions(*IDENTITY)
         .mapInArrow(partial(minimisers.pack_segments, rule), SEGMENTS)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "doc_key")
@@ -54,6 +56,6 @@ def remove_repeated_windows(
 
 
 def _by_text(runs: DataFrame, *more: str) -> DataFrame:
-    """Each text's distinct runs, whose number its length bounds."""
-    listed = F.collect_set(F.struct("first", "count", *more))
+    """Each text's distinct runs in order, whose number its length bounds."""
+    listed = F.sort_array(F.collect_set(F.struct("first", "count", *more)))
     return runs.groupBy(*IDENTITY).agg(listed.alias("runs"))
