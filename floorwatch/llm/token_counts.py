@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer version, kept current from signed changes.
 
 A change is a document's count with a sign: an insert adds it, a delete takes it away, and a
-revision does both. The totals are sums of changes, so a commit costs as much as its own rows, and
-batches may arrive in any order.
+revision does both. A commit adds its changes to the last totals and never looks at the corpus, so
+it costs as much as its own rows, and batches may arrive in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from floorwatch.llm.bpe import Vocabulary, encode
 from floorwatch.sources.folders import Folder, read_parquet
 
 GROUP = ("source", "lang", "tokenizer_version")
-DELTAS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long"
+TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long"
 ESTIMATE = "estimate"
 
 
@@ -49,7 +49,7 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """A folder with the summed changes of each committed batch."""
+    """A folder with one version of the totals per committed batch, under `version=N/batch=ID`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
@@ -58,26 +58,37 @@ class TokenRollup:
         """Apply all of the changes or none; false, with no effect, if the batch is already in.
 
         It can be passed to `foreachBatch` as it is. A null count is 0, and a change with a null
-        sign has no effect. Each task sums its own rows first, so a large source is no hot key.
+        sign has no effect. Each task sums its own rows first, so a large source is no hot key. If
+        another job commits meanwhile, this one fails and can be run again.
         """
-        target = self._folder / f"batch={batch_id}"
-        if target.exists():
+        newest = max(self._folder.numbers("version"), default=0)
+        if self._folder.glob(f"version=*/batch={batch_id}"):
             return False
         sign = F.col("sign").cast("long")
-        tokens = (sign * F.col("n_tokens")).alias("n_tokens")
-        deltas = _summed(changes.select(*GROUP, sign.alias("n_docs"), tokens))
-        return target.publish(deltas.write.format("parquet"))
+        deltas = changes.select(*GROUP, sign, sign * F.col("n_tokens"))
+        totals = _summed(self._read(f"version={newest}/batch=*").union(deltas))
 
-    def totals(self, up_to: int | None = None) -> DataFrame:
-        """`n_docs` and `n_tokens` per group, over all batches or those up to an id.
+        def claim() -> Folder:
+            if (version := self._folder / f"version={newest + 1}").exists():
+                raise FileExistsError(f"another job committed to {self._folder.location}")
+            return version
+
+        self._folder.publish_version(totals.write.format("parquet"), f"batch={batch_id}", claim)
+        return True
+
+    def totals(self, after: int | None = None) -> DataFrame:
+        """`n_docs` and `n_tokens` per group, now or just after the batch with that id came in.
 
         A null source or language is a group like any other. A group whose changes cancel out has
         no row, and one whose deletes came before their inserts is negative until those arrive.
         """
-        folder = self._folder
-        batches = [n for n in folder.numbers("batch") if up_to is None or n <= up_to]
-        paths = [f"{folder.location}/batch={n}" for n in batches]
-        return _summed(read_parquet(folder.spark, DELTAS, paths))
+        if after is not None:
+            return self._read(f"version=*/batch={after}")
+        return self._read(f"version={max(self._folder.numbers('version'), default=0)}/batch=*")
+
+    def _read(self, pattern: str) -> DataFrame:
+        paths = [f"{self._folder.location}/{path}" for path in self._folder.glob(pattern)]
+        return read_parquet(self._folder.spark, TOTALS, paths)
 
 
 def _summed(deltas: DataFrame) -> DataFrame:

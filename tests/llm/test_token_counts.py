@@ -40,13 +40,14 @@ def recount(counts: list[dict]) -> list[dict]:
 def test_totals_follow_inserts_deletes_and_revisions_in_any_order(spark, rollup):
     first, revised = random_counts(1, 200), random_counts(2, 40)
     batches = {
-        2: revisions(local_table(spark, first[160:], COUNTS), local_table(spark, revised, COUNTS)),
-        0: inserts(local_table(spark, first, COUNTS)),
+        0: inserts(local_table(spark, first[:160], COUNTS)),
         1: deletes(local_table(spark, first[:150], COUNTS)),
+        3: revisions(local_table(spark, first[160:], COUNTS), local_table(spark, revised, COUNTS)),
+        2: inserts(local_table(spark, first[160:], COUNTS)),
     }
     assert all(rollup.commit(changes, batch_id) for batch_id, changes in batches.items())
-    assert_same_rows(rollup.totals(up_to=0), recount(first))
-    assert_same_rows(rollup.totals(up_to=1), recount(first[150:]))
+    assert_same_rows(rollup.totals(after=0), recount(first[:160]))
+    assert_same_rows(rollup.totals(after=1), recount(first[150:160]))
     assert_same_rows(rollup.totals(), recount(first[150:160] + revised))
 
 
