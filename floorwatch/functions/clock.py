@@ -28,7 +28,7 @@ def epoch_micros(moment: datetime) -> int:
 
 
 def on_days(time: str, first: date, last: date) -> Column:
-    """Whether the time is on one of these UTC days or between them, in a form that scans can use."""
+    """Whether the time is on these UTC days or between them, in a form that scans can use."""
     start, end = (instant(datetime(day.year, day.month, day.day)) for day in (first, last))
     return (F.col(time) >= start) & (F.col(time) < shift_time(end, DAY))
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 NUMBER = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][+-]?\d{1,3}+)?"
 ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-?Infinity|NaN"
+# Q stands for the quotation mark.
+STRING = r'Q(?:[^Q\\\x00-\x1f]++|\\[Q"\\/bfnrt]|\\u\p{XDigit}{4})*+Q'
 SPACE = r"[ \t\r\n]*+"
 TAGS = {"string": "s", "double": "d"}
 # Spark refuses very long keys, and no wanted key comes near this even when fully escaped.
@@ -61,10 +63,7 @@ def _regular_layout(types: Mapping[str, str], quotes: str) -> str:
 
 def _token_pattern(quotes: str) -> str:
     """A pattern for one JSON token, as group 1, and the space after it. A number is never a key."""
-    strings = (
-        rf"""{quote}(?:[^{quote}\\\x00-\x1f]++|\\[{quote}"\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+{quote}"""
-        for quote in quotes
-    )
+    strings = (STRING.replace("Q", quote) for quote in quotes)
     others = rf"[\[\]{{}}:,]|true|false|null|(?:{ANY_NUMBER})(?!{SPACE}:)"
     return f"({'|'.join(strings)}|{others}){SPACE}"
 

@@ -45,7 +45,7 @@ def fit_pca(readings: DataFrame, features: Sequence[str] = FEATURES) -> Principa
     scaler = Scaler(tuple(features), tuple(means), tuple(scales))
     covariance = np.zeros((width, width))
     if rows:
-        covariance[lower] = [moment / scales[i] / scales[j] for moment, i, j in zip(moments, *lower)]
+        covariance[lower] = [each / scales[i] / scales[j] for each, i, j in zip(moments, *lower)]
     if not np.isfinite(covariance).all():
         # Products of wild values overflowed, which those of standardised values cannot.
         point = scaler.columns()

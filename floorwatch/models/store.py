@@ -208,7 +208,7 @@ class ModelStore:
         )
 
     def run_history(self) -> DataFrame:
-        """Every saved run with its parameters and metrics, which are null where it recorded none."""
+        """Every saved run with its parameters and metrics, null where it recorded none."""
         normal, outliers = (
             F.col("metrics")[name].cast("bigint") for name in ("normal_count", "outlier_count")
         )
@@ -226,8 +226,8 @@ class ModelStore:
 
         def newest(read: Callable[[Folder, str], DataFrame]) -> list[Row]:
             promotions = self._layered("model_promotions", read)
-            timed = promotions.withColumn("micros", F.unix_micros("promoted_at")).drop("promoted_at")
-            return timed.orderBy(F.desc("promotion_id")).take(count)
+            timed = promotions.withColumn("micros", F.unix_micros("promoted_at"))
+            return timed.drop("promoted_at").orderBy(F.desc("promotion_id")).take(count)
 
         try:
             return newest(Folder.read)

@@ -113,7 +113,8 @@ def drift_as_of(
     samples = _samples(baseline.withColumn("period", F.lit(-1)), after, features)
     comparisons = {end: ([-1], range(last + 1)) for last, end in enumerate(ends)}
     roles = comparison_roles(spark, comparisons, "micros bigint, period int")
-    every_test = roles.select("micros", F.explode(F.lit(list(features))).alias("feature")).distinct()
+    each_feature = F.explode(F.lit(list(features))).alias("feature")
+    every_test = roles.select("micros", each_feature).distinct()
     distances = every_test.join(samples.distances(roles, "micros"), every_test.columns, "left")
 
     earliest = F.lit(timed.agg(F.min("micros")).first()[0])

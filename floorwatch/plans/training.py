@@ -81,9 +81,9 @@ def record_evaluations(saved: ModelStore, readings: DataFrame, target: ModelStor
     counted = local_table(saved.spark, counts, "model_id string, normal double, outliers double")
     fresh = F.expr("map('normal_count', zeroifnull(normal), 'outlier_count', zeroifnull(outliers))")
     metrics = F.map_zip_with(fresh, F.coalesce("metrics", fresh), lambda _, a, b: F.coalesce(a, b))
-    runs = saved.table("model_runs").join(counted, "model_id", "left").withColumn("metrics", metrics)
+    runs = saved.table("model_runs").join(counted, "model_id", "left")
     parts = (saved.table(name) for name in ("model_scalers", "model_nodes"))
-    target.record_runs(runs.drop("normal", "outliers"), *parts)
+    target.record_runs(runs.withColumn("metrics", metrics).drop("normal", "outliers"), *parts)
 
 
 def train_station_models(

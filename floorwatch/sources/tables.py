@@ -180,7 +180,7 @@ class DailyTable:
         return [path for day in sorted(wanted) for path in self._live.get(day, ())]
 
     def _register(self, name: str) -> None:
-        """Make the name a view that merges upserts, over a table `NAME_files` of the live folders."""
+        """Make the name a view that merges upserts, over a table `NAME_files` of live folders."""
         namespace, _, table = name.partition(".")
         if not (namespace.isidentifier() and table.isidentifier()):
             raise ValueError(f"a table name is namespace.table, not {name!r}")

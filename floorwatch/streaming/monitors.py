@@ -90,7 +90,8 @@ class CounterRates(StreamJob):
         super().__init__(spark, output)
         schema = f"{METRIC_SAMPLES}, job string, step_time timestamp"
         self.samples = self.batch_log("samples", schema)
-        self.index = self.state_log("index", "step_time timestamp, batches array<long>", "step_time")
+        entries = "step_time timestamp, batches array<long>"
+        self.index = self.state_log("index", entries, "step_time")
         self.rates = self.state_log(
             "rates",
             "metric string, job string, step_time timestamp, "

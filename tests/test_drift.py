@@ -128,7 +128,8 @@ def test_a_wild_value_on_both_sides_leaves_the_daily_area_exact(spark):
 def test_weekly_checks_cover_all_new_rows_before_them(spark, data_dir):
     baseline, new = naive.snapshot_and_new(data_dir)
     monday, week, expected = at(days=3), timedelta(weeks=1), []
-    for weeks in {(row["record_time"] - monday) // week for row in load(data_dir, "scored_readings")}:
+    stored = load(data_dir, "scored_readings")
+    for weeks in {(row["record_time"] - monday) // week for row in stored}:
         checked_at = monday + (weeks + 1) * week
         rows = [row for row in new if row["record_time"] < checked_at]
         tests = {test["feature"]: test for test in naive.drift_tests(baseline, rows)}

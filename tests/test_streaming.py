@@ -337,7 +337,8 @@ def test_the_loop_retrains_once_per_drift_even_if_it_crashes_after(spark, store,
 
 
 def test_the_replayed_loop_scores_every_message_and_repeats_itself(spark, awkward_dir):
-    first, second = (sorted(streams.stream_retrain_loop(spark, awkward_dir, 2).collect()) for _ in "12")
+    runs = (streams.stream_retrain_loop(spark, awkward_dir, batches=2) for _ in range(2))
+    first, second = (sorted(run.collect()) for run in runs)
     judged = naive.SavedModels(awkward_dir).judge(valid(awkward_dir))
 
     outcome = itemgetter("batch_id", "readings", "outliers", "status", "drifted_features")

@@ -107,7 +107,8 @@ def test_a_flood_of_identical_rows_is_sampled_evenly(spark):
         "0D AS noise_level",
         "0D AS temperature",
     )
-    drawn = [node["size"] for node in fit_isolation_forest(rows, SMALL).where("node_no = 3").collect()]
+    nodes = rows_of(fit_isolation_forest(rows, SMALL))
+    drawn = [node["size"] for node in nodes if node["node_no"] == 3]
     assert len(drawn) == SMALL.n_estimators
     assert np.mean(drawn) == pytest.approx(256 / 3, rel=0.04)
 
@@ -218,7 +219,7 @@ def test_sharded_and_broadcast_station_models_agree(spark, tmp_path, monkeypatch
 
 def test_a_large_model_set_is_scored_in_groups_without_a_shuffle(spark, awkward_dir, monkeypatch):
     models = ModelStore(spark, awkward_dir).load_models()
-    rows = readings_frame(spark, [reading("a", at(), model=name) for name in ("007", "b", "c", "?")])
+    rows = readings_frame(spark, [reading("a", at(), model=key) for key in ("007", "b", "c", "?")])
     expected = rows_of(models.score(rows))
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", models.only(["007"]).nodes.count())
     monkeypatch.delattr(scoring, "Shards")
