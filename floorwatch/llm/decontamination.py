@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from floorwatch.llm.components import numbered_nodes
 from floorwatch.llm.corpus import IDENTITY, identified_texts, rows_among, text_bytes
@@ -173,6 +174,7 @@ class _Shard:
     def align(self, texts: DataFrame) -> DataFrame:
         """The alignments that score enough to be copies."""
         shared, nodes, criteria = self._broadcast(), self._nodes, self._criteria
+        names = StructType.fromDDL(ALIGNMENTS).names
 
         def search(batches):
             index = SeedIndex(*shared.value)
@@ -185,8 +187,8 @@ class _Shard:
                 ]
                 if copies:
                     rows, *columns = map(pa.array, zip(*copies))
-                    names = [field.split()[0] for field in ALIGNMENTS.split(", ")]
-                    yield pa.record_batch(piece.select(IDENTITY).take(rows).columns + columns, names)
+                    identities = piece.select(IDENTITY).take(rows).columns
+                    yield pa.record_batch(identities + columns, names)
 
         found = materialize(texts.mapInArrow(search, ALIGNMENTS), "alignments")
         shared.unpersist()

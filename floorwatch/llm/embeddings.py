@@ -96,7 +96,7 @@ def _fit_coder(
 
 
 def _find_links(points: DataFrame, coder: Coder, threshold: float) -> DataFrame:
-    """Rows whose `links` add up to each node's links to other nodes, and whose `root` it reaches."""
+    """Rows whose `links` add up to a node's links to other nodes, and whose `root` it reaches."""
 
     @F.arrow_udf("array<int>")
     def keys(embeddings: pa.Array) -> pa.Array:
@@ -118,7 +118,7 @@ def _entries(coded: DataFrame) -> DataFrame:
 
 
 def _clique_members(coded: DataFrame, threshold: float) -> DataFrame:
-    """The nodes within half the threshold's angle of a crowded bucket's first node, its `clique`."""
+    """The nodes within half the threshold's angle of `clique`, a crowded bucket's first node."""
 
     @F.arrow_udf("double")
     def cosine(lefts: pa.Array, rights: pa.Array) -> pa.Array:

@@ -45,7 +45,11 @@ class SuffixOrder:
 
 
 def sort_suffixes(
-    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int, bases: Iterable[int] = BASES
+    data: np.ndarray,
+    starts: np.ndarray,
+    groups: np.ndarray,
+    depth: int,
+    bases: Iterable[int] = BASES,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of `starts` within each group, and which entries equal the one before.
 

@@ -93,7 +93,9 @@ def without_repeated_bytes(docs: list[dict], size: int = 200) -> list[dict]:
     seen = Counter(window for text in texts for window in _windows(text, size))
     for doc, text in zip(docs, texts):
         kept, counts = _cut(text, [seen[window] > 1 for window in _windows(text, size)], size)
-        result.append({"doc_id": doc["doc_id"], "n_bytes": len(text), **counts, "kept": bytes(kept)})
+        result.append(
+            {"doc_id": doc["doc_id"], "n_bytes": len(text), **counts, "kept": bytes(kept)}
+        )
     return result
 
 

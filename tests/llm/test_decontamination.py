@@ -41,7 +41,7 @@ def test_alignment_equals_the_full_table(item, passage):
 def test_planted_copies_are_caught_and_clean_texts_are_not(spark, shard_words):
     rng = random.Random(1)
     planted = [(0, ITEMS[0])] * 60
-    planted += [(item, edited(text, len(text.split()) // 6, rng)) for item, text in enumerate(ITEMS)]
+    planted += [(i, edited(text, len(text.split()) // 6, rng)) for i, text in enumerate(ITEMS)]
     planted += [(1, ITEMS[1].upper().replace(" ", " — ")), (11, " ".join(ITEMS[11].split()[9:22]))]
     harmless = [INSTRUCTION, " ".join(ITEMS[2].split()[:6]), " ".join(ITEMS[3].split()[::-1]), "ab"]
     passages = [passage for _, passage in planted] + harmless

@@ -20,7 +20,8 @@ def corpus_dir(spark, tmp_path) -> str:
 def test_every_stage_takes_effect(spark, corpus_dir):
     clean = [prose(seed, 150) for seed in range(20)]
     leaky = f"{prose(30, 40)} password=made-up-password {prose(31, 40)}"
-    unwanted = [None, "12 34", clean[0], edited(clean[1], 2, random.Random(1)), embedded(ITEMS[0], 40)]
+    near_copy = edited(clean[1], 2, random.Random(1))
+    unwanted = [None, "12 34", clean[0], near_copy, embedded(ITEMS[0], 40)]
     docs = [*numbered([*clean, leaky, *unwanted]), document(2, clean[2])]
     documents_frame(spark, docs).write.parquet(f"{corpus_dir}/documents.parquet")
 
