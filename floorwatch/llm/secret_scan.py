@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.llm.spans import SPANS, in_order, matches, span
+from floorwatch.operators.balance import fits_broadcast
 from floorwatch.sources.folders import Folder, read_parquet
 from floorwatch.sources.scratch import materialize
 
@@ -84,16 +85,14 @@ class BlobLedger:
 
     def unseen(self, versions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each distinct `text` that some of the rules have not seen, with the versions `due`."""
-        seen = self._of(rules).groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
-        wanted = F.lit([rule.version for rule in rules])
-        due = F.coalesce(F.array_except(wanted, "seen"), wanted)
-        return (
-            versions.select(_blob_id().alias("blob_id"), "text")
-            .dropDuplicates(["blob_id"])
-            .join(seen, "blob_id", "left")
-            .select("blob_id", "text", due.alias("due"))
-            .where(F.size("due") > 0)
-        )
+        blobs = versions.select(_blob_id().alias("blob_id"), "text")
+        if self._folder.numbers("version"):
+            # Digests alone tell what is new. If that is little, no other text is shuffled.
+            digests = self._with_due(blobs.select("blob_id").distinct(), rules)
+            new = materialize(digests.select("blob_id"), "blobs")
+            if fits_broadcast(new):
+                blobs = blobs.join(F.broadcast(new), "blob_id", "left_semi")
+        return self._with_due(blobs.dropDuplicates(["blob_id"]), rules)
 
     def update(self, versions: DataFrame, rules: Sequence[Rule]) -> None:
         """Scan the unseen pairs of text and rule version, and add all their entries or none."""
@@ -117,6 +116,13 @@ class BlobLedger:
         found = self._of(rules).where(F.col("n_spans") > 0)
         return found.groupBy("blob_id").agg(spans.alias("secrets"))
 
+    def _with_due(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        seen = self._of(rules).groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
+        wanted = F.lit([rule.version for rule in rules])
+        due = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("due")
+        marked = blobs.join(seen, "blob_id", "left").select(*blobs.columns, due)
+        return marked.where(F.size("due") > 0)
+
     def _of(self, rules: Sequence[Rule]) -> DataFrame:
         return self.entries().where(F.col("rule_version").isin([rule.version for rule in rules]))
 
