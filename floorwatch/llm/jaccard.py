@@ -88,7 +88,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     remaining = _pairs_across_classes(_holders(grouped, similarity))
     grouped = with_roots(grouped, connected_components(_links(remaining, sets, similarity)), "root")
 
-    firsts = with_smallest(grouped.select("digest", "root", "first"), "first")
+    # Written out, or the aggregation by root would keep Spark from splitting the join by root.
+    classes = materialize(grouped.select("digest", "root", "first"), "classes")
+    firsts = with_smallest(classes, "first")
     return profiles.where(F.col("digest").isNull()), linkable.join(firsts, "digest")
 
 
