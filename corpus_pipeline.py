@@ -57,9 +57,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's id, language, source, `token_ids` and `n_tokens`; a null text has none."""
-    encoded = bpe.encode(docs, bpe.load_vocabulary(), keep=("doc_id", "lang", "source"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Give each row's id, language and source, its `token_ids`, and how many those are.
+
+    `decoded_sha256` is the digest of what the ids decode to, against which a reader can check its
+    own vocabulary. A null text has no tokens.
+    """
+    encoded = bpe.encode(docs, bpe.load_vocabulary(), ("doc_id", "lang", "source"), verify=True)
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).withColumnRenamed("decoded", "decoded_sha256")
 
 
 STAGES = [
