@@ -1,11 +1,15 @@
 """Direct, slow statements of what the corpus operators compute."""
 
+import os
 import re
 from collections import Counter
 from hashlib import sha256
 from itertools import combinations, groupby
 
 import numpy as np
+from tokenizers import Tokenizer
+
+from floorwatch.llm.bpe import DEFAULT_TOKENIZER
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST_ID = 2**63 - 1
@@ -15,6 +19,10 @@ def digest(value: str | bytes) -> str:
     return sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
 
+def library_tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def _digits(match) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", match[0])]
 

@@ -1,20 +1,17 @@
 """The backtracking encoder and its decoder, against the `tokenizers` library."""
 
 import json
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from floorwatch.llm import bpe, queries
 from floorwatch.llm.kernels.backtracking import Encoder, decode_ids
 from floorwatch.sources.local import local_table
-from tests.llm.brute_force import digest
+from tests.llm.brute_force import digest, library_tokenizer
 from tests.llm.samples import documents_frame, numbered, odd_ids, odd_texts
 from tests.support import assert_same_rows, load
 
@@ -24,10 +21,6 @@ FRAGMENTS = [
 ]
 
 
-def library_tokenizer(name: str = bpe.DEFAULT_TOKENIZER) -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
-
-
 @pytest.fixture(scope="module", params=[bpe.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def assert_agrees(request):
     vocabulary, library = bpe.load_vocabulary(request.param), library_tokenizer(request.param)

@@ -10,25 +10,25 @@ from hypothesis import strategies as st
 from floorwatch.llm import queries
 from floorwatch.llm.decontamination import Criteria, decontaminate, find_contamination
 from floorwatch.llm.kernels.alignment import GAP, MATCH, MISMATCH, smith_waterman
-from floorwatch.sources.local import local_table
 from tests.llm.brute_force import local_alignment_score
-from tests.llm.samples import document, documents_frame, edited, numbered, odd_ids, odd_texts, prose
+from tests.llm.samples import (
+    ITEMS,
+    benchmark_frame,
+    document,
+    documents_frame,
+    edited,
+    embedded,
+    numbered,
+    odd_ids,
+    odd_texts,
+    prose,
+)
 from tests.support import load, rows_of
 
 INSTRUCTION = prose(99, 14)
-ITEMS = [prose(100 + item, 20 + 3 * item) for item in range(12)]
 few_words = st.lists(st.integers(0, 3), max_size=25)
 
 
-def benchmark_frame(spark, texts):
-    rows = [{"item_id": item_id, "text": text} for item_id, text in enumerate(texts)]
-    return local_table(spark, rows, "item_id long, text string, doc_id long, words string")
-
-
-def embedded(passage: str, seed: int) -> str:
-    return f"{prose(seed, 30)} {passage} {prose(seed + 1000, 30)}"
-
-
 @settings(deadline=None)
 @given(few_words, few_words)
 def test_alignment_equals_the_full_table(item, passage):

@@ -6,9 +6,19 @@ import pytest
 
 import corpus_pipeline
 from floorwatch.llm.corpus import DOCUMENT_COLUMNS
-from tests.llm.samples import document, documents_frame, edited, numbered, odd_ids, odd_texts, prose
-from tests.llm.test_bpe import library_tokenizer
-from tests.llm.test_decontamination import ITEMS, benchmark_frame, embedded
+from tests.llm.brute_force import library_tokenizer
+from tests.llm.samples import (
+    ITEMS,
+    benchmark_frame,
+    document,
+    documents_frame,
+    edited,
+    embedded,
+    numbered,
+    odd_ids,
+    odd_texts,
+    prose,
+)
 
 
 @pytest.fixture

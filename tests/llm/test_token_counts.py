@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from floorwatch.llm import bpe, queries
 from floorwatch.llm.token_counts import GROUP, TokenRollup, deletes, inserts, revisions
 from floorwatch.sources.local import local_table
+from tests.llm.brute_force import library_tokenizer
 from tests.llm.samples import documents_frame, odd_ids, odd_texts
-from tests.llm.test_bpe import library_tokenizer
 from tests.support import assert_same_rows, load
 
 COUNTS = "source string, lang string, tokenizer_version string, n_tokens long"
