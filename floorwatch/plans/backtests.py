@@ -17,8 +17,7 @@ from floorwatch.models.training import train_per_group
 from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.operators.distances import PeriodSamples
 from floorwatch.operators.drift import ALPHA, BASELINE, comparison_roles, grouped_ks_tests
-from floorwatch.operators.readings import feature_values, select_features
-from floorwatch.schemas import READING_KEY
+from floorwatch.operators.readings import feature_values, row_identity, select_features
 from floorwatch.sources.local import local_table
 
 DAILY_CHECKS = (
@@ -55,7 +54,9 @@ def walk_forward_retraining(
     checks = _daily_checks(periods, alpha)
     drifted = [check["record_date"] for check in checks if check["retrained"]]
     training_rows = periods.where(F.col("period").isin(BASELINE, *drifted))
-    models, _ = train_per_group(training_rows, "period", settings, rows_of=_in_periods)
+    models, _ = train_per_group(
+        training_rows, "period", settings, row_id=row_identity(periods), rows_of=_in_periods
+    )
 
     trained = {row["period"] for row in models.facts.select("period").collect()}
     active = BASELINE
@@ -94,9 +95,11 @@ def walk_forward_retraining(
 
 def _by_period(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """All readings with their `period`: the UTC day, or `BASELINE`."""
-    before = select_features(baseline, keep=[*READING_KEY, F.lit(BASELINE).alias("period")])
-    after = select_features(current, keep=[*READING_KEY, utc_date("record_time").alias("period")])
-    return before.unionByName(after)
+    before, after = (
+        select_features(rows, keep=[*row_identity(rows), period.alias("period")])
+        for rows, period in ((baseline, F.lit(BASELINE)), (current, utc_date("record_time")))
+    )
+    return before.unionByName(after, allowMissingColumns=True)
 
 
 def _in_periods(periods: Collection[date]) -> Column:
