@@ -46,6 +46,17 @@ DOCUMENTS = [
     "{BODY}{BODY}",
     "{BODY},{BODY}",
     "{BODY}]}",
+    "{BODY,}",
+    "{BODY",
+    "[{BODY}]",
+    "{}",
+    "null",
+    '"text"',
+    "7",
+    "",
+]
+# Texts that a forgiving JSON parser misjudges.
+TRAPS = [
     '{BODY}],"x":[',
     '{BODY}],"closed":true} junk',
     '{BODY}, {"end": true}]',
@@ -64,14 +75,6 @@ DOCUMENTS = [
     '{BODY, "' + "k" * 60_000 + '" : 1}',
     '{BODY, "x": [' + "1, " * 20_000 + "1]}",
     "{BODY, 1: 2}",
-    "{BODY,}",
-    "{BODY",
-    "[{BODY}]",
-    "{}",
-    "null",
-    '"text"',
-    "7",
-    "",
 ]
 LINES = [
     "station_id,record_time,humidity,noise_level,temperature,is_outlier,model_id",
@@ -220,6 +223,7 @@ def _messages(rng, readings):
         sent.append((row["record_time"], rng.choice([repr, json.dumps])(fields).encode()))
     sent += rng.sample(sent, 60) + [sent[3]] * 50
     rng.shuffle(sent)
+    sent += [(at(), text.replace("BODY", f'"station_id": "a", {BODY}').encode()) for text in TRAPS]
     return [{"msg_offset": 2 * i, "sent_at": t, "value": v} for i, (t, v) in enumerate(sent)]
 
 
@@ -237,7 +241,12 @@ def _requests(rng, readings):
         dict(request_id=i, received_at=rng.choice(times), route=route, argument=text, body=body)
         for i, (route, text, body) in enumerate(asked)
     ]
-    return rows + rng.sample(rows, 30)
+    trap = dict(rows[0], route="predict", argument=None)
+    traps = [
+        dict(trap, request_id=i, body=text.replace("BODY", BODY))
+        for i, text in enumerate(TRAPS, len(rows))
+    ]
+    return rows + rng.sample(rows, 30) + traps
 
 
 def _samples(rng):
