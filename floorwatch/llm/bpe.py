@@ -14,11 +14,15 @@ from pyspark.sql.types import StructType
 
 from floorwatch.llm.corpus import text_bytes
 from floorwatch.llm.kernels.arrays import pieces, unpack_bytes
-from floorwatch.llm.kernels.backtracking import Encoder, compatible, decode_ids, mark_word_end
+from floorwatch.llm.kernels.backtracking import (
+    SYMBOL_OF_BYTE,
+    Encoder,
+    compatible,
+    decode_ids,
+    mark_word_end,
+)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# The bytes that byte-level vocabularies spell as themselves; the rest follow from U+0100 in order.
-VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -43,7 +47,7 @@ def load_vocabulary(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     model = settings["model"]
     if model["type"] != "BPE" or any(model.get(option) for option in UNSUPPORTED_OPTIONS):
         raise ValueError(f"{path} is not a plain BPE model")
-    if not _byte_of_symbol().keys() <= model["vocab"].keys():
+    if not set(SYMBOL_OF_BYTE) <= model["vocab"].keys():
         raise ValueError(f"{path} does not have a token for every byte")
     version = f"{path.stem}@{sha256(content).hexdigest()[:12]}"
     return Vocabulary(version, _encoding_tables(settings), _decoding_table(settings))
@@ -100,9 +104,9 @@ def _encoding_tables(settings: dict) -> dict:
     """The merges that can ever apply, and the spelling of the tokens that they can produce."""
     model = settings["model"]
     ids, suffix = model["vocab"], model["end_of_word_suffix"]
-    spellings = {ids[symbol]: symbol for symbol in _byte_of_symbol()}
+    spellings = {ids[symbol]: symbol for symbol in SYMBOL_OF_BYTE}
     if suffix:
-        spellings |= {ids[symbol + suffix]: mark_word_end(symbol) for symbol in _byte_of_symbol()}
+        spellings |= {ids[symbol + suffix]: mark_word_end(symbol) for symbol in SYMBOL_OF_BYTE}
     ranks, origins, defined = {}, {}, set(spellings)
     for rank, merge in enumerate(model["merges"]):
         head, tail = merge.split(" ") if isinstance(merge, str) else merge
@@ -120,19 +124,13 @@ def _encoding_tables(settings: dict) -> dict:
 
 def _decoding_table(settings: dict) -> dict:
     """All tokens' bytes end to end, and their offsets. Without a decoder, spaces part tokens."""
-    decoder, byte_of = settings["decoder"], _byte_of_symbol()
+    decoder = settings["decoder"]
     if decoder and decoder["type"] != "ByteLevel":
         raise ValueError(f"the {decoder['type']} decoder is not supported")
     tokens = {
-        token: bytes(byte_of[symbol] for symbol in spelling) if decoder else spelling.encode()
+        token: bytes(map(SYMBOL_OF_BYTE.index, spelling)) if decoder else spelling.encode()
         for spelling, token in settings["model"]["vocab"].items()
     }
     tokens |= {added["id"]: added["content"].encode() for added in settings["added_tokens"]}
     data, offsets = unpack_bytes(pa.array([tokens[token] for token in range(len(tokens))]))
     return {"data": data, "offsets": offsets, "separator": b"" if decoder else b" "}
-
-
-def _byte_of_symbol() -> dict[str, int]:
-    hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
-    stand_ins = {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-    return {chr(byte): byte for byte in VISIBLE_BYTES} | stand_ins

@@ -16,10 +16,24 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 from floorwatch.llm.kernels.arrays import lists, offsets_of, pack_bytes
 
+# The bytes that byte-level vocabularies spell as themselves; the rest follow from U+0100 in order.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+HIDDEN_BYTES = sorted(set(range(256)) - set(VISIBLE_BYTES))
+SYMBOL_OF_BYTE = "".join(
+    chr(byte if byte in VISIBLE_BYTES else 0x100 + HIDDEN_BYTES.index(byte)) for byte in range(256)
+)
+# Visible characters up to the end of Latin Extended-A, and normalisers that only lower those.
+LATIN = re.compile(r"[\x21-\x7e\xa1-\u017f]+")
+LOWERING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Added to the code of a word's last symbol, so that word-final tokens match nowhere else.
 WORD_END_SHIFT = 0x200
 MEMO_ENTRIES = 400_000
@@ -64,35 +78,55 @@ def compatible(left: int, right: int, ranks: dict, origins: dict) -> bool:
     return False
 
 
+class Splitter:
+    """Cuts texts into chunks at white space, and chunks into words spelled in byte symbols.
+
+    The `tokenizers` library decides how, since its Unicode tables differ from Python's. They agree
+    on Latin script, so for the settings known here Python takes those chunks, at far less cost.
+    """
+
+    def __init__(self, settings: str):
+        library = Tokenizer.from_str(settings)
+        self._normalise = library.normalizer.normalize_str if library.normalizer else str
+        self._pre_tokenize = library.pre_tokenizer.pre_tokenize_str
+        self._latin_words = _latin_word_finder(json.loads(settings))
+        keeps_spaces = self._pre_tokenize(self._normalise(" "))
+        self.chunks = re.compile(rb"\s*+\S+|\s+").findall if keeps_spaces else bytes.split
+
+    def words(self, chunk: str) -> list[str]:
+        """The normalised words of a chunk without special tokens."""
+        if self._latin_words and LATIN.fullmatch(chunk):
+            words = self._latin_words(chunk.lower())
+            if chunk.isascii():
+                return words
+            return [word.encode().decode("latin-1").translate(SYMBOL_OF_BYTE) for word in words]
+        return [word for word, _ in self._pre_tokenize(self._normalise(chunk))]
+
+
 class Encoder:
     """Turns texts into token ids, with the tables of one vocabulary."""
 
     def __init__(self, spellings: dict[int, str], ranks: dict, origins: dict, settings: str):
-        parsed = json.loads(settings)
-        splitter = Tokenizer.from_str(settings)
-        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._words = splitter.pre_tokenizer.pre_tokenize_str
+        parsed, self._splitter = json.loads(settings), Splitter(settings)
         self._mark = mark_word_end if parsed["model"]["end_of_word_suffix"] else str
-        keeps_spaces = self._words(self._normalise(" "))
-        self._chunks = re.compile(rb"\s*+\S+|\s+").findall if keeps_spaces else bytes.split
         self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         by_length = sorted(self._specials, key=len, reverse=True)
         self._cut_specials = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})").split
 
-        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Words are scanned backwards, so that a match is reported where its token starts.
+        self._matcher = ahocorasick.Automaton()
         for token, spelling in spellings.items():
-            self._matcher.add_word(spelling, token)
+            self._matcher.add_word(spelling[::-1], token)
         self._matcher.make_automaton()
-        self._sizes = {token: len(spelling) for token, spelling in spellings.items()}
-        self._shorter = Memo(lambda token: self._longest_matches(spellings[token][:-1])[0])
+        self._sizes = [len(spellings.get(token, "")) for token in range(max(spellings) + 1)]
+        self._shorter = Memo(lambda token: self._longest_prefix(spellings[token][:-1]))
         self._compatible = Memo(lambda pair: compatible(*pair, ranks, origins))
-        self._word_ids = Memo(lambda word: array("i", self._merge(self._mark(word))).tobytes())
-        self._chunk_ids = Memo(self._encode_chunk)
+        self._word_ids, self._chunk_ids = Memo(self._encode_word), Memo(self._encode_chunk)
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The token ids of each UTF-8 text."""
-        ids_of = self._chunk_ids.__getitem__
-        encoded = [b"".join(map(ids_of, self._chunks(text))) for text in texts.to_pylist()]
+        ids_of, chunks = self._chunk_ids.__getitem__, self._splitter.chunks
+        encoded = [b"".join(map(ids_of, chunks(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return lists(ids, offsets_of([len(each) // ids.itemsize for each in encoded]))
 
@@ -102,30 +136,32 @@ class Encoder:
             if part in self._specials:
                 encoded.append(array("i", [self._specials[part]]).tobytes())
             else:
-                encoded += [self._word_ids[word] for word, _ in self._words(self._normalise(part))]
+                encoded += map(self._word_ids.__getitem__, self._splitter.words(part))
         return b"".join(encoded)
 
-    def _longest_matches(self, word: str) -> list[int]:
-        """The longest token that starts at each position of the word, and none at its end."""
-        longest, sizes = [NO_TOKEN] * (len(word) + 1), self._sizes
-        for last, token in self._matcher.iter(word):
-            longest[last + 1 - sizes[token]] = token
-        return longest
-
-    def _merge(self, word: str) -> list[int]:
-        longest, sizes = self._longest_matches(word), self._sizes
-        dead_ends = bytearray(len(word) + 1)
-        tokens, position, token = [], 0, longest[0]
-        while position < len(word):
-            end = position + sizes[token]
-            if not dead_ends[end] and (not tokens or self._compatible[tokens[-1], token]):
+    def _longest_matches(self, word: str) -> dict[int, int]:
+        """The longest token that starts at each symbol, by the number of symbols after that."""
+        # The automaton reports the longer of two matches first, and a dictionary keeps the last.
+        return dict(reversed([*self._matcher.iter(word[::-1])]))
+
+    def _longest_prefix(self, word: str) -> int:
+        return self._longest_matches(word).get(len(word) - 1, NO_TOKEN)
+
+    def _encode_word(self, word: str) -> bytes:
+        longest = self._longest_matches(self._mark(word))
+        sizes, fits = self._sizes, self._compatible
+        tokens, dead_ends, remaining = [], set(), len(word)
+        token = longest[remaining - 1]
+        while remaining:
+            after = remaining - sizes[token]
+            if after not in dead_ends and (not tokens or fits[tokens[-1], token]):
                 tokens.append(token)
-                position, token = end, longest[end]
+                remaining, token = after, longest.get(after - 1)
             elif (token := self._shorter[token]) == NO_TOKEN:
-                dead_ends[position] = True
+                dead_ends.add(remaining)
                 token = tokens.pop()
-                position -= sizes[token]
-        return tokens
+                remaining += sizes[token]
+        return array("i", tokens).tobytes()
 
 
 def decode_ids(
@@ -139,3 +175,14 @@ def decode_ids(
     known = np.flatnonzero((flat >= 0) & (flat < len(offsets) - 1))
     bounds = np.searchsorted(known, offsets_of(ids.value_lengths().fill_null(0).to_numpy()))
     return pc.binary_join(lists(pack_bytes(data, offsets).take(flat[known]), bounds), separator)
+
+
+def _latin_word_finder(settings: dict) -> Callable[[str], list[str]] | None:
+    """The word pattern's search, for a tokenizer that only lowers text and keeps the matches."""
+    match settings["pre_tokenizer"].get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if (settings["normalizer"] or {}).get("normalizers") == LOWERING:
+            return regex.compile(pattern).findall
+    return None
