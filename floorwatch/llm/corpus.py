@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.sources.dataset import table_path
 from floorwatch.sources.folders import Folder
 
@@ -45,7 +46,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def rows_among(docs: DataFrame, listed: DataFrame, present: bool = True) -> DataFrame:
-    """The unchanged rows whose identity is among the listed ones, or else those whose is not."""
-    listed = listed.select(*IDENTITY)
+    """The unchanged rows whose identity is among the listed ones, or else those whose is not.
+
+    The list is counted first, and texts are shuffled only if it is too long to broadcast.
+    """
+    listed = broadcast_if_small(listed.select(*IDENTITY))
     same = [own == listed[name] for own, name in zip(identity(), IDENTITY)]
     return docs.join(listed, same, "left_semi" if present else "left_anti")

@@ -138,8 +138,10 @@ def scan_secrets(
     of a text are merged before they are shuffled for the scan.
     """
     ledger.update(versions, rules)
-    # As a table of its own it is broadcast if small; if not, Spark can split a much-copied blob.
+    # Written out to be counted, and so that Spark can split a much-copied blob if it shuffles.
     findings = materialize(ledger.findings(rules), "secrets")
+    if fits_broadcast(findings.select(F.explode("secrets"))):
+        findings = F.broadcast(findings)
     return (
         versions.drop("secrets")
         .withColumn("blob_id", _blob_id())
