@@ -1,6 +1,6 @@
 """Streaming jobs that watch for drift and follow cluster traffic."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import MINUTE, ceil_time, utc_date
@@ -21,11 +21,12 @@ TRAFFIC_COUNTERS = ("messages_in_total", "bytes_in_total", "bytes_out_total")
 class DriftMonitor(StreamJob):
     """Keeps each day's Kolmogorov-Smirnov statistic against a baseline, to within `ks_error`.
 
-    The state is a histogram per day and feature, never the readings. The baseline's histogram is
-    saved at the first start, so that a restarted job counts into the same bins.
+    The state is a histogram per day and feature, never the readings, and a micro-batch writes only
+    those of the days it touches. The baseline's histogram is saved at the first start, so that a
+    restarted job counts into the same bins.
     """
 
-    output_mode = "complete"
+    KEY = ("sent_date", "feature")
 
     def __init__(
         self, spark: SparkSession, output: str, baseline: DataFrame, ks_error: float = 0.005
@@ -40,41 +41,52 @@ class DriftMonitor(StreamJob):
             binned = with_bin(values, self.edges).groupBy("feature", "bin")
             counts.publish(binned.agg(F.count("*").alias("baseline")).write.format("parquet"))
         self.baseline = counts.read("feature string, bin int, baseline bigint")
+        self.histograms = self.state_log(
+            "histograms",
+            "sent_date date, feature string, bins array<struct<bin: int, current: bigint>>",
+            *self.KEY,
+        )
         self.reports = self.state_log(
             "reports",
             "sent_date date, feature string, baseline_count bigint, current_count bigint, "
             "ks_statistic double",
-            "sent_date",
-            "feature",
+            *self.KEY,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_bin(feature_values(valid_readings(stream), keep=["sent_at"]), self.edges)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(utc_date("sent_at").alias("sent_date"), "feature", "bin")
-            .agg(F.count("*").alias("current"), F.max("batch_time").alias("changed_at"))
-        )
+        binned = with_bin(feature_values(valid_readings(stream), keep=["sent_at"]), self.edges)
+        return binned.select(utc_date("sent_at").alias("sent_date"), "feature", "bin")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        group = ["sent_date", "feature"]
-        state = materialize(batch.repartition("sent_date"), "histograms")
-        day_changed_at = F.max("changed_at").over(Window.partitionBy(*group))
-        changed = state.withColumn("changed_at", day_changed_at).where(
-            F.col("changed_at") == state.agg(F.max("changed_at")).scalar()
-        )
+        changed = self._add_to_histograms(batch, batch_id)
         # Each changed day gets a copy of the baseline's few hundred bins.
-        baselines = changed.select(*group).distinct().join(self.baseline, "feature")
+        baselines = changed.select(*self.KEY).join(self.baseline, "feature")
         bins = (
-            changed.unionByName(baselines, allowMissingColumns=True)
-            .groupBy(*group, F.col("bin").alias("value"))
+            changed.select(*self.KEY, F.inline("bins"))
+            .unionByName(baselines, allowMissingColumns=True)
+            .groupBy(*self.KEY, F.col("bin").alias("value"))
             .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in SIDES))
         )
-        self.reports.write(histogram_distances(bins, group), batch_id)
+        self.reports.write(histogram_distances(bins, list(self.KEY)), batch_id)
 
     def result(self) -> DataFrame:
         return self.reports.read()
 
+    def _add_to_histograms(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Count the batch into its days' histograms, and return those."""
+        counts = batch.groupBy(*self.KEY, "bin").agg(F.count("*").alias("current"))
+        arrived = materialize(counts, "bins")
+        earlier = self.histograms.read(batch_id - 1, keys=arrived)
+        merged = (
+            arrived.unionByName(earlier.select(*self.KEY, F.inline("bins")))
+            .groupBy(*self.KEY, "bin")
+            .agg(F.sum("current").alias("current"))
+            .groupBy(*self.KEY)
+            .agg(F.collect_list(F.struct("bin", "current")).alias("bins"))
+        )
+        self.histograms.write(merged, batch_id)
+        return self.histograms.changes.read([batch_id])
+
 
 class CounterRates(StreamJob):
     """Keeps each cluster's message and byte rates by minute, from late and repeated samples.

@@ -305,6 +305,17 @@ def test_drift_monitor(spark, sample_dir, awkward_dir, rough_run):
     check(rough_run(DriftMonitor, baseline).result(), awkward_dir)
 
 
+def test_one_message_rewrites_one_days_histograms(spark, send, tmp_path):
+    baseline = readings_frame(spark, typical_readings(random.Random(1), 50))
+    job = DriftMonitor(spark, f"{tmp_path}/out", baseline)
+    job.run(send([reading("a", at(days=day)) for day in range(3)]))
+    report = job.run(send([reading("a", at(1, days=1), 70.0)])).where("feature = 'humidity'")
+
+    rewritten = [row["sent_date"] for row in job.histograms.changes.read([1]).collect()]
+    assert rewritten == [at(days=1).date()] * len(FEATURES)
+    assert [row["current_count"] for row in sorted(report.collect())] == [1, 2, 1]
+
+
 @pytest.mark.parametrize(
     ("job_class", "source", "in_one_batch"),
     [
