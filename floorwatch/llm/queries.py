@@ -44,13 +44,10 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book every document with an estimate, revise that to its token count, and give the totals."""
-    docs = read_documents(spark, data_dir)
-    estimates = token_counts.estimate_tokens(docs)
-    counts = token_counts.count_tokens(docs, bpe.load_vocabulary())
+    """Count every document's tokens into an empty rollup, and give its totals."""
+    counts = token_counts.count_tokens(read_documents(spark, data_dir), bpe.load_vocabulary())
     rollup = token_counts.TokenRollup(spark, scratch_folder(spark, "rollup"))
-    rollup.commit(token_counts.inserts(estimates), 0)
-    rollup.commit(token_counts.revisions(estimates, counts), 1)
+    rollup.commit(token_counts.inserts(counts), 0)
     return rollup.totals()
 
 
