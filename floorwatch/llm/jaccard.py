@@ -25,6 +25,7 @@ from floorwatch.llm.components import (
 from floorwatch.llm.corpus import IDENTITY, LAST_ID, identified_texts, rows_among
 from floorwatch.llm.kernels import shingles
 from floorwatch.llm.kernels.shingles import Similarity
+from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.sources.scratch import materialize
 
 COUNTS = "block int, bucket int, tails binary, counts binary"
@@ -96,10 +97,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Count all shingles and derive each text's prefix. A bucket hears of one once per block."""
-    total = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    parts = 1 + max(total // BLOCK_BYTES, min(total // SMALLEST_BLOCK_BYTES, 2 * cores))
-    blocks = texts.withColumn("block", F.pmod(F.hash(*IDENTITY), F.lit(parts))).groupBy("block")
+    dealt, parts = _deal_into_blocks(texts)
+    blocks = dealt.groupBy("block")
     shared = (
         blocks.applyInArrow(lambda block: shingles.count_block(similarity, parts, block), COUNTS)
         .groupBy("bucket")
@@ -110,6 +109,48 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _deal_into_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a `block` that no retry can change, and the number of blocks.
+
+    Blocks go by a hash of the identity. Where repeats of one row would flood a block, they are
+    numbered first and go their separate ways.
+    """
+    loads = texts.groupBy(*IDENTITY).agg(
+        F.count("*").alias("rows"), F.sum(F.length("text") + ROW_BYTES).alias("bytes")
+    )
+    flooding = (F.col("rows") > 1) & (F.col("bytes") > BLOCK_BYTES // 4)
+    total, flooded = loads.agg(F.zeroifnull(F.sum("bytes")), F.bool_or(flooding)).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    parts = 1 + max(total // BLOCK_BYTES, min(total // SMALLEST_BLOCK_BYTES, 2 * cores))
+
+    def dealt(rows: DataFrame, *salt: str) -> DataFrame:
+        block = F.pmod(F.hash(*IDENTITY, *salt), F.lit(parts))
+        return rows.select(*texts.columns, block.alias("block"))
+
+    if not flooded:
+        return dealt(texts), parts
+    floods = broadcast_if_small(materialize(loads.where(flooding).select(*IDENTITY), "floods"))
+    repeats = _numbered_repeats(texts.join(floods, IDENTITY, "left_semi"), parts)
+    return dealt(texts.join(floods, IDENTITY, "left_anti")).union(dealt(repeats, "repeat")), parts
+
+
+def _numbered_repeats(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, with equal ones told apart by `repeat`.
+
+    They are counted before the shuffle and then written out again in runs, by many tasks.
+    """
+    run = F.ceil(F.sqrt("count"))
+    starts = F.sequence(F.lit(0), F.col("count") - 1, run)
+    numbers = F.sequence("start", F.least(F.col("start") + run, "count") - 1)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("start", F.explode(starts))
+        .repartition(tasks, *IDENTITY, "start")
+        .select(*rows.columns, F.explode(numbers).alias("repeat"))
+    )
+
+
 def _holders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per set and shingle that could be the first it has in common with a linked set.
 

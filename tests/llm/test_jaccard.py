@@ -7,10 +7,19 @@ import pytest
 
 from floorwatch.llm import jaccard, queries
 from floorwatch.llm.components import connected_components
+from floorwatch.llm.corpus import identified_texts
 from floorwatch.llm.kernels.shingles import cheapest_matches
 from floorwatch.sources.local import local_table
 from tests.llm import brute_force
-from tests.llm.samples import documents_frame, edited, numbered, odd_ids, odd_texts, prose
+from tests.llm.samples import (
+    document,
+    documents_frame,
+    edited,
+    numbered,
+    odd_ids,
+    odd_texts,
+    prose,
+)
 from tests.support import assert_same_rows, load
 
 
@@ -56,6 +65,20 @@ def test_null_and_repeated_ids_are_only_labels(spark):
     assert_same_rows(classes.drop("n_shingles"), expected)
 
 
+def test_a_flood_of_one_repeated_row_is_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 20_000)
+    others = numbered(prose(seed, 60) for seed in range(30))
+    flood = [document(None, f"{others[3]['text']} more")] * 500 + [document(77, None)] * 401
+    docs = documents_frame(spark, others + flood)
+
+    dealt, _ = jaccard._deal_into_blocks(identified_texts(docs))
+    assert max(rows for _, rows in dealt.groupBy("block").count().collect()) < 150
+
+    classes = [(doc_id, doc_id) for doc_id in range(30)] + [(None, 3)] * 500 + [(77, 77)] * 401
+    expected = [{"doc_id": doc_id, "component_id": root} for doc_id, root in classes]
+    assert_same_rows(jaccard.near_duplicate_classes(docs).drop("n_shingles"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.near_duplicate_classes(documents_frame(spark, [])).collect() == []
 
