@@ -34,10 +34,10 @@ def text_bytes() -> Column:
 def identity() -> list[Column]:
     """The columns that lead results back to their row, even if ids are null or repeat.
 
-    `doc_key` is the id, with null as the largest, and `variant` is a hash of the text.
+    `doc_key` is the id, with null as the largest, and `variant` is a 64-bit hash of the text.
     """
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return [doc_key.alias("doc_key"), F.hash(text_bytes()).alias("variant")]
+    return [doc_key.alias("doc_key"), F.xxhash64(text_bytes()).alias("variant")]
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from floorwatch.llm.kernels.hashing import gram_hashes, window_starts
 from floorwatch.sources.scratch import materialize
 
 ALIGNMENTS = (
-    "doc_key long, variant int, node long, score long, first_word long, end_word long, "
+    "doc_key long, variant long, node long, score long, first_word long, end_word long, "
     "similarity double"
 )
 

@@ -30,7 +30,7 @@ from floorwatch.sources.scratch import materialize
 
 COUNTS = "block int, bucket int, tails binary, counts binary"
 PROFILES = (
-    "doc_id long, doc_key long, variant int, size long, shared long, matches int, "
+    "doc_id long, doc_key long, variant long, size long, shared long, matches int, "
     "prefix array<long>, digest binary, text binary"
 )
 BLOCK_BYTES, SMALLEST_BLOCK_BYTES, ROW_BYTES = 8 << 20, 1 << 16, 64

@@ -20,7 +20,7 @@ from floorwatch.llm.kernels import minimisers
 from floorwatch.llm.kernels.minimisers import WindowRule
 from floorwatch.sources.scratch import materialize
 
-RUNS = "doc_key long, variant int, first int, count int"
+RUNS = "doc_key long, variant long, first int, count int"
 MINIMISER_RUNS = f"{RUNS}, minimiser long, periodic boolean"
 SEGMENTS = f"{RUNS}, bucket long, packed binary, echoes array<int>"
 CUT_TEXTS = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
