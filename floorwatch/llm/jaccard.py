@@ -23,9 +23,9 @@ from floorwatch.llm.components import (
     with_smallest,
 )
 from floorwatch.llm.corpus import IDENTITY, LAST_ID, identified_texts, rows_among
+from floorwatch.llm.floods import numbered_repeats, take_census
 from floorwatch.llm.kernels import shingles
 from floorwatch.llm.kernels.shingles import Similarity
-from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.sources.scratch import materialize
 
 COUNTS = "block int, bucket int, tails binary, counts binary"
@@ -33,7 +33,7 @@ PROFILES = (
     "doc_id long, doc_key long, variant long, size long, shared long, matches int, "
     "prefix array<long>, digest binary, text binary"
 )
-BLOCK_BYTES, SMALLEST_BLOCK_BYTES, ROW_BYTES = 8 << 20, 1 << 16, 64
+BLOCK_BYTES, SMALLEST_BLOCK_BYTES = 8 << 20, 1 << 16
 HOLDERS_PER_CELL = 500
 
 
@@ -115,40 +115,17 @@ def _deal_into_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
     Blocks go by a hash of the identity. Where repeats of one row would flood a block, they are
     numbered first and go their separate ways.
     """
-    loads = texts.groupBy(*IDENTITY).agg(
-        F.count("*").alias("rows"), F.sum(F.length("text") + ROW_BYTES).alias("bytes")
-    )
-    flooding = (F.col("rows") > 1) & (F.col("bytes") > BLOCK_BYTES // 4)
-    total, flooded = loads.agg(F.zeroifnull(F.sum("bytes")), F.bool_or(flooding)).first()
+    ordinary, floods, size = take_census(texts, BLOCK_BYTES // 4)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    parts = 1 + max(total // BLOCK_BYTES, min(total // SMALLEST_BLOCK_BYTES, 2 * cores))
+    parts = 1 + max(size // BLOCK_BYTES, min(size // SMALLEST_BLOCK_BYTES, 2 * cores))
 
     def dealt(rows: DataFrame, *salt: str) -> DataFrame:
         block = F.pmod(F.hash(*IDENTITY, *salt), F.lit(parts))
         return rows.select(*texts.columns, block.alias("block"))
 
-    if not flooded:
-        return dealt(texts), parts
-    floods = broadcast_if_small(materialize(loads.where(flooding).select(*IDENTITY), "floods"))
-    repeats = _numbered_repeats(texts.join(floods, IDENTITY, "left_semi"), parts)
-    return dealt(texts.join(floods, IDENTITY, "left_anti")).union(dealt(repeats, "repeat")), parts
-
-
-def _numbered_repeats(rows: DataFrame, tasks: int) -> DataFrame:
-    """The same rows, with equal ones told apart by `repeat`.
-
-    They are counted before the shuffle and then written out again in runs, by many tasks.
-    """
-    run = F.ceil(F.sqrt("count"))
-    starts = F.sequence(F.lit(0), F.col("count") - 1, run)
-    numbers = F.sequence("start", F.least(F.col("start") + run, "count") - 1)
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("start", F.explode(starts))
-        .repartition(tasks, *IDENTITY, "start")
-        .select(*rows.columns, F.explode(numbers).alias("repeat"))
-    )
+    if floods is None:
+        return dealt(ordinary), parts
+    return dealt(ordinary).union(dealt(numbered_repeats(floods, parts), "repeat")), parts
 
 
 def _holders(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,7 +7,8 @@
 
 Hashes only decide where windows meet. Texts are shuffled once, and that shuffle serves steps 2
 and 4. The windows of a crowded minimiser are spread by their own hashes, and copies are settled
-before they travel, so no passage overloads a bucket however many texts share it.
+before they travel, so no passage overloads a bucket however many texts share it. A flood of one
+repeated row takes part as two rows, and is dealt out to many tasks only to be cut.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.llm.corpus import IDENTITY, identified_texts
+from floorwatch.llm.floods import numbered_repeats, take_census
 from floorwatch.llm.kernels import minimisers
 from floorwatch.llm.kernels.minimisers import WindowRule
 from floorwatch.sources.scratch import materialize
@@ -25,13 +27,27 @@ MINIMISER_RUNS = f"{RUNS}, minimiser long, periodic boolean"
 SEGMENTS = f"{RUNS}, bucket long, packed binary, echoes array<int>"
 CUT_TEXTS = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
 RUNS_PER_BUCKET = 8192
+FLOOD_BYTES, TASK_BYTES = 2 << 20, 128 << 20
 
 
 def remove_repeated_windows(
     docs: DataFrame, rule: WindowRule, runs_per_bucket: int = RUNS_PER_BUCKET
 ) -> DataFrame:
     """Per row, the units of `text` that no repeated window covers, and counts of the others."""
-    texts = identified_texts(docs)
+    texts, floods, size = take_census(identified_texts(docs), FLOOD_BYTES)
+    if floods is None:
+        marked = texts.join(_repeats(texts, rule, runs_per_bucket), IDENTITY, "left")
+    else:
+        twice = floods.union(floods.where("count > 1")).drop("count")
+        repeats = materialize(_repeats(texts.unionByName(twice), rule, runs_per_bucket), "repeats")
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+        dealt = numbered_repeats(floods.join(repeats, IDENTITY, "left"), tasks)
+        marked = texts.join(repeats, IDENTITY, "left").unionByName(dealt.drop("repeat"))
+    return marked.mapInArrow(partial(minimisers.remove_runs, rule), CUT_TEXTS)
+
+
+def _repeats(texts: DataFrame, rule: WindowRule, runs_per_bucket: int) -> DataFrame:
+    """The identity and the `runs` of repeated windows of every text that has any."""
     runs = texts.mapInArrow(partial(minimisers.minimiser_runs, rule), MINIMISER_RUNS)
     counted = (
         runs.groupBy("minimiser")
@@ -51,8 +67,7 @@ def remove_repeated_windows(
         .sortWithinPartitions("bucket", "doc_key")
         .mapInArrow(partial(minimisers.repeated_runs, rule), RUNS)
     )
-    marked = texts.join(_by_text(repeats), IDENTITY, "left")
-    return marked.mapInArrow(partial(minimisers.remove_runs, rule), CUT_TEXTS)
+    return _by_text(repeats)
 
 
 def _by_text(runs: DataFrame, *more: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,15 @@ from floorwatch.llm.kernels import minimisers, suffixes
 from floorwatch.llm.substrings import SeenEarlier, remove_seen_passages
 from floorwatch.llm.suffix_array import SeenTwice, remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.samples import documents_frame, edited, numbered, odd_ids, odd_texts, prose
+from tests.llm.samples import (
+    document,
+    documents_frame,
+    edited,
+    numbered,
+    odd_ids,
+    odd_texts,
+    prose,
+)
 from tests.support import assert_same_rows, load, pick
 
 OPERATORS = [
@@ -52,6 +61,19 @@ def test_short_windows_over_a_tiny_alphabet(spark, operator, direct):
     assert_same_rows(result, direct(docs, 7))
 
 
+@pytest.mark.parametrize("operator, direct", OPERATORS)
+def test_a_flood_of_one_repeated_row_is_cut_by_many_tasks(spark, monkeypatch, operator, direct):
+    monkeypatch.setattr(windows, "FLOOD_BYTES", 5_000)
+    others = numbered(prose(seed, 80) for seed in range(10))
+    borrowing = [document(None, f"{others[3]['text']} {prose(20, 60)}")] * 400
+    lending = [document(-1, f"{prose(21, 60)} {others[5]['text']}")] * 30
+    docs = others + borrowing + lending + [document(77, None)] * 101
+    result = operator(documents_frame(spark, docs).coalesce(1))
+    assert_same_rows(result, direct(docs))
+    by_task = result.groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in by_task) < 300
+
+
 @pytest.mark.parametrize("operator", [remove_seen_passages, remove_repeated_bytes])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents_frame(spark, [])).collect() == []
