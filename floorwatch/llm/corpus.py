@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorwatch.operators.balance import broadcast_if_small
 from floorwatch.sources.dataset import table_path
 from floorwatch.sources.folders import Folder
+from floorwatch.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 IDENTITY = ["doc_key", "variant"]
@@ -48,8 +49,9 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def rows_among(docs: DataFrame, listed: DataFrame, present: bool = True) -> DataFrame:
     """The unchanged rows whose identity is among the listed ones, or else those whose is not.
 
-    The list is counted first, and texts are shuffled only if it is too long to broadcast.
+    The list is counted first, and texts are shuffled only if it is too long to broadcast. It is
+    written out without repeats, so that Spark can then split a flood of one row among tasks.
     """
-    listed = broadcast_if_small(listed.select(*IDENTITY))
+    listed = broadcast_if_small(materialize(listed.select(*IDENTITY).distinct(), "listed"))
     same = [own == listed[name] for own, name in zip(identity(), IDENTITY)]
     return docs.join(listed, same, "left_semi" if present else "left_anti")

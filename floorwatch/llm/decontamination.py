@@ -77,7 +77,8 @@ def find_contamination(
     )
     return (
         identified_texts(docs)
-        .join(verdicts, IDENTITY, "left")
+        # Written out, so that the join has two plain sides and Spark can split a flood of one row.
+        .join(materialize(verdicts, "verdicts"), IDENTITY, "left")
         .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "best.*")
         .fillna(0, ["n_items", "similarity"])
     )
