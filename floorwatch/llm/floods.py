@@ -24,6 +24,11 @@ class Census(NamedTuple):
     size: int
 
 
+def has_repeated_ids(texts: DataFrame) -> bool:
+    """Whether the identified texts can hold a flood at all. Only their ids are read."""
+    return not texts.groupBy("doc_key").count().where("count > 1").isEmpty()
+
+
 def take_census(texts: DataFrame, flood_bytes: int) -> Census:
     """Set apart the identified texts whose repeats come to more than `flood_bytes`."""
     loads = texts.groupBy(*IDENTITY).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.llm.corpus import IDENTITY, identified_texts
-from floorwatch.llm.floods import numbered_repeats, take_census
+from floorwatch.llm.floods import has_repeated_ids, numbered_repeats, take_census
 from floorwatch.llm.kernels import minimisers
 from floorwatch.llm.kernels.minimisers import WindowRule
 from floorwatch.sources.scratch import materialize
@@ -34,7 +34,9 @@ def remove_repeated_windows(
     docs: DataFrame, rule: WindowRule, runs_per_bucket: int = RUNS_PER_BUCKET
 ) -> DataFrame:
     """Per row, the units of `text` that no repeated window covers, and counts of the others."""
-    texts, floods, size = take_census(identified_texts(docs), FLOOD_BYTES)
+    texts, floods = identified_texts(docs), None
+    if has_repeated_ids(texts):
+        texts, floods, size = take_census(texts, FLOOD_BYTES)
     if floods is None:
         marked = texts.join(_repeats(texts, rule, runs_per_bucket), IDENTITY, "left")
     else:
