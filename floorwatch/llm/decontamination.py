@@ -1,6 +1,6 @@
 """Finding benchmark items in training texts, also where they were edited or paraphrased.
 
-Short word n-grams that are rare both in the benchmark and in the corpus act as seeds. Where two
+Short word n-grams that are rare in the corpus act as seeds. Where two
 seeds of an item occur close together, Smith-Waterman alignment scores the passage against it.
 
 The corpus is scanned but never shuffled. The benchmark is broadcast in shards of a checked size,
@@ -18,8 +18,16 @@ from pyspark.sql.types import StructType
 
 from floorwatch.llm.components import numbered_nodes
 from floorwatch.llm.corpus import IDENTITY, identified_texts, rows_among, text_bytes
-from floorwatch.llm.kernels.alignment import MATCH, SeedIndex, word_hashes
-from floorwatch.llm.kernels.arrays import lists, offsets_of, pieces, ranges, runs_of
+from floorwatch.llm.kernels.alignment import MATCH, SeedIndex, copies_in, word_hashes
+from floorwatch.llm.kernels.arrays import (
+    covered,
+    lists,
+    offsets_of,
+    pieces,
+    ranges,
+    runs_of,
+    true_runs,
+)
 from floorwatch.llm.kernels.hashing import gram_hashes, window_starts
 from floorwatch.sources.scratch import materialize
 
@@ -38,8 +46,12 @@ class Criteria:
     `min_similarity` and is worth `min_words` equal words (or all of a shorter item), or if it is
     worth `sure_words` however long the item is.
 
-    An n-gram of `seed_words` is no seed if over `max_items` items have it, or if the corpus has it
-    by chance over `max_strays` times per document. Every item keeps its rarest seeds regardless.
+    The exception is a passage below `min_similarity` that matches only stock phrases, such as an
+    instruction. Those are stretches, shorter than twice `sure_words`, of n-grams that over
+    `max_items` items share. An item has none if such n-grams cover `min_similarity` of it.
+
+    An n-gram of `seed_words` is no seed if the corpus has it by chance over `max_strays` times per
+    document. Every item keeps its rarest seeds regardless.
     """
 
     min_similarity: float = 0.5
@@ -50,10 +62,13 @@ class Criteria:
     max_strays: float = 1e-3
     shard_words: int = 1_000_000
 
+    def similar_score(self, words: int) -> float:
+        """The score that makes a passage resemble an item of this length as a whole."""
+        return MATCH * max(self.min_similarity * words, min(self.min_words, words))
+
     def least_score(self, words: int) -> float:
         """The score that makes a copy of an item of this length."""
-        likely = max(self.min_similarity * words, min(self.min_words, words))
-        return MATCH * min(likely, self.sure_words)
+        return min(self.similar_score(words), MATCH * self.sure_words)
 
 
 def find_contamination(
@@ -95,12 +110,14 @@ def _copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFr
     valid_text = F.make_valid_utf8(text_bytes().cast("string"))
     texts = identified_texts(docs).withColumn("text", valid_text)
     items = _distinct_items(benchmark.select("item_id", valid_text.alias("text")), criteria)
-    seeds = _rare_in_benchmark(items, criteria)
+    grams = items.select("node", F.posexplode("grams").alias("place", "gram"))
+    seeds = grams.groupBy("gram", "node").agg(F.min("place").alias("place"))
+    common = _widely_shared(grams, criteria)
     shards = 1 + (items.agg(F.sum(F.size("words"))).first()[0] or 0) // criteria.shard_words
     most_strays, found = criteria.max_strays * docs.count(), []
     for shard in range(shards):
         own = F.pmod(F.xxhash64("node"), F.lit(shards)) == shard
-        index = _Shard(items.where(own), seeds.where(own), criteria)
+        index = _Shard(items.where(own), seeds.where(own), common.where(own), criteria)
         index.drop_common_seeds(texts, most_strays)
         found.append(index.align(texts))
     return reduce(DataFrame.union, found).join(items.select("node", "item_id"), "node")
@@ -123,29 +140,35 @@ def _distinct_items(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     return numbered_nodes(merged.agg(F.min("item_id").alias("item_id")))
 
 
-def _rare_in_benchmark(items: DataFrame, criteria: Criteria) -> DataFrame:
-    """Each item's distinct n-grams, without the stock phrases that many items share."""
-    grams = items.select("node", F.posexplode("grams").alias("place", "gram"))
-    grams = grams.groupBy("node", "gram").agg(F.min("place").alias("place"))
-    rarest = F.min("count").over(Window.partitionBy("node"))
-    return (
-        grams.join(grams.groupBy("gram").count(), "gram")
-        .withColumn("allowed", F.greatest(rarest, F.lit(criteria.max_items)))
-        .where("count <= allowed")
-        .select("gram", "node", "place")
-    )
+def _widely_shared(grams: DataFrame, criteria: Criteria) -> DataFrame:
+    """The places in each item of the n-grams that over `max_items` items have."""
+    holders = grams.groupBy("gram").agg(F.count_distinct("node").alias("items"))
+    common = holders.where(F.col("items") > criteria.max_items)
+    return grams.join(common, "gram", "semi").select("node", "place")
+
+
+def _stock_words(starts: np.ndarray, offsets: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """Which of the items' words lie in stock phrases, given where widely shared n-grams start."""
+    firsts, ends = true_runs(covered(starts, starts + criteria.seed_words, offsets[-1]), offsets)
+    items, sizes = np.searchsorted(offsets, firsts, "right") - 1, ends - firsts
+    minor = np.bincount(items, sizes)[items] < criteria.min_similarity * np.diff(offsets)[items]
+    stock = minor & (sizes < 2 * criteria.sure_words)
+    return covered(firsts[stock], ends[stock], offsets[-1])
 
 
 class _Shard:
     """Items of about `Criteria.shard_words` words in all, with their seeds."""
 
-    def __init__(self, items: DataFrame, seeds: DataFrame, criteria: Criteria):
+    def __init__(self, items: DataFrame, seeds: DataFrame, common: DataFrame, criteria: Criteria):
         table = items.select("node", "words").toArrow().sort_by("node")
         words, seeds = table["words"].combine_chunks(), seeds.toArrow().sort_by("gram")
         self._criteria, self._nodes = criteria, table["node"].to_numpy()
         self._words = words.flatten().to_numpy().view(np.uint64)
         self._offsets = offsets_of(words.value_lengths().to_numpy())
         self._seeds = seeds.append_column("item", [np.searchsorted(self._nodes, seeds["node"])])
+        holders, places = (column.to_numpy() for column in common.toArrow().columns)
+        starts = self._offsets[np.searchsorted(self._nodes, holders)] + places
+        self._stock = _stock_words(starts, self._offsets, criteria)
         self._context = items.sparkSession.sparkContext
 
     def drop_common_seeds(self, texts: DataFrame, most_strays: float) -> None:
@@ -156,7 +179,7 @@ class _Shard:
         shared = self._broadcast()
 
         def count(batches):
-            index = SeedIndex(*shared.value)
+            index = SeedIndex(*shared.value[2:])
             strays = np.zeros(len(index.grams), np.int64)
             for piece in pieces(batches):
                 np.add.at(strays, index.stray_seeds(piece["text"]), 1)
@@ -177,16 +200,22 @@ class _Shard:
         shared, nodes, criteria = self._broadcast(), self._nodes, self._criteria
         names = StructType.fromDDL(ALIGNMENTS).names
 
+        def copies_among(texts, index):
+            item_words, stock, *_ = shared.value
+            words, offsets = word_hashes(texts)
+            for text, item, first, last in index.passages(words, offsets):
+                own = slice(*index.offsets[item : item + 2])
+                length, shift = own.stop - own.start, first - offsets[text]
+                scores = criteria.least_score(length), criteria.similar_score(length)
+                found = copies_in(item_words[own], stock[own], words[first:last], *scores)
+                for score, start, end in found:
+                    similarity = score / (MATCH * length)
+                    yield text, nodes[item], score, shift + start, shift + end, similarity
+
         def search(batches):
-            index = SeedIndex(*shared.value)
-            lengths = np.diff(index.offsets)
+            index = SeedIndex(*shared.value[2:])
             for piece in pieces(batches):
-                copies = [
-                    (text, nodes[item], *found, found.score / (MATCH * lengths[item]))
-                    for text, item, found in index.alignments(piece["text"])
-                    if found.score >= criteria.least_score(lengths[item])
-                ]
-                if copies:
+                if copies := list(copies_among(piece["text"], index)):
                     rows, *columns = map(pa.array, zip(*copies))
                     identities = piece.select(IDENTITY).take(rows).columns
                     yield pa.record_batch(identities + columns, names)
@@ -197,4 +226,4 @@ class _Shard:
 
     def _broadcast(self):
         size, seeds = self._criteria.seed_words, self._seeds.drop_columns("node")
-        return self._context.broadcast((size, self._words, self._offsets, seeds))
+        return self._context.broadcast((self._words, self._stock, size, self._offsets, seeds))

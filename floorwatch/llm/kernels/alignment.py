@@ -14,6 +14,8 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 # Seeds belong to one copy if insertions and deletions between them shift it by no more than this.
 MAX_DRIFT = 8
 FILTER_BITS = 22
+# One word beside a stock phrase is often equal by chance, so a copy must gain two.
+BEYOND_STOCK = 2 * MATCH
 SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -52,11 +54,33 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(score, end - length, end)
 
 
+def copies_in(
+    item: np.ndarray, stock: np.ndarray, passage: np.ndarray, least: float, similar: float
+) -> Iterator[Alignment]:
+    """The best alignment if it scores `least`; past a mere stock phrase, the best on either side.
+
+    `stock` marks the item's words in such phrases. A score of `similar` counts whatever earns it.
+    """
+    spans = [(0, len(passage))]
+    while spans:
+        first, last = spans.pop()
+        score, start, end = smith_waterman(item, passage[first:last])
+        if score < least:
+            continue
+        start, end = first + start, first + end
+        if score < similar and stock.any():
+            from_stock, _, _ = _best_cell(np.where(stock, item, 0), passage[start:end])
+            if from_stock and score < from_stock + BEYOND_STOCK:
+                spans += [(first, start), (end, last)]
+                continue
+        yield Alignment(score, start, end)
+
+
 class SeedIndex:
-    """Test items' words, and their seeds sorted by hash, each with its item and its place in it."""
+    """Test items' seeds sorted by hash, each with its item and its place in it."""
 
-    def __init__(self, size: int, words: np.ndarray, offsets: np.ndarray, seeds: pa.Table):
-        self.size, self.words, self.offsets = size, words, offsets
+    def __init__(self, size: int, offsets: np.ndarray, seeds: pa.Table):
+        self.size, self.offsets = size, offsets
         self.grams, self.items, self.places = (
             seeds[name].to_numpy() for name in ("gram", "item", "place")
         )
@@ -69,19 +93,15 @@ class SeedIndex:
         chains = self._chains(*word_hashes(texts))
         return chains.first_seeds[chains.lone]
 
-    def alignments(self, texts: pa.StringArray) -> Iterator[tuple[int, int, Alignment]]:
-        """The text, item and best alignment around every chain of seeds."""
-        words, offsets = word_hashes(texts)
+    def passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The text, the item, and the start and end in `words`, around every chain of seeds."""
         chains = self._chains(words, offsets)
         supported = ~chains.lone | self._only_one_seed[chains.items]
         for text, item, low, high, *_ in zip(*(each[supported].tolist() for each in chains)):
-            own = self.words[self.offsets[item] : self.offsets[item + 1]]
-            slack = len(own) // 2 + MAX_DRIFT
+            length = self.offsets[item + 1] - self.offsets[item]
+            slack = length // 2 + MAX_DRIFT
             first = max(low - slack, offsets[text])
-            passage = words[first : min(high + len(own) + slack, offsets[text + 1])]
-            score, start, end = smith_waterman(own, passage)
-            shift = int(first - offsets[text])
-            yield text, item, Alignment(score, shift + start, shift + end)
+            yield text, item, first, min(high + length + slack, offsets[text + 1])
 
     def _chains(self, words: np.ndarray, offsets: np.ndarray) -> Chains:
         grams = gram_hashes(words, self.size).view(np.int64)

@@ -29,6 +29,11 @@ INSTRUCTION = prose(99, 14)
 few_words = st.lists(st.integers(0, 3), max_size=25)
 
 
+def verdicts_on(spark, passages, items) -> list[dict]:
+    docs = documents_frame(spark, numbered(map(embedded, passages, range(2000, 3000))))
+    return rows_of(find_contamination(docs, benchmark_frame(spark, items)).orderBy("doc_id"))
+
+
 @settings(deadline=None)
 @given(few_words, few_words)
 def test_alignment_equals_the_full_table(item, passage):
@@ -60,6 +65,29 @@ def test_planted_copies_are_caught_and_clean_texts_are_not(spark, shard_words):
     assert verbatim.items() <= caught[0].items()
 
 
+@pytest.mark.parametrize("group", [8, 9, 40])
+def test_a_template_is_caught_however_many_items_share_it(spark, group):
+    *items, copy = (f"{prose(300, 20)} slot{i} {prose(301, 19)}" for i in range(group + 1))
+    changed, verbatim = verdicts_on(spark, [copy, items[5]], items)
+    assert {"n_items": group, "item_id": 0, "similarity": 77 / 80}.items() <= changed.items()
+    assert {"n_items": group, "item_id": 5, "similarity": 1}.items() <= verbatim.items()
+    docs = documents_frame(spark, numbered([copy, "clean"]))
+    kept = decontaminate(docs, benchmark_frame(spark, items))
+    assert [row.text for row in kept.collect()] == ["clean"]
+
+
+def test_a_shared_passage_is_caught_and_a_stock_instruction_is_not(spark):
+    most, part, long_question = prose(310, 60), prose(311, 60), prose(312, 80)
+    items = [f"{most} {prose(320 + i, 10)}" for i in range(9)]
+    items += [f"{part} {prose(340 + i, 90)}" for i in range(9)]
+    items += [f"{INSTRUCTION} {prose(360 + i, 25)}" for i in range(9)]
+    items += [f"{INSTRUCTION} {long_question}"]
+    straddling = " ".join(items[-1].split()[7:21])
+    beside = " ".join([*long_question.split()[-13:], INSTRUCTION])
+    rows = verdicts_on(spark, [most, part, INSTRUCTION, straddling, beside], items)
+    assert [row["n_items"] for row in rows] == [9, 9, 0, 1, 1]
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     texts = [f"{prose(5, 30_000)} {ITEMS[0]}", "clean"]
     docs = documents_frame(spark, [document(i, text) for i in (1, 1, None) for text in texts])
