@@ -1,7 +1,7 @@
 """Finding benchmark items in training texts, also where they were edited or paraphrased.
 
-Short word n-grams that are rare in the corpus act as seeds. Where two
-seeds of an item occur close together, Smith-Waterman alignment scores the passage against it.
+Pairs of nearby words act as seeds. Wherever an item's seeds occur densely enough for a copy to be
+possible, Smith-Waterman alignment scores the passage against it, so seeding loses no copy.
 
 The corpus is scanned but never shuffled. The benchmark is broadcast in shards of a checked size,
 one after another, and the result does not depend on how many there are.
@@ -19,15 +19,7 @@ from pyspark.sql.types import StructType
 from floorwatch.llm.components import numbered_nodes
 from floorwatch.llm.corpus import IDENTITY, identified_texts, rows_among, text_bytes
 from floorwatch.llm.kernels.alignment import MATCH, SeedIndex, copies_in, word_hashes
-from floorwatch.llm.kernels.arrays import (
-    covered,
-    lists,
-    offsets_of,
-    pieces,
-    ranges,
-    runs_of,
-    true_runs,
-)
+from floorwatch.llm.kernels.arrays import covered, lists, offsets_of, pieces, true_runs
 from floorwatch.llm.kernels.hashing import gram_hashes, window_starts
 from floorwatch.sources.scratch import materialize
 
@@ -39,7 +31,7 @@ ALIGNMENTS = (
 
 @dataclass(frozen=True)
 class Criteria:
-    """What counts as a copy, and which n-grams are seeds.
+    """What counts as a copy.
 
     An alignment earns 2 for each equal word and loses 1 for each replaced, added or dropped one.
     Its similarity is its share of the item's perfect score. A passage is a copy if it has
@@ -47,11 +39,8 @@ class Criteria:
     worth `sure_words` however long the item is.
 
     The exception is a passage below `min_similarity` that matches only stock phrases, such as an
-    instruction. Those are stretches, shorter than twice `sure_words`, of n-grams that over
-    `max_items` items share. An item has none if such n-grams cover `min_similarity` of it.
-
-    An n-gram of `seed_words` is no seed if the corpus has it by chance over `max_strays` times per
-    document. Every item keeps its rarest seeds regardless.
+    instruction. Those are stretches, shorter than twice `sure_words`, of n-grams of `seed_words`
+    that over `max_items` items share. An item has none if those cover `min_similarity` of it.
     """
 
     min_similarity: float = 0.5
@@ -59,7 +48,6 @@ class Criteria:
     sure_words: int = 13
     seed_words: int = 3
     max_items: int = 8
-    max_strays: float = 1e-3
     shard_words: int = 1_000_000
 
     def similar_score(self, words: int) -> float:
@@ -80,8 +68,8 @@ def find_contamination(
     A clean row has similarity 0 and nulls. Case and punctuation are ignored.
 
     A null text is clean. Null and repeated ids are passed through, each row judged by its own
-    text. Items with the same words are one item under their smallest id, and those shorter than a
-    seed match nothing. Ties go to the smaller id. Other columns are ignored.
+    text. Items with the same words are one item under their smallest id, and those shorter than
+    `seed_words` match nothing. Ties go to the smaller id. Other columns are ignored.
     """
     best = F.struct("item_id", "similarity", "first_word", "end_word")
     order = F.struct(-F.col("similarity"), "item_id", "first_word", "end_word")
@@ -110,16 +98,12 @@ def _copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFr
     valid_text = F.make_valid_utf8(text_bytes().cast("string"))
     texts = identified_texts(docs).withColumn("text", valid_text)
     items = _distinct_items(benchmark.select("item_id", valid_text.alias("text")), criteria)
-    grams = items.select("node", F.posexplode("grams").alias("place", "gram"))
-    seeds = grams.groupBy("gram", "node").agg(F.min("place").alias("place"))
-    common = _widely_shared(grams, criteria)
+    common = _widely_shared(items, criteria)
     shards = 1 + (items.agg(F.sum(F.size("words"))).first()[0] or 0) // criteria.shard_words
-    most_strays, found = criteria.max_strays * docs.count(), []
+    found = []
     for shard in range(shards):
         own = F.pmod(F.xxhash64("node"), F.lit(shards)) == shard
-        index = _Shard(items.where(own), seeds.where(own), common.where(own), criteria)
-        index.drop_common_seeds(texts, most_strays)
-        found.append(index.align(texts))
+        found.append(_Shard(items.where(own), common.where(own), criteria).align(texts))
     return reduce(DataFrame.union, found).join(items.select("node", "item_id"), "node")
 
 
@@ -140,8 +124,9 @@ def _distinct_items(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     return numbered_nodes(merged.agg(F.min("item_id").alias("item_id")))
 
 
-def _widely_shared(grams: DataFrame, criteria: Criteria) -> DataFrame:
+def _widely_shared(items: DataFrame, criteria: Criteria) -> DataFrame:
     """The places in each item of the n-grams that over `max_items` items have."""
+    grams = items.select("node", F.posexplode("grams").alias("place", "gram"))
     holders = grams.groupBy("gram").agg(F.count_distinct("node").alias("items"))
     common = holders.where(F.col("items") > criteria.max_items)
     return grams.join(common, "gram", "semi").select("node", "place")
@@ -159,52 +144,28 @@ def _stock_words(starts: np.ndarray, offsets: np.ndarray, criteria: Criteria) ->
 class _Shard:
     """Items of about `Criteria.shard_words` words in all, with their seeds."""
 
-    def __init__(self, items: DataFrame, seeds: DataFrame, common: DataFrame, criteria: Criteria):
+    def __init__(self, items: DataFrame, common: DataFrame, criteria: Criteria):
         table = items.select("node", "words").toArrow().sort_by("node")
-        words, seeds = table["words"].combine_chunks(), seeds.toArrow().sort_by("gram")
+        words = table["words"].combine_chunks()
         self._criteria, self._nodes = criteria, table["node"].to_numpy()
         self._words = words.flatten().to_numpy().view(np.uint64)
         self._offsets = offsets_of(words.value_lengths().to_numpy())
-        self._seeds = seeds.append_column("item", [np.searchsorted(self._nodes, seeds["node"])])
         holders, places = (column.to_numpy() for column in common.toArrow().columns)
         starts = self._offsets[np.searchsorted(self._nodes, holders)] + places
         self._stock = _stock_words(starts, self._offsets, criteria)
         self._context = items.sparkSession.sparkContext
 
-    def drop_common_seeds(self, texts: DataFrame, most_strays: float) -> None:
-        """Count each seed's chance hits in all texts; of each item, the rarer half always stays.
-
-        Hits beside other seeds of their item are not counted, so a much-copied item stays rare.
-        """
-        shared = self._broadcast()
-
-        def count(batches):
-            index = SeedIndex(*shared.value[2:])
-            strays = np.zeros(len(index.grams), np.int64)
-            for piece in pieces(batches):
-                np.add.at(strays, index.stray_seeds(piece["text"]), 1)
-            yield pa.record_batch({"seed": np.flatnonzero(strays), "strays": strays[strays > 0]})
-
-        counted = texts.mapInArrow(count, "seed long, strays long").groupBy("seed").sum("strays")
-        seeds, totals = (column.to_numpy() for column in counted.toArrow().columns)
-        shared.unpersist()
-        strays, items = np.bincount(seeds, totals, len(self._seeds)), self._seeds["item"].to_numpy()
-        order = np.lexsort((strays, items))
-        firsts, sizes = runs_of(items[order])
-        rare = strays <= most_strays
-        rare[order[ranges(firsts, sizes // 2 + 1)]] = True
-        self._seeds = self._seeds.filter(rare)
-
     def align(self, texts: DataFrame) -> DataFrame:
         """The alignments that score enough to be copies."""
-        shared, nodes, criteria = self._broadcast(), self._nodes, self._criteria
+        shared = self._context.broadcast((self._words, self._offsets, self._stock, self._index()))
+        nodes, criteria = self._nodes, self._criteria
         names = StructType.fromDDL(ALIGNMENTS).names
 
-        def copies_among(texts, index):
-            item_words, stock, *_ = shared.value
+        def copies_among(texts):
+            item_words, item_offsets, stock, index = shared.value
             words, offsets = word_hashes(texts)
             for text, item, first, last in index.passages(words, offsets):
-                own = slice(*index.offsets[item : item + 2])
+                own = slice(*item_offsets[item : item + 2])
                 length, shift = own.stop - own.start, first - offsets[text]
                 scores = criteria.least_score(length), criteria.similar_score(length)
                 found = copies_in(item_words[own], stock[own], words[first:last], *scores)
@@ -213,9 +174,8 @@ class _Shard:
                     yield text, nodes[item], score, shift + start, shift + end, similarity
 
         def search(batches):
-            index = SeedIndex(*shared.value[2:])
             for piece in pieces(batches):
-                if copies := list(copies_among(piece["text"], index)):
+                if copies := list(copies_among(piece["text"])):
                     rows, *columns = map(pa.array, zip(*copies))
                     identities = piece.select(IDENTITY).take(rows).columns
                     yield pa.record_batch(identities + columns, names)
@@ -224,6 +184,6 @@ class _Shard:
         shared.unpersist()
         return found
 
-    def _broadcast(self):
-        size, seeds = self._criteria.seed_words, self._seeds.drop_columns("node")
-        return self._context.broadcast((self._words, self._stock, size, self._offsets, seeds))
+    def _index(self) -> SeedIndex:
+        least = [self._criteria.least_score(length) for length in np.diff(self._offsets)]
+        return SeedIndex(self._words, self._offsets, np.array(least))

@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from floorwatch.llm.kernels.arrays import ranges, runs_of, unpack_bytes
-from floorwatch.llm.kernels.hashing import gram_hashes, words_where
+from floorwatch.llm.kernels.arrays import offsets_of, owners_of, ranges, runs_of, unpack_bytes
+from floorwatch.llm.kernels.hashing import GOLDEN, scramble, window_starts, words_where
 
 MATCH, MISMATCH, GAP = 2, 1, 1
-# Seeds belong to one copy if insertions and deletions between them shift it by no more than this.
-MAX_DRIFT = 8
+# What an equal word adds to the score when it comes one or two words after the last equal one.
+# Any further away, the words between cost at least as much as it earns.
+NEAR_GAINS = np.array([MATCH, MATCH - min(MISMATCH, GAP)])
+HITS_AT_ONCE = 1 << 20
 FILTER_BITS = 22
 # One word beside a stock phrase is often equal by chance, so a copy must gain two.
 BEYOND_STOCK = 2 * MATCH
@@ -28,17 +30,6 @@ class Alignment(NamedTuple):
     end: int
 
 
-class Chains(NamedTuple):
-    """Groups of seed hits on nearby diagonals of one text and item."""
-
-    texts: np.ndarray
-    items: np.ndarray
-    low_diagonals: np.ndarray
-    high_diagonals: np.ndarray
-    first_seeds: np.ndarray
-    lone: np.ndarray
-
-
 def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased runs of letters and digits, and the texts' offsets in them."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), SEPARATOR_BEYOND_ASCII, " ")
@@ -64,9 +55,9 @@ def copies_in(
     spans = [(0, len(passage))]
     while spans:
         first, last = spans.pop()
-        score, start, end = smith_waterman(item, passage[first:last])
-        if score < least:
+        if _best_cell(item, passage[first:last])[0] < least:
             continue
+        score, start, end = smith_waterman(item, passage[first:last])
         start, end = first + start, first + end
         if score < similar and stock.any():
             from_stock, _, _ = _best_cell(np.where(stock, item, 0), passage[start:end])
@@ -77,47 +68,73 @@ def copies_in(
 
 
 class SeedIndex:
-    """Test items' seeds sorted by hash, each with its item and its place in it."""
-
-    def __init__(self, size: int, offsets: np.ndarray, seeds: pa.Table):
-        self.size, self.offsets = size, offsets
-        self.grams, self.items, self.places = (
-            seeds[name].to_numpy() for name in ("gram", "item", "place")
-        )
-        self._only_one_seed = np.bincount(self.items, minlength=len(offsets)) == 1
-        self._filter = np.zeros(1 << FILTER_BITS, bool)
-        self._filter[self.grams & (1 << FILTER_BITS) - 1] = True
+    """Test items' seeds: their pairs of words with at most one word between.
+
+    After its first word, an alignment gains only where it hits a seed. A passage whose hits cannot
+    add up to the item's `least` score therefore holds no copy, however the edits are spread.
+    """
 
-    def stray_seeds(self, texts: pa.StringArray) -> np.ndarray:
-        """The seed of every hit that no other seed of its item supports."""
-        chains = self._chains(*word_hashes(texts))
-        return chains.first_seeds[chains.lone]
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, least: np.ndarray):
+        if (least <= MATCH).any():
+            raise ValueError("a copy must be worth more than one equal word")
+        lengths = np.diff(offsets)
+        self._needed = least - MATCH
+        # The longest copy has all of the item's words, and as many added as its score can bear.
+        self._reach = lengths + ((MATCH * lengths - least) // GAP).astype(np.int64)
+        pairs, starts, skips = _near_pairs(words, offsets)
+        self._pairs, codes = np.unique(pairs, return_inverse=True)
+        seeds = np.stack((skips, codes, owners_of(lengths)[starts]))
+        seeds = seeds[:, np.lexsort(seeds)]
+        self._skips, self._codes, self._items = seeds.take(runs_of(*seeds[1:])[0], axis=1)
+        self._filter = np.zeros(1 << FILTER_BITS, bool)
+        self._filter[self._pairs & (1 << FILTER_BITS) - 1] = True
 
     def passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """The text, the item, and the start and end in `words`, around every chain of seeds."""
-        chains = self._chains(words, offsets)
-        supported = ~chains.lone | self._only_one_seed[chains.items]
-        for text, item, low, high, *_ in zip(*(each[supported].tolist() for each in chains)):
-            length = self.offsets[item + 1] - self.offsets[item]
-            slack = length // 2 + MAX_DRIFT
-            first = max(low - slack, offsets[text])
-            yield text, item, first, min(high + length + slack, offsets[text + 1])
-
-    def _chains(self, words: np.ndarray, offsets: np.ndarray) -> Chains:
-        grams = gram_hashes(words, self.size).view(np.int64)
-        starts = np.flatnonzero(self._filter[grams & (1 << FILTER_BITS) - 1])
-        starts = starts[starts + self.size <= offsets[np.searchsorted(offsets, starts, "right")]]
-        firsts = np.searchsorted(self.grams, grams[starts])
-        counts = np.searchsorted(self.grams, grams[starts], "right") - firsts
-        seeds, starts = ranges(firsts, counts), np.repeat(starts, counts)
-        texts = np.searchsorted(offsets, starts, "right") - 1
-        hits = np.stack((seeds, starts - self.places[seeds], self.items[seeds], texts))
-        seeds, diagonals, items, texts = hits[:, np.lexsort(hits)]
-        jumps = np.cumsum(np.diff(diagonals, prepend=diagonals[:1]) > MAX_DRIFT)
-        heads, sizes = runs_of(texts, items, jumps)
-        lone = np.minimum.reduceat(seeds, heads) == np.maximum.reduceat(seeds, heads)
-        lows, highs = diagonals[heads], diagonals[heads + sizes - 1]
-        return Chains(texts[heads], items[heads], lows, highs, seeds[heads], lone)
+        """The text, the item, and the start and end in `words`, of all that may hold a copy."""
+        pairs, starts, skips = _near_pairs(words, offsets)
+        known = np.flatnonzero(self._filter[pairs & (1 << FILTER_BITS) - 1])
+        known = known[np.argsort(pairs[known])]
+        codes = np.searchsorted(self._pairs, pairs[known])
+        equal = self._pairs.take(codes, mode="clip") == pairs[known]
+        starts, skips = starts[known[equal]], skips[known[equal]]
+        counts = np.bincount(codes[equal], minlength=len(self._pairs))
+        firsts, present = offsets_of(counts), np.flatnonzero(counts[self._codes])
+        # Items take turns, since a text that many of them share hits a seed of each at every word.
+        heads, _ = runs_of(self._items[present])
+        turns, _ = runs_of(offsets_of(counts[self._codes[present]])[heads] // HITS_AT_ONCE)
+        for seeds in np.split(present, heads[turns])[1:]:
+            sizes = counts[self._codes[seeds]]
+            hits, seeds = ranges(firsts[self._codes[seeds]], sizes), np.repeat(seeds, sizes)
+            skipped = skips[hits] | self._skips[seeds]
+            yield from self._promising(self._items[seeds], starts[hits], skipped, offsets)
+
+    def _promising(
+        self, items: np.ndarray, starts: np.ndarray, skips: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, ...]]:
+        """The stretches in which an item's hits gain enough, counting the best hit at each word."""
+        ranked = np.sort((items * offsets[-1] + starts) << 1 | skips)
+        ranked = ranked[runs_of(ranked >> 1)[0]]
+        keys, gained = ranked >> 1, offsets_of(NEAR_GAINS[ranked & 1])
+        items, starts = np.divmod(keys, offsets[-1])
+        texts = owners_of(np.diff(offsets))[starts]
+        reach = np.minimum(self._reach[items], offsets[texts + 1] - starts)
+        beyond = np.searchsorted(keys, keys + reach)
+        enough = np.flatnonzero(gained[beyond] - gained[:-1] >= self._needed[items])
+        texts, items, firsts = texts[enough], items[enough], starts[enough]
+        ends = np.minimum(starts[beyond[enough] - 1] + len(NEAR_GAINS) + 1, offsets[texts + 1])
+        heads, sizes = runs_of(texts, items, np.cumsum(firsts >= np.roll(ends, 1)))
+        merged = texts[heads], items[heads], firsts[heads], ends[heads + sizes - 1]
+        return zip(*(each.tolist() for each in merged))
+
+
+def _near_pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hash, start and number of skipped words of every pair that is near enough to gain."""
+    found = []
+    for skip in range(len(NEAR_GAINS)):
+        starts, _ = window_starts(offsets, skip + 2)
+        pairs = scramble(words[starts] * np.uint64(GOLDEN) + words[starts + skip + 1])
+        found.append((pairs.view(np.int64), starts, np.full(len(starts), skip)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from floorwatch.llm import queries
 from floorwatch.llm.decontamination import Criteria, decontaminate, find_contamination
+from floorwatch.llm.kernels import alignment
 from floorwatch.llm.kernels.alignment import GAP, MATCH, MISMATCH, smith_waterman
+from floorwatch.llm.kernels.arrays import offsets_of
 from tests.llm.brute_force import local_alignment_score
 from tests.llm.samples import (
     ITEMS,
@@ -88,6 +90,38 @@ def test_a_shared_passage_is_caught_and_a_stock_instruction_is_not(spark):
     assert [row["n_items"] for row in rows] == [9, 9, 0, 1, 1]
 
 
+def test_evenly_edited_copies_are_caught_exactly_if_they_score_enough(spark):
+    # Made-up edits that leave no three consecutive words of the item, and some not even two.
+    item = [f"word{i}" for i in range(40)]
+    edits = [(3, "other"), (2, "{} other"), (1, "{} other"), (3, ""), (2, "other"), (2, "")]
+    copies = [
+        " ".join(word if i % step else edit.format(word) for i, word in enumerate(item, 1))
+        for step, edit in edits
+    ]
+    scores = [local_alignment_score(item, copy.split(), MATCH, MISMATCH, GAP) for copy in copies]
+    rows = verdicts_on(spark, copies, [" ".join(item)])
+    assert [score >= Criteria().least_score(40) for score in scores] == [True] * 4 + [False] * 2
+    assert [row["similarity"] for row in rows] == [score / 80 for score in scores[:4]] + [0, 0]
+
+
+@pytest.mark.parametrize("hits_at_once", [7, 1 << 20])
+def test_seeds_lead_to_every_best_alignment_that_scores_enough(monkeypatch, hits_at_once):
+    monkeypatch.setattr(alignment, "HITS_AT_ONCE", hits_at_once)
+    rng = np.random.default_rng(3)
+    for vocabulary in range(2, 22):
+        drawn = [rng.integers(0, vocabulary, n, np.uint64) for n in rng.integers(0, 40, 14)]
+        items, texts, least = drawn[:6], drawn[6:], rng.integers(3, 14, 6)
+        words, offsets = np.concatenate(texts), offsets_of(list(map(len, texts)))
+        index = alignment.SeedIndex(np.concatenate(items), offsets_of(list(map(len, items))), least)
+        seeded = np.zeros((len(texts), len(items)))
+        for text, item, first, last in index.passages(words, offsets):
+            assert offsets[text] <= first < last <= offsets[text + 1]
+            score = smith_waterman(items[item], words[first:last]).score
+            seeded[text, item] = max(seeded[text, item], score)
+        full = np.array([[smith_waterman(item, text).score for item in items] for text in texts])
+        assert (seeded == full)[full >= least].all()
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     texts = [f"{prose(5, 30_000)} {ITEMS[0]}", "clean"]
     docs = documents_frame(spark, [document(i, text) for i in (1, 1, None) for text in texts])
