@@ -1,5 +1,7 @@
 """Spreading work evenly over tasks."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ SHARD = "_shard"
 ROWS_PER_SHARD = 200_000
 SMALLEST_SHARD = 10_000
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 500_000
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -21,6 +24,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if parts < cores else rows
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks keep every core busy and get at most `ROWS_PER_TASK` rows on average."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a narrow lookup table, once counted, has few enough rows to broadcast."""
     return lookup.count() <= MAX_BROADCAST_ROWS

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import DAY, MINUTE, floor_time, seconds_between
+from floorwatch.operators.balance import tasks_for
 
 
 def find_runs(
@@ -33,6 +34,7 @@ def merge_runs(
     max_gap: float | None = None,
     keep: str = "true",
     periods: Sequence[int] = (DAY,),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Merge neighbouring pieces of equal state that lie at most `max_gap` seconds apart.
 
@@ -40,40 +42,66 @@ def merge_runs(
     the start of the group's following run, and are returned if they meet the condition `keep`.
     Pieces are merged within ever longer `periods`. Only a period's first and last run can still
     grow and meet those of other periods, so no task gets a busy group whole.
+
+    More pieces get more `tasks`, not larger ones. Unless that number is given, they are counted.
     """
+    tasks = tasks or tasks_for(pieces)
     group = ["_period", "_finished", *by]
     finished, nothing = F.col("_finished"), F.lit(None).cast("timestamp")
     runs = pieces.withColumns({"_finished": F.lit(False), "next_at": nothing})
     for period in (*(floor_time("started_at", length) for length in periods), nothing):
         runs = (
             runs.withColumn("_period", F.when(finished, F.col("started_at")).otherwise(period))
+            # `_finished` starts as a constant, and one among these keys costs a second shuffle.
+            .repartition(tasks, "_period", *by)
             .transform(_merge_within, group, max_gap)
-            .withColumn("_finished", finished | F.expr("_run > 1 AND next_at IS NOT NULL"))
+            .withColumn("_finished", finished | F.expr("_before > 0 AND next_at IS NOT NULL"))
             .where(~finished | F.expr(keep))
         )
-    return runs.where(keep).drop("_period", "_finished", "_run")
+    return runs.where(keep).drop("_period", "_finished", "_before")
 
 
 def _merge_within(pieces: DataFrame, group: Sequence[str], max_gap: float | None) -> DataFrame:
+    """Turn the last piece of each run into the whole run, in one pass over the sorted pieces.
+
+    Grouping by run would hold nearly every piece in a hash table when states change often.
+    """
     ordered = Window.partitionBy(*group).orderBy("started_at")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A piece that already knows its successor is a finished run.
     continues = F.lag("next_at").over(ordered).isNull()
     continues &= F.lag("state").over(ordered) == F.col("state")
     if max_gap is not None:
         continues &= seconds_between(F.lag("ended_at").over(ordered), "started_at") <= max_gap
+    marked = pieces.withColumns(
+        {
+            "_opens": ~continues.eqNullSafe(True),
+            "_earliest": F.lag("started_at").over(ordered).isNull(),
+            "_through": F.sum("length").over(so_far),
+            "next_at": F.coalesce("next_at", F.lead("started_at").over(ordered)),
+        }
+    )
+    opens, start = F.col("_opens"), F.col("started_at")
     return (
-        pieces.withColumns(
-            {
-                "_opens": F.when(continues, 0).otherwise(1),
-                "next_at": F.coalesce("next_at", F.lead("started_at").over(ordered)),
-            }
+        marked.select(
+            *group,
+            "state",
+            # Pieces without a time come first, and give a run neither its start nor a successor.
+            F.max(F.when(opens | F.col("_earliest"), start)).over(so_far).alias("_start"),
+            "ended_at",
+            "_through",
+            F.max(F.when(opens, F.expr("_through - length"))).over(so_far).alias("_before"),
+            F.when(start.isNotNull(), F.col("next_at")).alias("next_at"),
+            F.lead(opens, default=True).over(ordered).alias("_closes"),
         )
-        .withColumn("_run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*group, "_run", "state")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("length").alias("length"),
-            F.max_by("next_at", "started_at").alias("next_at"),
+        .where("_closes")
+        .select(
+            *group,
+            "state",
+            F.col("_start").alias("started_at"),
+            "ended_at",
+            F.expr("_through - _before").alias("length"),
+            "next_at",
+            "_before",
         )
     )

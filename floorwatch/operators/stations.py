@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import HOUR, SECOND, floor_time, seconds_between, utc_date
 from floorwatch.functions.values import finite_or_null
+from floorwatch.operators.balance import tasks_for
 from floorwatch.operators.outliers import verdict_counts
 from floorwatch.operators.readings import select_features
 from floorwatch.operators.runs import find_runs, merge_runs
@@ -49,7 +50,7 @@ def station_silences(readings: DataFrame, longer_than_seconds: int = 60) -> Data
     )
     until = F.coalesce("next_at", readings.agg(F.max("record_time")).scalar())
     return (
-        merge_runs(slots, ["station_id"], longer_than_seconds)
+        merge_runs(slots, ["station_id"], longer_than_seconds, tasks=tasks_for(readings))
         .select(
             "station_id",
             F.col("ended_at").alias("silent_from"),
@@ -70,8 +71,8 @@ def sensor_faults(
     values = select_features(readings, features, READING_KEY).unpivot(
         list(READING_KEY), list(features), "feature", "value"
     )
-    # NaN equals NaN in Spark, which makes all missing values one state.
-    state = F.coalesce(finite_or_null("value"), F.lit(float("nan")))
+    # NaN equals NaN in Spark, which makes all missing values one state. Adding 0 turns -0 into 0.
+    state = F.coalesce(finite_or_null("value") + 0.0, F.lit(float("nan")))
     sensor = ["station_id", "feature"]
     return find_runs(values, sensor, "record_time", state, keep=f"length >= {at_least:d}").select(
         "station_id",

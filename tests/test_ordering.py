@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from floorwatch.operators import balance, quantiles
 from floorwatch.operators.ordering import RANGE, with_bound_count, with_position, with_range
 from floorwatch.operators.runs import find_runs
+from floorwatch.operators.stations import sensor_faults
 from floorwatch.operators.trailing import weighted_trailing_mean
 from floorwatch.sources.local import local_table
 from tests import naive
-from tests.support import assert_same_rows, at, reading, readings_frame
+from tests.support import assert_same_rows, at, reading, readings_frame, rows_of
 
 
 @pytest.mark.parametrize("bounds", [[], [5], [2, 2, 7], [0, 1, 3, 4, 6, 7, 8, 11]])
@@ -64,6 +65,38 @@ def test_runs_continue_across_minutes_and_days(spark):
     assert_same_rows(find_runs(frame, ["key"], "time", F.col("value")), expected)
 
 
+def test_more_rows_of_one_group_get_more_tasks_to_find_their_runs(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1000, raising=False)
+    for count in (5_000, 20_000):
+        rows = spark.range(count).selectExpr("id < 0 AS key", "timestamp_seconds(id) AS time", "id")
+        runs = find_runs(rows, ["key"], "time", F.col("id"))
+        sizes = [task["count"] for task in runs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count
+        assert max(sizes) < 1500
+
+
+def test_sensor_faults_count_repeated_and_untimed_readings_and_both_zeros(spark):
+    times = [None, None, at(-1), at(-1), at(0), at(70), at(70)]
+    rows = [
+        reading(station, time, 0.0 if time == at(0) else -0.0)
+        for station in ("a", None)
+        for time in times
+    ]
+    rows += [reading("a", at(80)), *[reading("b", None, None)] * 3, reading("b", at())]
+    faults = rows_of(sensor_faults(readings_frame(spark, rows), 3, ["humidity"]))
+
+    stuck = {"feature": "humidity", "fault": "stuck", "value": 0.0, "readings": 7}
+    stuck |= {"started_at": at(-1), "ended_at": at(70), "recovered_at": None}
+    dead = dict.fromkeys(stuck) | {"feature": "humidity", "fault": "dead", "readings": 3}
+    expected = [
+        dict(stuck, station_id="a", recovered_at=at(80)),
+        dict(stuck, station_id=None),
+        dict(dead, station_id="b"),
+    ]
+    assert_same_rows(faults, expected)
+    assert {repr(fault["value"]) for fault in faults} == {"0.0", "None"}
+
+
 @pytest.mark.parametrize("keep", [1, 3, 300])
 def test_trailing_mean_crosses_chunks_and_forgets_a_wild_value(spark, keep):
     rng = random.Random(2)

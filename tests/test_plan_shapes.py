@@ -7,8 +7,10 @@ import pytest
 from floorwatch.models.store import ModelStore
 from floorwatch.operators.messages import valid_readings
 from floorwatch.operators.ordering import MAX_RANGES, RANGE, running_totals, with_bound_count
+from floorwatch.operators.stations import sensor_faults
 from floorwatch.queries import dashboard, drift, outliers, readings, scoring
 from floorwatch.sources.dataset import read_table
+from tests.support import at, reading, readings_frame
 
 
 @pytest.fixture
@@ -65,6 +67,12 @@ def test_lookups_in_time_and_totals_need_no_cross_join(spark, awkward_dir, plan_
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, awkward_dir)))
 
 
+def test_runs_take_one_sort_per_period_and_no_hash_table(spark, plan_of):
+    rows = readings_frame(spark, [reading("a", at(second)) for second in range(3)])
+    plan = plan_of(sensor_faults(rows))
+    assert list(map(plan.count, ("Exchange", "Sort [", "Aggregate"))) == [3, 3, 0]
+
+
 def test_a_plan_with_the_most_ranges_still_runs(spark):
     rows = spark.range(0, 4 * MAX_RANGES, 997).selectExpr("id", "'s' AS station", "1 AS one")
     bounds = [{"id": 4 * number, "station": "s"} for number in range(MAX_RANGES)]
