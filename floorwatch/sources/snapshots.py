@@ -17,16 +17,22 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Ids and times repeat from line to line, so even gzip's fastest level saves most of the bytes.
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A gzip file cannot be split among tasks, so an export goes on in a new file at this many rows.
+ROWS_PER_FILE = 100_000
 
 
 def export_snapshot(readings: DataFrame, location: str) -> str:
-    """Write the readings as CSV files with headers and return the folder that holds them.
+    """Write the readings as gzipped CSV files with headers and return the folder that holds them.
 
     Each export is a new version under `location`. Once complete, it replaces the one before for
     readers of `location`; the returned folder itself never changes.
     """
     writer = readings.select(*READING_COLUMNS).write.format("csv")
-    writer = writer.options(**CSV_OPTIONS, timestampFormat=TIME_FORMAT)
+    writer = writer.options(
+        **CSV_OPTIONS, **COMPRESSION, timestampFormat=TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE
+    )
     return Folder(readings.sparkSession, location).publish_version(writer).location
 
 
@@ -34,14 +40,14 @@ def read_snapshot(spark: SparkSession, location: str, file_format: str = "csv")
     """Read the newest export at `location`, other CSV files with headers, or a Parquet table.
 
     A record that does not fit the schema fails the read; `restore_backup` loads damaged files.
-    Large files are split among tasks, unless a quoted field holds a line break.
+    Large uncompressed files are split among tasks, unless a quoted field holds a line break.
     """
     if file_format == "parquet":
         return scan_readings(spark, location).select(*READING_COLUMNS)
     if file_format != "csv":
         raise ValueError(f"a snapshot is csv or parquet, not {file_format!r}")
     files = Folder(spark, location).newest_version().location
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
     line_breaks = not spark.read.text(files).where(open_quote).isEmpty()
     reader = spark.read.schema(READINGS).options(
         **CSV_OPTIONS, multiLine=line_breaks, mode="FAILFAST", enforceSchema="false"

@@ -1,8 +1,11 @@
 """Storing, updating, exporting and restoring the readings table."""
 
+import csv
+import gzip
 from datetime import date
 from functools import partial
 from math import inf, nan
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -192,6 +195,26 @@ def test_a_large_snapshot_file_is_read_by_several_tasks(spark, tmp_path):
     assert sum(task["count"] for task in tasks) == 60_000
 
 
+def test_an_export_is_compressed_into_csv_files_that_tasks_can_share(spark, tmp_path):
+    rows = spark.range(0, 150_000, numPartitions=1).selectExpr(
+        "concat('station_', id div 1000) AS station_id",
+        "timestamp_seconds(id) AS record_time",
+        "60 + randn(1) AS humidity",
+        "50 + randn(2) AS noise_level",
+        "25 + randn(3) AS temperature",
+        "false AS is_outlier",
+        "md5('model') AS model_id",
+    )
+    folder = export_snapshot(rows, str(tmp_path))
+
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in Path(folder).glob("part-*")]
+    assert [next(csv.reader(text.splitlines())) for text in texts] == [list(READING_COLUMNS)] * 2
+    assert Folder(spark, folder).size() < sum(map(len, texts)) / 3
+    read = read_snapshot(spark, folder)
+    assert read.select(F.spark_partition_id()).distinct().count() == 2
+    assert read.count() == read.intersect(rows).count() == 150_000
+
+
 def test_restore_loads_the_last_good_line_of_each_key(spark, data_dir):
     lines = sorted(load(data_dir, "backup_lines"), key=lambda row: row["line_no"])
     parsed = filter(None, (naive.parse_backup_line(row["line"]) for row in lines))
