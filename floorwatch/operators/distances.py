drift_by_day: copy the baseline per day after the shuffle

Symptom: drift_by_day shuffled 531 MB for 0.09 GB of input and handled the same baseline values in three stages in a row.
Evidence: on 2.4 million readings, 2.9 million distinct values became 12.9 million per-day copies, which were folded again and shuffled twice; those stages took 83 of 124 task seconds.
Fix: values are shuffled by range and copied inside tasks whose number follows the data, and the sorted pass handles ties in place of the second fold. If a range would overload a task, or the lookup is too large to broadcast, the copies are shuffled once. The weekly checks and both backtests share the step; their figures were not measured here.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 674 -> 590 s, shuffle 2.37 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 608 -> 302 MB; at 6 GB of input CPU 3042 -> 1940 s, shuffle 10.87 -> 5.13 GB, spill 2.36 -> 0.00 GB, read 20.59 -> 15.59 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1921 -> 772 MB; with hot keys, at 1 GB of input CPU 657 -> 558 s, shuffle 2.37 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 608 -> 302 MB.

@@ -13,19 +13,28 @@ gap or, when the area is wanted, a change of sign. The larger the samples, the s
 such ranges.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorwatch.operators.balance import broadcast_if_small, fits_broadcast
-from floorwatch.operators.ordering import RANGE, range_totals, running_totals, with_range
-from floorwatch.sources.scratch import materialize
+from floorwatch.operators.balance import ROWS_PER_SHARD, broadcast_if_small, fits_broadcast
+from floorwatch.operators.ordering import (
+    MAX_RANGES,
+    RANGE,
+    ROWS_PER_RANGE,
+    range_totals,
+    running_totals,
+    with_range,
+)
+from floorwatch.sources.scratch import materialize, materialize_observed
 
 SIDES = ("baseline", "current")
 CELL = [RANGE, "period", "feature"]
 # Shared ranges must be fine, since each that stays unsettled is sorted once per comparison.
 FEWEST_SHARED_RANGES = 1000
+COPIES_PER_TASK = 100_000
 
 
 def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def paired_distances(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Without groups there is at most one row per feature and range, and ranges are capped.
     if not by or fits_broadcast(unsettled):
         ranged = ranged.join(F.broadcast(unsettled), [RANGE, *group], "left_semi")
-    return _settle(ranged, ranges, group)
+    return _settle(fold_equal_values(ranged, group), ranges, unsettled, group)
 
 
 class PeriodSamples:
@@ -57,7 +66,10 @@ class PeriodSamples:
     def __init__(self, values: DataFrame):
         self._values = with_range(values, ["value"], at_least=FEWEST_SHARED_RANGES)
         cells = self._values.groupBy(*CELL).agg(F.count("*"), F.avg("value"))
-        self._cells = materialize(cells.toDF(*CELL, "held", "value"), "period-ranges")
+        self._cells, seen = materialize_observed(
+            cells.toDF(*CELL, "held", "value"), "period-ranges", held=F.zeroifnull(F.sum("held"))
+        )
+        self._range_size = max(ROWS_PER_RANGE, seen["held"] // MAX_RANGES)
 
     def periods(self) -> list:
         """The periods that have values, in order; the calendar bounds their number."""
@@ -74,33 +86,64 @@ class PeriodSamples:
         group, counts = [by, "feature"], {side: F.col(side) * F.col("held") for side in SIDES}
         roles = broadcast_if_small(roles)
         summary = self._cells.join(roles, "period").withColumns(counts)
-        ranges = materialize(_bound_ranges(summary, group, area), "value-ranges")
-        wanted = ranges.where("NOT settled").select(RANGE, *group).join(roles, by)
+        ranges, tasks, largest_range = self._store_ranges(_bound_ranges(summary, group, area), by)
+        unsettled = ranges.where("NOT settled")
+        wanted = unsettled.select(RANGE, *group).join(roles, by)
         values = self._values if within is None else self._values.where(within)
-        if fits_broadcast(wanted):
-            wanted = F.broadcast(wanted)
+        if small := fits_broadcast(wanted):
+            wanted, unsettled = F.broadcast(wanted), F.broadcast(unsettled)
             values = values.join(wanted, CELL, "left_semi")
-        folded = values.groupBy(*CELL, "value").agg(F.count("*").alias("held"))
-        distances = _settle(folded.join(wanted, CELL).withColumns(counts), ranges, group)
+        values = values.withColumn("held", F.lit(1))
+        folded = fold_equal_values(values, ["period", "feature"], ["held"])
+        # Copies are made after the shuffle, unless those of one range would overload a task.
+        if small and largest_range <= ROWS_PER_SHARD:
+            copies = folded.repartition(tasks, RANGE, "feature").join(wanted, CELL)
+        else:
+            copies = folded.join(wanted, CELL).repartition(tasks, RANGE, *group)
+        distances = _settle(copies.withColumns(counts), ranges, unsettled, group, ties=True)
         return distances if area else distances.drop("wasserstein_distance")
 
+    def _store_ranges(self, ranges: DataFrame, by: str) -> tuple[DataFrame, int, int]:
+        """The stored ranges, with estimates of the tasks needed and the most copies per range."""
+        # A range only outgrows the usual size through equal values, which are copied as one.
+        copies = F.when(F.col("settled"), 0).otherwise(F.least("held", F.lit(self._range_size)))
+        stored, seen = materialize_observed(
+            ranges,
+            "value-ranges",
+            total=F.zeroifnull(F.sum(copies)),
+            largest=F.zeroifnull(F.max(copies)) * F.size(F.collect_set(by)),
+        )
+        cores = ranges.sparkSession.sparkContext.defaultParallelism
+        return stored, max(cores, math.ceil(seen["total"] / COPIES_PER_TASK)), seen["largest"]
+
 
 def summarize_steps(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     """Reduce distinct values, with each side's count, running count and total, to the distances."""
     return _add_up(_measure_steps(steps), group)
 
 
-def fold_equal_values(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per group and distinct value, with its count on each side."""
-    return ranged.groupBy(RANGE, *group, "value").agg(*(F.sum(side).alias(side) for side in SIDES))
+def fold_equal_values(
+    ranged: DataFrame, group: Sequence[str], counts: Sequence[str] = SIDES
+) -> DataFrame:
+    """One row per group and distinct value, with its `counts` summed."""
+    return ranged.groupBy(RANGE, *group, "value").agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _settle(ranged: DataFrame, ranges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The distances, from the totals of the settled ranges and the sorted values of the others."""
-    unsettled = ranges.where("NOT settled")
-    steps = running_totals(fold_equal_values(ranged, group), SIDES, ["value"], group, unsettled)
-    parts = _measure_steps(steps).unionByName(ranges.where("settled"), allowMissingColumns=True)
-    return _add_up(parts, group)
+def _settle(
+    values: DataFrame,
+    ranges: DataFrame,
+    unsettled: DataFrame,
+    group: Sequence[str],
+    ties: bool = False,
+) -> DataFrame:
+    """The distances, from the totals of the settled ranges and the sorted values of the others.
+
+    With `ties`, a group may have several rows of one value.
+    """
+    steps = running_totals(values, SIDES, ["value"], group, unsettled)
+    order = Window.partitionBy(RANGE, *group).orderBy("value") if ties else None
+    parts = _measure_steps(steps, order)
+    return _add_up(parts.unionByName(ranges.where("settled"), allowMissingColumns=True), group)
 
 
 def _lead(baseline_count: str, current_count: str) -> Column:
@@ -123,15 +166,20 @@ def _bound_ranges(ranged: DataFrame, group: Sequence[str], area: bool) -> DataFr
         RANGE,
         *group,
         *(f"{side}_{part}" for side in SIDES for part in ("before", "total")),
+        (F.col("baseline") + F.col("current")).alias("held"),
         (~unsettled.eqNullSafe(True)).alias("settled"),
         at_end.alias("gap"),
         (-F.signum(lowest + highest) * _lead(*masses)).alias("area"),
     )
 
 
-def _measure_steps(steps: DataFrame) -> DataFrame:
+def _measure_steps(steps: DataFrame, order: WindowSpec | None = None) -> DataFrame:
+    """Add `gap` and `area`. Rows of one value that follow each other in `order` make one step."""
     gap = F.abs(_lead("baseline_so_far", "current_so_far"))
     gap_below = F.abs(_lead("baseline_so_far - baseline", "current_so_far - current"))
+    if order is not None:
+        gap = F.when(F.lead("value").over(order) == F.col("value"), 0).otherwise(gap)
+        gap_below = F.when(F.lag("value").over(order) == F.col("value"), 0).otherwise(gap_below)
     return steps.withColumns({"gap": gap, "area": F.col("value") * (gap_below - gap)})
 
 

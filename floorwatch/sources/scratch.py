@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from floorwatch.sources.folders import Folder, TemporaryFolder
 
@@ -41,6 +41,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def materialize_observed(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """`materialize`, and the named aggregates of the rows, gathered while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named), purpose), observation.get
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at the next garbage collection."""

@@ -55,6 +55,16 @@ def rolling_checks(baseline, current) -> list[dict]:
     return checks
 
 
+def untidy_readings(rng, count: int, days: int = 0) -> list[dict]:
+    """Made up for the tests: ties, signed zeros, unusable values and rows that come twice."""
+    values = [None, math.nan, math.inf, 0.0, -0.0, *map(float, range(-20, 20))]
+    rows = [
+        reading(rng.choice(["a", "b", "", None]), at(i, days), *rng.choices(values, k=3))
+        for i in range(count)
+    ]
+    return rows + rows[::3]
+
+
 def assert_estimates_hold(report, baseline, current):
     assert sorted(row["feature"] for row in report) == list(FEATURES)
     for row in report:
@@ -125,6 +135,25 @@ def test_a_wild_value_on_both_sides_leaves_the_daily_area_exact(spark):
     assert_same_rows(result, daily_tests(baseline, current))
 
 
+@pytest.mark.parametrize("limit", [None, "distances.ROWS_PER_SHARD", "balance.MAX_BROADCAST_ROWS"])
+def test_daily_distances_are_the_same_wherever_values_are_copied(spark, monkeypatch, limit):
+    rng = random.Random(13)
+    baseline, *days = (untidy_readings(rng, 40, day) for day in range(5))
+    current = sum(days, [])
+    if limit:
+        monkeypatch.setattr(f"floorwatch.operators.{limit}", 20)
+
+    result = drift.drift_by_day(readings_frame(spark, baseline), readings_frame(spark, current))
+
+    assert_same_rows(result, daily_tests(baseline, current))
+
+
+@pytest.mark.parametrize("counts", [(0, 0), (0, 5), (5, 0)])
+def test_no_day_is_tested_if_a_side_is_empty(spark, counts):
+    sides = (readings_frame(spark, typical_readings(random.Random(14), n)) for n in counts)
+    assert drift.drift_by_day(*sides).collect() == []
+
+
 def test_weekly_checks_cover_all_new_rows_before_them(spark, data_dir):
     baseline, new = naive.snapshot_and_new(data_dir)
     monday, week, expected = at(days=3), timedelta(weeks=1), []

@@ -67,6 +67,12 @@ def test_lookups_in_time_and_totals_need_no_cross_join(spark, awkward_dir, plan_
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, awkward_dir)))
 
 
+def test_a_baseline_is_copied_per_day_only_after_it_is_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(drift.drift_by_day(spark, sample_dir))
+    assert not re.search(rf"Exchange hashpartitioning\({RANGE}#\d+, record_date", plan)
+    assert list(map(plan.count, ("Sort [", "Window ["))) == [1, 1]
+
+
 def test_runs_take_one_sort_per_period_and_no_hash_table(spark, plan_of):
     rows = readings_frame(spark, [reading("a", at(second)) for second in range(3)])
     plan = plan_of(sensor_faults(rows))
