drift_check_history: tell a check's status without another scan

Symptom: drift_check_history read the whole readings table once more only to learn which checks have new data.
Evidence: on 2.4 million readings, the search for the earliest new reading accounted for 2,400,000 of 16,994,813 rows read, and for two stages.
Fix: the status now comes from the counts that the tests produce anyway. Readings without any finite value are counted in the same pass, so they still count as new data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 635 -> 540 s, shuffle 1.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 642 -> 369 MB; at 6 GB of input CPU 2343 -> 1880 s, shuffle 8.92 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 22.24 -> 16.33 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 1279 -> 805 MB; with hot keys, at 1 GB of input CPU 610 -> 461 s, shuffle 1.79 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.74 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 642 -> 369 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.clock import epoch_micros, utc_date
+from floorwatch.functions.values import finite_or_null
 from floorwatch.kernels.kolmogorov import ks_p_value
 from floorwatch.operators.distances import PeriodSamples, paired_distances, pool_sides
 from floorwatch.operators.ordering import with_bound_count
-from floorwatch.operators.readings import feature_values
+from floorwatch.operators.readings import feature_values, select_features
 from floorwatch.schemas import FEATURES
 from floorwatch.sources.local import local_table
 
@@ -19,6 +20,8 @@ ALPHA = 0.05
 COUNTS = ("baseline_count", "current_count")
 # A day long before any reading, which stands for the baseline among the days.
 BASELINE = date(1600, 1, 1)
+# Readings without any finite value are still new data, so they are counted under this feature.
+BLANK = "_blank"
 
 
 def feature_distances(
@@ -110,23 +113,26 @@ def drift_as_of(
     timed = current.withColumn("micros", F.unix_micros("record_time"))
     timed = timed.where(F.col("record_time") < F.timestamp_micros(F.lit(max(ends, default=0))))
     after = with_bound_count(timed, ["micros"], [{"micros": end} for end in ends], "period")
-    samples = _samples(baseline.withColumn("period", F.lit(-1)), after, features)
+    blank = F.when(F.coalesce(*map(finite_or_null, features)).isNull(), 0.0)
+    after = select_features(after, features, ["period"]).withColumn(BLANK, blank)
+    before = baseline.withColumns({"period": F.lit(-1), BLANK: F.lit(None)})
+    samples = _samples(before, after, [*features, BLANK])
     comparisons = {end: ([-1], range(last + 1)) for last, end in enumerate(ends)}
     roles = comparison_roles(spark, comparisons, "micros bigint, period int")
-    each_feature = F.explode(F.lit(list(features))).alias("feature")
+    each_feature = F.explode(F.lit([*features, BLANK])).alias("feature")
     every_test = roles.select("micros", each_feature).distinct()
     distances = every_test.join(samples.distances(roles, "micros"), every_test.columns, "left")
 
-    earliest = F.lit(timed.agg(F.min("micros")).first()[0])
+    any_new = F.max("current_count").over(Window.partitionBy("micros")) > 0
     any_drift = F.bool_or("drifted").over(Window.partitionBy("micros"))
-    status = F.when(any_drift, "drift").when(earliest < F.col("micros"), "no_drift")
+    status = F.when(any_drift, "drift").when(any_new, "no_drift")
     tests = ks_test(distances.fillna(0, COUNTS).repartition("micros"), alpha)
     return tests.select(
         F.timestamp_micros("micros").alias("checked_at"),
         "feature",
         status.otherwise("no_new_data").alias("status"),
         *tests.drop(*every_test.columns).columns,
-    )
+    ).where(F.col("feature") != BLANK)
 
 
 def comparison_roles(

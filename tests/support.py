@@ -64,6 +64,18 @@ def readings_frame(spark, rows):
     return local_table(spark, rows, READINGS)
 
 
+def with_read_counter(frame):
+    """The same rows, and an accumulator that grows by one whenever one of them is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def rows_of(frame) -> list[dict]:
     """The rows as dictionaries, with zone-aware times."""
     return frame.toArrow().to_pylist(maps_as_pydicts="strict")

@@ -25,6 +25,7 @@ from tests.support import (
     readings_frame,
     rows_of,
     typical_readings,
+    with_read_counter,
 )
 
 
@@ -171,6 +172,42 @@ def test_weekly_checks_cover_all_new_rows_before_them(spark, data_dir):
     assert_same_rows(queries.drift_check_history(spark, data_dir), expected)
 
 
+def test_the_status_of_a_check_costs_no_scan_of_its_own(spark):
+    rows = readings_frame(spark, typical_readings(random.Random(15), 20))
+    (daily, daily_reads), (checked, checked_reads) = (with_read_counter(rows) for _ in range(2))
+
+    drift.drift_by_day(rows, daily).collect()
+    drift.drift_as_of(rows, checked, [at(days=1)]).collect()
+
+    assert checked_reads.value == daily_reads.value
+
+
+@pytest.mark.parametrize("baseline_rows", [0, 30])
+def test_readings_without_a_finite_value_are_still_new_data(spark, baseline_rows):
+    baseline = [reading("a", at(-i)) for i in range(baseline_rows)]
+    # Made up for the test: a dead station's row twice, a row without a time, and a shifted sensor.
+    current = 2 * [reading(None, at(1), None, math.nan, math.inf)] + [reading("a", None)]
+    current += 30 * [reading("a", at(2), 90.0, None, None)]
+
+    checks = drift.drift_as_of(
+        readings_frame(spark, baseline), readings_frame(spark, current), [at(1), at(2), at(3)]
+    )
+
+    statuses = ["no_new_data", "no_drift", "drift" if baseline_rows else "no_drift"]
+    assert [row[1:5] for row in sorted(checks.collect())] == [
+        (feature, status, baseline_rows, 30 if (check, feature) == (2, "humidity") else 0)
+        for check, status in enumerate(statuses)
+        for feature in FEATURES
+    ]
+
+
+def test_a_check_of_empty_tables_has_no_new_data(spark):
+    nothing = readings_frame(spark, [])
+    assert [row[1:] for row in sorted(drift.drift_as_of(nothing, nothing, [at()]).collect())] == [
+        (feature, "no_new_data", 0, 0, None, None, None, False) for feature in FEATURES
+    ]
+
+
 def test_a_repeated_check_is_saved_once_and_keeps_the_others(spark, tmp_path):
     snapshot, table, reports = (f"{tmp_path}/{name}" for name in ("snapshot", "table", "reports"))
     old = [reading("a", at(-i), x) for i, x in enumerate((1, 1, 2))]
