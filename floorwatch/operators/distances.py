@@ -47,7 +47,7 @@ def pool_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
 def paired_distances(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distances per feature and `by` group, each with its own baseline; null if one-sided."""
     group = [*by, "feature"]
-    ranged = with_range(pooled, ["value"], by)
+    ranged = with_range(pooled, ["value"], by, store_sample=True)
     ranges = materialize(_bound_ranges(ranged, group, area=True), "value-ranges")
     unsettled = ranges.where("NOT settled")
     # Without groups there is at most one row per feature and range, and ranges are capped.
@@ -64,7 +64,9 @@ class PeriodSamples:
     """
 
     def __init__(self, values: DataFrame):
-        self._values = with_range(values, ["value"], at_least=FEWEST_SHARED_RANGES)
+        self._values = with_range(
+            values, ["value"], at_least=FEWEST_SHARED_RANGES, store_sample=True
+        )
         cells = self._values.groupBy(*CELL).agg(F.count("*"), F.avg("value"))
         self._cells, seen = materialize_observed(
             cells.toDF(*CELL, "held", "value"), "period-ranges", held=F.zeroifnull(F.sum("held"))

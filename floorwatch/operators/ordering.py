@@ -8,14 +8,17 @@ totals of the ranges before it are added on.
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from floorwatch.sources.scratch import materialize
+
 RANGE = "_range"
 RANGES_PER_CORE = 8
 ROWS_PER_RANGE = 2_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
+SAMPLED_SHARE = SAMPLES_PER_RANGE / ROWS_PER_RANGE
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -44,19 +47,28 @@ def with_bound_count(
 
 
 def with_range(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), at_least: int = 1
+    rows: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    at_least: int = 1,
+    store_sample: bool = False,
 ) -> DataFrame:
     """Add `RANGE`, which cuts the rows into even parts and rises with `order` in each `by` group.
 
     The cuts come from a sample of bounded size and are then fixed in the plan, so a task that is
     run again after an executor loss puts every row in the same range.
+
+    With `store_sample`, the scan that counts the rows also draws the sample, into scratch space.
+    Only an input so small that it needs more than `SAMPLED_SHARE` of its rows is then read again.
     """
     columns = ["_group", *order] if by else order
     keyed = rows.withColumn("_group", F.hash(*by)) if by else rows
-    count = rows.count()
+    keys = keyed.select(*columns, F.rand(0).alias("_draw"))
+    count, drawn = _count_and_draw(keys) if store_sample else (rows.count(), keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(at_least, RANGES_PER_CORE * cores, count // ROWS_PER_RANGE), MAX_RANGES)
-    sample = keyed.select(*columns).sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1)), 0)
+    share = ranges * SAMPLES_PER_RANGE / max(count, 1)
+    sample = (drawn if share <= SAMPLED_SHARE else keys).where(F.col("_draw") < share)
     cuts = F.filter(
         F.sort_array(F.collect_set(F.struct(*columns))),
         lambda _, position: (position + 1) % SAMPLES_PER_RANGE == 0,
@@ -121,6 +133,14 @@ def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ())
     return numbered.select(F.col("_row_so_far").alias("position"), *rows.columns)
 
 
+def _count_and_draw(keys: DataFrame) -> tuple[int, DataFrame]:
+    """From one scan, the number of rows and a table of those with `_draw` below `SAMPLED_SHARE`."""
+    seen = Observation()
+    counted = keys.observe(seen, F.count("*").alias("rows"))
+    drawn = materialize(counted.where(F.col("_draw") < SAMPLED_SHARE), "range-sample")
+    return seen.get["rows"], drawn
+
+
 def _array_literal(values: list, element_type: str) -> str:
     """SQL for a constant array, as one token that needs no escaping however long it is."""
     return f"from_json(string(X'{json.dumps(values).encode().hex()}'), 'array<{element_type}>')"

@@ -111,6 +111,32 @@ def test_drift_by_station(spark, data_dir):
     assert_same_rows(queries.drift_by_station(spark, data_dir), expected)
 
 
+def test_stations_are_tested_in_three_scans(spark):
+    rows = spark.range(40_000).selectExpr("string(id % 3) AS station_id", "id AS humidity")
+    (baseline, old_reads), (current, new_reads) = (with_read_counter(rows) for _ in range(2))
+
+    tests = drift.drift_by_station(baseline, current, ["humidity"]).collect()
+
+    assert [test["ks_statistic"] for test in tests] == [0, 0, 0]
+    assert old_reads.value == new_reads.value == 3 * 40_000
+
+
+@pytest.mark.parametrize("counts", [(300, 300), (300, 0), (0, 0)])
+def test_untidy_readings_leave_each_named_station_exact(spark, counts):
+    rng = random.Random(16)
+    sides = [untidy_readings(rng, count) for count in counts]
+    before, after = (naive.grouped(rows, naive.station_of) for rows in sides)
+
+    result = drift.drift_by_station(*(readings_frame(spark, rows) for rows in sides))
+
+    expected = [
+        dict(test, station_id=station)
+        for station in after.keys() - {None}
+        for test in naive.drift_tests(before[station], after[station])
+    ]
+    assert_same_rows(result.where("station_id IS NOT NULL"), expected)
+
+
 def test_drift_by_day(spark, data_dir):
     expected = daily_tests(*naive.snapshot_and_new(data_dir))
     assert_same_rows(queries.drift_by_day(spark, data_dir), expected)

@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floorwatch.operators import balance, quantiles
+from floorwatch.operators import balance, ordering, quantiles
 from floorwatch.operators.ordering import RANGE, with_bound_count, with_position, with_range
 from floorwatch.operators.runs import find_runs
 from floorwatch.operators.stations import sensor_faults
 from floorwatch.operators.trailing import weighted_trailing_mean
 from floorwatch.sources.local import local_table
 from tests import naive
-from tests.support import assert_same_rows, at, reading, readings_frame, rows_of
+from tests.support import assert_same_rows, at, reading, readings_frame, rows_of, with_read_counter
 
 
 @pytest.mark.parametrize("bounds", [[], [5], [2, 2, 7], [0, 1, 3, 4, 6, 7, 8, 11]])
@@ -32,6 +32,18 @@ def test_ranges_split_a_time_that_a_third_of_the_rows_share(spark):
     assert sizes.agg(F.max("count")).first()[0] < 2500
 
 
+@pytest.mark.parametrize(("count", "scans"), [(0, 0), (3_000, 2), (70_500, 1), (200_000, 1)])
+def test_a_stored_sample_gives_the_same_ranges_from_one_scan(spark, monkeypatch, count, scans):
+    monkeypatch.setattr(ordering, "MAX_RANGES", 50)
+    rows, reads = with_read_counter(spark.range(count))
+
+    ranged = with_range(rows, ["id"], store_sample=True)
+
+    assert reads.value == scans * count
+    expected = with_range(rows, ["id"]).groupBy(RANGE).count()
+    assert_same_rows(ranged.groupBy(RANGE).count(), rows_of(expected))
+
+
 def test_positions_restart_in_each_group_and_cross_ranges(spark):
     rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, 0, id % 7) AS kind")
     expected = [
